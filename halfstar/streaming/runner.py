@@ -1,0 +1,32 @@
+"""Starting a streaming job and reading what it maintains."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """A running `query`, and `read`, which gives its result as of the last finished batch."""
+
+    query: StreamingQuery
+    read: Callable[[], DataFrame]
+
+    def finish(self) -> DataFrame:
+        """Wait until the query ends, and return the result."""
+        self.query.awaitTermination()
+        return self.read()
+
+
+def start(
+    stream: DataFrame, store_batch: Callable[[DataFrame, int], None], output: str, every: str | None
+) -> StreamingQuery:
+    """Run at the interval `every`, such as `1 minute`, or else until all that has arrived is done.
+
+    Progress is kept in `output/checkpoint`, so starting again with the same folder resumes.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/checkpoint")
+    return writer.foreachBatch(store_batch).trigger(**trigger).start()
