@@ -10,7 +10,7 @@ from halfstar.functions.numeric import root_mean
 from halfstar.functions.sql import array, double, named
 from halfstar.models.fitting import MOVIE_USER_LAMBDA, global_mean, movie_sums, shrunk, user_effects, user_sums
 from halfstar.models.genre_fit import FULL_LAMBDA, fit_genre_models
-from halfstar.models.tuning import SHARED_LAMBDA_ERROR, candidate_residuals
+from halfstar.models.tuning import SHARED_LAMBDA_SQUARE, candidate_residuals
 from halfstar.operators.catalogue import rated
 from halfstar.operators.joins import lookup
 from halfstar.operators.profiles import activity_of
@@ -54,12 +54,12 @@ def error_by_support(train: DataFrame, held: DataFrame, lam: float = MOVIE_USER_
 
     A row's `support` is its movie's or its user's training count, rounded down to a power of ten.
     """
-    residuals = candidate_residuals(train, held, movie_sums(train).table, sorted({0.0, lam}))
+    residuals = candidate_residuals(movie_sums(train), train, held, sorted({0.0, lam}))
     sides = array(
         f"struct('{side}' AS side, CAST(pow(10, floor(log10({side}_n))) AS BIGINT) AS support)"
         for side in ("movie", "user")
     )
-    errors = residuals.selectExpr("lam", f"pow({SHARED_LAMBDA_ERROR}, 2) AS squared", f"inline({sides})")
+    errors = residuals.selectExpr("lam", f"{SHARED_LAMBDA_SQUARE} AS squared", f"inline({sides})")
     return errors.groupBy("side", "support").agg(
         *named(
             n_scored="count_if(lam = 0)",

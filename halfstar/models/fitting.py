@@ -64,26 +64,32 @@ def movie_sums(train: DataFrame, weights: DataFrame | None = None) -> MovieSums:
     return MovieSums(mu, n_ratings, table)
 
 
-def user_sums(train: DataFrame, movie_table: DataFrame, lams: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+def sum_by_user(rows: DataFrame, lams: Sequence[float], hot_users: HotKeys, by: Sequence[str] = ()) -> DataFrame:
     """`user_id, user_n, user_sums`: per lambda, the sum of what the movie effects leave unexplained.
 
-    `movie_table` may give ratings a `weight`. Columns `by`, in both inputs, keep several fits apart.
+    `rows` are ratings with their movie's sums and perhaps a `weight`. Columns `by` keep fits apart.
     """
-    weight = "weight" if "weight" in movie_table.columns else "1"
+    weight = "weight" if "weight" in rows.columns else "1"
     groups = [*by, "user_id"]
-    rows = lookup(rated(train), movie_table, [*by, *entry_keys(movie_table)], "inner").selectExpr(
+    rows = rows.selectExpr(
         *groups,
         f"{weight} AS weight",
         f"{weight} * (rating - mu) AS centred",
         f"{weight} * movie_sum AS movie_sum",
-        "movie_n",
+        "double(movie_n) AS movie_n",
     )
     if len(lams) > NARROW_LAMBDAS:
-        rows = gather(rows, groups, HotKeys(train, groups))
+        rows = gather(rows, groups, hot_users)
     sums = array(f"sum(centred) - sum({shrunk('movie', lam)})" for lam in lams)
     return rows.groupBy(*groups).agg(*named(user_n="sum(weight)", user_sums=sums))
 
 
+def user_sums(train: DataFrame, movie_table: DataFrame, lams: Sequence[float]) -> DataFrame:
+    """`sum_by_user` of the training ratings, given the table of their `MovieSums`."""
+    rows = lookup(rated(train), movie_table, entry_keys(movie_table), "inner")
+    return sum_by_user(rows, lams, HotKeys(train, "user_id"))
+
+
 def user_effects(sums: DataFrame, lam: float, index: int = 0) -> DataFrame:
     """`user_id, n, effect` from `user_sums`, for the lambda at `index`."""
     return sums.selectExpr("user_id", "user_n AS n", f"user_sums[{index}] / (user_n + {double(lam)}) AS effect")

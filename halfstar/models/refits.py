@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import utc_day
 from halfstar.functions.numeric import root_mean
 from halfstar.functions.sql import array, named
-from halfstar.models.fitting import MOVIE_USER_LAMBDA
-from halfstar.models.tuning import GRIDS, candidate_residuals, shared_lambda_errors, tuning_curve
+from halfstar.models.fitting import MOVIE_USER_LAMBDA, sum_by_user
+from halfstar.models.tuning import GRIDS, per_candidate, shared_lambda_errors, tuning_curve
 from halfstar.operators.catalogue import rated
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import HotKeys, lookup, salted_join
 from halfstar.operators.totals import rating_totals
-from halfstar.sources.scratch import materialise, materialise_observing, measured
+from halfstar.sources.scratch import materialise, materialise_observing, measured, on_all_cores
 
 
 def _trial_errors(ratings: DataFrame, trains_on: str, lams: Sequence[float]) -> tuple[DataFrame, DataFrame]:
@@ -26,25 +26,31 @@ def _trial_errors(ratings: DataFrame, trains_on: str, lams: Sequence[float]) ->
     totals, seen = materialise_observing(totals, "part-totals", parts="collect_set(part)")
     trials = f"CAST({array(map(str, sorted(seen['parts'])))} AS ARRAY<INT>)"
 
-    def per_trial(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"explode({trials}) AS trial").where(trains_on)
+    def per_trial(sums: DataFrame) -> DataFrame:
+        return sums.selectExpr("*", f"explode({trials}) AS trial").where(trains_on)
 
     part_totals = totals.groupBy("part").agg(*named(n="sum(n)", total="sum(total)"))
     means = measured(per_trial(part_totals).groupBy("trial").agg(*named(mu="sum(total) / sum(n)")), "trial-means")
-    movie_table = (
-        lookup(per_trial(totals), means, "trial", "inner")
-        .groupBy("trial", "movie_id")
+    movie_fits = (
+        lookup(per_trial(totals.repartition("movie_id")), means, "trial", "inner")
+        .groupBy("movie_id", "trial")
         .agg(*named(mu="max(mu)", movie_n="sum(n)", movie_sum="sum(total) - sum(n) * max(mu)"))
+        .groupBy("movie_id")
+        .agg(*named(fits="collect_list(struct(trial, mu, movie_n, movie_sum))"))
     )
-    held = ratings.withColumnRenamed("part", "trial")
-    residuals = candidate_residuals(per_trial(ratings), held, materialise(movie_table, "trial-sums"), lams, ["trial"])
-    return shared_lambda_errors(residuals, ["trial", "lam"]), part_totals
+    # A movie carries its sums for all trials, so each rating is joined once and only then repeated.
+    rows = lookup(ratings, materialise(movie_fits, "movie-fits"), "movie_id", "inner").selectExpr("*", "inline(fits)")
+    hot_users = HotKeys(ratings, "user_id")
+    users = sum_by_user(rows.where(trains_on), lams, hot_users, ["trial"])
+    held = salted_join(rows.where("part = trial"), users, ["trial", "user_id"], "inner", hot_users)
+    return shared_lambda_errors(per_candidate(held, lams), ["trial"]), part_totals
 
 
 def cross_validate(ratings: DataFrame, folds: int = 5, lams: Sequence[float] = GRIDS.movie_user) -> DataFrame:
     """The tuning curve over all folds together. A user's ratings of one movie share a fold."""
     pair_hash = "CAST(conv(left(md5(concat(string(user_id), ':', string(movie_id))), 8), 16, 10) AS BIGINT)"
-    folded = rated(ratings).selectExpr("user_id", "movie_id", "rating", f"CAST({pair_hash} % {folds} AS INT) AS part")
+    rows = on_all_cores(rated(ratings), "user_id")
+    folded = rows.selectExpr("user_id", "movie_id", "rating", f"CAST({pair_hash} % {folds} AS INT) AS part")
     errors, _ = _trial_errors(materialise(folded, "folds"), "part != trial", lams)
     return tuning_curve(errors, lam=lams)
 

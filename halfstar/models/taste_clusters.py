@@ -63,15 +63,12 @@ def user_tastes(ratings: DataFrame, movies: DataFrame) -> tuple[list[str], DataF
     n_genres = len(scores.names)
 
     def to_tastes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts, totals = dense_scores(batch["scores"], n_genres)
+        for user_ids, counts, totals in dense_scores(batches, n_genres):
             n = counts.sum(axis=1)
             tastes = (totals - counts * (totals.sum(axis=1) / n)[:, None]) / (counts + TASTE_LAMBDA)
-            yield pa.record_batch(
-                {"user_id": batch["user_id"], "n": n.astype(np.int64), "taste": as_lists(tastes.round(12))}
-            )
+            yield pa.record_batch({"user_id": user_ids, "n": n.astype(np.int64), "taste": as_lists(tastes.round(12))})
 
-    return scores.names, scores.users.mapInArrow(to_tastes, "user_id BIGINT, n BIGINT, taste ARRAY<DOUBLE>")
+    return scores.names, scores.cells.mapInArrow(to_tastes, "user_id BIGINT, n BIGINT, taste ARRAY<DOUBLE>")
 
 
 def _lloyd_pass(tastes: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> list:

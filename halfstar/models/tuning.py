@@ -21,10 +21,10 @@ from halfstar.operators.totals import rating_totals
 from halfstar.sources.tables import small_table
 
 SEARCH_NODES = 13
-SEARCH_STEPS = 20_001
 
-# The error of a row of `candidate_residuals` when both effects share its lambda.
-SHARED_LAMBDA_ERROR = f"(residual - {shrunk('user', 'lam')})"
+# The squared error of a row of `per_candidate` when both effects share its lambda.
+_ERROR = f"(residual - {shrunk('user', 'lam')})"
+SHARED_LAMBDA_SQUARE = f"{_ERROR} * {_ERROR}"
 
 
 def param_grid(start: float, stop: float, step: float = 0.25) -> tuple[float, ...]:
@@ -70,27 +70,30 @@ def best_lambda(curve: DataFrame) -> DataFrame:
     )
 
 
-def candidate_residuals(
-    train: DataFrame, held: DataFrame, movie_table: DataFrame, lams: Sequence[float], by: Sequence[str] = ()
-) -> DataFrame:
-    """Each scorable held-out rating once per `lam`, with its `residual` after the movie effect.
+def per_candidate(held_rows: DataFrame, lams: Sequence[float]) -> DataFrame:
+    """Ratings with their movie's and user's sums, once per `candidate`, the index of a `lam`.
 
-    Rows also carry `movie_n`, `user_n` and `user_sum`. They multiply after the last join, so an
-    aggregate over them consumes them in the same stage and they are never shuffled.
+    Adds that lambda's `user_sum`, and the `residual` after its movie effect. Rows multiply after
+    the last join, so an aggregate consumes them in the same stage and they are never shuffled.
     """
-    user_keys = [*by, "user_id"]
-    rows = lookup(rated(held), movie_table, [*by, "movie_id"], "inner")
-    rows = salted_join(rows, user_sums(train, movie_table, lams, by), user_keys, "inner", HotKeys(held, user_keys))
     return (
-        rows.selectExpr("*", "posexplode(user_sums) AS (candidate, user_sum)")
-        .selectExpr("*", f"{array(map(double, lams))}[candidate] AS lam")
-        .selectExpr(*by, "lam", "movie_n", "user_n", "user_sum", f"rating - mu - {shrunk('movie', 'lam')} AS residual")
+        held_rows.selectExpr("*", "posexplode(user_sums) AS (candidate, user_sum)")
+        .selectExpr("*", f"get({array(map(double, lams))}, candidate) AS lam")
+        .selectExpr("*", f"rating - mu - {shrunk('movie', 'lam')} AS residual")
     )
 
 
-def shared_lambda_errors(residuals: DataFrame, by: Sequence[str] = ("lam",)) -> DataFrame:
-    """`n_scored, squared_error` of `candidate_residuals`."""
-    return residuals.groupBy(*by).agg(*named(n_scored="count(*)", squared_error=f"sum(pow({SHARED_LAMBDA_ERROR}, 2))"))
+def candidate_residuals(movie: MovieSums, train: DataFrame, held: DataFrame, lams: Sequence[float]) -> DataFrame:
+    """`per_candidate` of the held-out ratings whose movie and user occur in `train`."""
+    rows = lookup(rated(held), movie.table, "movie_id", "inner")
+    users = user_sums(train, movie.table, lams)
+    return per_candidate(salted_join(rows, users, "user_id", "inner", HotKeys(held, "user_id")), lams)
+
+
+def shared_lambda_errors(residuals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`lam, n_scored, squared_error` per candidate."""
+    totals = named(lam="max(lam)", n_scored="count(*)", squared_error=f"sum({SHARED_LAMBDA_SQUARE})")
+    return residuals.groupBy(*by, "candidate").agg(*totals)
 
 
 def sweep_movie(movie: MovieSums, held: DataFrame, lams: Sequence[float] = GRIDS.movie) -> DataFrame:
@@ -109,7 +112,7 @@ def sweep_movie_user(
     movie: MovieSums, train: DataFrame, held: DataFrame, lams: Sequence[float] = GRIDS.movie_user
 ) -> DataFrame:
     """The curve of the movie and user model, given the `movie_sums` of `train`."""
-    return tuning_curve(shared_lambda_errors(candidate_residuals(train, held, movie.table, lams)), lam=lams)
+    return tuning_curve(shared_lambda_errors(candidate_residuals(movie, train, held, lams)), lam=lams)
 
 
 def sweep_separately(
@@ -120,9 +123,10 @@ def sweep_separately(
     Users with equally many ratings are shrunk alike, so rows are summed per count before the user
     lambdas are tried: the work grows with one grid, not with the product of both.
     """
-    residuals = candidate_residuals(train, held, movie_sums(train).table, movie_lams)
-    moments = residuals.groupBy("lam", "user_n").agg(
+    residuals = candidate_residuals(movie_sums(train), train, held, movie_lams)
+    moments = residuals.groupBy("candidate", "user_n").agg(
         *named(
+            lam="max(lam)",
             n_scored="count(*)",
             own="sum(residual * residual)",
             mixed="sum(residual * user_sum)",
@@ -161,6 +165,7 @@ def search_best_lambda(
     lam = low
     if curve[0].n_scored:
         positions, errors = zip(*[(math.log1p(row.lam), row.rmse**2) for row in curve], strict=True)
-        steps, estimates = np.polynomial.Chebyshev.fit(positions, errors, SEARCH_NODES - 1).linspace(SEARCH_STEPS)
-        lam = min(max(round(math.expm1(steps[estimates.argmin()]), 4), low), high)
+        estimate = np.polynomial.Chebyshev.fit(positions, errors, SEARCH_NODES - 1)
+        turning_points = np.clip(estimate.deriv().roots().real, start, stop)
+        lam = min([low, high, *np.clip(np.expm1(turning_points), low, high)], key=lambda at: estimate(math.log1p(at)))
     return sweep_genre_model(train, movies, held, [lam]).drop("is_best")

@@ -27,14 +27,14 @@ def genre_names(movies: DataFrame) -> list[str]:
 
 @dataclass(frozen=True)
 class GenreScores:
-    """One row per user: `user_id` and `scores`, a list of `genre` (an index into `names`), `n`, `total`."""
+    """`cells` of `user_id, genre, n, total`, each user's in a run. `genre` is an index into `names`."""
 
     names: list[str]
-    users: DataFrame
+    cells: DataFrame
 
 
 def genre_scores(ratings: DataFrame, movies: DataFrame) -> GenreScores:
-    """Total each user's genre rows by genre. However active a user is, their list has one entry per genre."""
+    """Total each user's genre rows by genre. However active a user is, they end up with one row per genre."""
     names, keys = genre_names(movies), entry_keys(movies)
     vocabulary = F.lit(names).cast("array<string>")
     indices = F.transform("genre_list", lambda name: (F.array_position(vocabulary, name) - 1).cast("int"))
@@ -42,25 +42,35 @@ def genre_scores(ratings: DataFrame, movies: DataFrame) -> GenreScores:
     rows = lookup(rated(ratings), entries, keys, "inner").selectExpr(
         "user_id", "rating", "explode(genre_indices) AS genre"
     )
-    totals = rating_totals(rows, ["user_id", "genre"]).repartition("user_id")
-    return GenreScores(names, totals.groupBy("user_id").agg(*named(scores="collect_list(struct(genre, n, total))")))
+    cells = rating_totals(rows, ["user_id", "genre"]).select("user_id", "genre", "n", "total")
+    return GenreScores(names, cells.repartition("user_id").sortWithinPartitions("user_id"))
 
 
-def dense_scores(scores: pa.ListArray, n_genres: int) -> tuple[np.ndarray, np.ndarray]:
-    """A batch of score lists as two user-by-genre matrices: counts and totals."""
-    entries = scores.flatten()
-    cells = scores.value_parent_indices().to_numpy(), entries.field("genre").to_numpy()
-    counts, totals = np.zeros((2, len(scores), n_genres))
-    counts[cells], totals[cells] = entries.field("n").to_numpy(), entries.field("total").to_numpy()
-    return counts, totals
+def dense_scores(batches: Iterator[pa.RecordBatch], n_genres: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """A partition of score cells as blocks of whole users: their ids, and counts and totals by genre."""
+
+    def dense(cells: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        user_ids, rows = np.unique(cells["user_id"].to_numpy(), return_inverse=True)
+        counts, totals = np.zeros((2, len(user_ids), n_genres))
+        at = rows, cells["genre"].to_numpy()
+        counts[at], totals[at] = cells["n"].to_numpy(), cells["total"].to_numpy()
+        return user_ids, counts, totals
+
+    unfinished = []
+    for batch in batches:
+        cells = pa.concat_batches([*unfinished, batch])
+        user_ids = cells["user_id"].to_numpy()
+        last_user = np.searchsorted(user_ids, user_ids[-1])
+        unfinished = [cells.slice(last_user)]
+        yield dense(cells.slice(0, last_user))
+    yield from map(dense, unfinished)
 
 
 def _pair_moments(batches: Iterator[pa.RecordBatch], n_genres: int) -> Iterator[pa.RecordBatch]:
     """One partition's moments. Cell (a, b) describes the scores for a of the users who also have b."""
     users, sums, squares, products = np.zeros((4, n_genres, n_genres))
     lowest, highest = np.full_like(users, np.inf), np.full_like(users, -np.inf)
-    for batch in batches:
-        counts, totals = dense_scores(batch["scores"], n_genres)
+    for _, counts, totals in dense_scores(batches, n_genres):
         present, means = np.sign(counts), totals / np.maximum(counts, 1)
         users += present.T @ present
         sums += means.T @ present
@@ -87,7 +97,7 @@ def genre_correlation_matrix(ratings: DataFrame, movies: DataFrame) -> DataFrame
     scores = genre_scores(ratings, movies)
     n_genres = len(scores.names)
     sided = [f"{name}_{side} DOUBLE" for name in ("sum", "squares", "lowest", "highest") for side in "ab"]
-    moments = scores.users.select("scores").mapInArrow(
+    moments = scores.cells.mapInArrow(
         lambda batches: _pair_moments(batches, n_genres),
         ", ".join(["a BIGINT, b BIGINT, n DOUBLE, products DOUBLE", *sided]),
     )

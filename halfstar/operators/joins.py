@@ -3,11 +3,12 @@
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.session import concurrently
 from halfstar.sources.scratch import is_small, measured
 
 RATING_KEYS = ("movie_id", "user_id")
@@ -84,24 +85,24 @@ def gather(rows: DataFrame, on: str | Sequence[str], hot: HotKeys) -> DataFrame:
     return hot.salt(rows).repartition(*_names(on), "_salt").drop("_salt")
 
 
-def _distinct_keys(known: DataFrame, key: str) -> DataFrame:
-    return measured(known.select(key).distinct(), "known-keys")
+def _distinct_keys(known: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:
+    actions = [partial(measured, known.select(key).distinct(), "known-keys") for key in keys]
+    return dict(zip(keys, concurrently(known.sparkSession, *actions), strict=True))
 
 
 def keep_known_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str] = RATING_KEYS) -> DataFrame:
     """The rows whose every key occurs in `known`, each on its own rather than in combination."""
     kept = rows
-    for key in keys:
-        kept = lookup(kept, _distinct_keys(known, key), key, "left_semi", HotKeys(rows, key))
+    for key, seen in _distinct_keys(known, keys).items():
+        kept = lookup(kept, seen, key, "left_semi", HotKeys(rows, key))
     return kept.select(*rows.columns)
 
 
 def mark_known(rows: DataFrame, known: DataFrame, keys: Sequence[str] = RATING_KEYS) -> DataFrame:
     """Add `is_known`: whether `keep_known_keys` would keep the row."""
     marked = rows
-    for key in keys:
-        seen = _distinct_keys(known, key).selectExpr(key, f"true AS _seen_{key}")
-        marked = lookup(marked, seen, key, "left", HotKeys(rows, key))
+    for key, seen in _distinct_keys(known, keys).items():
+        marked = lookup(marked, seen.selectExpr(key, f"true AS _seen_{key}"), key, "left", HotKeys(rows, key))
     all_seen = " AND ".join(f"_seen_{key} IS NOT NULL" for key in keys)
     return marked.selectExpr(*rows.columns, f"{all_seen} AS is_known")
 

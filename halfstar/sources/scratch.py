@@ -58,6 +58,11 @@ def is_small(df: DataFrame) -> bool:
     return all(inputs.apply(i).stats().sizeInBytes() <= limit for i in range(inputs.size()))
 
 
+def on_all_cores(df: DataFrame, key: str) -> DataFrame:
+    """Spread a small input, which one or two tasks would read, ahead of costly work per row."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key) if is_small(df) else df
+
+
 def measured(df: DataFrame, label: str) -> DataFrame:
     """A summary of large inputs is stored, so that it is computed once and judged by its own size."""
     return df if is_small(df) else materialise(df, label)
