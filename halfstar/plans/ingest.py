@@ -11,7 +11,7 @@ from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, member_line
 from halfstar.sources.scratch import materialise
 from halfstar.sources.sinks import write_all, write_results
 from halfstar.sources.tables import RATING_COLUMNS, RATING_SCHEMA
-from halfstar.sources.text import read_lines
+from halfstar.sources.text import read_lines, read_text
 
 ARCHIVE_RATINGS_SCHEMA = f"archive_id BIGINT, line_no BIGINT, {RATING_SCHEMA}, title STRING, genres STRING"
 ARCHIVE_QUARANTINE_SCHEMA = (
@@ -24,6 +24,11 @@ def load_ratings(lines: DataFrame, output: str) -> DataFrame:
     return write_results(accepted(parse_rating_lines(lines)).select(*RATING_COLUMNS), f"{output}/ratings")
 
 
+def load_rating_folder(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """`load_ratings` for a folder of rating files."""
+    return load_ratings(read_text(spark, path), output)
+
+
 def quarantine_ratings(lines: DataFrame, output: str) -> DataFrame:
     """Store the bad rating lines, each with its reason, as `output/quarantine`."""
     return write_results(quarantined(parse_rating_lines(lines)), f"{output}/quarantine")
@@ -34,6 +39,11 @@ def load_movies(lines: DataFrame, output: str) -> DataFrame:
     return write_results(parse_movie_lines(lines).select("line_id", "movie_id", "title", "genres"), f"{output}/movies")
 
 
+def load_movie_folder(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """`load_movies` for a folder of catalogue files."""
+    return load_movies(read_lines(spark, path), output)
+
+
 def ingest_text(rating_lines: DataFrame, movie_lines: DataFrame, output: str) -> DataFrame:
     """Store `output/ratings`, with titles, genres and release years, and `output/quarantine`."""
     parsed = parse_rating_lines(rating_lines)

@@ -2,7 +2,7 @@
 
 from halfstar.queries.shared_sql import ACTIVITY, HISTORY, genre_rows
 
-_PROFILES = f"""
+PROFILES = f"""
 WITH {HISTORY},
      genre_rows AS {genre_rows("train")},
      by_movie AS (SELECT movie_id, count(*) AS n, avg(rating) AS mean_rating FROM train GROUP BY movie_id),
@@ -19,7 +19,7 @@ WITH {HISTORY},
 def _histogram(side: str) -> str:
     bin_of = "IF(w = 0, 0, CAST(ceil(log10({}) / w - 0.5 - 1e-9) AS INT))".format
     return f"""
-        {_PROFILES},
+        {PROFILES},
         extent AS (SELECT min(n) AS fewest, max(n) AS most, log10(max(n) / min(n)) / 29 AS w FROM by_{side})
         SELECT CAST(bin AS INT) AS bin,
                IF(w = 0, fewest, pow(10, (bin - 0.5) * w)) AS lo, IF(w = 0, fewest, pow(10, (bin + 0.5) * w)) AS hi,
@@ -42,7 +42,7 @@ def _box(value: str) -> str:
 
 
 _FENCED_MOVIES = _fenced("(SELECT *, CAST(ceil((n - 500) / 1000) AS BIGINT) AS bin FROM by_movie)", "mean_rating")
-_BINNED_GENRES = """(
+BINNED_GENRES = """(
     SELECT genre, n, abs(difference) AS deviation,
            CAST(IF(span = 0, 1, greatest(1, ceil((n - fewest) * 6 / span))) AS INT) AS bin,
            fewest + (bin - 1) * span / 6 AS lo, fewest + bin * span / 6 AS hi
@@ -54,22 +54,22 @@ SELECT count(*) AS n, count(DISTINCT user_id) AS n_users, count(DISTINCT movie_i
        avg(rating) AS mu, stddev_samp(rating) AS sd_rating
 FROM train"""
 
-MOVIE_PROFILE = f"{_PROFILES} SELECT * FROM by_movie"
+MOVIE_PROFILE = f"{PROFILES} SELECT * FROM by_movie"
 
 MOVIE_COUNT_HISTOGRAM = _histogram("movie")
 
 MOVIE_MEAN_BOXPLOT = f"""
-{_PROFILES} SELECT bin, count(*) AS n_movies, {_box("mean_rating")} FROM {_FENCED_MOVIES} GROUP BY ALL"""
+{PROFILES} SELECT bin, count(*) AS n_movies, {_box("mean_rating")} FROM {_FENCED_MOVIES} GROUP BY ALL"""
 
 MOVIE_MEAN_OUTLIERS = f"""
-{_PROFILES}
+{PROFILES}
 SELECT movie_id, title, bin, n, mean_rating, side
 FROM {_FENCED_MOVIES} LEFT JOIN movies USING (movie_id) WHERE side IS NOT NULL"""
 
-USER_PROFILE = f"{_PROFILES} SELECT * FROM by_user"
+USER_PROFILE = f"{PROFILES} SELECT * FROM by_user"
 
 USER_ACTIVITY_QUANTILES = f"""
-{_PROFILES}
+{PROFILES}
 SELECT CAST(unnest([0, 0.25, 0.5, 0.75, 1]) AS DOUBLE) AS prob,
        unnest(quantile_cont(CAST(n AS DOUBLE), [0, 0.25, 0.5, 0.75, 1])) AS n_ratings
 FROM by_user"""
@@ -77,12 +77,12 @@ FROM by_user"""
 USER_COUNT_HISTOGRAM = _histogram("user")
 
 USER_ACTIVITY_BANDS = f"""
-{_PROFILES}
+{PROFILES}
 SELECT *, mean_rating - 2 * se AS lo, mean_rating + 2 * se AS hi
 FROM (SELECT activity, count(*) AS n_users, avg(mean_rating) AS mean_rating, avg(se) AS se
       FROM by_user WHERE activity <= 1000 GROUP BY activity)"""
 
-POPULARITY_CORRELATIONS = _PROFILES + " UNION ALL ".join(
+POPULARITY_CORRELATIONS = PROFILES + " UNION ALL ".join(
     f"""
     SELECT '{side}' AS side, count(*) AS n_points,
            IF(count(DISTINCT n) > 1 AND count(DISTINCT mean_rating) > 1, corr(mean_rating, log10(n)), NULL)
@@ -93,7 +93,7 @@ POPULARITY_CORRELATIONS = _PROFILES + " UNION ALL ".join(
     for side in ("movie", "user")
 )
 
-VARIANCE_BY_FACTOR = _PROFILES + " UNION ALL ".join(
+VARIANCE_BY_FACTOR = PROFILES + " UNION ALL ".join(
     f"""
     SELECT '{factor}' AS factor, count(*) AS n_rows, count(DISTINCT [{key}]) AS n_groups,
            IF(count(DISTINCT rating) > 1, var_pop(group_mean) / var_pop(rating), NULL) AS explained
@@ -107,7 +107,7 @@ VARIANCE_BY_FACTOR = _PROFILES + " UNION ALL ".join(
     ]
 )
 
-GENRE_STATS = f"{_PROFILES} SELECT *, CAST(row_number() OVER (ORDER BY n DESC, genre) AS INT) AS place FROM by_genre"
+GENRE_STATS = f"{PROFILES} SELECT *, CAST(row_number() OVER (ORDER BY n DESC, genre) AS INT) AS place FROM by_genre"
 
 GENRE_TOP_AND_BOTTOM = f"""
 WITH ranked AS ({GENRE_STATS})
@@ -115,25 +115,25 @@ WITH ranked AS ({GENRE_STATS})
 UNION ALL (SELECT 'least', place, genre, n, mean_rating, se FROM ranked ORDER BY place DESC LIMIT 5)"""
 
 GENRE_DEVIATION_BANDS = f"""
-{_PROFILES}
+{PROFILES}
 SELECT genre, n, mean_rating, se, mean_rating - 2 * se AS lo, mean_rating + 2 * se AS hi,
        abs(difference) AS deviation, round_even(difference, 3) AS label,
        CAST(row_number() OVER (ORDER BY abs(difference), genre) AS INT) AS place
 FROM deviations"""
 
 GENRE_DEVIATION_BOXPLOT = f"""
-{_PROFILES}
-SELECT bin, lo, hi, count(*) AS n_genres, {_box("deviation")} FROM {_fenced(_BINNED_GENRES, "deviation")} GROUP BY ALL"""
+{PROFILES}
+SELECT bin, lo, hi, count(*) AS n_genres, {_box("deviation")} FROM {_fenced(BINNED_GENRES, "deviation")} GROUP BY ALL"""
 
 GENRE_CORRELATIONS = f"""
-{_PROFILES}, scores AS (SELECT user_id, genre, avg(rating) AS score FROM genre_rows GROUP BY ALL)
+{PROFILES}, scores AS (SELECT user_id, genre, avg(rating) AS score FROM genre_rows GROUP BY ALL)
 SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS n_users,
        IF(count(*) >= 3 AND count(DISTINCT a.score) > 1 AND count(DISTINCT b.score) > 1, corr(a.score, b.score), NULL)
            AS correlation
 FROM scores a JOIN scores b ON a.user_id = b.user_id AND a.genre < b.genre GROUP BY ALL"""
 
 WEEKLY_TREND = f"""
-{_PROFILES}
+{PROFILES}
 SELECT rating_week, count(*) AS n, avg(rating) AS mean_rating FROM genre_rows WHERE rated_at IS NOT NULL GROUP BY ALL"""
 
-RELEASE_TREND = f"{_PROFILES} SELECT release_year, count(*) AS n, avg(rating) AS mean_rating FROM genre_rows GROUP BY ALL"
+RELEASE_TREND = f"{PROFILES} SELECT release_year, count(*) AS n, avg(rating) AS mean_rating FROM genre_rows GROUP BY ALL"

@@ -10,7 +10,8 @@ from halfstar.sources.scratch import measured
 from halfstar.sources.tables import RATING_COLUMNS
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text(spark: SparkSession, path: str) -> DataFrame:
+    """Every line as `line_text`, for work that doesn't need to know where a line stands."""
     return spark.read.schema("line_text STRING").text(path)
 
 
@@ -21,7 +22,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     needs no sort of the lines themselves.
     """
     block = ["file_name", "block_start"]
-    lines = _lines(spark, path).selectExpr(
+    lines = read_text(spark, path).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS block_start",
         "monotonically_increasing_id() AS read_order",
@@ -37,9 +38,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_ratings(spark: SparkSession, path: str) -> DataFrame:
     """The good lines of rating files as typed ratings, in one pass without a shuffle."""
-    return accepted(parse_rating_lines(_lines(spark, path))).select(*RATING_COLUMNS)
+    return accepted(parse_rating_lines(read_text(spark, path))).select(*RATING_COLUMNS)
 
 
 def scan_movies(spark: SparkSession, path: str) -> DataFrame:
     """Every line of catalogue files as `movie_id, title, genres`, in one pass without a shuffle."""
-    return parse_movie_lines(_lines(spark, path)).select("movie_id", "title", "genres")
+    return parse_movie_lines(read_text(spark, path)).select("movie_id", "title", "genres")
