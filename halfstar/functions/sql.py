@@ -1,5 +1,6 @@
 """Helpers for writing formulas as Spark SQL expressions."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -13,7 +14,9 @@ def named(**expressions: str) -> list[Column]:
 
 def double(value: float | None) -> str:
     """An exact DOUBLE literal. A bare `0.25` would be read as a DECIMAL."""
-    return "CAST(NULL AS DOUBLE)" if value is None else f"({float(value)!r}D)"
+    if value is None:
+        return "double(NULL)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
 def array(expressions: Iterable[str]) -> str:

@@ -90,11 +90,8 @@ def _movie_histories(movie: MovieSums, catalogue: DataFrame) -> DataFrame:
     )
     peers = members.groupBy("peers").agg(*named(peer_sum="coalesce(sum(effect), 0)", peer_n="count(effect)"))
     prior = f"(peer_sum - coalesce(effect, 0)) / (peer_n - int(effect IS NOT NULL) + {double(PRIOR_LAMBDA)})"
-    priors = (
-        lookup(members, measured(peers, "peer-effects"), "peers")
-        .groupBy("movie_id")
-        .agg(*named(**{f"{kind}_prior": f"avg(IF(peers LIKE '{kind}:%', {prior}, NULL))" for kind in ("genre", "year")}))
-    )
+    means = named(**{f"{kind}_prior": f"avg(IF(peers LIKE '{kind}:%', {prior}, NULL))" for kind in ("genre", "year")})
+    priors = lookup(members, measured(peers, "peer-effects"), "peers").groupBy("movie_id").agg(*means)
     return movie.table.drop("mu").join(priors, "movie_id", "full")
 
 

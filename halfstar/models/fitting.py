@@ -84,10 +84,12 @@ def sum_by_user(rows: DataFrame, lams: Sequence[float], hot_users: HotKeys, by:
     return rows.groupBy(*groups).agg(*named(user_n="sum(weight)", user_sums=sums))
 
 
-def user_sums(train: DataFrame, movie_table: DataFrame, lams: Sequence[float]) -> DataFrame:
+def user_sums(
+    train: DataFrame, movie_table: DataFrame, lams: Sequence[float], hot_users: HotKeys | None = None
+) -> DataFrame:
     """`sum_by_user` of the training ratings, given the table of their `MovieSums`."""
     rows = lookup(rated(train), movie_table, entry_keys(movie_table), "inner")
-    return sum_by_user(rows, lams, HotKeys(train, "user_id"))
+    return sum_by_user(rows, lams, hot_users or HotKeys(train, "user_id"))
 
 
 def user_effects(sums: DataFrame, lam: float, index: int = 0) -> DataFrame:

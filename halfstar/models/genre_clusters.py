@@ -115,9 +115,10 @@ def cluster_effect_gains(
         .selectExpr("*", f"fitted / (n + {double(lam)}) AS effect")
     )
     after = "sum(squares - 2 * effect * residual + m * effect * effect)"
-    errors = by_cluster.groupBy("cut").agg(
-        *named(n_scored="sum(m)", rmse_before=root_mean("sum(squares)", "sum(m)"), rmse_after=root_mean(after, "sum(m)"))
+    figures = named(
+        n_scored="sum(m)", rmse_before=root_mean("sum(squares)", "sum(m)"), rmse_after=root_mean(after, "sum(m)")
     )
+    errors = by_cluster.groupBy("cut").agg(*figures)
     return errors.selectExpr(
         f"{array(map(str, counts))}[cut] AS n_clusters",
         "* EXCEPT (cut)",

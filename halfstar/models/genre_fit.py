@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 
 from halfstar.functions.sql import array, double, named
 from halfstar.models.additive import AdditiveModel
-from halfstar.models.fitting import MovieSums, movie_sums, shrunk, user_effects, user_sums
+from halfstar.models.fitting import NARROW_LAMBDAS, MovieSums, movie_sums, shrunk, user_effects, user_sums
 from halfstar.operators.catalogue import entry_keys, genre_catalogue, rated
-from halfstar.operators.joins import lookup, salted_join
+from halfstar.operators.joins import HotKeys, lookup, salted_join
 from halfstar.sources.scratch import materialise
 
 FULL_LAMBDA = 13.0
@@ -113,18 +113,19 @@ def fit_genre_models(
     """
     keys, catalogue = entry_keys(movies), genre_catalogue(movies)
     movie = movie_sums(train, catalogue)
-    users = user_sums(train, lookup(catalogue.select(*keys, "weight"), movie.table, "movie_id", "inner"), lams)
+    entries = lookup(catalogue, movie.table, "movie_id")
     parts = {"train": train, **(held or {})}
     rows = reduce(
         DataFrame.union,
         [rated(part).selectExpr(f"'{name}' AS part", "user_id", *keys, "rating") for name, part in parts.items()],
     )
+    hot_users = HotKeys(rows, "user_id")
+    users = user_sums(train, entries.drop("genre_list", "release_year"), lams, hot_users)
     if store_users:
         users = materialise(users, "user-sums")
-        rows = lookup(rows, users, "user_id")
-    else:
-        rows = salted_join(rows, users, "user_id")
-    entries = lookup(catalogue, movie.table, "movie_id")
+    # The size of the input says little about sums for many lambdas; unless measured, they aren't broadcast.
+    join = lookup if store_users or len(lams) <= NARROW_LAMBDAS else salted_join
+    rows = join(rows, users, "user_id", hot=hot_users)
     cells = _cells(_entry_sums(rows, keys, movie.mu, lams).join(entries, keys))
     return GenreFit(list(lams), movie, users, cells)
 

@@ -5,31 +5,54 @@ system in the movie effects alone, solved here by preconditioned conjugate gradi
 never formed: applying it sends a value per movie through the ratings to the users and back.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 
 from halfstar.functions.sql import double, named
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.fitting import MOVIE_USER_LAMBDA
-from halfstar.operators.joins import HotKeys, lookup
+from halfstar.operators.joins import RepeatedLookups
 from halfstar.operators.totals import rating_totals, with_global_mean
 from halfstar.sources.scratch import materialise_observing, measured
 
+_EQUATION = ["movie_id", "movie_n", "diagonal", "row_sum"]
+_PROGRESS = {"size": "sum(residual * residual / diagonal)", "error_bound": "coalesce(max(abs(residual) / row_sum), 0)"}
+
 
-class _RatingGraph:
-    """Users and movies, linked by the count `n` and the `total` of each pair's ratings."""
+def _to_users(pairs: RepeatedLookups, movie_values: DataFrame, **aggregates: str) -> DataFrame:
+    return pairs.join(movie_values, "movie_id").groupBy("user_id").agg(*named(**aggregates))
 
-    def __init__(self, pairs: DataFrame) -> None:
-        self._pairs = pairs
-        self._hot = {key: HotKeys(pairs, key) for key in ("movie_id", "user_id")}
 
-    def to_users(self, movie_values: DataFrame, **aggregates: str) -> DataFrame:
-        return self._send(movie_values, "movie_id", "user_id", aggregates)
+def _to_movies(pairs: RepeatedLookups, user_values: DataFrame, **aggregates: str) -> DataFrame:
+    return pairs.join(user_values, "user_id").groupBy("movie_id").agg(*named(**aggregates))
 
-    def to_movies(self, user_values: DataFrame, **aggregates: str) -> DataFrame:
-        return self._send(measured(user_values, "user-values"), "user_id", "movie_id", aggregates)
 
-    def _send(self, values: DataFrame, source: str, target: str, aggregates: dict[str, str]) -> DataFrame:
-        return lookup(self._pairs, values, source, "inner", self._hot[source]).groupBy(target).agg(*named(**aggregates))
+def _solve(pairs: RepeatedLookups, equations: DataFrame, lam: str, tolerance: float, max_steps: int) -> DataFrame:
+    """Add to each movie's equation the `effect` that brings its `residual` to zero."""
+    start = equations.selectExpr("*", "0D AS effect", "0D AS direction")
+    state, progress = materialise_observing(start, "joint", **_PROGRESS)
+    earlier_size, steps = math.inf, 0
+    while progress["error_bound"] > tolerance:
+        if steps == max_steps:
+            raise RuntimeError(f"The joint fit is only within {progress['error_bound']:.2g} after {steps} steps.")
+        size = progress["size"]
+        direction = f"residual / diagonal + {double(size / earlier_size)} * direction"
+        state = state.selectExpr(*_EQUATION, "effect", "residual", f"{direction} AS direction")
+        users = _to_users(pairs, state.select("movie_id", "direction"), taken=f"sum(n * direction) / (sum(n) + {lam})")
+        applied = state.join(_to_movies(pairs, users, returned="sum(n * taken)"), "movie_id").selectExpr(
+            *state.columns, f"(movie_n + {lam}) * direction - returned AS image"
+        )
+        applied, along = materialise_observing(applied, "joint", curvature="sum(direction * image)")
+        stride = double(size / along["curvature"])
+        state = applied.selectExpr(
+            *_EQUATION,
+            "direction",
+            f"effect + {stride} * direction AS effect",
+            f"residual - {stride} * image AS residual",
+        )
+        progress, earlier_size, steps = state.agg(*named(**_PROGRESS)).collect()[0], size, steps + 1
+    return state
 
 
 def fit_jointly(
@@ -42,42 +65,20 @@ def fit_jointly(
     """
     if lam <= 0:
         raise ValueError("Without shrinkage the joint effects are not unique; lam must be positive.")
-    pairs = rating_totals(ratings, ["user_id", "movie_id"]).select("user_id", "movie_id", "n", "total")
-    pairs, n_ratings, mu = with_global_mean(pairs)
-    graph, penalty, centred = _RatingGraph(pairs), double(lam), f"(total - n * {double(mu)})"
-
-    alone = pairs.groupBy("user_id").agg(*named(mass=f"sum(n) + {penalty}", pull=f"sum({centred})"))
-    start = graph.to_movies(
-        alone,
-        movie_n="sum(n)",
-        diagonal=f"{penalty} + sum(n * (1 - n / mass))",
-        row_sum=f"{penalty} * (1 + sum(n / mass))",
-        residual=f"sum({centred} - n * pull / mass)",
-    )
-    progress = {"size": "sum(residual * residual / diagonal)", "error_bound": "max(abs(residual) / row_sum)"}
-    state, now = materialise_observing(start.selectExpr("*", "0D AS effect", "0D AS direction"), "joint", **progress)
-    fixed, previous_size = ["movie_id", "movie_n", "diagonal", "row_sum"], float("inf")
-
-    for _ in range(max_steps):
-        if (now["error_bound"] or 0) <= tolerance:
-            break
-        direction = f"residual / diagonal + {double(now['size'] / previous_size)} * direction"
-        state = state.selectExpr(*fixed, "effect", "residual", f"{direction} AS direction")
-        users = graph.to_users(state.select("movie_id", "direction"), taken=f"sum(n * direction) / (sum(n) + {penalty})")
-        applied = state.join(graph.to_movies(users, returned="sum(n * taken)"), "movie_id").selectExpr(
-            *state.columns, f"(movie_n + {penalty}) * direction - returned AS image"
-        )
-        applied, along = materialise_observing(applied, "joint", curvature="sum(direction * image)")
-        step, previous_size = double(now["size"] / along["curvature"]), now["size"]
-        state = applied.selectExpr(
-            *fixed, "direction", f"effect + {step} * direction AS effect", f"residual - {step} * image AS residual"
+    totals = rating_totals(ratings, ["user_id", "movie_id"]).select("user_id", "movie_id", "n", "total")
+    totals, n_ratings, mu = with_global_mean(totals)
+    penalty, centred = double(lam), f"(total - n * {double(mu)})"
+    with RepeatedLookups(totals) as pairs:
+        equations = _to_movies(
+            pairs,
+            totals.groupBy("user_id").agg(*named(mass=f"sum(n) + {penalty}", pull=f"sum({centred})")),
+            movie_n="sum(n)",
+            diagonal=f"{penalty} + sum(n * (1 - n / mass))",
+            row_sum=f"{penalty} * (1 + sum(n / mass))",
+            residual=f"sum({centred} - n * pull / mass)",
         )
-        now = state.agg(*named(**progress)).collect()[0]
-    if (now["error_bound"] or 0) > tolerance:
-        raise RuntimeError(f"The joint fit is only within {now['error_bound']:.2g} after {max_steps} steps.")
-
-    users = graph.to_users(
-        state.select("movie_id", "effect"), n="sum(n)", effect=f"sum({centred} - n * effect) / (sum(n) + {penalty})"
-    )
-    movies = state.selectExpr("movie_id", "movie_n AS n", "effect")
+        solved = _solve(pairs, equations, penalty, tolerance, max_steps)
+        movies = solved.selectExpr("movie_id", "movie_n AS n", "effect")
+        user_effect = f"sum({centred} - n * effect) / (sum(n) + {penalty})"
+        users = measured(_to_users(pairs, movies.drop("n"), n="sum(n)", effect=user_effect), "user-effects")
     return AdditiveModel(mu, n_ratings, lam, {"movie": movies, "user": users})

@@ -6,7 +6,8 @@ together, because these overlap too much to be fitted in turn: movie effects are
 leaves a small system with one unknown per genre and per year.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,11 +16,11 @@ from halfstar.functions.sql import double, named
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.genre_fit import FULL_LAMBDA, GenreFit
 from halfstar.operators.catalogue import genre_catalogue, rated
-from halfstar.operators.joins import HotKeys, lookup
-from halfstar.sources.scratch import materialise, materialise_observing
+from halfstar.operators.joins import RepeatedLookups, lookup
+from halfstar.sources.scratch import materialise_observing
 from halfstar.sources.tables import small_table
 
-MAX_SHARED_EFFECTS = 12_000
+MAX_COEFFICIENTS = 500_000
 
 # A movie's genres and its year, each with the number of the movie's genre rows that it is part of.
 _SHARED_TERMS = """
@@ -54,8 +55,26 @@ def single_pass_loss(fit: GenreFit, lam: float = FULL_LAMBDA) -> PenalisedFit:
     return PenalisedFit(model, n_rows, squared_error, squared_error + lam * squares)
 
 
-def _solve_shared_effects(movie_sums: DataFrame, lam: float) -> list[tuple[str, int, float, float]]:
-    """`name, n, effect, loss removed` for each genre and year, movie effects being free to adapt."""
+class _SharedEffect(NamedTuple):
+    name: str
+    n: int
+    effect: float
+    loss_removed: float
+
+
+class _CatalogueSide(NamedTuple):
+    """Three effect tables, and `offsets`: per movie, the mean of their sum over its genre rows."""
+
+    movies: DataFrame
+    genres: DataFrame
+    years: DataFrame
+    offsets: DataFrame
+    squared_error: float
+    penalty: float
+
+
+def _solve_shared_effects(movie_sums: DataFrame, lam: float) -> list[_SharedEffect]:
+    """The effect of each genre and year, movie effects being free to adapt."""
     mass = f"(weight * n + {double(lam)})"
     rows_with_both = """
         CASE WHEN a.name = b.name OR startswith(b.name, 'year:') THEN a.uses
@@ -72,28 +91,29 @@ def _solve_shared_effects(movie_sums: DataFrame, lam: float) -> list[tuple[str,
                 target=f"sum(a.uses * residual * {double(lam)} / {mass})",
             )
         )
+        .limit(MAX_COEFFICIENTS + 1)
         .collect()
     )
+    if len(equations) > MAX_COEFFICIENTS:
+        raise ValueError("The catalogue has too many genres for a joint fit; is its genres column free text?")
     own = sorted((row for row in equations if row.name == row.other), key=lambda row: row.name)
-    if len(own) > MAX_SHARED_EFFECTS:
-        raise ValueError(f"The catalogue has over {MAX_SHARED_EFFECTS} genres and years.")
     index = {row.name: position for position, row in enumerate(own)}
     matrix = np.diag([lam if name.startswith("genre:") else 0.0 for name in index])
     for row in equations:
         matrix[index[row.name], index[row.other]] += row.coefficient
     effects = np.linalg.solve(matrix, [row.target for row in own]).tolist()
-    return [(row.name, row.n, effect, effect * row.target) for row, effect in zip(own, effects, strict=True)]
+    return [_SharedEffect(row.name, row.n, b, b * row.target) for row, b in zip(own, effects, strict=True)]
 
 
-def _fit_catalogue_side(residuals: DataFrame, entries: DataFrame, lam: float) -> tuple[dict, float, float]:
-    """The best movie, genre and year effects for ratings `e`; their loss; and the penalty within it."""
+def _fit_catalogue_side(residuals: DataFrame, entries: DataFrame, lam: float) -> _CatalogueSide:
+    """The best movie, genre and year effects for `e`, what the mean and the users leave of each rating."""
     sums = residuals.groupBy("movie_id").agg(*named(n="count(*)", residual="sum(e)", squares="sum(e * e)"))
     mass = f"(weight * n + {double(lam)})"
     sums, alone = materialise_observing(
         sums.join(entries, "movie_id"), "movie-sums", loss=f"sum(weight * squares - pow(weight * residual, 2) / {mass})"
     )
     solved = _solve_shared_effects(sums, lam)
-    shared = small_table(sums.sparkSession, [row[:3] for row in solved], "name STRING, n BIGINT, effect DOUBLE")
+    shared = small_table(sums.sparkSession, [term[:3] for term in solved], "name STRING, n BIGINT, effect DOUBLE")
     movies = (
         lookup(sums.selectExpr("movie_id", "weight", "n", "residual", "inline(shared)"), shared.drop("n"), "name")
         .groupBy("movie_id", "weight", "n", "residual")
@@ -102,53 +122,59 @@ def _fit_catalogue_side(residuals: DataFrame, entries: DataFrame, lam: float) ->
         .selectExpr("movie_id", "weight * n AS n", "effect", "weight", "effect + shared_sum / weight AS offset")
     )
     movies, size = materialise_observing(movies, "movie-effects", squares="sum(effect * effect)")
-    effects = {
-        "movie": movies,
-        "genre": shared.where("name LIKE 'genre:%'").selectExpr("substring(name, 7) AS genre", "n", "effect"),
-        "year": shared.where("name LIKE 'year:%'").selectExpr(
+    genre_squares = sum(term.effect**2 for term in solved if term.name.startswith("genre:"))
+    penalty = lam * (size["squares"] + genre_squares)
+    return _CatalogueSide(
+        movies=movies.select("movie_id", "n", "effect"),
+        genres=shared.where("name LIKE 'genre:%'").selectExpr("substring(name, 7) AS genre", "n", "effect"),
+        years=shared.where("name LIKE 'year:%'").selectExpr(
             "try_cast(substring(name, 6) AS INT) AS release_year", "n", "effect"
         ),
-    }
-    genre_squares = sum(effect**2 for name, _, effect, _ in solved if name.startswith("genre:"))
-    return effects, alone["loss"] - sum(row[3] for row in solved), lam * (size["squares"] + genre_squares)
+        offsets=movies.select("movie_id", "weight", "offset"),
+        squared_error=alone["loss"] - sum(term.loss_removed for term in solved) - penalty,
+        penalty=penalty,
+    )
+
+
+def _refit_users(rows: DataFrame, users: DataFrame, lam: float) -> tuple[DataFrame, float, float]:
+    """The best user effects for rows with their movie's `offset`; and the penalty and duality gap of `users`."""
+    mass = f"(n + {double(lam)})"
+    sums, totals = materialise_observing(
+        rows.groupBy("user_id").agg(*named(unexplained="sum(weight * (e - offset))")).join(users, "user_id"),
+        "user-sums",
+        gap=f"sum(pow(unexplained - {mass} * effect, 2)) / {double(lam)}",
+        penalty=f"{double(lam)} * sum(effect * effect)",
+        level=f"sum(unexplained / {mass}) / sum(n / {mass})",
+    )
+    # Years take up a common level without penalty, so it is moved out of the users at once.
+    refitted = sums.selectExpr("user_id", "n", f"(unexplained - n * {double(totals['level'])}) / {mass} AS effect")
+    return refitted, totals["penalty"], totals["gap"]
 
 
 def minimise_loss(
-    ratings: DataFrame, movies: DataFrame, start: PenalisedFit, tolerance: float = 1e-3, max_rounds: int = 200
+    ratings: DataFrame, movies: DataFrame, start: PenalisedFit, tolerance: float = 1e-3, max_passes: int = 200
 ) -> PenalisedFit:
     """Improve on `start` until the loss is provably within the share `tolerance` of its minimum.
 
     After a catalogue step only the users have a gradient, and its squared length over lambda, the
-    duality gap, bounds what is left to gain. Raises if `max_rounds` don't close the gap.
+    duality gap, bounds what is left to gain. Raises if `max_passes` don't close the gap.
     """
     if not start.n_rows:
         return start
     mu, lam = start.model.mu, start.model.lam
     centred = rated(ratings).selectExpr("user_id", "movie_id", f"rating - {double(mu)} AS e")
-    hot_users, hot_movies = HotKeys(centred, "user_id"), HotKeys(centred, "movie_id")
     entries = genre_catalogue(movies).selectExpr("movie_id", "weight", f"{_SHARED_TERMS} AS shared")
-    users, mass = start.model.effects["user"], f"(n + {double(lam)})"
-
-    for _ in range(max_rounds):
-        after_users = lookup(centred, users, "user_id", "inner", hot_users).selectExpr("movie_id", "e - effect AS e")
-        effects, loss, penalty = _fit_catalogue_side(after_users, entries, lam)
-        user_sums = (
-            lookup(centred, effects["movie"].select("movie_id", "weight", "offset"), "movie_id", "inner", hot_movies)
-            .groupBy("user_id")
-            .agg(*named(unexplained="sum(weight * (e - offset))"))
-        )
-        refit, totals = materialise_observing(
-            users.join(user_sums, "user_id"),
-            "user-sums",
-            gap=f"sum(pow(unexplained - {mass} * effect, 2)) / {double(lam)}",
-            penalty=f"{double(lam)} * sum(effect * effect)",
-            shift=f"sum(unexplained / {mass}) / sum(n / {mass})",
-        )
-        total_loss = loss + totals["penalty"]
-        if totals["gap"] <= tolerance * (total_loss - totals["gap"]) + 1e-12:
-            tables = {"movie": effects["movie"].select("movie_id", "n", "effect"), "user": users}
-            model = AdditiveModel(mu, start.model.n_ratings, lam, tables | {t: effects[t] for t in ("genre", "year")})
-            return min(PenalisedFit(model, start.n_rows, loss - penalty, total_loss), start, key=lambda fit: fit.loss)
-        # Years take up a common level for free, so it is moved out of the users at once.
-        users = refit.selectExpr("user_id", "n", f"(unexplained - n * {double(totals['shift'])}) / {mass} AS effect")
-    raise RuntimeError(f"The joint fit has not converged after {max_rounds} passes.")
+    users = start.model.effects["user"]
+
+    with RepeatedLookups(centred) as rows:
+        for _ in range(max_passes):
+            residuals = rows.join(users.drop("n"), "user_id").selectExpr("movie_id", "e - effect AS e")
+            side = _fit_catalogue_side(residuals, entries, lam)
+            next_users, user_penalty, gap = _refit_users(rows.join(side.offsets, "movie_id"), users, lam)
+            loss = side.squared_error + side.penalty + user_penalty
+            if gap <= tolerance * (loss - gap) + 1e-12:
+                effects = {"movie": side.movies, "user": users, "genre": side.genres, "year": side.years}
+                joint = PenalisedFit(replace(start.model, effects=effects), start.n_rows, side.squared_error, loss)
+                return min(joint, start, key=lambda fit: fit.loss)
+            users = next_users
+    raise RuntimeError(f"The joint fit has not converged after {max_passes} passes.")

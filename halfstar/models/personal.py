@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.sql import double, named
+from halfstar.functions.sql import array, double, named
 from halfstar.models.factors import FactorModel
 from halfstar.models.ridge import as_lists, as_matrix
 from halfstar.operators.catalogue import rated
@@ -25,25 +25,26 @@ from halfstar.sources.scratch import materialise_observing
 
 MOVIES_PER_BLOCK = 200_000
 MOVIES_PER_STEP = 128
+LENGTH_STEPS = 8
 
 _STATE_SCHEMA = (
-    "user_id BIGINT, weights ARRAY<DOUBLE>, slack DOUBLE, scores ARRAY<DOUBLE>, movie_ids ARRAY<BIGINT>, done BOOLEAN"
+    "user_id BIGINT, weights ARRAY<DOUBLE>, ceiling DOUBLE, scores ARRAY<DOUBLE>, movie_ids ARRAY<BIGINT>, done BOOLEAN"
 )
 
 
 def _search(users: pa.RecordBatch, block: dict[str, np.ndarray], k: int) -> pa.RecordBatch:
     """Merge one block of movies into the users' lists of `scores` and `movie_ids`."""
-    movies, bounds = block["weights"], block["bounds"]
+    movies, promises = block["weights"], block["promises"]
     tastes = as_matrix(users["weights"], movies.shape[1]).copy()
     tastes[:, 0] = 1
     scores, movie_ids = as_matrix(users["scores"], k).copy(), as_matrix(users["movie_ids"], k).copy()
-    slack = users["slack"].to_numpy()
+    ceilings = users["ceiling"].to_numpy()
     seen_by, seen = users["seen"].value_parent_indices().to_numpy(), users["seen"].flatten().to_numpy()
     by_position = np.argsort(seen)
     seen_by, seen = seen_by[by_position], seen[by_position]
 
     for start in range(0, len(movies), MOVIES_PER_STEP):
-        is_open = scores[:, -1] < bounds[start] + slack
+        is_open = scores[:, -1] < promises[start] * ceilings
         if not is_open.any():
             break
         step = slice(start, start + MOVIES_PER_STEP)
@@ -59,19 +60,19 @@ def _search(users: pa.RecordBatch, block: dict[str, np.ndarray], k: int) -> pa.R
         scores[changed] = np.take_along_axis(all_scores, best, axis=1)
         movie_ids[changed] = np.take_along_axis(all_ids, best, axis=1)
 
-    kept = {name: users[name] for name in ("user_id", "weights", "slack")}
-    done = scores[:, -1] >= bounds[-1] + slack
+    kept = {name: users[name] for name in ("user_id", "weights", "ceiling")}
+    done = scores[:, -1] >= promises[-1] * ceilings
     return pa.record_batch(kept | {"scores": as_lists(scores), "movie_ids": as_lists(movie_ids), "done": done})
 
 
 def _broadcast_block(ranked: DataFrame, start: int, size: int, width: int) -> Broadcast:
-    """`size` movies from `start` on. The last of `bounds` is that of whatever follows the block."""
+    """`size` movies from `start` on. The last of `promises` is that of whatever follows the block."""
     rows = ranked.where(f"position > {start} AND position <= {start + size + 1}").toArrow().sort_by("position")
     inside = rows.slice(0, size)
     block = {
         "movie_ids": inside["movie_id"].to_numpy(),
         "weights": as_matrix(inside["weights"].combine_chunks(), width),
-        "bounds": np.append(rows["bound"].to_numpy(), -np.inf)[: len(inside) + 1],
+        "promises": np.append(rows["promise"].to_numpy(), -np.inf)[: len(inside) + 1],
     }
     return ranked.sparkSession.sparkContext.broadcast(block)
 
@@ -83,24 +84,35 @@ def _search_block(users: DataFrame, block: Broadcast, k: int) -> DataFrame:
     return users.mapInArrow(search_batches, _STATE_SCHEMA)
 
 
+def _with_bounds(users: DataFrame, movies: DataFrame, rank: int) -> tuple[DataFrame, DataFrame]:
+    """Give each user a `ceiling` and each movie a `promise`, such that no score exceeds their product.
+
+    For a few factor lengths that users have, the ceiling is the highest bias plus product of lengths
+    that any movie reaches, and a movie's promise is the largest share of a ceiling that it reaches.
+    """
+    length = f"sqrt({' + '.join(f'weights[{i}] * weights[{i}]' for i in range(1, rank + 1))}) AS length"
+    users, movies = users.selectExpr("*", length), movies.selectExpr("*", length)
+    step = (users.selectExpr("max(length)").collect()[0][0] or 1) / LENGTH_STEPS
+    reaches = [f"(weights[0] + {double(level * step)} * length)" for level in range(LENGTH_STEPS + 2)]
+    ceilings = [double(value) for value in movies.selectExpr(*[f"greatest(max({r}), 1e-9)" for r in reaches]).first()]
+    shares = ", ".join(f"{reach} / {ceiling}" for reach, ceiling in zip(reaches, ceilings, strict=True))
+    level = f"length / {double(step)}"
+    below, above = (f"{array(ceilings)}[int({level}) + {offset}]" for offset in (0, 1))
+    return (
+        users.selectExpr("user_id", "weights", f"{below} + {level} % 1 * ({above} - {below}) AS ceiling"),
+        movies.selectExpr("movie_id", "weights", f"greatest({shares}) AS promise"),
+    )
+
+
 def recommend_by_taste(
     model: FactorModel, ratings: DataFrame, movies: DataFrame, k: int = 10, block_size: int = MOVIES_PER_BLOCK
 ) -> DataFrame:
     """`user_id, place, movie_id, prediction`: each user's `k` best catalogued movies not yet rated."""
-    length = f"sqrt({' + '.join(f'weights[{i}] * weights[{i}]' for i in range(1, model.rank + 1))})"
-    typical = double(model.users.selectExpr(f"avg({length})").collect()[0][0])
-    # `bound` holds for users of typical length or less; longer ones add their `slack` to it.
-    candidates = model.movies.join(movies, "movie_id", "left_semi").selectExpr(
-        "*", f"weights[0] + {typical} * {length} AS bound"
-    )
-    ranked = with_positions(candidates, [], [F.desc("bound"), "movie_id"])
-    ranked, catalogue = materialise_observing(ranked, "ranked-movies", size="count(*)", longest=f"max({length})")
-    searching = model.users.selectExpr(
-        "*",
-        f"greatest({length} - {typical}, 0) * {double(catalogue['longest'])} AS slack",
-        f"array_repeat(double('-inf'), {k}) AS scores",
-        f"array_repeat(0L, {k}) AS movie_ids",
-        "false AS done",
+    users, candidates = _with_bounds(model.users, model.movies.join(movies, "movie_id", "left_semi"), model.rank)
+    ranked = with_positions(candidates, [], [F.desc("promise"), "movie_id"])
+    ranked, catalogue = materialise_observing(ranked, "ranked-movies", size="count(*)")
+    searching = users.selectExpr(
+        "*", f"array_repeat(double('-inf'), {k}) AS scores", f"array_repeat(0L, {k}) AS movie_ids", "false AS done"
     )
     pairs = rated(ratings).select("user_id", "movie_id")
     hot_movies, finished = HotKeys(pairs, "movie_id"), [searching.where("done")]

@@ -47,7 +47,8 @@ def _from_shortlist(users: DataFrame, shortlist: list, k: int) -> DataFrame:
 
 def _from_whole_catalogue(users: DataFrame, candidates: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
     """A user with n ratings has their `k` among the best n + k movies, so the work is that of the ratings."""
-    ranked = with_positions(candidates, [], _best_first("effect")).selectExpr("position", "movie_id", "effect AS b_movie")
+    ranked = with_positions(candidates, [], _best_first("effect"))
+    ranked = ranked.selectExpr("position", "movie_id", "effect AS b_movie")
     ranked, catalogue = materialise_observing(ranked, "ranked-movies", size="count(*)")
     # Positions are dealt out in runs first, so that a very active user's are not listed by one task.
     wanted = (

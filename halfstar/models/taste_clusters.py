@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from halfstar.functions.sql import array, named
 from halfstar.models.ridge import as_lists, as_matrix
 from halfstar.operators.affinity import dense_scores, genre_scores
-from halfstar.sources.scratch import materialise
+from halfstar.sources.scratch import materialise_observing
 from halfstar.sources.tables import small_table
 
 TASTE_LAMBDA = 3.0
@@ -134,9 +134,9 @@ def cluster_users(
 ) -> TasteClusters:
     """Put every user with genre rows into one of `k` clusters of similar taste."""
     genres, tastes = user_tastes(ratings, movies)
-    tastes = materialise(tastes, "tastes")
-    shuffled = tastes.selectExpr("taste", f"xxhash64({seed}, user_id) AS ticket").orderBy("ticket")
-    sample = shuffled.limit(SAMPLE_USERS).toArrow()["taste"].combine_chunks()
+    tastes, users = materialise_observing(tastes, "tastes", n="count(*)")
+    drawn = tastes.where(f"pmod(xxhash64({seed}, user_id), {max(users['n'], 1)}) < {SAMPLE_USERS}")
+    sample = drawn.toArrow().sort_by("user_id")["taste"].combine_chunks()
     centres, clusters = np.zeros((k, len(genres))), []
     if len(sample):
         centres, clusters = _settle(tastes, _starting_centres(as_matrix(sample, len(genres)), k, seed), max_passes)

@@ -46,7 +46,8 @@ def genre_deviation_bands(movie_totals: DataFrame, movies: DataFrame) -> DataFra
 
 def genre_popularity_bins(movie_totals: DataFrame, movies: DataFrame) -> DataFrame:
     """Each genre's `n` and `deviation`, with the `bin, lo, hi` of its popularity."""
-    return equal_width_bins(genre_deviations(movie_totals, movies).select("genre", "n", "deviation"), "n", POPULARITY_BINS)
+    deviations = genre_deviations(movie_totals, movies).select("genre", "n", "deviation")
+    return equal_width_bins(deviations, "n", POPULARITY_BINS)
 
 
 def genre_deviation_boxplot(movie_totals: DataFrame, movies: DataFrame) -> DataFrame:

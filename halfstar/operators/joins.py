@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -37,12 +38,11 @@ class HotKeys:
             return None
         slots = 2 * int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         sample = self._rows.selectExpr(f"{self._key} AS key").sample(SAMPLE_FRACTION, seed=0)
-        counts = dict(sample.rollup("key").count().orderBy(F.desc("count"), "key").take(slots + 1))
-        total = counts.pop(None, 0)
+        counts = sample.groupBy("key").count()
+        loads = counts.select("key", (F.col("count") * slots / counts.agg(F.sum("count")).scalar()).alias("load"))
         tiers = defaultdict(list)
-        for key, count in counts.items():
-            if count * slots > total:
-                tiers[2 ** math.ceil(math.log2(count * slots / total))].append(f"{key}L")
+        for key, load in sorted(loads.where("load > 1").collect()):
+            tiers[2 ** math.ceil(math.log2(load))].append(f"{key}L")
         cases = [f"WHEN {self._key} IN ({', '.join(keys)}) THEN {pieces}" for pieces, keys in tiers.items()]
         return f"CASE {' '.join(cases)} ELSE 1 END" if cases else None
 
@@ -50,6 +50,10 @@ class HotKeys:
         """Add `_salt`. Going by input partition parts even identical rows, and is stable on retry."""
         return rows.selectExpr("*", f"spark_partition_id() % {self.pieces} AS _salt")
 
+    def copies(self, table: DataFrame) -> DataFrame:
+        """Repeat each row of `table` for every `_salt` that its key can get."""
+        return table.selectExpr("*", f"explode(sequence(0, {self.pieces} - 1)) AS _salt")
+
 
 def salted_join(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", hot: HotKeys | None = None
@@ -61,8 +65,7 @@ def salted_join(
     hot = hot or HotKeys(rows, on)
     if hot.pieces is None:
         return rows.join(table, _names(on), how)
-    copies = table.selectExpr("*", f"explode(sequence(0, {hot.pieces} - 1)) AS _salt")
-    return hot.salt(rows).join(copies, [*_names(on), "_salt"], how).drop("_salt")
+    return hot.salt(rows).join(hot.copies(table), [*_names(on), "_salt"], how).drop("_salt")
 
 
 def lookup(
@@ -85,6 +88,40 @@ def gather(rows: DataFrame, on: str | Sequence[str], hot: HotKeys) -> DataFrame:
     return hot.salt(rows).repartition(*_names(on), "_salt").drop("_salt")
 
 
+class RepeatedLookups(AbstractContextManager):
+    """Inner lookups against the same `rows`, as an iterative fit makes them.
+
+    Once a table is too large to broadcast, the rows are salted, partitioned and sorted by that key
+    and cached, so that from then on only the tables move. Compute results before leaving the context.
+    """
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._rows = rows
+        self._arranged: dict[str, tuple[DataFrame, HotKeys]] = {}
+
+    def join(self, table: DataFrame, key: str) -> DataFrame:
+        """The rows with the columns of `table`, which has one row per `key`."""
+        if is_small(table):
+            # Rows sorted by the other key combine perfectly in the aggregate that follows.
+            others = [rows for by, (rows, _) in self._arranged.items() if by != key]
+            return (others[0] if others else self._rows).join(F.broadcast(table), key).drop("_salt")
+        if key not in self._arranged:
+            self._arranged[key] = self._arrange(key)
+        rows, hot = self._arranged[key]
+        return rows.join(hot.copies(table), [key, "_salt"]).drop("_salt") if hot.pieces else rows.join(table, key)
+
+    def _arrange(self, key: str) -> tuple[DataFrame, HotKeys]:
+        hot = HotKeys(self._rows, key)
+        rows, by = (hot.salt(self._rows), [key, "_salt"]) if hot.pieces else (self._rows, [key])
+        rows = rows.repartition(*by).sortWithinPartitions(*by).persist()
+        rows.count()
+        return rows, hot
+
+    def __exit__(self, *error: object) -> None:
+        for rows, _ in self._arranged.values():
+            rows.unpersist()
+
+
 def _distinct_keys(known: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:
     actions = [partial(measured, known.select(key).distinct(), "known-keys") for key in keys]
     return dict(zip(keys, concurrently(known.sparkSession, *actions), strict=True))

@@ -34,9 +34,9 @@ def with_positions(df: DataFrame, by: Sequence[str], order: Order, weight: str =
     part = [*by, "_range"]
     ranges = df.repartitionByRange(*by, *order).selectExpr("*", "spark_partition_id() AS _range")
     ranges = materialise(ranges, "ranges")
-    sizes = ranges.groupBy(*part).agg(*named(size=f"sum({weight})"))
-    shifts = _running_totals(sizes, by, ["_range"], "size").selectExpr(
-        *part, "position - size AS _shift", "group_size"
+    sizes = ranges.groupBy(*part).agg(*named(_size=f"sum({weight})"))
+    shifts = _running_totals(sizes, by, ["_range"], "_size").selectExpr(
+        *part, "position - _size AS _shift", "group_size"
     )
     ranked = _running_totals(ranges, part, order, weight).drop("group_size").join(shifts, part)
     return ranked.selectExpr(*df.columns, "position + _shift AS position", "group_size")

@@ -8,7 +8,7 @@ from halfstar.operators.catalogue import with_titles
 from halfstar.operators.joins import lookup
 from halfstar.operators.parsing import accepted, latest_entries, parse_movie_lines, parse_rating_lines, quarantined
 from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, member_lines, read_archives, unpack
-from halfstar.sources.scratch import materialise
+from halfstar.sources.scratch import materialise, scratch_scope
 from halfstar.sources.sinks import write_all, write_results
 from halfstar.sources.tables import RATING_COLUMNS, RATING_SCHEMA
 from halfstar.sources.text import read_lines, read_text
@@ -88,6 +88,7 @@ def open_archives(
     )
 
 
+@scratch_scope()
 def ingest_archives(archives: DataFrame, output: str, **members: str) -> DataFrame:
     """Store `output/ratings`, with titles and genres, and `output/quarantine`."""
     contents = open_archives(archives, **members)

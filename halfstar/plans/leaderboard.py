@@ -11,6 +11,7 @@ from halfstar.models.genre_fit import GenreFit, fit_genre_models
 from halfstar.models.tuning import GRIDS, Grids, best_lambda, sweep_movie, sweep_movie_user, tuning_curve
 from halfstar.plans.datasets import Splits
 from halfstar.session import concurrently
+from halfstar.sources.scratch import scratch_scope
 from halfstar.sources.sinks import write_results
 from halfstar.sources.tables import small_table
 
@@ -47,6 +48,7 @@ def validation_error(fit: GenreFit, lam: float | None) -> DataFrame:
     return with_rmse(errors)
 
 
+@scratch_scope()
 def compare_models(
     splits: Splits, movies: DataFrame, output: str, grids: Grids = GRIDS, baseline_on: str = "test"
 ) -> DataFrame:

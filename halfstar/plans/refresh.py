@@ -35,10 +35,10 @@ class RefreshableModel:
 
     def refresh(self, messages: DataFrame) -> None:
         """Fold in a batch. Messages that an earlier batch has delivered are recognised by their id."""
-        delivered = self._evidence.added_after(0).select("message_id")
-        fresh = rated(messages).join(delivered, "message_id", "left_anti").select(*_EVIDENCE_COLUMNS, "message_id")
         if self.version() < 0:
             raise ValueError("There is no model to refresh yet; call start_from first.")
+        delivered = self._evidence.added_after(0).select("message_id")
+        fresh = rated(messages).join(delivered, "message_id", "left_anti").select(*_EVIDENCE_COLUMNS, "message_id")
         if not fresh.isEmpty():
             self._evidence.add(fresh)
         self._catch_up()
@@ -46,7 +46,7 @@ class RefreshableModel:
     def version(self) -> int:
         """The number of the newest complete model, or -1."""
         summaries = finished_tables(self._spark, f"{self._path}/models/*/summary")
-        return int(summaries[-1].split("/")[-2]) if summaries else -1
+        return next((int(summary.split("/")[-2]) for summary in summaries), -1)
 
     def load(self) -> AdditiveModel:
         """The newest complete model, ready for scoring."""
@@ -89,4 +89,5 @@ class RefreshableModel:
             .groupBy("user_id")
             .agg(*named(n="count(*)", n_new="count(message_id)", effect=user_effect))
         )
-        AdditiveModel(mu, n_ratings, self._lam, {"movie": movies, "user": users}).save(self._spark, self._folder(latest))
+        model = AdditiveModel(mu, n_ratings, self._lam, {"movie": movies, "user": users})
+        model.save(self._spark, self._folder(latest))

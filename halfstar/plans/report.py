@@ -11,7 +11,7 @@ from halfstar.operators.totals import totals_by_movie, totals_by_user
 from halfstar.plans.datasets import write_splits
 from halfstar.plans.leaderboard import CURVE_SCHEMA, compare_models
 from halfstar.session import concurrently
-from halfstar.sources.scratch import materialise
+from halfstar.sources.scratch import materialise, scratch_scope
 from halfstar.sources.sinks import FORMAT_OPTIONS, read_results, write_all, write_results
 
 
@@ -48,6 +48,7 @@ def _describe_train(train: DataFrame, movies: DataFrame, output: str) -> dict[st
     return over_time | dict(concurrently(spark, *[partial(store, *builder) for builder in builders.items()]))
 
 
+@scratch_scope()
 def write_report(ratings: DataFrame, movies: DataFrame, output: str) -> dict[str, DataFrame]:
     """Store the report's sixteen tables under `output`, all from one split, and return them as read back."""
     spark = ratings.sparkSession
@@ -67,6 +68,7 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
+@scratch_scope()
 def export_movie_results(
     ratings: DataFrame, movies: DataFrame, output: str, formats: Sequence[str] = tuple(FORMAT_OPTIONS)
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from halfstar.plans.datasets import write_splits
 from halfstar.plans.ingest import open_archives
 from halfstar.plans.leaderboard import compare_models
 from halfstar.session import concurrently
-from halfstar.sources.scratch import measured
+from halfstar.sources.scratch import measured, scratch_scope
 from halfstar.sources.sinks import write_all, write_results
 
 STUDY_GRIDS = Grids(full=param_grid(13, 15))
@@ -33,6 +33,7 @@ def write_profiles(train: DataFrame, movies: DataFrame, folder: str) -> dict[str
     return write_all(profiles, folder)
 
 
+@scratch_scope()
 def run_study(archives: DataFrame, output: str, **members: str) -> DataFrame:
     """Load, split, profile, tune and evaluate, and return the error table.
 

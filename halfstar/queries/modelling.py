@@ -42,8 +42,8 @@ def fit_full_model(spark: SparkSession, sf_dir: str, output: str | None = None)
     path = f"{output or new_folder(spark, 'full-model')}/model"
     genre_fit.fit_full_model(*read_tables(spark, sf_dir, "ratings", "movies")).save(spark, path)
     model = AdditiveModel.load(spark, path)
-    mean = ("mean", "all", model.n_ratings, model.mu)
-    return model.effect_rows().union(small_table(spark, [mean], "term STRING, term_key STRING, n BIGINT, effect DOUBLE"))
+    schema = "term STRING, term_key STRING, n BIGINT, effect DOUBLE"
+    return model.effect_rows().union(small_table(spark, [("mean", "all", model.n_ratings, model.mu)], schema))
 
 
 def predict_ratings(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:

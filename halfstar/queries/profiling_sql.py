@@ -136,4 +136,5 @@ WEEKLY_TREND = f"""
 {PROFILES}
 SELECT rating_week, count(*) AS n, avg(rating) AS mean_rating FROM genre_rows WHERE rated_at IS NOT NULL GROUP BY ALL"""
 
-RELEASE_TREND = f"{PROFILES} SELECT release_year, count(*) AS n, avg(rating) AS mean_rating FROM genre_rows GROUP BY ALL"
+RELEASE_TREND = f"""
+{PROFILES} SELECT release_year, count(*) AS n, avg(rating) AS mean_rating FROM genre_rows GROUP BY ALL"""

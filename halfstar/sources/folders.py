@@ -1,20 +1,22 @@
 """The few file-system calls that DataFrames don't offer, on any storage that Spark can reach."""
 
+from collections.abc import Iterator
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for `path`, and the path in Hadoop's terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def finished_tables(spark: SparkSession, pattern: str) -> list[str]:
-    """The folders matching a glob whose write ran to its end, in the order of their paths."""
-    file_system, markers = _locate(spark, f"{pattern}/_SUCCESS")
-    return sorted(found.getPath().getParent().toString() for found in file_system.globStatus(markers) or [])
-
-
-def delete_on_exit(spark: SparkSession, path: str) -> None:
-    """Have a scratch folder that this application made removed when the application ends."""
-    file_system, location = _locate(spark, path)
-    file_system.deleteOnExit(location)
+def finished_tables(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The folders matching a glob whose write ran to its end, from the last name backwards."""
+    file_system, location = locate(spark, pattern)
+    matches = file_system.globStatus(location) or []
+    for index in reversed(range(len(matches))):
+        folder = matches[index].getPath()
+        if file_system.exists(folder.suffix("/_SUCCESS")):
+            yield folder.toString()

@@ -6,12 +6,17 @@ planner its true size.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from halfstar.functions.sql import named
-from halfstar.sources.folders import delete_on_exit
+from halfstar.sources.folders import locate
+
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,12 +36,24 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/halfstar/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the tables that `materialise` made inside. For work whose results are stored elsewhere."""
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
+
+
 def materialise(df: DataFrame, label: str) -> DataFrame:
-    """Compute `df` once and return it as a table that lasts until the application ends."""
+    """Compute `df` once, into a table that lasts as long as the `scratch_scope`, or else the application."""
     spark = df.sparkSession
     path = new_folder(spark, label)
     df.write.parquet(path)
-    delete_on_exit(spark, path)
+    file_system, made_here = locate(spark, path)
+    if scope := _open_scope.get():
+        scope.callback(file_system.delete, made_here, True)
+    else:
+        file_system.deleteOnExit(made_here)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from halfstar.functions.sql import named
 from halfstar.operators import profiles
 from halfstar.operators.genres import genre_figures
 from halfstar.operators.totals import (
@@ -15,7 +16,6 @@ from halfstar.operators.totals import (
     week_totals,
 )
 from halfstar.operators.trends import trend_figures
-from halfstar.functions.sql import named
 from halfstar.sources.versioned import VersionedTable
 from halfstar.streaming.runner import LiveTable, start
 
@@ -65,4 +65,7 @@ def _newest_profiles(versions: DataFrame) -> DataFrame:
 def user_profile(ratings: DataFrame, output: str, every: str | None = None) -> LiveTable:
     """Keep every user's profile in `output/profiles`. Totals live in the state store; only changes are written."""
     table = VersionedTable(ratings.sparkSession, f"{output}/profiles", PROFILE_SCHEMA, _newest_profiles)
-    return LiveTable(start(profiles.user_profile(totals_by_user(ratings)), table.add, output, every), table.read)
+    # A replayed batch must not be skipped here: only running it advances the state store. Storing
+    # its profiles twice does no harm.
+    query = start(profiles.user_profile(totals_by_user(ratings)), lambda changed, _: table.add(changed), output, every)
+    return LiveTable(query, table.read)

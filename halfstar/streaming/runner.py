@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from halfstar.sources.scratch import scratch_scope
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -27,6 +29,11 @@ def start(
 
     Progress is kept in `output/checkpoint`, so starting again with the same folder resumes.
     """
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            store_batch(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/checkpoint")
-    return writer.foreachBatch(store_batch).trigger(**trigger).start()
+    return writer.foreachBatch(run_batch).trigger(**trigger).start()

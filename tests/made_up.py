@@ -22,7 +22,10 @@ _TYPES = {
     "TIMESTAMP": pa.timestamp("us", "UTC"),
 }
 
-ODD_TITLES = [None, "", "7)", "Untitled", "Tram 2049", "Wide（２０１２）", " Padded (1999) ", '"Quoted", A\\ (1980)', "灯🎬 (2001)"]
+ODD_TITLES = [
+    *[None, "", "7)", "Untitled", "Tram 2049", "Wide（２０１２）"],
+    *[" Padded (1999) ", '"Quoted", A\\ (1980)', "灯🎬 (2001)"],
+]
 ODD_GENRES = [None, "", "Noir|", "Noir|Noir", "noir| Noir", "(no genres listed)", "(no genres listed)|Épopée"]
 BAD_RATING_LINES = {
     "": "blank",
@@ -42,7 +45,7 @@ BAD_RATING_LINES = {
     "1::2::４::4": "rating",
     "1::2::3::": "rated_at",
     "1::2::3::4.0": "rated_at",
-    "1::2::3::4 ": "rated_at",
+    "1::2::3::4\u2028": "rated_at",
 }
 
 

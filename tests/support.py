@@ -81,11 +81,11 @@ def with_archive_ratings(connection: duckdb.DuckDBPyConnection) -> duckdb.DuckDB
     for archive_id, content in connection.sql("SELECT archive_id, zip_bytes FROM rating_archives").fetchall():
         try:
             archive = zipfile.ZipFile(io.BytesIO(content or b""))
-            texts = {member: archive.read(member).decode(errors="replace") for member in (RATINGS_MEMBER, MOVIES_MEMBER)}
+            texts = {member: archive.read(member) for member in (RATINGS_MEMBER, MOVIES_MEMBER)}
         except (zipfile.BadZipFile, KeyError):
             continue
         for member, text in texts.items():
-            numbered = enumerate(text.replace("\r\n", "\n").split("\n"), 1)
+            numbered = enumerate(text.decode(errors="replace").replace("\r\n", "\n").split("\n"), 1)
             lines += [(archive_id, member, number, line) for number, line in numbered]
     connection.register("lines", pd.DataFrame(lines, columns=["archive_id", "member", "line_no", "line_text"]))
     connection.sql(f"""
