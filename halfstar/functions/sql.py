@@ -19,6 +19,11 @@ def double(value: float | None) -> str:
     return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
+def uniform(*identity: object) -> str:
+    """A pseudo-random number from 0 up to 1 that depends only on the given seeds and columns."""
+    return f"(shiftrightunsigned(xxhash64({', '.join(map(str, identity))}), 11) * {double(2**-53)})"
+
+
 def array(expressions: Iterable[str]) -> str:
     """An array of the given expressions."""
     return f"array({', '.join(expressions)})"

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from halfstar.functions.numeric import root_mean
-from halfstar.functions.sql import array, double, named
+from halfstar.functions.sql import array, double, named, uniform
 from halfstar.models.fitting import MOVIE_USER_LAMBDA, global_mean, movie_sums, shrunk, user_effects, user_sums
 from halfstar.models.genre_fit import FULL_LAMBDA, fit_genre_models
 from halfstar.models.tuning import SHARED_LAMBDA_SQUARE, candidate_residuals
@@ -110,14 +110,13 @@ def bootstrap_interval(scored: DataFrame, row_id: str, resamples: int = 250, see
     """
     thresholds = accumulate(math.exp(-1) / math.factorial(count) for count in range(MAX_POISSON_COUNT))
     cases = " ".join(f"WHEN draw < {double(limit)} THEN {count}" for count, limit in enumerate(thresholds))
-    uniform = f"shiftrightunsigned(xxhash64({seed}, {row_id}, resample), 11) * {double(2**-53)}"
     # Resample 0 takes every row once, and so measures the error itself.
     weighted = (
         rated(scored)
         .where("prediction IS NOT NULL")
         .selectExpr(row_id, "pow(rating - prediction, 2) AS squared")
         .selectExpr("*", f"explode(sequence(0, {resamples})) AS resample")
-        .selectExpr("squared", "resample", f"{uniform} AS draw")
+        .selectExpr("squared", "resample", f"{uniform(seed, row_id, 'resample')} AS draw")
         .selectExpr("squared", "resample", f"CASE WHEN resample = 0 THEN 1 {cases} ELSE {MAX_POISSON_COUNT} END AS n")
     )
     errors = weighted.groupBy("resample").agg(*named(n="sum(n)", rmse=root_mean("sum(n * squared)", "sum(n)")))

@@ -69,8 +69,7 @@ def _entry_sums(rows: DataFrame, keys: Sequence[str], mu: float | None, lams: Se
         f"rating - {double(mu)} - user_sums[{i}] / (user_n + {double(lam)}) AS e{i}" for i, lam in enumerate(lams)
     ]
     per_lambda = array(
-        f"struct({double(lam)} AS lam, sum(e{i}) AS residual, sum(e{i} * e{i}) AS squares)"
-        for i, lam in enumerate(lams)
+        f"struct({i} AS candidate, sum(e{i}) AS residual, sum(e{i} * e{i}) AS squares)" for i in range(len(lams))
     )
     return (
         rows.selectExpr("part", *keys, "user_n", *residuals)
@@ -79,11 +78,12 @@ def _entry_sums(rows: DataFrame, keys: Sequence[str], mu: float | None, lams: Se
     )
 
 
-def _cells(entry_sums: DataFrame) -> DataFrame:
+def _cells(entry_sums: DataFrame, lams: Sequence[float]) -> DataFrame:
     """Take off the movie effect, regroup by genre and year, and fit those two effects on `train`."""
+    lam = f"get({array(map(double, lams))}, candidate)"
+    b_movie = shrunk("movie", lam)
     spread = entry_sums.selectExpr("*", "explode(genre_list) AS genre").selectExpr("*", "inline(per_lambda)")
-    b_movie = shrunk("movie", "lam")
-    cells = spread.groupBy("lam", "part", "genre", "release_year").agg(
+    cells = spread.groupBy("candidate", "part", "genre", "release_year").agg(
         *named(
             n_rows="sum(n_rows)",
             n="sum(IF(movie_n IS NULL, 0, n))",
@@ -93,11 +93,15 @@ def _cells(entry_sums: DataFrame) -> DataFrame:
     )
 
     def train_sum(value: str, key: str) -> str:
-        return f"sum(IF(part = 'train', {value}, NULL)) OVER (PARTITION BY lam, {key})"
+        return f"sum(IF(part = 'train', {value}, NULL)) OVER (PARTITION BY candidate, {key})"
 
-    b_genre = f"{train_sum('residual', 'genre')} / ({train_sum('n', 'genre')} + lam)"
+    b_genre = f"{train_sum('residual', 'genre')} / ({train_sum('n', 'genre')} + {lam})"
     b_year = f"{train_sum('residual - n * b_genre', 'release_year')} / {train_sum('n', 'release_year')}"
-    return cells.repartition("lam").selectExpr("*", f"{b_genre} AS b_genre").selectExpr("*", f"{b_year} AS b_year")
+    return (
+        cells.repartition("candidate")
+        .selectExpr("*", f"{b_genre} AS b_genre")
+        .selectExpr("*", f"{b_year} AS b_year", f"{lam} AS lam")
+    )
 
 
 def fit_genre_models(
@@ -126,7 +130,7 @@ def fit_genre_models(
     # The size of the input says little about sums for many lambdas; unless measured, they aren't broadcast.
     join = lookup if store_users or len(lams) <= NARROW_LAMBDAS else salted_join
     rows = join(rows, users, "user_id", hot=hot_users)
-    cells = _cells(_entry_sums(rows, keys, movie.mu, lams).join(entries, keys))
+    cells = _cells(_entry_sums(rows, keys, movie.mu, lams).join(entries, keys), lams)
     return GenreFit(list(lams), movie, users, cells)
 
 

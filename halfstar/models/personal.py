@@ -2,8 +2,9 @@
 
 A movie can't score more for a user than its bias plus the product of their factor lengths. Movies
 are visited in falling order of such a bound, and a user is finished once no remaining movie could
-enter their list (the idea of Teflioudi, Gemulla and Mykytiuk, 2015). The catalogue is broadcast in
-blocks of fixed size, and a further block is sent only while some user is unfinished.
+enter their list (the idea of Teflioudi, Gemulla and Mykytiuk, 2015). Movies are broadcast in blocks
+that grow up to a fixed size. A further block is sent only while some user is unfinished, so most
+of a large catalogue is ruled out without being fetched.
 """
 
 from collections.abc import Iterator
@@ -17,13 +18,14 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.sql import array, double, named
 from halfstar.models.factors import FactorModel
-from halfstar.models.ridge import as_lists, as_matrix
+from halfstar.models.vectors import as_lists, as_matrix
 from halfstar.operators.catalogue import rated
 from halfstar.operators.joins import HotKeys, lookup
 from halfstar.operators.ranking import with_positions
-from halfstar.sources.scratch import materialise_observing
+from halfstar.sources.scratch import materialise_observing, measured
 
-MOVIES_PER_BLOCK = 200_000
+FIRST_BLOCK = 4096
+LARGEST_BLOCK = 262_144
 MOVIES_PER_STEP = 128
 LENGTH_STEPS = 8
 
@@ -65,6 +67,13 @@ def _search(users: pa.RecordBatch, block: dict[str, np.ndarray], k: int) -> pa.R
     return pa.record_batch(kept | {"scores": as_lists(scores), "movie_ids": as_lists(movie_ids), "done": done})
 
 
+def _blocks(n_movies: int, size: int) -> Iterator[tuple[int, int]]:
+    start = 0
+    while start < n_movies:
+        yield start, size
+        start, size = start + size, min(4 * size, LARGEST_BLOCK)
+
+
 def _broadcast_block(ranked: DataFrame, start: int, size: int, width: int) -> Broadcast:
     """`size` movies from `start` on. The last of `promises` is that of whatever follows the block."""
     rows = ranked.where(f"position > {start} AND position <= {start + size + 1}").toArrow().sort_by("position")
@@ -105,7 +114,7 @@ def _with_bounds(users: DataFrame, movies: DataFrame, rank: int) -> tuple[DataFr
 
 
 def recommend_by_taste(
-    model: FactorModel, ratings: DataFrame, movies: DataFrame, k: int = 10, block_size: int = MOVIES_PER_BLOCK
+    model: FactorModel, ratings: DataFrame, movies: DataFrame, k: int = 10, first_block: int = FIRST_BLOCK
 ) -> DataFrame:
     """`user_id, place, movie_id, prediction`: each user's `k` best catalogued movies not yet rated."""
     users, candidates = _with_bounds(model.users, model.movies.join(movies, "movie_id", "left_semi"), model.rank)
@@ -115,16 +124,17 @@ def recommend_by_taste(
         "*", f"array_repeat(double('-inf'), {k}) AS scores", f"array_repeat(0L, {k}) AS movie_ids", "false AS done"
     )
     pairs = rated(ratings).select("user_id", "movie_id")
-    hot_movies, finished = HotKeys(pairs, "movie_id"), [searching.where("done")]
+    hot_movies, hot_users = HotKeys(pairs, "movie_id"), HotKeys(pairs, "user_id")
+    finished = [searching.where("done")]
 
-    for start in range(0, catalogue["size"], block_size):
+    for start, size in _blocks(catalogue["size"], first_block):
         offsets = ranked.selectExpr("movie_id", f"position - {start + 1} AS offset")
-        seen = (
-            lookup(pairs, offsets.where(f"offset BETWEEN 0 AND {block_size - 1}"), "movie_id", "inner", hot_movies)
-            .groupBy("user_id")
-            .agg(*named(seen="collect_set(int(offset))"))
-        )
-        block = _broadcast_block(ranked, start, block_size, model.rank + 1)
+        offsets = measured(offsets.where(f"offset BETWEEN 0 AND {size - 1}"), "block-movies")
+        seen = lookup(pairs, offsets, "movie_id", "inner", hot_movies)
+        if start:
+            seen = lookup(seen, measured(searching.select("user_id"), "unfinished"), "user_id", "left_semi", hot_users)
+        seen = seen.groupBy("user_id").agg(*named(seen="collect_set(int(offset))"))
+        block = _broadcast_block(ranked, start, size, model.rank + 1)
         searched = _search_block(searching.join(seen, "user_id", "left"), block, k)
         searched, remaining = materialise_observing(searched, "searched-users", users="count_if(NOT done)")
         block.unpersist()

@@ -11,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from halfstar.functions.sql import array, named
-from halfstar.models.ridge import as_lists, as_matrix
+from halfstar.functions.sql import array, named, uniform
+from halfstar.models.vectors import as_lists, as_matrix
 from halfstar.operators.affinity import dense_scores, genre_scores
 from halfstar.sources.scratch import materialise_observing
 from halfstar.sources.tables import small_table
@@ -135,7 +135,7 @@ def cluster_users(
     """Put every user with genre rows into one of `k` clusters of similar taste."""
     genres, tastes = user_tastes(ratings, movies)
     tastes, users = materialise_observing(tastes, "tastes", n="count(*)")
-    drawn = tastes.where(f"pmod(xxhash64({seed}, user_id), {max(users['n'], 1)}) < {SAMPLE_USERS}")
+    drawn = tastes.where(f"{uniform(seed, 'user_id')} * {users['n']} < {SAMPLE_USERS}")
     sample = drawn.toArrow().sort_by("user_id")["taste"].combine_chunks()
     centres, clusters = np.zeros((k, len(genres))), []
     if len(sample):

@@ -70,7 +70,7 @@ def mark_outliers(points: DataFrame, by: Sequence[str], column: str, accuracy: i
     """
     points = measured(points.where(f"{column} IS NOT NULL"), "points")
     if accuracy is None:
-        quartiles = exact_quantiles(points, by, column, QUARTILES)
+        quartiles = exact_quantiles(points, by, column, QUARTILES).drop("n")
     else:
         sketch = f"approx_percentile({column}, array(0.25, 0.5, 0.75), {accuracy})"
         quartiles = points.groupBy(*by).agg(*named(**{name: f"{sketch}[{i}]" for i, name in enumerate(QUARTILES)}))

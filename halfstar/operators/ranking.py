@@ -67,7 +67,7 @@ def both_ends(df: DataFrame, order: Order, k: int, labels: tuple[str, str]) -> D
 
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], column: str, probs: Mapping[str, float]) -> DataFrame:
-    """One row per group, with one column per entry of `probs`. Null values are skipped.
+    """One row per group: `n`, its number of non-null values, and one column per entry of `probs`.
 
     The quantile p is interpolated linearly at position 1 + p * (size - 1): type 7 of Hyndman and
     Fan (1996). Spark's own `percentile` would hold all of a group's distinct values in one task.
@@ -81,4 +81,5 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], column: str, probs: Mappin
 
     values = df.where(f"{column} IS NOT NULL").groupBy(*by, column).agg(*named(_copies="count(*)"))
     placed = with_positions(values, by, [column], weight="_copies")
-    return placed.groupBy(*by).agg(*named(**{name: interpolated(prob) for name, prob in probs.items()}))
+    quantiles = {name: interpolated(prob) for name, prob in probs.items()}
+    return placed.groupBy(*by).agg(*named(n="coalesce(max(group_size), 0)", **quantiles))

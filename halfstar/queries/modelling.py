@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.functions.numeric import root_mean
 from halfstar.functions.sql import double
 from halfstar.models import fitting, genre_fit, recommend
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.joint import fit_jointly
-from halfstar.models.joint_full import minimise_loss, single_pass_loss
+from halfstar.plans import scoring
 from halfstar.plans.refresh import RefreshableModel
 from halfstar.sources.scratch import new_folder
 from halfstar.sources.sinks import write_results
@@ -39,9 +38,8 @@ def movie_user_genre_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fit_full_model(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Fit the four-effect model on all ratings, store it, and list what was stored."""
-    path = f"{output or new_folder(spark, 'full-model')}/model"
-    genre_fit.fit_full_model(*read_tables(spark, sf_dir, "ratings", "movies")).save(spark, path)
-    model = AdditiveModel.load(spark, path)
+    ratings, movies = read_tables(spark, sf_dir, "ratings", "movies")
+    model = AdditiveModel.load(spark, scoring.write_full_model(ratings, movies, output or new_folder(spark, "model")))
     schema = "term STRING, term_key STRING, n BIGINT, effect DOUBLE"
     return model.effect_rows().union(small_table(spark, [("mean", "all", model.n_ratings, model.mu)], schema))
 
@@ -50,10 +48,7 @@ def predict_ratings(spark: SparkSession, sf_dir: str, output: str | None = None)
     """Store the four-effect model, then score the new ratings' genre rows with it, showing each effect."""
     output = output or new_folder(spark, "predictions")
     ratings, movies, messages = read_tables(spark, sf_dir, "ratings", "movies", "new_ratings")
-    genre_fit.fit_full_model(ratings, movies).save(spark, f"{output}/model")
-    scored = AdditiveModel.load(spark, f"{output}/model").predict(messages, movies)
-    columns = ["message_id", "genre", "b_movie", "b_user", "b_genre", "b_year", "prediction"]
-    return write_results(scored.select(*columns), f"{output}/predictions")
+    return scoring.write_predictions(scoring.write_full_model(ratings, movies, output), messages, movies, output)
 
 
 def refresh_model(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
@@ -73,14 +68,7 @@ def joint_movie_user_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
 def joint_full_model(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Store the four-effect model that minimises the penalised loss, and compare it with the single pass."""
     ratings, movies = read_tables(spark, sf_dir, "ratings", "movies")
-    fit = genre_fit.fit_genre_models(ratings, movies, [genre_fit.FULL_LAMBDA], store_users=True)
-    single_pass = single_pass_loss(fit.stored())
-    joint = minimise_loss(ratings, movies, single_pass)
-    joint.model.save(spark, f"{output or new_folder(spark, 'joint-model')}/model")
-    fits = {"single_pass": single_pass, "joint": joint}
-    rows = [(method, each.n_rows, each.loss, each.squared_error) for method, each in fits.items()]
-    losses = small_table(spark, rows, "method STRING, n_rows BIGINT, loss DOUBLE, squared_error DOUBLE")
-    return losses.selectExpr("method", "n_rows", "loss", f"{root_mean('squared_error', 'n_rows')} AS train_rmse")
+    return scoring.write_joint_model(ratings, movies, output or new_folder(spark, "joint-model"))
 
 
 def best_movies_per_genre(spark: SparkSession, sf_dir: str) -> DataFrame:

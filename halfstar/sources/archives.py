@@ -13,7 +13,10 @@ from collections.abc import Iterator, Sequence
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from halfstar.sources.tables import file_stream
 
 RATINGS_MEMBER = "export/ratings.dat"
 MOVIES_MEMBER = "export/movies.dat"
@@ -87,20 +90,17 @@ def _archive_pieces(content: bytes | None, members: Sequence[str], piece_bytes:
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The `*.zip` files of a folder, each under 2 GiB, in the shape of the `rating_archives` table."""
-    return _as_archives(spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path))
+    return _zip_files(spark.read, path)
 
 
 def stream_archives(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
     """Like `read_archives`, as a stream of the files that appear in the folder."""
-    reader = spark.readStream.format("binaryFile").options(
-        pathGlobFilter="*.zip", maxFilesPerTrigger=files_per_batch
-    )
     schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-    return _as_archives(reader.schema(schema).load(path))
+    return _zip_files(file_stream(spark, schema, files_per_batch), path)
 
 
-def _as_archives(files: DataFrame) -> DataFrame:
-    return files.selectExpr(
+def _zip_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    return reader.load(path, "binaryFile", pathGlobFilter="*.zip").selectExpr(
         "xxhash64(path) AS archive_id",
         "path AS file_name",
         "modificationTime AS arrived_at",

@@ -12,6 +12,17 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Note beside `path` that its table is ours to replace. Raises if something else is already there."""
+    file_system, location = locate(spark, path)
+    note = location.getParent().suffix(f"/_{location.getName()}.halfstar")
+    if file_system.exists(note):
+        return
+    if file_system.exists(location):
+        raise FileExistsError(f"{path} exists and wasn't written by halfstar; choose another output folder.")
+    file_system.create(note).close()
+
+
 def finished_tables(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The folders matching a glob whose write ran to its end, from the last name backwards."""
     file_system, location = locate(spark, pattern)

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from halfstar.functions.sql import named
 from halfstar.sources.folders import locate
 
+MAX_TASKS_FOR_SMALL_INPUT = 32
+
 _open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -77,7 +79,8 @@ def is_small(df: DataFrame) -> bool:
 
 def on_all_cores(df: DataFrame, key: str) -> DataFrame:
     """Spread a small input, which one or two tasks would read, ahead of costly work per row."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key) if is_small(df) else df
+    tasks = min(df.sparkSession.sparkContext.defaultParallelism, MAX_TASKS_FOR_SMALL_INPUT)
+    return df.repartition(tasks, key) if is_small(df) else df
 
 
 def measured(df: DataFrame, label: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from halfstar.session import concurrently
+from halfstar.sources.folders import claim
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -38,7 +39,8 @@ def read_results(
 def write_results(
     df: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Store `df` as the table at `path`, in place of an earlier run's, and return it as read back."""
+    """Store `df` at `path` and return it as read back. A rerun replaces its own table, but nothing else."""
+    claim(df.sparkSession, path)
     writer = df.write.format(file_format).mode("overwrite").options(**FORMAT_OPTIONS[file_format])
     writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     if partition_by:

@@ -6,6 +6,7 @@ from halfstar.models.additive import AdditiveModel
 from halfstar.plans.refresh import RefreshableModel
 from halfstar.plans.upserts import CurrentRatings, StoredCatalogue
 from halfstar.queries import loading, loading_sql, modelling_sql
+from halfstar.sources.sinks import write_results
 from halfstar.sources.tables import read_tables
 from tests.support import assert_same_rows, rows, run_sql
 
@@ -36,7 +37,7 @@ def test_refreshing_survives_overlaps_repeats_and_a_stop(spark, awkward_data, tm
     before = model.load()
 
     def stop_halfway(self, spark, path):
-        self.effects["movie"].write.parquet(f"{path}/movie_effects")
+        write_results(self.effects["movie"], f"{path}/movie_effects")
         raise InterruptedError
 
     with monkeypatch.context() as patch:

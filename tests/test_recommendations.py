@@ -32,8 +32,8 @@ def test_users_who_exhaust_the_shortlist_still_get_their_best(spark, awkward_dat
     assert_same_rows(found, run_sql(awkward_data, modelling_sql.RECOMMEND_UNSEEN_MOVIES))
 
 
-@pytest.mark.parametrize(("session", "block_size"), [("spark", 1000), ("spark_at_scale", 150)])
-def test_pruned_search_finds_what_scoring_every_pair_finds(session, block_size, request):
+@pytest.mark.parametrize(("session", "first_block"), [("spark", 1000), ("spark_at_scale", 30)])
+def test_pruned_search_finds_what_scoring_every_pair_finds(session, first_block, request):
     spark, random = request.getfixturevalue(session), np.random.default_rng(4)
 
     def factors(key, count):
@@ -46,7 +46,7 @@ def test_pruned_search_finds_what_scoring_every_pair_finds(session, block_size,
         seen += [(user, int(movie), 3.0 if movie % 9 else None) for movie in random.choice(420, 90)]
     ratings = small_table(spark, seen, "user_id BIGINT, movie_id BIGINT, rating DOUBLE")
     movies = spark.range(400).toDF("movie_id")
-    found = recommend_by_taste(model, ratings, movies, block_size=block_size)
+    found = recommend_by_taste(model, ratings, movies, first_block=first_block)
     assert rows(found) == list(every_pair_scored(model, ratings, movies))
 
 

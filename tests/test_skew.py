@@ -74,5 +74,5 @@ def test_quantiles_match_numpy(either_spark):
     values = [(size, value) for size, group in groups.items() for value in [*group, None]]
     probs = {"least": 0.0, "tenth": 0.1, "q1": 0.25, "median": 0.5, "most": 1.0}
     found = rows(exact_quantiles(small_table(either_spark, values, "size INT, value DOUBLE"), ["size"], "value", probs))
-    expected = [[size, *np.quantile(group, list(probs.values()))] for size, group in groups.items()]
+    expected = [[size, size, *np.quantile(group, list(probs.values()))] for size, group in groups.items()]
     np.testing.assert_allclose(found, expected)

@@ -32,6 +32,14 @@ def test_results_read_back_exactly_and_a_rerun_replaces_them(spark, tmp_path, fi
     assert rows(write_results(table, f"{tmp_path}/out", file_format)) == values
 
 
+def test_a_folder_that_something_else_wrote_is_never_replaced(spark, tmp_path):
+    (tmp_path / "ratings").mkdir()
+    (tmp_path / "ratings" / "raw.dat").write_text("1::2::3::4")
+    with pytest.raises(FileExistsError):
+        write_results(spark.range(1), f"{tmp_path}/ratings")
+    assert (tmp_path / "ratings" / "raw.dat").exists()
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

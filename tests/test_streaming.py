@@ -1,5 +1,7 @@
 """Streaming jobs give the batch answer across restarts, late files and replayed batches."""
 
+import os
+
 import pytest
 
 from halfstar.queries import streams, streams_sql
@@ -8,6 +10,7 @@ from halfstar.streaming import profiles
 from tests.made_up import awkward_tables, write_part
 from tests.support import assert_same_rows, connect, run_sql, with_archive_ratings
 
+LONG_AGO = 1_000_000_000
 STREAMED_TABLES = {
     "stream_ingest_rating_lines": "rating_lines",
     "stream_ingest_archives": "rating_archives",
@@ -42,6 +45,7 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, tmp_path, name, streame
     check()
     forget_first_commit(output)
     write_part(data, streamed, tables[streamed][::2], part=1)
+    os.utime(data / f"{streamed}.parquet" / "part-1.parquet", (LONG_AGO, LONG_AGO))
     check()
 
 

@@ -6,6 +6,8 @@ from halfstar.models.additive import AdditiveModel
 from halfstar.models.evaluation import rmse
 from halfstar.queries import evaluating_sql, preparing_sql, profiling, profiling_sql, studies, studies_sql
 from halfstar.queries.shared_sql import grid
+from halfstar.sources.folders import claim
+from halfstar.sources.sinks import write_results
 from halfstar.sources.tables import read_table
 from tests.made_up import NEW_YEAR, awkward_tables, write_tables
 from tests.support import assert_same_rows, connect, run_sql, with_archive_ratings
@@ -16,6 +18,7 @@ CURVES = {"lambda_sweep_movie": 41, "lambda_sweep_movie_user": 41, "lambda_sweep
 @pytest.mark.parametrize(("session", "data"), [("spark", "medium_data"), ("spark_at_scale", "awkward_data")])
 def test_study_from_archives(session, data, request, tmp_path):
     spark, folder = request.getfixturevalue(session), request.getfixturevalue(data)
+    claim(spark, f"{tmp_path}/splits")
     leftover = tmp_path / "splits" / "split_name=train"
     leftover.mkdir(parents=True)
     (leftover / "part-0.parquet").write_text("made-up remains of a stopped run")
@@ -35,7 +38,7 @@ def test_study_from_archives(session, data, request, tmp_path):
 
 def test_report_tables_describe_the_train_set(spark, awkward_data, tmp_path):
     report = tmp_path / "report"
-    spark.range(3).write.parquet(f"{report}/weekly_trend")
+    write_results(spark.range(3), f"{report}/weekly_trend")
     counts = dict(studies.build_report_tables(spark, awkward_data, str(report)).collect())
     assert len(counts) == 16
 
