@@ -116,6 +116,7 @@ def fit_feature_model(ratings: DataFrame, catalogue: DataFrame, penalty: float =
         "user_n - 1 AS user_n",
         f"user_sum - (centred - {_B_MOVIE}) AS user_sum",
     )
-    equations = normal_equations(left_out, [], list(FEATURES.values()), f"centred - {_B_MOVIE} - {_B_USER}")
-    weights = solve(np.array([equations.collect()[0].moments]), [penalty] * len(FEATURES))[0]
+    penalties = dict.fromkeys(FEATURES.values(), double(penalty))
+    equations = normal_equations(left_out, [], penalties, f"centred - {_B_MOVIE} - {_B_USER}")
+    weights = solve(np.array([equations.collect()[0].moments]), len(FEATURES))[0]
     return FeatureModel(movie.mu, weights.tolist(), movies, users)

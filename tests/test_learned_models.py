@@ -26,7 +26,7 @@ def test_grouped_ridge_matches_numpy(spark):
     data = np.random.default_rng(2).normal(size=(2, 9, 3))
     points = [(key, *point) for key, group in enumerate(data) for point in group.tolist()]
     table = small_table(spark, points, "key BIGINT, a DOUBLE, b DOUBLE, c DOUBLE")
-    found = ridge_by(table, "key", ["a", "b"], "c", [1, 5])
+    found = ridge_by(table, "key", {"a": "1", "b": "count(*) - 4"}, "c")
     for (_, weights), group in zip(rows(found), data, strict=True):
         x, y = group[:, :2], group[:, 2]
         np.testing.assert_allclose(weights, np.linalg.solve(x.T @ x + np.diag([1, 5]), x.T @ y))
