@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.operators.catalogue import with_titles
 from halfstar.operators.joins import lookup
 from halfstar.operators.parsing import accepted, latest_entries, parse_movie_lines, parse_rating_lines, quarantined
-from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, member_lines, read_archives, unpack
-from halfstar.sources.scratch import materialise, scratch_scope
+from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, member_lines, read_archives, store_pieces, unpack
+from halfstar.sources.scratch import measured, scratch_scope
 from halfstar.sources.sinks import write_all, write_results
 from halfstar.sources.tables import RATING_COLUMNS, RATING_SCHEMA
 from halfstar.sources.text import read_lines, read_text
@@ -68,7 +68,7 @@ class ArchiveContents:
     def ratings_with(self, *details: str) -> DataFrame:
         """The ratings with `details`, SQL over the `title` and `genres` that their own archive lists."""
         keys = ["archive_id", "movie_id"]
-        entries = self.catalogue.selectExpr(*keys, *details)
+        entries = measured(self.catalogue.selectExpr(*keys, *details), "archive-catalogues")
         return lookup(self.ratings, entries, keys).select(*self.ratings.columns, *entries.columns[len(keys) :])
 
 
@@ -76,7 +76,7 @@ def open_archives(
     archives: DataFrame, ratings_member: str = RATINGS_MEMBER, movies_member: str = MOVIES_MEMBER
 ) -> ArchiveContents:
     """Unpack archives once and parse both members. An unusable archive is quarantined without a line."""
-    pieces = materialise(unpack(archives, [ratings_member, movies_member]), "unpacked")
+    pieces = store_pieces(unpack(archives, [ratings_member, movies_member]))
     rating_lines = parse_rating_lines(member_lines(pieces, ratings_member))
     movie_lines = parse_movie_lines(member_lines(pieces, movies_member))
     unusable = pieces.where("status != 'ok'").selectExpr("archive_id", "file_name", "status AS reason")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from halfstar.sources.scratch import materialise
 from halfstar.sources.tables import file_stream
 
 RATINGS_MEMBER = "export/ratings.dat"
@@ -23,6 +24,7 @@ MOVIES_MEMBER = "export/movies.dat"
 
 PIECE_BYTES = 1 << 20
 BATCH_CHARACTERS = 16 << 20
+ROW_GROUP_BYTES = 4 << 20
 
 _PIECE_SCHEMA = "archive_id BIGINT, file_name STRING, status STRING, member STRING, first_line BIGINT, text STRING"
 _PIECE_TYPES = pa.schema(
@@ -129,6 +131,16 @@ def unpack(archives: DataFrame, members: Sequence[str], piece_bytes: int = PIECE
     return archives.select("archive_id", "file_name", "zip_bytes").mapInArrow(unpack_batches, _PIECE_SCHEMA)
 
 
+def store_pieces(pieces: DataFrame) -> DataFrame:
+    """Keep unpacked text for several passes, in row groups so small that many tasks share one large archive."""
+    options = {
+        "parquet.block.size": ROW_GROUP_BYTES,
+        "parquet.page.size.row.check.min": 1,
+        "parquet.page.size.row.check.max": 8,
+    }
+    return materialise(pieces, "unpacked", options)
+
+
 def member_lines(pieces: DataFrame, member: str) -> DataFrame:
     """One member of unpacked archives as `archive_id, file_name, member, line_no, line_text`."""
     origin = ["archive_id", "file_name", "member"]

@@ -6,7 +6,7 @@ planner its true size.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -46,11 +46,11 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialise(df: DataFrame, label: str) -> DataFrame:
+def materialise(df: DataFrame, label: str, options: Mapping[str, int] | None = None) -> DataFrame:
     """Compute `df` once, into a table that lasts as long as the `scratch_scope`, or else the application."""
     spark = df.sparkSession
     path = new_folder(spark, label)
-    df.write.parquet(path)
+    df.write.options(**options or {}).parquet(path)
     file_system, made_here = locate(spark, path)
     if scope := _open_scope.get():
         scope.callback(file_system.delete, made_here, True)

@@ -28,6 +28,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "monotonically_increasing_id() AS read_order",
         "line_text",
     )
+    # Stored, because a second scan could be cut into other blocks if the cluster has changed size.
+    lines = measured(lines, "lines")
     blocks = lines.groupBy(*block).agg(*named(n_lines="count(*)", last_read="max(read_order)"))
     offsets = with_positions(blocks, [], block, weight="n_lines").selectExpr(
         *block, "position - last_read AS shift"
