@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 
 from halfstar.functions.numeric import root_mean
 from halfstar.functions.sql import array, double, named, uniform
-from halfstar.models.fitting import MOVIE_USER_LAMBDA, global_mean, movie_sums, shrunk, user_effects, user_sums
-from halfstar.models.genre_fit import FULL_LAMBDA, fit_genre_models
+from halfstar.models.fitting import MOVIE_USER_LAMBDA, global_mean, movie_sums, shrunk, user_effects, with_movie_sums
+from halfstar.models.genre_fit import FULL_LAMBDA, fit_genre_grid
 from halfstar.models.tuning import SHARED_LAMBDA_SQUARE, candidate_residuals
 from halfstar.operators.catalogue import rated
-from halfstar.operators.joins import lookup
 from halfstar.operators.profiles import activity_of
 
 # The root mean squared error, in stars, that a model has to stay below.
@@ -71,15 +70,15 @@ def error_by_support(train: DataFrame, held: DataFrame, lam: float = MOVIE_USER_
 
 def error_by_genre(train: DataFrame, movies: DataFrame, held: DataFrame, lam: float = FULL_LAMBDA) -> DataFrame:
     """`genre, n_rows, n_scored, rmse` of the four-effect model on the held-out genre rows."""
-    return with_rmse(fit_genre_models(train, movies, [lam], {"held": held}).errors("held", ["genre"]))
+    return with_rmse(fit_genre_grid(train, movies, [lam], {"held": held}).errors("held", ["genre"]))
 
 
 def activity_effects(train: DataFrame, held: DataFrame, lam: float = MOVIE_USER_LAMBDA) -> DataFrame:
     """A further effect per level of user `activity`, and the held-out error before and after adding it."""
     movie = movie_sums(train)
-    users = user_effects(user_sums(train, movie.table, [lam]), lam).select("*", activity_of("n"))
+    users = user_effects(with_movie_sums(train, movie.table), lam).select("*", activity_of("n"))
     held_sums = (
-        lookup(rated(held), movie.table, "movie_id", "inner")
+        with_movie_sums(held, movie.table)
         .selectExpr("user_id", f"rating - mu - {shrunk('movie', lam)} AS e")
         .groupBy("user_id")
         .agg(*named(m="count(*)", residual="sum(e)", squares="sum(e * e)"))

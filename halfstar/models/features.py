@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.catalogue import genre_list, release_year
 from halfstar.functions.sql import double, named
-from halfstar.models.fitting import MOVIE_USER_LAMBDA, MovieSums, movie_sums, shrunk, user_sums
+from halfstar.models.fitting import MOVIE_USER_LAMBDA, MovieSums, movie_sums, shrunk, with_movie_sums
 from halfstar.models.ridge import normal_equations, solve
 from halfstar.operators.catalogue import rated
 from halfstar.operators.joins import HotKeys, lookup
@@ -98,11 +98,12 @@ def _movie_histories(movie: MovieSums, catalogue: DataFrame) -> DataFrame:
 def fit_feature_model(ratings: DataFrame, catalogue: DataFrame, penalty: float = 50.0) -> FeatureModel:
     """Fit the weights by ridge regression. Without any rating, the model predicts the middle of the scale."""
     movie = movie_sums(ratings)
-    by_user = user_sums(ratings, movie.table, [MOVIE_USER_LAMBDA])
+    user_sums = named(user_n="count(*)", user_sum=f"sum(rating - mu - {_B_MOVIE})")
+    by_user = with_movie_sums(ratings, movie.table).groupBy("user_id").agg(*user_sums)
     movies, users = concurrently(
         ratings.sparkSession,
         lambda: materialise(_movie_histories(movie, catalogue), "movie-histories"),
-        lambda: materialise(by_user.selectExpr("user_id", "user_n", "user_sums[0] AS user_sum"), "user-histories"),
+        lambda: materialise(by_user, "user-histories"),
     )
     if movie.mu is None:
         return FeatureModel(2.5, [0.0] * len(FEATURES), movies, users)

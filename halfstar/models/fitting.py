@@ -14,7 +14,7 @@ from halfstar.functions.numeric import round_to_multiple
 from halfstar.functions.sql import array, double, named
 from halfstar.models.additive import AdditiveModel
 from halfstar.operators.catalogue import entry_keys, rated
-from halfstar.operators.joins import HotKeys, gather, lookup
+from halfstar.operators.joins import HotKeys, lookup, lookup_wide_totals
 from halfstar.operators.totals import rating_totals, totals_by_movie, with_global_mean
 
 MOVIE_LAMBDA = 2.0
@@ -64,37 +64,37 @@ def movie_sums(train: DataFrame, weights: DataFrame | None = None) -> MovieSums:
     return MovieSums(mu, n_ratings, table)
 
 
-def sum_by_user(rows: DataFrame, lams: Sequence[float], hot_users: HotKeys, by: Sequence[str] = ()) -> DataFrame:
-    """`user_id, user_n, user_sums`: per lambda, the sum of what the movie effects leave unexplained.
+def with_movie_sums(ratings: DataFrame, movie_table: DataFrame) -> DataFrame:
+    """The ratings of known movies, with their movie's sums and their `weight`, which is 1 unless the table says."""
+    rows = lookup(rated(ratings), movie_table, entry_keys(movie_table), "inner")
+    return rows if "weight" in movie_table.columns else rows.selectExpr("*", "1 AS weight")
 
-    `rows` are ratings with their movie's sums and perhaps a `weight`. Columns `by` keep fits apart.
-    """
-    weight = "weight" if "weight" in rows.columns else "1"
-    groups = [*by, "user_id"]
-    rows = rows.selectExpr(
-        *groups,
-        f"{weight} AS weight",
-        f"{weight} * (rating - mu) AS centred",
-        f"{weight} * movie_sum AS movie_sum",
-        "double(movie_n) AS movie_n",
-    )
-    if len(lams) > NARROW_LAMBDAS:
-        rows = gather(rows, groups, hot_users)
-    sums = array(f"sum(centred) - sum({shrunk('movie', lam)})" for lam in lams)
-    return rows.groupBy(*groups).agg(*named(user_n="sum(weight)", user_sums=sums))
 
+def user_effects(train_rows: DataFrame, lam: float) -> DataFrame:
+    """`user_id, n, effect` at one lambda, from training ratings `with_movie_sums`."""
+    effect = f"sum(weight * (rating - mu - {shrunk('movie', lam)})) / (sum(weight) + {double(lam)})"
+    return train_rows.groupBy("user_id").agg(*named(n="sum(weight)", effect=effect))
 
-def user_sums(
-    train: DataFrame, movie_table: DataFrame, lams: Sequence[float], hot_users: HotKeys | None = None
-) -> DataFrame:
-    """`sum_by_user` of the training ratings, given the table of their `MovieSums`."""
-    rows = lookup(rated(train), movie_table, entry_keys(movie_table), "inner")
-    return sum_by_user(rows, lams, hot_users or HotKeys(train, "user_id"))
 
+def with_user_sums(
+    rows: DataFrame, train_rows: DataFrame, lams: Sequence[float], how: str, hot_users: HotKeys, by: Sequence[str] = ()
+) -> DataFrame:
+    """Join `rows` to `user_n` and `user_sums`: per lambda, what the movie effects leave of the user's ratings.
 
-def user_effects(sums: DataFrame, lam: float, index: int = 0) -> DataFrame:
-    """`user_id, n, effect` from `user_sums`, for the lambda at `index`."""
-    return sums.selectExpr("user_id", "user_n AS n", f"user_sums[{index}] / (user_n + {double(lam)}) AS effect")
+    `train_rows` are training ratings `with_movie_sums`. Columns `by`, in both, keep several fits apart.
+    """
+    keys = [*by, "user_id"]
+    terms = train_rows.selectExpr(
+        *keys,
+        "weight",
+        "weight * (rating - mu) AS centred",
+        "weight * movie_sum AS movie_sum",
+        "double(movie_n) AS movie_n",
+    )
+    sums = named(user_n="sum(weight)", user_sums=array(f"sum(centred) - sum({shrunk('movie', lam)})" for lam in lams))
+    if len(lams) > NARROW_LAMBDAS:
+        return lookup_wide_totals(rows, terms, sums, keys, how, hot_users)
+    return lookup(rows, terms.groupBy(*keys).agg(*sums), keys, how, hot_users)
 
 
 def global_mean(train: DataFrame) -> DataFrame:
@@ -112,5 +112,5 @@ def fit_movie_model(train: DataFrame, lam: float = MOVIE_LAMBDA) -> AdditiveMode
 def fit_movie_user_model(train: DataFrame, lam: float = MOVIE_USER_LAMBDA) -> AdditiveModel:
     """Global mean, movie effects, and user effects on what those leave."""
     movie = movie_sums(train)
-    users = user_effects(user_sums(train, movie.table, [lam]), lam)
+    users = user_effects(with_movie_sums(train, movie.table), lam)
     return AdditiveModel(movie.mu, movie.n_ratings, lam, {"movie": movie.effects(lam), "user": users})

@@ -6,17 +6,17 @@ pass, and only those sums are expanded into one cell per genre and year. The las
 the squared error of every held-out row, follow from the cells.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from halfstar.functions.sql import array, double, named
 from halfstar.models.additive import AdditiveModel
-from halfstar.models.fitting import NARROW_LAMBDAS, MovieSums, movie_sums, shrunk, user_effects, user_sums
+from halfstar.models.fitting import MovieSums, movie_sums, shrunk, user_effects, with_movie_sums, with_user_sums
 from halfstar.operators.catalogue import entry_keys, genre_catalogue, rated
-from halfstar.operators.joins import HotKeys, lookup, salted_join
+from halfstar.operators.joins import HotKeys, lookup
 from halfstar.sources.scratch import materialise
 
 FULL_LAMBDA = 13.0
@@ -29,11 +29,10 @@ def _squares_after(effect: str) -> str:
 
 @dataclass(frozen=True)
 class GenreFit:
-    """The movie, user, genre and year model at each of `lams`. Made by `fit_genre_models`."""
+    """The movie, user, genre and year model at one or more lambdas."""
 
-    lams: list[float]
     movie: MovieSums
-    users: DataFrame
+    user_effects: Callable[[float], DataFrame]
     cells: DataFrame
 
     def stored(self) -> "GenreFit":
@@ -55,7 +54,7 @@ class GenreFit:
         cells = self.cells.where(f"part = 'train' AND lam = {double(lam)}")
         effects = {
             "movie": self.movie.effects(lam),
-            "user": user_effects(self.users, lam, self.lams.index(lam)),
+            "user": self.user_effects(lam),
             "genre": cells.groupBy("genre").agg(*named(n="sum(n)", effect="max(b_genre)")),
         }
         if with_year:
@@ -63,26 +62,31 @@ class GenreFit:
         return AdditiveModel(self.movie.mu, self.movie.n_ratings, lam, effects)
 
 
-def _entry_sums(rows: DataFrame, keys: Sequence[str], mu: float | None, lams: Sequence[float]) -> DataFrame:
-    """Per part and catalogue entry, the sums and squares of rating - mu - user effect at each lambda."""
-    residuals = [
-        f"rating - {double(mu)} - user_sums[{i}] / (user_n + {double(lam)}) AS e{i}" for i, lam in enumerate(lams)
-    ]
+def _labelled_rows(parts: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    rows = [rated(part).selectExpr(f"'{name}' AS part", "user_id", *keys, "rating") for name, part in parts.items()]
+    return reduce(DataFrame.union, rows)
+
+
+def _entry_sums(rows: DataFrame, mu: float | None, b_users: Sequence[str]) -> DataFrame:
+    """Per part and catalogue entry, the sums and squares of rating - mu - user effect, for each of `b_users`."""
+    keys = entry_keys(rows)
+    residuals = [f"rating - {double(mu)} - {b_user} AS e{i}" for i, b_user in enumerate(b_users)]
     per_lambda = array(
-        f"struct({i} AS candidate, sum(e{i}) AS residual, sum(e{i} * e{i}) AS squares)" for i in range(len(lams))
+        f"struct({i} AS candidate, sum(e{i}) AS residual, sum(e{i} * e{i}) AS squares)" for i in range(len(b_users))
     )
     return (
-        rows.selectExpr("part", *keys, "user_n", *residuals)
+        rows.selectExpr("part", *keys, *residuals)
         .groupBy("part", *keys)
-        .agg(*named(n_rows="count(*)", n="count(user_n)", per_lambda=per_lambda))
+        .agg(*named(n_rows="count(*)", n="count(e0)", per_lambda=per_lambda))
     )
 
 
-def _cells(entry_sums: DataFrame, lams: Sequence[float]) -> DataFrame:
+def _cells(entry_sums: DataFrame, entries: DataFrame, lams: Sequence[float]) -> DataFrame:
     """Take off the movie effect, regroup by genre and year, and fit those two effects on `train`."""
     lam = f"get({array(map(double, lams))}, candidate)"
     b_movie = shrunk("movie", lam)
-    spread = entry_sums.selectExpr("*", "explode(genre_list) AS genre").selectExpr("*", "inline(per_lambda)")
+    described = entry_sums.join(entries, entry_keys(entries))
+    spread = described.selectExpr("*", "explode(genre_list) AS genre").selectExpr("*", "inline(per_lambda)")
     cells = spread.groupBy("candidate", "part", "genre", "release_year").agg(
         *named(
             n_rows="sum(n_rows)",
@@ -104,38 +108,37 @@ def _cells(entry_sums: DataFrame, lams: Sequence[float]) -> DataFrame:
     )
 
 
-def fit_genre_models(
-    train: DataFrame,
-    movies: DataFrame,
-    lams: Sequence[float],
-    held: Mapping[str, DataFrame] | None = None,
-    store_users: bool = False,
-) -> GenreFit:
-    """Fit at every lambda and score the named `held` sets, in three passes however many lambdas.
-
-    Set `store_users` if a model is to be taken from the fit, rather than only its errors.
-    """
-    keys, catalogue = entry_keys(movies), genre_catalogue(movies)
+def _fit_movies(train: DataFrame, movies: DataFrame) -> tuple[MovieSums, DataFrame, DataFrame]:
+    """The movie sums over genre rows; the catalogue entries with them; and the training ratings with them."""
+    catalogue = genre_catalogue(movies)
     movie = movie_sums(train, catalogue)
     entries = lookup(catalogue, movie.table, "movie_id")
-    parts = {"train": train, **(held or {})}
-    rows = reduce(
-        DataFrame.union,
-        [rated(part).selectExpr(f"'{name}' AS part", "user_id", *keys, "rating") for name, part in parts.items()],
-    )
-    hot_users = HotKeys(rows, "user_id")
-    users = user_sums(train, entries.drop("genre_list", "release_year"), lams, hot_users)
-    if store_users:
-        users = materialise(users, "user-sums")
-    # The size of the input says little about sums for many lambdas; unless measured, they aren't broadcast.
-    join = lookup if store_users or len(lams) <= NARROW_LAMBDAS else salted_join
-    rows = join(rows, users, "user_id", hot=hot_users)
-    cells = _cells(_entry_sums(rows, keys, movie.mu, lams).join(entries, keys), lams)
-    return GenreFit(list(lams), movie, users, cells)
+    return movie, entries, with_movie_sums(train, entries)
+
+
+def fit_genre_grid(
+    train: DataFrame, movies: DataFrame, lams: Sequence[float], held: Mapping[str, DataFrame]
+) -> GenreFit:
+    """Fit at every lambda and score the named `held` sets, in three passes however many lambdas."""
+    movie, entries, train_rows = _fit_movies(train, movies)
+    rows = _labelled_rows({"train": train, **held}, entry_keys(movies))
+    rows = with_user_sums(rows, train_rows, lams, "left", HotKeys(rows, "user_id"))
+    b_users = [f"user_sums[{i}] / (user_n + {double(lam)})" for i, lam in enumerate(lams)]
+    cells = _cells(_entry_sums(rows, movie.mu, b_users), entries, lams)
+    return GenreFit(movie, partial(user_effects, train_rows), cells)
+
+
+def fit_genre_model(train: DataFrame, movies: DataFrame, lam: float = FULL_LAMBDA) -> GenreFit:
+    """Fit at one lambda, keeping every step so that reading the model repeats none."""
+    movie, entries, train_rows = _fit_movies(train, movies)
+    users = materialise(user_effects(train_rows, lam), "user-effects")
+    rows = lookup(_labelled_rows({"train": train}, entry_keys(movies)), users, "user_id")
+    cells = _cells(_entry_sums(rows, movie.mu, ["effect"]), entries, [lam])
+    return GenreFit(movie, lambda _: users, cells).stored()
 
 
 def fit_full_model(
     train: DataFrame, movies: DataFrame, lam: float = FULL_LAMBDA, with_year: bool = True
 ) -> AdditiveModel:
     """Movie, user and genre effects shrunk by `lam`, then an unshrunk release-year effect."""
-    return fit_genre_models(train, movies, [lam], store_users=True).stored().model(lam, with_year)
+    return fit_genre_model(train, movies, lam).model(lam, with_year)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import utc_day
 from halfstar.functions.numeric import root_mean
 from halfstar.functions.sql import array, named
-from halfstar.models.fitting import MOVIE_USER_LAMBDA, sum_by_user
+from halfstar.models.fitting import MOVIE_USER_LAMBDA, with_movie_sums, with_user_sums
 from halfstar.models.tuning import GRIDS, per_candidate, shared_lambda_errors, tuning_curve
 from halfstar.operators.catalogue import rated
-from halfstar.operators.joins import HotKeys, lookup, salted_join
+from halfstar.operators.joins import HotKeys, lookup
 from halfstar.operators.totals import rating_totals
 from halfstar.sources.scratch import materialise, materialise_observing, measured, on_all_cores
 
@@ -39,10 +39,9 @@ def _trial_errors(ratings: DataFrame, trains_on: str, lams: Sequence[float]) ->
         .agg(*named(fits="collect_list(struct(trial, mu, movie_n, movie_sum))"))
     )
     # A movie carries its sums for all trials, so each rating is joined once and only then repeated.
-    rows = lookup(ratings, materialise(movie_fits, "movie-fits"), "movie_id", "inner").selectExpr("*", "inline(fits)")
+    rows = with_movie_sums(ratings, materialise(movie_fits, "movie-fits")).selectExpr("*", "inline(fits)")
     hot_users = HotKeys(ratings, "user_id")
-    users = sum_by_user(rows.where(trains_on), lams, hot_users, ["trial"])
-    held = salted_join(rows.where("part = trial"), users, ["trial", "user_id"], "inner", hot_users)
+    held = with_user_sums(rows.where("part = trial"), rows.where(trains_on), lams, "inner", hot_users, ["trial"])
     return shared_lambda_errors(per_candidate(held, lams), ["trial"]), part_totals
 
 

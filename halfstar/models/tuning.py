@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 
 from halfstar.functions.numeric import root_mean
 from halfstar.functions.sql import array, double, named
-from halfstar.models.fitting import MovieSums, movie_sums, shrunk, user_sums
-from halfstar.models.genre_fit import fit_genre_models
-from halfstar.operators.catalogue import rated
-from halfstar.operators.joins import HotKeys, lookup, salted_join
+from halfstar.models.fitting import MovieSums, movie_sums, shrunk, with_movie_sums, with_user_sums
+from halfstar.models.genre_fit import fit_genre_grid
+from halfstar.operators.joins import HotKeys
 from halfstar.operators.totals import rating_totals
 from halfstar.sources.tables import small_table
 
@@ -85,9 +84,9 @@ def per_candidate(held_rows: DataFrame, lams: Sequence[float]) -> DataFrame:
 
 def candidate_residuals(movie: MovieSums, train: DataFrame, held: DataFrame, lams: Sequence[float]) -> DataFrame:
     """`per_candidate` of the held-out ratings whose movie and user occur in `train`."""
-    rows = lookup(rated(held), movie.table, "movie_id", "inner")
-    users = user_sums(train, movie.table, lams)
-    return per_candidate(salted_join(rows, users, "user_id", "inner", HotKeys(held, "user_id")), lams)
+    train_rows, held_rows = with_movie_sums(train, movie.table), with_movie_sums(held, movie.table)
+    hot_users = HotKeys(train.select("user_id").union(held.select("user_id")), "user_id")
+    return per_candidate(with_user_sums(held_rows, train_rows, lams, "inner", hot_users), lams)
 
 
 def shared_lambda_errors(residuals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -146,7 +145,7 @@ def sweep_genre_model(
     train: DataFrame, movies: DataFrame, held: DataFrame, lams: Sequence[float], with_year: bool = True
 ) -> DataFrame:
     """The curve of the movie, user and genre model, with or without the release-year effect."""
-    fit = fit_genre_models(train, movies, lams, {"held": held})
+    fit = fit_genre_grid(train, movies, lams, {"held": held})
     return tuning_curve(fit.errors("held", with_year=with_year), lam=lams)
 
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.session import concurrently
@@ -55,37 +55,40 @@ class HotKeys:
         return table.selectExpr("*", f"explode(sequence(0, {self.pieces} - 1)) AS _salt")
 
 
-def salted_join(
+def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
-    """Shuffle join of `rows` to a `table` with one row per key, dealing hot keys over many tasks.
+    """Join `rows` to a `table` with one row per key.
 
-    Pass `hot` to share one estimate between joins, or to take it from an earlier, cheaper DataFrame.
+    A small table is broadcast. Otherwise both sides are shuffled, with hot keys salted. Pass `hot`
+    to share one estimate between joins, or to take it from an earlier and cheaper DataFrame.
     """
+    if is_small(table):
+        return rows.join(F.broadcast(table), _names(on), how)
     hot = hot or HotKeys(rows, on)
     if hot.pieces is None:
         return rows.join(table, _names(on), how)
     return hot.salt(rows).join(hot.copies(table), [*_names(on), "_salt"], how).drop("_salt")
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", hot: HotKeys | None = None
+def lookup_wide_totals(
+    rows: DataFrame, source: DataFrame, totals: Sequence[Column], on: Sequence[str], how: str, hot: HotKeys
 ) -> DataFrame:
-    """Join `rows` to a `table` with one row per key: broadcast if it is small, else `salted_join`."""
-    if is_small(table):
-        return rows.join(F.broadcast(table), _names(on), how)
-    return salted_join(rows, table, on, how, hot)
+    """Join `rows` to the `totals` of `source` per key, where totals are much wider than a source row.
 
+    Only narrow rows cross the network: both inputs are partitioned by key, and totals are made and
+    used in place. The few hot keys aren't partitioned at all; their totals are broadcast.
+    """
+    keys = list(on)
 
-def gather(rows: DataFrame, on: str | Sequence[str], hot: HotKeys) -> DataFrame:
-    """Bring each key's rows together, a hot key's in several places.
+    def in_place(rows: DataFrame, source: DataFrame) -> DataFrame:
+        return rows.join(source.repartition(*keys).groupBy(*keys).agg(*totals), keys, how)
 
-    Ahead of an aggregate much wider than its input, this moves the narrow rows over the network
-    instead of about as many wide partial results.
-    """
     if hot.pieces is None:
-        return rows.repartition(*_names(on))
-    return hot.salt(rows).repartition(*_names(on), "_salt").drop("_salt")
+        return in_place(rows, source)
+    is_cold, is_hot = f"{hot.pieces} = 1", f"{hot.pieces} > 1"
+    hot_rows = rows.where(is_hot).join(F.broadcast(source.where(is_hot).groupBy(*keys).agg(*totals)), keys, how)
+    return in_place(rows.where(is_cold), source.where(is_cold)).union(hot_rows)
 
 
 class RepeatedLookups(AbstractContextManager):

@@ -1,8 +1,10 @@
 """Turning `::`-separated text lines into typed columns. No line is dropped and none raises."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from halfstar.functions.sql import named
 
@@ -20,13 +22,17 @@ RATING_FIELDS = {
 }
 
 
+def _with_fields(lines: DataFrame, separator: str, at_most: int) -> DataFrame:
+    return lines.withColumn("fields", F.split("line_text", re.escape(separator), at_most))
+
+
 def _number(index: int, pattern: str, sql_type: str) -> str:
     """A cast alone would also take `NaN`, `1e3`, `+7` and tabs."""
     field = f"get(fields, {index})"
     return f"IF({field} RLIKE r'{pattern}', try_cast({field} AS {sql_type}), NULL)"
 
 
-def parse_rating_lines(lines: DataFrame) -> DataFrame:
+def parse_rating_lines(lines: DataFrame, separator: str = SEPARATOR) -> DataFrame:
     """Add `user_id, movie_id, rating, rated_at` from `line_text`, and `reason`, null for a good line.
 
     The reason is `blank`, `field_count`, or the name of the first field that isn't a number.
@@ -34,18 +40,18 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     numbers = [f"{_number(index, *kind)} AS {name}" for index, (name, kind) in enumerate(RATING_FIELDS.items())]
     faults = " ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in RATING_FIELDS)
     reason = f"CASE WHEN trim(line_text) = '' THEN 'blank' WHEN n_fields != 4 THEN 'field_count' {faults} END"
-    fields = lines.selectExpr("*", f"split(line_text, '{SEPARATOR}', 5) AS fields")
+    fields = _with_fields(lines, separator, at_most=5)
     # Filters stop at a generator. Pushed any further, they would parse each line several times.
     parsed = fields.selectExpr("*", f"inline(array(struct({', '.join(numbers)}, size(fields) AS n_fields)))")
     return parsed.selectExpr(*lines.columns, *RATING_FIELDS, f"{reason} AS reason")
 
 
-def parse_movie_lines(lines: DataFrame) -> DataFrame:
+def parse_movie_lines(lines: DataFrame, separator: str = SEPARATOR) -> DataFrame:
     """Add `movie_id, title, genres` from `line_text`, and a `reason` if the id is unreadable.
 
     Further separators stay in the genres, missing fields are empty, and quotes mean nothing.
     """
-    parsed = lines.selectExpr("*", f"split(line_text, '{SEPARATOR}', 3) AS fields").selectExpr(
+    parsed = _with_fields(lines, separator, at_most=3).selectExpr(
         *lines.columns,
         f"{_number(0, INTEGER, 'BIGINT')} AS movie_id",
         "coalesce(get(fields, 1), '') AS title",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row
 from halfstar.functions.sql import double
 from halfstar.models.evaluation import TARGET_RMSE, baseline_error, rmse, with_rmse
 from halfstar.models.fitting import fit_movie_user_model, movie_sums
-from halfstar.models.genre_fit import GenreFit, fit_genre_models
+from halfstar.models.genre_fit import GenreFit, fit_genre_grid
 from halfstar.models.tuning import GRIDS, Grids, best_lambda, sweep_movie, sweep_movie_user, tuning_curve
 from halfstar.plans.datasets import Splits
 from halfstar.session import concurrently
@@ -33,9 +33,9 @@ def _store_curve(curve: DataFrame, path: str) -> Row:
     return best_lambda(write_results(curve, path)).collect()[0]
 
 
-def _fit_on_splits(splits: Splits, movies: DataFrame, lams: Sequence[float], store_users: bool) -> GenreFit:
+def _fit_on_splits(splits: Splits, movies: DataFrame, lams: Sequence[float]) -> GenreFit:
     held = {name: splits[name] for name in ("test", "validation")}
-    return fit_genre_models(splits["train"], movies, lams, held, store_users).stored()
+    return fit_genre_grid(splits["train"], movies, lams, held).stored()
 
 
 def validation_error(fit: GenreFit, lam: float | None) -> DataFrame:
@@ -74,7 +74,7 @@ def compare_models(
         )
 
     def with_genres() -> list:
-        fit = _fit_on_splits(splits, movies, sorted({*grids.genre, *grids.full}), store_users=False)
+        fit = _fit_on_splits(splits, movies, sorted({*grids.genre, *grids.full}))
         genre_curve = tuning_curve(fit.errors("test", with_year=False), lam=grids.genre)
         genre, full = concurrently(
             spark,
@@ -94,7 +94,7 @@ def tune_and_validate(splits: Splits, movies: DataFrame, output: str, lams: Sequ
 
     If test has nothing to score, no lambda is best and no model is stored.
     """
-    fit = _fit_on_splits(splits, movies, lams, store_users=True)
+    fit = _fit_on_splits(splits, movies, lams)
     best = _store_curve(tuning_curve(fit.errors("test"), lam=lams), f"{output}/tuning_curve")
     if best.lam is not None:
         fit.model(best.lam).save(movies.sparkSession, f"{output}/model")

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 
 from halfstar.models.additive import AdditiveModel
-from halfstar.models.genre_fit import FULL_LAMBDA, fit_full_model, fit_genre_models
+from halfstar.models.genre_fit import FULL_LAMBDA, fit_full_model, fit_genre_model
 from halfstar.models.joint_full import minimise_loss, single_pass_loss
 from halfstar.sources.scratch import scratch_scope
 from halfstar.sources.sinks import write_results
@@ -24,7 +24,7 @@ def write_full_model(ratings: DataFrame, movies: DataFrame, output: str, lam: fl
 def write_joint_model(ratings: DataFrame, movies: DataFrame, output: str, lam: float = FULL_LAMBDA) -> DataFrame:
     """Store the jointly fitted model as `output/model`; return its loss and error beside the single pass's."""
     spark = ratings.sparkSession
-    single_pass = single_pass_loss(fit_genre_models(ratings, movies, [lam], store_users=True).stored(), lam)
+    single_pass = single_pass_loss(fit_genre_model(ratings, movies, lam), lam)
     joint = minimise_loss(ratings, movies, single_pass)
     joint.model.save(spark, f"{output}/model")
     rows = [

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.sql import named
 from halfstar.operators.joins import lookup
-from halfstar.operators.parsing import accepted, parse_movie_lines, parse_rating_lines
+from halfstar.operators.parsing import SEPARATOR, accepted, parse_movie_lines, parse_rating_lines
 from halfstar.operators.ranking import with_positions
 from halfstar.sources.scratch import measured
 from halfstar.sources.tables import RATING_COLUMNS
@@ -38,11 +38,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("read_order + shift AS line_id", "file_name", "line_text")
 
 
-def scan_ratings(spark: SparkSession, path: str) -> DataFrame:
+def scan_ratings(spark: SparkSession, path: str, separator: str = SEPARATOR) -> DataFrame:
     """The good lines of rating files as typed ratings, in one pass without a shuffle."""
-    return accepted(parse_rating_lines(read_text(spark, path))).select(*RATING_COLUMNS)
+    return accepted(parse_rating_lines(read_text(spark, path), separator)).select(*RATING_COLUMNS)
 
 
-def scan_movies(spark: SparkSession, path: str) -> DataFrame:
+def scan_movies(spark: SparkSession, path: str, separator: str = SEPARATOR) -> DataFrame:
     """Every line of catalogue files as `movie_id, title, genres`, in one pass without a shuffle."""
-    return parse_movie_lines(read_text(spark, path)).select("movie_id", "title", "genres")
+    return parse_movie_lines(read_text(spark, path), separator).select("movie_id", "title", "genres")

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from halfstar.models.additive import AdditiveModel
-from halfstar.models.genre_fit import fit_genre_models
+from halfstar.models.genre_fit import fit_genre_model
 from halfstar.models.joint import fit_jointly
 from halfstar.models.joint_full import minimise_loss, single_pass_loss
 from halfstar.queries import modelling, modelling_sql
@@ -84,7 +84,7 @@ def test_stored_joint_model_has_the_reported_and_nearly_least_loss(session, data
 
 def test_a_tighter_tolerance_comes_closer_to_the_least_loss(spark, small_data):
     ratings, movies = read_tables(spark, small_data, "ratings", "movies")
-    start = single_pass_loss(fit_genre_models(ratings, movies, [13.0], store_users=True))
+    start = single_pass_loss(fit_genre_model(ratings, movies))
     problem = full_problem(small_data)
     least, _ = problem.loss_and_rmse(problem.best())
     assert minimise_loss(ratings, movies, start, tolerance=1e-6).loss == pytest.approx(least, rel=1e-6)

@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from halfstar.operators.joins import HotKeys, gather, lookup
+from halfstar.functions.sql import named
+from halfstar.operators.joins import HotKeys, RepeatedLookups, lookup, lookup_wide_totals
 from halfstar.operators.ranking import both_ends, exact_quantiles, top_per_group, with_positions
 from halfstar.sources.tables import small_table
 from tests.support import assert_same_rows, plan_of, rows
@@ -41,7 +42,24 @@ def test_a_hot_key_is_spread_over_tasks_even_if_its_rows_are_identical(cluster,
     copies, table = facts.select("key"), cluster.range(999).selectExpr("id AS key")
     assert largest_task_share(copies.join(table, "key")) > 0.5
     assert largest_task_share(lookup(copies, table, "key", "inner")) < 0.15
-    assert largest_task_share(gather(copies, "key", HotKeys(copies, "key"))) < 0.15
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_wide_totals_reach_hot_and_cold_keys_alike(facts, how):
+    totals, source = named(total="sum(id)"), facts.where("key % 2 = 1")
+    joined = lookup_wide_totals(facts, source, totals, ["key"], how, HotKeys(facts, "key"))
+    assert_same_rows(joined, facts.join(source.groupBy("key").agg(*totals), "key", how))
+    assert largest_task_share(joined.where("total > 0")) < 0.15
+
+
+@pytest.mark.parametrize("skewed", [False, True])
+def test_repeated_lookups_shuffle_the_rows_only_once(spark_at_scale, skewed):
+    facts = spark_at_scale.range(N_ROWS).selectExpr(f"IF({skewed} AND id % 2 = 0, 7, id % 999) AS key")
+    table = spark_at_scale.range(999).selectExpr("id AS key", "-id AS value")
+    with RepeatedLookups(facts) as repeated:
+        joined = repeated.join(table, "key")
+        assert_same_rows(joined, facts.join(table, "key"))
+        assert "Exchange" not in plan_of(joined).split("InMemoryTableScan")[0]
 
 
 def test_only_a_small_table_is_broadcast(spark):

@@ -64,6 +64,11 @@ def test_scans_read_folders(spark, folders):
     assert rows(scan_movies(spark, f"{folders}/movies"))[-1] == (8, "Other", "")
 
 
+def test_another_separator_is_taken_literally(spark, tmp_path):
+    (tmp_path / "lines").write_text("1|2|3.5|4\n1::2::3::4\n")
+    assert rows(scan_ratings(spark, str(tmp_path), separator="|")) == [(1, 2, 3.5, 4)]
+
+
 def test_ingest_takes_each_movie_from_its_last_line(spark, folders):
     ratings = ingest_text_folders(spark, f"{folders}/ratings", f"{folders}/movies", f"{folders}/out")
     assert rows(ratings.select("movie_id", "title", "genres", "release_year")) == [
