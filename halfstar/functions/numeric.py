@@ -27,6 +27,11 @@ def sample_sd(n: str, total: str, squares: str) -> str:
     return f"IF({n} > 1, sqrt(greatest({squares} - {total} * {total} / {n}, 0) / ({n} - 1)), NULL)"
 
 
+def squares_around(centre: str, n: str = "n", total: str = "residual", squares: str = "squares") -> str:
+    """SQL for the sum of (value - `centre`)^2 over `n` values, from their `total` and sum of `squares`."""
+    return f"({squares} - 2 * ({centre}) * {total} + {n} * ({centre}) * ({centre}))"
+
+
 def root_mean(squares: str, n: str) -> str:
     """SQL for the root of a mean square, null without values."""
     return f"IF({n} > 0, sqrt(greatest({squares}, 0) / {n}), NULL)"

@@ -6,11 +6,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.functions.sql import double
-from halfstar.operators.catalogue import explode_genres
+from halfstar.functions.sql import double, named
+from halfstar.models.storage import read_summary, write_model
+from halfstar.operators.catalogue import entry_keys, genre_catalogue
 from halfstar.operators.joins import HotKeys, lookup
-from halfstar.sources.sinks import read_results, write_all, write_results
-from halfstar.sources.tables import small_table
+from halfstar.sources.sinks import read_results
 
 TERM_KEYS = {
     "movie": ("movie_id", "BIGINT"),
@@ -38,20 +38,32 @@ class AdditiveModel:
 
         A model with a genre term needs the catalogue `movies`, and gives one row per genre.
         """
-        hot = {term: HotKeys(rows, f"{term}_id") for term in ("user", "movie")}
-        columns = rows.columns
-        for term, table in self.effects.items():
-            key, effect = TERM_KEYS[term][0], f"effect AS b_{term}"
-            if term == "genre":
-                if movies is None:
-                    raise ValueError("A model with a genre term needs the movie catalogue to score rows.")
-                rows = explode_genres(rows, movies, hot["movie"])
-                columns = [*columns, "genre", "release_year"]
-            if term == "year":
-                rows = lookup(rows.selectExpr("*", _YEAR_KEY), table.selectExpr(_YEAR_KEY, effect), "_year")
-            else:
-                rows = lookup(rows, table.selectExpr(key, effect), key, hot=hot.get(term))
-        return rows.selectExpr(*columns, *[f"b_{term}" for term in self.effects])
+        joined, columns = rows, rows.columns
+        if "user" in self.effects:
+            joined = lookup(joined, self._effect("user"), "user_id")
+        if "genre" in self.effects:
+            entries = self._genre_rows_by_movie(movies)
+            joined = lookup(joined, entries, entry_keys(entries), "inner", HotKeys(rows, "movie_id"))
+            joined, columns = joined.selectExpr("*", "inline(_genre_rows)"), [*columns, "genre", "release_year"]
+        else:
+            joined = lookup(joined, self._effect("movie"), "movie_id", hot=HotKeys(rows, "movie_id"))
+        return joined.selectExpr(*columns, *[f"b_{term}" for term in self.effects])
+
+    def _effect(self, term: str, key: str | None = None) -> DataFrame:
+        return self.effects[term].selectExpr(key or TERM_KEYS[term][0], f"effect AS b_{term}")
+
+    def _genre_rows_by_movie(self, movies: DataFrame | None) -> DataFrame:
+        """All that depends on the movie alone, put together on the catalogue so that ratings are joined once."""
+        if movies is None:
+            raise ValueError("A model with a genre term needs the movie catalogue to score rows.")
+        keys = entry_keys(movies)
+        rows = genre_catalogue(movies).selectExpr(*keys, "release_year", "explode(genre_list) AS genre")
+        rows = lookup(rows, self._effect("genre"), "genre")
+        if "year" in self.effects:
+            rows = lookup(rows.selectExpr("*", _YEAR_KEY), self._effect("year", _YEAR_KEY), "_year").drop("_year")
+        details = ", ".join(name for name in rows.columns if name not in keys)
+        entries = rows.groupBy(*keys).agg(*named(_genre_rows=f"collect_list(struct({details}))"))
+        return lookup(entries, self._effect("movie"), "movie_id", hot=HotKeys(movies, "movie_id"))
 
     def predict(self, rows: DataFrame, movies: DataFrame | None = None) -> DataFrame:
         """Add the effects and their `prediction`: unclipped, unrounded, and null if an effect is."""
@@ -68,17 +80,16 @@ class AdditiveModel:
         ]
         return reduce(DataFrame.union, tables).fillna("none", [key_name])
 
-    def save(self, spark: SparkSession, path: str) -> "AdditiveModel":
-        """Store the model and return it as read back. Its summary comes last and marks it complete."""
-        stored = write_all({f"{term}_effects": table for term, table in self.effects.items()}, path)
-        summary = small_table(spark, [(self.mu, self.n_ratings, self.lam, list(self.effects))], SUMMARY_SCHEMA)
-        write_results(summary, f"{path}/summary")
+    def save(self, path: str) -> "AdditiveModel":
+        """Store the model and return it as read back."""
+        tables = {f"{term}_effects": table for term, table in self.effects.items()}
+        stored = write_model(path, tables, (self.mu, self.n_ratings, self.lam, list(self.effects)), SUMMARY_SCHEMA)
         return replace(self, effects=dict(zip(self.effects, stored.values(), strict=True)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "AdditiveModel":
         """Read a model that `save` stored."""
-        mu, n_ratings, lam, terms = read_results(spark, f"{path}/summary", SUMMARY_SCHEMA).collect()[0]
+        mu, n_ratings, lam, terms = read_summary(spark, path, SUMMARY_SCHEMA)
         schemas = {term: f"{' '.join(TERM_KEYS[term])}, n BIGINT, effect DOUBLE" for term in terms}
         effects = {term: read_results(spark, f"{path}/{term}_effects", schemas[term]) for term in terms}
         return cls(mu, n_ratings, lam, effects)

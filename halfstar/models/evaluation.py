@@ -6,7 +6,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from halfstar.functions.numeric import root_mean
+from halfstar.functions.numeric import root_mean, squares_around
 from halfstar.functions.sql import array, double, named, uniform
 from halfstar.models.fitting import MOVIE_USER_LAMBDA, global_mean, movie_sums, shrunk, user_effects, with_movie_sums
 from halfstar.models.genre_fit import FULL_LAMBDA, fit_genre_grid
@@ -90,10 +90,10 @@ def activity_effects(train: DataFrame, held: DataFrame, lam: float = MOVIE_USER_
             effect=f"{double(lam)} * sum(effect) / (sum(n) + {double(lam)})",
             n_scored="coalesce(sum(m), 0)",
             residual="sum(residual - m * effect)",
-            squares="sum(squares - 2 * effect * residual + m * effect * effect)",
+            squares=f"sum({squares_around('effect', n='m')})",
         )
     )
-    after = "squares - 2 * effect * residual + n_scored * effect * effect"
+    after = squares_around("effect", n="n_scored")
     return levels.selectExpr(
         "* EXCEPT (residual, squares)",
         f"{root_mean('squares', 'n_scored')} AS rmse_before",

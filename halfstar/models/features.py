@@ -16,12 +16,11 @@ from halfstar.functions.catalogue import genre_list, release_year
 from halfstar.functions.sql import double, named
 from halfstar.models.fitting import MOVIE_USER_LAMBDA, MovieSums, movie_sums, shrunk, with_movie_sums
 from halfstar.models.ridge import normal_equations, solve
+from halfstar.models.storage import read_summary, write_model
 from halfstar.operators.catalogue import rated
 from halfstar.operators.joins import HotKeys, lookup
 from halfstar.session import concurrently
 from halfstar.sources.scratch import materialise, measured
-from halfstar.sources.sinks import read_results, write_all, write_results
-from halfstar.sources.tables import small_table
 
 PRIOR_LAMBDA = 5.0
 SUMMARY_SCHEMA = "mu DOUBLE, weights ARRAY<DOUBLE>"
@@ -65,16 +64,16 @@ class FeatureModel:
             *rows.columns, "movie_n = 0 OR user_n = 0 AS is_cold", f"{' + '.join(terms)} AS prediction"
         )
 
-    def save(self, spark: SparkSession, path: str) -> "FeatureModel":
+    def save(self, path: str) -> "FeatureModel":
         """Store the model and return it as read back."""
-        stored = write_all({"movies": self.movies, "users": self.users}, path)
-        write_results(small_table(spark, [(self.mu, list(self.weights))], SUMMARY_SCHEMA), f"{path}/summary")
+        tables = {"movies": self.movies, "users": self.users}
+        stored = write_model(path, tables, (self.mu, list(self.weights)), SUMMARY_SCHEMA)
         return FeatureModel(self.mu, self.weights, **stored)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureModel":
         """Read a model that `save` stored."""
-        mu, weights = read_results(spark, f"{path}/summary", SUMMARY_SCHEMA).collect()[0]
+        mu, weights = read_summary(spark, path, SUMMARY_SCHEMA)
         return cls(mu, weights, spark.read.parquet(f"{path}/movies"), spark.read.parquet(f"{path}/users"))
 
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.functions.numeric import root_mean
+from halfstar.functions.numeric import root_mean, squares_around
 from halfstar.functions.sql import array, double, named
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.genre_fit import FULL_LAMBDA
@@ -114,7 +114,7 @@ def cluster_effect_gains(
         .agg(*named(**{name: f"sum({name})" for name in sums}))
         .selectExpr("*", f"fitted / (n + {double(lam)}) AS effect")
     )
-    after = "sum(squares - 2 * effect * residual + m * effect * effect)"
+    after = f"sum({squares_around('effect', n='m')})"
     figures = named(
         n_scored="sum(m)", rmse_before=root_mean("sum(squares)", "sum(m)"), rmse_after=root_mean(after, "sum(m)")
     )

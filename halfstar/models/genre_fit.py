@@ -12,6 +12,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
+from halfstar.functions.numeric import squares_around
 from halfstar.functions.sql import array, double, named
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.fitting import MovieSums, movie_sums, shrunk, user_effects, with_movie_sums, with_user_sums
@@ -22,11 +23,6 @@ from halfstar.sources.scratch import materialise
 FULL_LAMBDA = 13.0
 
 
-def _squares_after(effect: str) -> str:
-    """SQL for a group's sum of squared residuals once `effect` is taken off each of its `n` rows."""
-    return f"squares - 2 * ({effect}) * residual + n * ({effect}) * ({effect})"
-
-
 @dataclass(frozen=True)
 class GenreFit:
     """The movie, user, genre and year model at one or more lambdas."""
@@ -45,7 +41,7 @@ class GenreFit:
         totals = named(
             n_rows="coalesce(sum(n_rows), 0)",
             n_scored=f"coalesce(sum(IF({effect} IS NULL, 0, n)), 0)",
-            squared_error=f"sum({_squares_after(effect)})",
+            squared_error=f"sum({squares_around(effect)})",
         )
         return self.cells.where(self.cells["part"] == part).groupBy(*by).agg(*totals)
 
@@ -92,7 +88,7 @@ def _cells(entry_sums: DataFrame, entries: DataFrame, lams: Sequence[float]) ->
             n_rows="sum(n_rows)",
             n="sum(IF(movie_n IS NULL, 0, n))",
             residual=f"sum(residual - n * {b_movie})",
-            squares=f"sum({_squares_after(b_movie)})",
+            squares=f"sum({squares_around(b_movie)})",
         )
     )
 

@@ -9,6 +9,7 @@ of a large catalogue is ruled out without being fetched.
 
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,37 +35,49 @@ _STATE_SCHEMA = (
 )
 
 
-def _search(users: pa.RecordBatch, block: dict[str, np.ndarray], k: int) -> pa.RecordBatch:
-    """Merge one block of movies into the users' lists of `scores` and `movie_ids`."""
-    movies, promises = block["weights"], block["promises"]
-    tastes = as_matrix(users["weights"], movies.shape[1]).copy()
+class _Block(NamedTuple):
+    """Movies in the order of their `promises`, which end with that of the first movie after the block."""
+
+    movie_ids: np.ndarray
+    weights: np.ndarray
+    promises: np.ndarray
+
+
+def _keep_best(scores: np.ndarray, ids: np.ndarray, offered: np.ndarray, offered_ids: np.ndarray) -> list[np.ndarray]:
+    """Each row's list of `scores` and `ids`, best first, after it has been `offered` further movies."""
+    scores_and_ids = np.hstack([scores, offered]), np.hstack([ids, np.broadcast_to(offered_ids, offered.shape)])
+    best = np.argsort(-scores_and_ids[0], axis=1, kind="stable")[:, : scores.shape[1]]
+    return [np.take_along_axis(values, best, axis=1) for values in scores_and_ids]
+
+
+def _search(users: pa.RecordBatch, block: _Block, k: int) -> pa.RecordBatch:
+    """Merge one block into the users' lists. `seen` holds the offsets in the block of what each has rated."""
+    # With 1 in place of the user's bias, a dot product is the movie's bias plus the match in taste.
+    tastes = as_matrix(users["weights"], block.weights.shape[1]).copy()
     tastes[:, 0] = 1
-    scores, movie_ids = as_matrix(users["scores"], k).copy(), as_matrix(users["movie_ids"], k).copy()
+    scores, ids = as_matrix(users["scores"], k).copy(), as_matrix(users["movie_ids"], k).copy()
     ceilings = users["ceiling"].to_numpy()
     seen_by, seen = users["seen"].value_parent_indices().to_numpy(), users["seen"].flatten().to_numpy()
-    by_position = np.argsort(seen)
-    seen_by, seen = seen_by[by_position], seen[by_position]
+    by_offset = np.argsort(seen)
+    seen_by, seen = seen_by[by_offset], seen[by_offset]
 
-    for start in range(0, len(movies), MOVIES_PER_STEP):
-        is_open = scores[:, -1] < promises[start] * ceilings
-        if not is_open.any():
+    for start in range(0, len(block.weights), MOVIES_PER_STEP):
+        unfinished = scores[:, -1] < block.promises[start] * ceilings
+        if not unfinished.any():
             break
         step = slice(start, start + MOVIES_PER_STEP)
-        offered = tastes[is_open] @ movies[step].T
+        offered = tastes[unfinished] @ block.weights[step].T
+        row_of_user = np.cumsum(unfinished) - 1
         hits = np.arange(*np.searchsorted(seen, [step.start, step.stop]))
-        hits = hits[is_open[seen_by[hits]]]
-        offered[np.cumsum(is_open)[seen_by[hits]] - 1, seen[hits] - start] = -np.inf
-        improves = offered.max(axis=1) > scores[is_open, -1]
-        changed, offered = np.flatnonzero(is_open)[improves], offered[improves]
-        all_scores = np.hstack([scores[changed], offered])
-        all_ids = np.hstack([movie_ids[changed], np.broadcast_to(block["movie_ids"][step], offered.shape)])
-        best = np.argsort(-all_scores, axis=1, kind="stable")[:, :k]
-        scores[changed] = np.take_along_axis(all_scores, best, axis=1)
-        movie_ids[changed] = np.take_along_axis(all_ids, best, axis=1)
+        hits = hits[unfinished[seen_by[hits]]]
+        offered[row_of_user[seen_by[hits]], seen[hits] - start] = -np.inf
+        improves = offered.max(axis=1) > scores[unfinished, -1]
+        rows = np.flatnonzero(unfinished)[improves]
+        scores[rows], ids[rows] = _keep_best(scores[rows], ids[rows], offered[improves], block.movie_ids[step])
 
     kept = {name: users[name] for name in ("user_id", "weights", "ceiling")}
-    done = scores[:, -1] >= promises[-1] * ceilings
-    return pa.record_batch(kept | {"scores": as_lists(scores), "movie_ids": as_lists(movie_ids), "done": done})
+    done = scores[:, -1] >= block.promises[-1] * ceilings
+    return pa.record_batch(kept | {"scores": as_lists(scores), "movie_ids": as_lists(ids), "done": done})
 
 
 def _blocks(n_movies: int, size: int) -> Iterator[tuple[int, int]]:
@@ -75,20 +88,19 @@ def _blocks(n_movies: int, size: int) -> Iterator[tuple[int, int]]:
 
 
 def _broadcast_block(ranked: DataFrame, start: int, size: int, width: int) -> Broadcast:
-    """`size` movies from `start` on. The last of `promises` is that of whatever follows the block."""
     rows = ranked.where(f"position > {start} AND position <= {start + size + 1}").toArrow().sort_by("position")
     inside = rows.slice(0, size)
-    block = {
-        "movie_ids": inside["movie_id"].to_numpy(),
-        "weights": as_matrix(inside["weights"].combine_chunks(), width),
-        "promises": np.append(rows["promise"].to_numpy(), -np.inf)[: len(inside) + 1],
-    }
-    return ranked.sparkSession.sparkContext.broadcast(block)
+    block = _Block(
+        movie_ids=inside["movie_id"].to_numpy(),
+        weights=as_matrix(inside["weights"].combine_chunks(), width),
+        promises=np.append(rows["promise"].to_numpy(), -np.inf)[: len(inside) + 1],
+    )
+    return ranked.sparkSession.sparkContext.broadcast(tuple(block))
 
 
 def _search_block(users: DataFrame, block: Broadcast, k: int) -> DataFrame:
     def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_search(batch, block.value, k) for batch in batches)
+        return (_search(batch, _Block(*block.value), k) for batch in batches)
 
     return users.mapInArrow(search_batches, _STATE_SCHEMA)
 

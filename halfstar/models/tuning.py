@@ -11,7 +11,7 @@ from itertools import product
 import numpy as np
 from pyspark.sql import DataFrame
 
-from halfstar.functions.numeric import root_mean
+from halfstar.functions.numeric import root_mean, squares_around
 from halfstar.functions.sql import array, double, named
 from halfstar.models.fitting import MovieSums, movie_sums, shrunk, with_movie_sums, with_user_sums
 from halfstar.models.genre_fit import fit_genre_grid
@@ -49,6 +49,8 @@ def tuning_curve(errors: DataFrame, **grid: Sequence[float]) -> DataFrame:
 
     The first point with the least error is marked best; differences of mere rounding don't count.
     """
+    if any(len(set(lams)) < len(lams) or min(lams) < 0 for lams in grid.values()):
+        raise ValueError("Lambdas must be different from each other, and not negative.")
     names = list(grid)
     schema = ", ".join([*[f"{name} DOUBLE" for name in names], "on_grid BOOLEAN"])
     points = small_table(errors.sparkSession, [(*point, True) for point in product(*grid.values())], schema)
@@ -103,7 +105,7 @@ def sweep_movie(movie: MovieSums, held: DataFrame, lams: Sequence[float] = GRIDS
         .selectExpr("*", f"explode({array(map(double, lams))}) AS lam")
         .selectExpr("*", f"mu + {shrunk('movie', 'lam')} AS prediction")
     )
-    squared_error = "squares - 2 * prediction * total + n * prediction * prediction"
+    squared_error = squares_around("prediction", total="total")
     return tuning_curve(candidates.selectExpr("lam", "n AS n_scored", f"{squared_error} AS squared_error"), lam=lams)
 
 

@@ -97,7 +97,7 @@ def tune_and_validate(splits: Splits, movies: DataFrame, output: str, lams: Sequ
     fit = _fit_on_splits(splits, movies, lams)
     best = _store_curve(tuning_curve(fit.errors("test"), lam=lams), f"{output}/tuning_curve")
     if best.lam is not None:
-        fit.model(best.lam).save(movies.sparkSession, f"{output}/model")
+        fit.model(best.lam).save(f"{output}/model")
     return validation_error(fit, best.lam).selectExpr(
         f"{double(best.lam)} AS lam",
         f"{double(best.rmse)} AS test_rmse",

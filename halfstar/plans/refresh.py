@@ -90,4 +90,4 @@ class RefreshableModel:
             .agg(*named(n="count(*)", n_new="count(message_id)", effect=user_effect))
         )
         model = AdditiveModel(mu, n_ratings, self._lam, {"movie": movies, "user": users})
-        model.save(self._spark, self._folder(latest))
+        model.save(self._folder(latest))

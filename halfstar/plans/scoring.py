@@ -16,7 +16,7 @@ from halfstar.sources.tables import small_table
 def write_full_model(ratings: DataFrame, movies: DataFrame, output: str, lam: float = FULL_LAMBDA) -> str:
     """Fit the four-effect model, store it as `output/model`, and return that path."""
     path = f"{output}/model"
-    fit_full_model(ratings, movies, lam).save(ratings.sparkSession, path)
+    fit_full_model(ratings, movies, lam).save(path)
     return path
 
 
@@ -26,7 +26,7 @@ def write_joint_model(ratings: DataFrame, movies: DataFrame, output: str, lam: f
     spark = ratings.sparkSession
     single_pass = single_pass_loss(fit_genre_model(ratings, movies, lam), lam)
     joint = minimise_loss(ratings, movies, single_pass)
-    joint.model.save(spark, f"{output}/model")
+    joint.model.save(f"{output}/model")
     rows = [
         (method, fit.n_rows, fit.loss, math.sqrt(max(fit.squared_error, 0) / fit.n_rows) if fit.n_rows else None)
         for method, fit in {"single_pass": single_pass, "joint": joint}.items()

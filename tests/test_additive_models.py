@@ -1,7 +1,10 @@
 """The single-pass models on an example small enough to work out by hand, and what is built on them."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.evaluation import baseline_error, rmse
@@ -53,7 +56,7 @@ def test_models_without_genres(train, held):
 
 
 def test_full_model_survives_storage(spark, train, movies, held, tmp_path):
-    fit_full_model(train, movies, lam=1).save(spark, str(tmp_path))
+    fit_full_model(train, movies, lam=1).save(str(tmp_path))
     model = AdditiveModel.load(spark, str(tmp_path))
     assert (model.mu, model.n_ratings, model.lam) == (3.5, 7, 1)
     assert effects(model, "movie") == pytest.approx([4 / 5, 0, -1])
@@ -66,6 +69,16 @@ def test_full_model_survives_storage(spark, train, movies, held, tmp_path):
         model.predict(held)
 
 
+def test_a_half_replaced_model_cannot_be_loaded(spark, train, tmp_path):
+    model = fit_movie_user_model(train)
+    model.save(str(tmp_path))
+    failing = model.effects["user"].selectExpr("user_id", "n", "double(raise_error('stop')) AS effect")
+    with pytest.raises(PySparkException):
+        replace(model, effects={**model.effects, "user": failing}).save(str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        AdditiveModel.load(spark, str(tmp_path))
+
+
 def test_a_sweep_equals_separate_fits(train, movies, held):
     errors = rows(sweep_genre_model(train, movies, held, [0, 1, 2, 13]))
     assert [row[2] for row in errors] == pytest.approx([0.493502, 0.330866, 0.282469, 0.406805], abs=1e-6)

@@ -36,7 +36,7 @@ def test_refreshing_survives_overlaps_repeats_and_a_stop(spark, awkward_data, tm
     model.refresh(messages.where("message_id < 400"))
     before = model.load()
 
-    def stop_halfway(self, spark, path):
+    def stop_halfway(self, path):
         write_results(self.effects["movie"], f"{path}/movie_effects")
         raise InterruptedError
 
