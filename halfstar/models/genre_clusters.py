@@ -1,19 +1,12 @@
-"""Clustering genres by how alike users rate them, and using the clusters in predictions."""
+"""Clustering genres hierarchically by how alike users rate them."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.functions.numeric import root_mean, squares_around
-from halfstar.functions.sql import array, double, named
-from halfstar.models.additive import AdditiveModel
-from halfstar.models.genre_fit import FULL_LAMBDA
 from halfstar.operators.affinity import genre_correlation_matrix
-from halfstar.operators.catalogue import rated
-from halfstar.operators.joins import lookup
 from halfstar.sources.tables import small_table
 
 
@@ -39,12 +32,13 @@ class GenreTree:
         schema = "step INT, cluster_a STRING, cluster_b STRING, distance DOUBLE, n_genres INT"
         return small_table(spark, self.merges, schema)
 
-    def cut(self, n_clusters: int) -> dict[str, str]:
-        """The name of each genre's cluster when `n_clusters` are left."""
+    def cut(self, n_clusters: int) -> dict[str, int]:
+        """Each genre's cluster, numbered from 0, when `n_clusters` are left."""
         names = {genre: genre for genre in self.genres}
         for merge in self.merges[: max(len(self.genres) - n_clusters, 0)]:
             names = {genre: merge.cluster_a if name == merge.cluster_b else name for genre, name in names.items()}
-        return names
+        numbers = {name: number for number, name in enumerate(sorted(set(names.values())))}
+        return {genre: numbers[name] for genre, name in names.items()}
 
 
 def average_linkage(genres: list[str], distances: np.ndarray) -> GenreTree:
@@ -76,52 +70,3 @@ def cluster_genres(ratings: DataFrame, movies: DataFrame) -> GenreTree:
         a, b = index[pair.genre_a], index[pair.genre_b]
         distances[a, b] = distances[b, a] = 1 - (pair.correlation or 0)
     return average_linkage(genres, distances)
-
-
-def cluster_effect_gains(
-    model: AdditiveModel,
-    tree: GenreTree,
-    train: DataFrame,
-    movies: DataFrame,
-    held: DataFrame,
-    cluster_counts: Sequence[int] = (1, 2, 3, 4, 6, 8, 12),
-    lam: float = FULL_LAMBDA,
-) -> DataFrame:
-    """`n_clusters, n_scored, rmse_before, rmse_after, gain, is_best` for several cuts of the tree.
-
-    Each user gets one more effect per genre cluster, fitted on what the four-effect `model` leaves
-    of their training rows. Errors are over the held-out genre rows that `model` can score. One
-    cluster is the control: it only refits the user's own level.
-    """
-    counts = sorted({min(count, max(len(tree.genres), 1)) for count in cluster_counts})
-    cuts = [tree.cut(count) for count in counts]
-    memberships = [(genre, [tree.genres.index(cut[genre]) for cut in cuts]) for genre in tree.genres]
-    clusters = small_table(train.sparkSession, memberships, "genre STRING, clusters ARRAY<INT>")
-
-    columns = ["user_id", "movie_id", "rating"]
-    rows = rated(train).selectExpr(*columns, "0 AS held").union(rated(held).selectExpr(*columns, "1"))
-    residuals = model.predict(rows, movies).selectExpr("user_id", "genre", "held", "rating - prediction AS e")
-    sums = {"n": "1 - held", "fitted": "(1 - held) * e", "m": "held", "residual": "held * e", "squares": "held * e * e"}
-    by_genre = (
-        residuals.where("e IS NOT NULL")
-        .groupBy("user_id", "genre")
-        .agg(*named(**{name: f"sum({value})" for name, value in sums.items()}))
-    )
-    by_cluster = (
-        lookup(by_genre.repartition("user_id"), clusters, "genre", "inner")
-        .selectExpr("*", "posexplode(clusters) AS (cut, cluster)")
-        .groupBy("user_id", "cut", "cluster")
-        .agg(*named(**{name: f"sum({name})" for name in sums}))
-        .selectExpr("*", f"fitted / (n + {double(lam)}) AS effect")
-    )
-    after = f"sum({squares_around('effect', n='m')})"
-    figures = named(
-        n_scored="sum(m)", rmse_before=root_mean("sum(squares)", "sum(m)"), rmse_after=root_mean(after, "sum(m)")
-    )
-    errors = by_cluster.groupBy("cut").agg(*figures)
-    return errors.selectExpr(
-        f"{array(map(str, counts))}[cut] AS n_clusters",
-        "* EXCEPT (cut)",
-        "rmse_before - rmse_after AS gain",
-        "row_number() OVER (ORDER BY rmse_after, cut) = 1 AND n_scored > 0 AS is_best",
-    )

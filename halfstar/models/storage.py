@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from halfstar.sources.folders import finished_tables
+from halfstar.sources.folders import is_finished
 from halfstar.sources.sinks import read_results, write_all, write_results
 from halfstar.sources.tables import small_table
 
@@ -12,7 +12,7 @@ from halfstar.sources.tables import small_table
 def write_model(path: str, tables: Mapping[str, DataFrame], summary: Sequence, schema: str) -> dict[str, DataFrame]:
     """Store `tables`, then `summary`. An older summary is emptied first, so a stopped save can't be loaded."""
     spark = next(iter(tables.values())).sparkSession
-    if any(finished_tables(spark, f"{path}/summary")):
+    if is_finished(spark, f"{path}/summary"):
         write_results(small_table(spark, [], schema), f"{path}/summary")
     stored = write_all(tables, path)
     write_results(small_table(spark, [summary], schema), f"{path}/summary")
@@ -21,7 +21,8 @@ def write_model(path: str, tables: Mapping[str, DataFrame], summary: Sequence, s
 
 def read_summary(spark: SparkSession, path: str, schema: str) -> Row:
     """The summary of the model at `path`. Raises FileNotFoundError if no complete model is there."""
-    for folder in finished_tables(spark, f"{path}/summary"):
-        for summary in read_results(spark, folder, schema).collect():
-            return summary
-    raise FileNotFoundError(f"There is no complete model at {path}.")
+    folder = f"{path}/summary"
+    summaries = read_results(spark, folder, schema).collect() if is_finished(spark, folder) else []
+    if not summaries:
+        raise FileNotFoundError(f"There is no complete model at {path}.")
+    return summaries[0]

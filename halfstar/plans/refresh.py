@@ -8,7 +8,7 @@ from halfstar.models.fitting import MOVIE_USER_LAMBDA
 from halfstar.operators.catalogue import rated
 from halfstar.operators.joins import lookup
 from halfstar.operators.totals import with_global_mean
-from halfstar.sources.folders import finished_tables
+from halfstar.sources.folders import Listing, is_finished
 from halfstar.sources.sinks import read_results
 from halfstar.sources.versioned import VersionedTable
 
@@ -45,8 +45,8 @@ class RefreshableModel:
 
     def version(self) -> int:
         """The number of the newest complete model, or -1."""
-        summaries = finished_tables(self._spark, f"{self._path}/models/*/summary")
-        return next((int(summary.split("/")[-2]) for summary in summaries), -1)
+        started = map(int, reversed(Listing(self._spark, f"{self._path}/models/*")))
+        return next((number for number in started if is_finished(self._spark, f"{self._folder(number)}/summary")), -1)
 
     def load(self) -> AdditiveModel:
         """The newest complete model, ready for scoring."""

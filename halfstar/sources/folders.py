@@ -1,6 +1,6 @@
 """The few file-system calls that DataFrames don't offer, on any storage that Spark can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system for `path`, and the path in Hadoop's terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -23,11 +23,27 @@ def claim(spark: SparkSession, path: str) -> None:
     file_system.create(note).close()
 
 
-def finished_tables(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The folders matching a glob whose write ran to its end, from the last name backwards."""
-    file_system, location = locate(spark, pattern)
-    matches = file_system.globStatus(location) or []
-    for index in reversed(range(len(matches))):
-        folder = matches[index].getPath()
-        if file_system.exists(folder.suffix("/_SUCCESS")):
-            yield folder.toString()
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether the write of the table at `path` ran to its end."""
+    file_system, marker = locate(spark, f"{path}/_SUCCESS")
+    return file_system.exists(marker)
+
+
+class Listing(Sequence[str]):
+    """The sorted names that match a glob. Each is fetched from the JVM only if it is looked at."""
+
+    def __init__(self, spark: SparkSession, pattern: str) -> None:
+        file_system, location = locate(spark, pattern)
+        self._matches = file_system.globStatus(location) or []
+
+    def __len__(self) -> int:
+        return len(self._matches)
+
+    def __getitem__(self, index: int) -> str:
+        return self._matches[index].getPath().getName()
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes under `path`."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()

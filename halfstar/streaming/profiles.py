@@ -64,7 +64,7 @@ def _newest_profiles(versions: DataFrame) -> DataFrame:
 
 def user_profile(ratings: DataFrame, output: str, every: str | None = None) -> LiveTable:
     """Keep every user's profile in `output/profiles`. Totals live in the state store; only changes are written."""
-    table = VersionedTable(ratings.sparkSession, f"{output}/profiles", PROFILE_SCHEMA, _newest_profiles)
+    table = VersionedTable(ratings.sparkSession, f"{output}/profiles", PROFILE_SCHEMA, _newest_profiles, ["user_id"])
     # A replayed batch must not be skipped here: only running it advances the state store. Storing
     # its profiles twice does no harm.
     query = start(profiles.user_profile(totals_by_user(ratings)), lambda changed, _: table.add(changed), output, every)

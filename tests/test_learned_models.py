@@ -6,6 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from halfstar.functions.sql import uniform
+from halfstar.models.cluster_effects import ClusterModel
+from halfstar.models.evaluation import rmse
 from halfstar.models.factors import FactorModel
 from halfstar.models.features import FeatureModel
 from halfstar.models.genre_clusters import average_linkage, cluster_genres
@@ -68,7 +71,7 @@ def test_users_may_straddle_arrow_batches(spark, awkward_data):
 def test_equal_distances_merge_in_name_order():
     tree = average_linkage(["a", "b", "c", "d"], np.ones((4, 4)))
     assert tree.merges == [(1, "a", "b", 1, 2), (2, "a", "c", 1, 3), (3, "a", "d", 1, 4)]
-    assert tree.cut(3) == {"a": "a", "b": "a", "c": "c", "d": "d"}
+    assert tree.cut(3) == {"a": 0, "b": 0, "c": 1, "d": 2}
 
 
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
@@ -89,7 +92,7 @@ def test_genre_tree_matches_naive_average_linkage(spark, data, request):
     assert rows(learning.genre_cluster_tree(spark, folder)) == expected
 
 
-def test_cluster_effects_match_pandas_and_lower_the_error(spark, small_data):
+def test_cluster_effects_match_pandas_and_lower_the_error(spark, small_data, tmp_path):
     model = f"WITH {HISTORY}, {FEED}, {fitted(genre_rows_sql('train'), 4, grid(13, 13))}"
     residuals = f"{model} SELECT user_id, genre, rating - prediction AS e FROM"
     train, held = (
@@ -97,15 +100,24 @@ def test_cluster_effects_match_pandas_and_lower_the_error(spark, small_data):
         for name in ("train", "held")
     )
     tree = cluster_genres(*read_tables(spark, small_data, "ratings", "movies"))
-    gains = learning.genre_cluster_model(spark, small_data).collect()
+    gains = learning.genre_cluster_model(spark, small_data, str(tmp_path)).collect()
+    messages, movies = read_tables(spark, small_data, "new_ratings", "movies")
+    judging = messages.where(f"{uniform(1, 'user_id')} >= 0.5")
+    judges = held.user_id.isin(judging.toPandas().user_id)
     for row in gains:
         cut = tree.cut(row.n_clusters)
         groups = train.groupby(["user_id", train.genre.map(cut)]).e
         effects = (groups.sum() / (groups.size() + 13)).reindex([held.user_id, held.genre.map(cut)], fill_value=0)
-        errors = (len(held), root_mean_square(held.e), root_mean_square(held.e - effects.to_numpy()))
-        assert (row.n_scored, row.rmse_before, row.rmse_after) == pytest.approx(errors)
-    assert [row.gain for row in gains if row.is_best] == [max(row.gain for row in gains)]
-    assert max(row.gain for row in gains) > 0
+        after = held.e - effects.to_numpy()
+        errors = [root_mean_square(part) for part in (after[~judges], held.e[judges], after[judges])]
+        assert [row.tuning_rmse, row.rmse_before, row.rmse_after] == pytest.approx(errors)
+        assert row.n_scored == judges.sum()
+
+    (chosen,) = [row for row in gains if row.is_chosen]
+    assert chosen.tuning_rmse == min(row.tuning_rmse for row in gains)
+    assert chosen.gain > 0
+    stored = ClusterModel.load(spark, f"{tmp_path}/model")
+    assert rmse(stored.predict(judging, movies)).first().rmse == pytest.approx(chosen.rmse_after)
 
 
 def within_cluster_squares(tastes, labels):

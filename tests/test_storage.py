@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -20,6 +21,11 @@ AWKWARD_TEXTS = [
 COUNTS = "key STRING, n BIGINT"
 
 
+def spans(paths):
+    """The first and last version of each folder that the paths lie in."""
+    return {(int(first), int(last)) for last, first in re.findall(r"version-(\d+)-from-(\d+)", " ".join(paths))}
+
+
 def add_up(counts):
     return counts.groupBy("key").agg(*named(n="sum(n)"))
 
@@ -62,13 +68,24 @@ def test_only_inputs_of_known_small_size_count_as_small(spark):
     assert not is_small(spark.createDataFrame(spark.sparkContext.emptyRDD(), "id BIGINT"))
 
 
-def test_versions_are_combined_compacted_and_never_replayed(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), COUNTS, add_up, max_folders=2)
-    assert (table.version(), rows(table.read())) == (-1, [])
-    for version in (0, 1, 1, 2, 0, 3):
+@pytest.mark.parametrize("keys", [(), ("key",)])
+def test_versions_are_combined_compacted_and_never_replayed(spark, tmp_path, keys):
+    table = VersionedTable(spark, str(tmp_path), COUNTS, add_up, keys, max_folders=2)
+    assert (table.version(), rows(table.read()), table.superseded()) == (-1, [], [])
+    for version in (0, 1, 1, 2, 0, 5):
         table.add(small_table(spark, [("all", 1), ("all", 1), (f"v{version}", 1)], COUNTS), version)
-    assert rows(table.read()) == [("all", 8), ("v0", 1), ("v1", 1), ("v2", 1), ("v3", 1)]
-    assert len({path.rsplit("/", 2)[1] for path in table.read().inputFiles()}) == 2
+    assert rows(table.read()) == [("all", 8), ("v0", 1), ("v1", 1), ("v2", 1), ("v5", 1)]
+    assert spans(table.read().inputFiles()) == {(0, 2), (3, 5)}
+    assert spans(table.superseded()) == {(0, 0), (1, 1)}
+
+
+def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), COUNTS, add_up, ["key"], max_folders=3)
+    table.add(spark.range(20_000).selectExpr("string(id) AS key", "id AS n"))
+    for _ in range(4):
+        table.add(small_table(spark, [("7", 1)], COUNTS))
+    assert spans(table.read().inputFiles()) == {(0, 0), (1, 3), (4, 4)}
+    assert rows(table.read().where("key IN ('6', '7')")) == [("6", 6), ("7", 11)]
 
 
 def test_a_failed_write_leaves_the_earlier_content(spark, tmp_path):
