@@ -19,7 +19,8 @@ from halfstar.operators.joins import HotKeys
 from halfstar.operators.totals import rating_totals
 from halfstar.sources.tables import small_table
 
-SEARCH_NODES = 13
+SEARCH_NODES = 17
+SEARCH_PRECISION = 1e-10
 
 # The squared error of a row of `per_candidate` when both effects share its lambda.
 _ERROR = f"(residual - {shrunk('user', 'lam')})"
@@ -158,15 +159,19 @@ def search_best_lambda(
 
     The mean squared error is a rational function of lambda with all its poles at -1 or below, so in
     log(1 + lambda) it is very smooth: one sweep over Chebyshev nodes pins it down everywhere, local
-    minima included. A second pass measures the exact error at the lowest point.
+    minima included. The interpolant's last coefficients show its precision; only if that leaves the
+    tenth decimal in doubt does a second pass measure the error at the lowest point.
     """
     start, stop = math.log1p(low), math.log1p(high)
     nodes = np.expm1(start + (stop - start) * (np.polynomial.chebyshev.chebpts2(SEARCH_NODES) + 1) / 2)
     curve = sweep_genre_model(train, movies, held, nodes.tolist()).collect()
-    lam = low
-    if curve[0].n_scored:
+    lam, n_scored, rmse = low, curve[0].n_scored, None
+    if n_scored:
         positions, errors = zip(*[(math.log1p(row.lam), row.rmse**2) for row in curve], strict=True)
         estimate = np.polynomial.Chebyshev.fit(positions, errors, SEARCH_NODES - 1)
-        turning_points = np.clip(estimate.deriv().roots().real, start, stop)
-        lam = min([low, high, *np.clip(np.expm1(turning_points), low, high)], key=lambda at: estimate(math.log1p(at)))
-    return sweep_genre_model(train, movies, held, [lam]).drop("is_best")
+        turning_points = np.clip(np.expm1(np.clip(estimate.deriv().roots().real, start, stop)), low, high)
+        lam = min([low, high, *turning_points.tolist()], key=lambda at: estimate(math.log1p(at)))
+        rmse = math.sqrt(max(estimate(math.log1p(lam)), 0))
+        if np.abs(estimate.coef[-2:]).sum() > 2 * rmse * SEARCH_PRECISION:
+            return sweep_genre_model(train, movies, held, [lam]).drop("is_best")
+    return small_table(train.sparkSession, [(lam, n_scored, rmse)], "lam DOUBLE, n_scored BIGINT, rmse DOUBLE")

@@ -110,7 +110,7 @@ def tune_and_validate(splits: Splits, movies: DataFrame, output: str, lams: Sequ
 
 def held_out_error(splits: Splits) -> DataFrame:
     """The error of the movie and user model on test and on validation."""
-    held = splits.labelled.where("split_name IN ('test', 'validation')")
+    held = splits.labelled("test", "validation")
     scored = fit_movie_user_model(splits["train"]).predict(held)
     names = small_table(held.sparkSession, [("test",), ("validation",)], "split_name STRING")
     return names.join(rmse(scored, ["split_name"]), "split_name", "left").fillna(0, ["n_rows", "n_scored"])

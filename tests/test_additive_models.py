@@ -10,7 +10,7 @@ from halfstar.models.additive import AdditiveModel
 from halfstar.models.evaluation import baseline_error, rmse
 from halfstar.models.fitting import fit_movie_model, fit_movie_user_model, movie_sums
 from halfstar.models.genre_fit import fit_full_model
-from halfstar.models.tuning import param_grid, sweep_genre_model, sweep_movie_user, tuning_curve
+from halfstar.models.tuning import SEARCH_NODES, param_grid, sweep_genre_model, sweep_movie_user, tuning_curve
 from halfstar.queries import evaluating
 from halfstar.queries.shared_sql import FEED, HISTORY, curve, fitted, genre_rows, grid, scored
 from halfstar.sources.tables import SCHEMAS, small_table
@@ -100,7 +100,9 @@ def test_a_longer_grid_needs_no_more_jobs(spark, train, held):
     assert 0 < jobs(param_grid(0, 10)) <= jobs(param_grid(0, 1)) + 1
 
 
-def test_search_finds_the_lowest_point_of_a_fine_grid(spark, awkward_data):
+@pytest.mark.parametrize("nodes", [SEARCH_NODES, 9], ids=["interpolated", "measured"])
+def test_search_finds_the_lowest_point_of_a_fine_grid(spark, awkward_data, monkeypatch, nodes):
+    monkeypatch.setattr("halfstar.models.tuning.SEARCH_NODES", nodes)
     lam, n_scored, error = evaluating.search_best_lambda(spark, awkward_data).first()
     lams = f"(FROM {grid(0, 30, 0.2)} UNION SELECT CAST('{lam}' AS DOUBLE))"
     sql = f"WITH {HISTORY}, {FEED}, {fitted(genre_rows('train'), 4, lams)} {curve(scored(genre_rows('held'), 4), lams)}"
