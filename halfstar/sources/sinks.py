@@ -10,11 +10,13 @@ from pyspark.sql.types import StructType
 from halfstar.session import concurrently
 from halfstar.sources.folders import claim
 
+# CSV is quoted as in RFC 4180, with everything turned off that would trim or drop characters.
 FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {
         "header": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",

@@ -62,6 +62,19 @@ def test_repeated_lookups_shuffle_the_rows_only_once(spark_at_scale, skewed):
         assert "Exchange" not in plan_of(joined).split("InMemoryTableScan")[0]
 
 
+def test_rows_land_where_they_did_when_lost_shuffle_output_is_recomputed(cluster, facts):
+    joined = lookup(facts.repartition("id"), cluster.range(999).selectExpr("id AS key"), "key")
+    placed = joined.selectExpr("id", "spark_partition_id() AS task")
+    context = cluster.sparkContext._jsc.sc()
+    first_shuffle = context.newShuffleId() + 1
+    before = rows(placed)
+    shuffles = range(first_shuffle, context.newShuffleId())
+    assert len(shuffles) == 3
+    for shuffle in shuffles:
+        context.env().mapOutputTracker().unregisterMapOutput(shuffle, 0, context.env().blockManager().shuffleServerId())
+    assert rows(placed) == before
+
+
 def test_only_a_small_table_is_broadcast(spark):
     keys = spark.range(10**9)
     assert "Broadcast" in plan_of(lookup(keys, spark.range(10).selectExpr("id", "id AS value"), "id"))
