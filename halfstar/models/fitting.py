@@ -17,8 +17,10 @@ from halfstar.operators.catalogue import entry_keys, rated
 from halfstar.operators.joins import HotKeys, lookup, lookup_wide_totals
 from halfstar.operators.totals import rating_totals, totals_by_movie, with_global_mean
 
+# The shrinkage that each model uses unless it is tuned.
 MOVIE_LAMBDA = 2.0
 MOVIE_USER_LAMBDA = 3.0
+
 STAR_STEP = 0.5
 
 # With more lambdas than this, a user's partial sums outweigh the ratings they are made from.
@@ -64,9 +66,9 @@ def movie_sums(train: DataFrame, weights: DataFrame | None = None) -> MovieSums:
     return MovieSums(mu, n_ratings, table)
 
 
-def with_movie_sums(ratings: DataFrame, movie_table: DataFrame) -> DataFrame:
+def with_movie_sums(ratings: DataFrame, movie_table: DataFrame, hot_movies: HotKeys | None = None) -> DataFrame:
     """The ratings of known movies, with their movie's sums and their `weight`, which is 1 unless the table says."""
-    rows = lookup(rated(ratings), movie_table, entry_keys(movie_table), "inner")
+    rows = lookup(rated(ratings), movie_table, entry_keys(movie_table), "inner", hot_movies)
     return rows if "weight" in movie_table.columns else rows.selectExpr("*", "1 AS weight")
 
 

@@ -20,6 +20,7 @@ from halfstar.operators.catalogue import entry_keys, genre_catalogue, rated
 from halfstar.operators.joins import HotKeys, lookup
 from halfstar.sources.scratch import materialise
 
+# The shrinkage used unless it is tuned. It is larger than for plain ratings, as counts are of genre rows.
 FULL_LAMBDA = 13.0
 
 

@@ -20,8 +20,11 @@ from halfstar.operators.totals import rating_totals
 from halfstar.sources.scratch import materialise, materialise_observing, measured, on_all_cores
 
 
-def _trial_errors(ratings: DataFrame, trains_on: str, lams: Sequence[float]) -> tuple[DataFrame, DataFrame]:
-    """Errors per `trial` and `lam`, and the count `n` of each `part`. `trains_on` compares the two."""
+def _fit_movies(ratings: DataFrame, trains_on: str) -> tuple[DataFrame, DataFrame]:
+    """Each movie's `fits`, its sums in every trial, and the count `n` of each `part`.
+
+    `trains_on` is a condition on `part` and `trial` that says which ratings a trial's model may see.
+    """
     totals = rating_totals(ratings, ["part", "movie_id"]).select("part", "movie_id", "n", "total")
     totals, seen = materialise_observing(totals, "part-totals", parts="collect_set(part)")
     trials = f"CAST({array(map(str, sorted(seen['parts'])))} AS ARRAY<INT>)"
@@ -38,11 +41,17 @@ def _trial_errors(ratings: DataFrame, trains_on: str, lams: Sequence[float]) ->
         .groupBy("movie_id")
         .agg(*named(fits="collect_list(struct(trial, mu, movie_n, movie_sum))"))
     )
-    # A movie carries its sums for all trials, so each rating is joined once and only then repeated.
-    rows = with_movie_sums(ratings, materialise(movie_fits, "movie-fits")).selectExpr("*", "inline(fits)")
-    hot_users = HotKeys(ratings, "user_id")
-    held = with_user_sums(rows.where("part = trial"), rows.where(trains_on), lams, "inner", hot_users, ["trial"])
-    return shared_lambda_errors(per_candidate(held, lams), ["trial"]), part_totals
+    return materialise(movie_fits, "movie-fits"), part_totals
+
+
+def _in_trials(rows: DataFrame, condition: str) -> DataFrame:
+    """Repeat ratings, already joined to their movie's `fits`, for each trial that meets `condition`."""
+    return rows.selectExpr("*", "inline(fits)").where(condition)
+
+
+def _trial_errors(train: DataFrame, held: DataFrame, lams: Sequence[float], hot_users: HotKeys) -> DataFrame:
+    scorable = with_user_sums(held, train, lams, "inner", hot_users, by=["trial"])
+    return shared_lambda_errors(per_candidate(scorable, lams), by=["trial"])
 
 
 def cross_validate(ratings: DataFrame, folds: int = 5, lams: Sequence[float] = GRIDS.movie_user) -> DataFrame:
@@ -50,14 +59,25 @@ def cross_validate(ratings: DataFrame, folds: int = 5, lams: Sequence[float] = G
     pair_hash = "CAST(conv(left(md5(concat(string(user_id), ':', string(movie_id))), 8), 16, 10) AS BIGINT)"
     rows = on_all_cores(rated(ratings), "user_id")
     folded = rows.selectExpr("user_id", "movie_id", "rating", f"CAST({pair_hash} % {folds} AS INT) AS part")
-    errors, _ = _trial_errors(materialise(folded, "folds"), "part != trial", lams)
-    return tuning_curve(errors, lam=lams)
+    folded, other_folds = materialise(folded, "folds"), "part != trial"
+    movie_fits, _ = _fit_movies(folded, other_folds)
+    rows = with_movie_sums(folded, movie_fits)
+    train, held = _in_trials(rows, other_folds), _in_trials(rows, "part = trial")
+    return tuning_curve(_trial_errors(train, held, lams, HotKeys(folded, "user_id")), lam=lams)
 
 
 def yearly_backtest(ratings: DataFrame, lam: float = MOVIE_USER_LAMBDA) -> DataFrame:
     """Each UTC year but the first, scored by the model of all earlier years."""
     dated = rated(ratings).withColumn("part", F.year(utc_day(F.col("rated_at")))).where("part IS NOT NULL")
-    errors, years = _trial_errors(dated, "part < trial", [lam])
+    movie_fits, years = _fit_movies(dated, "part < trial")
+    hot_users, hot_movies = HotKeys(dated, "user_id"), HotKeys(dated, "movie_id")
+    # A user's effect is only needed up to their last active year, which for most is also their first.
+    spans = dated.groupBy("user_id").agg(*named(first_year="min(part)", last_year="max(part)"))
+    returning = measured(spans.where("first_year < last_year").drop("first_year"), "returning-users")
+    early = lookup(dated, returning, "user_id", "inner", hot_users).where("part < last_year")
+    train = _in_trials(with_movie_sums(early, movie_fits, hot_movies), "part < trial AND trial <= last_year")
+    held = _in_trials(with_movie_sums(dated, movie_fits, hot_movies), "part = trial")
+    errors = _trial_errors(train, held, [lam], hot_users)
     sizes = years.selectExpr("part AS trial", "sum(n) OVER (ORDER BY part) - n AS n_train", "n AS n_rows")
     return (
         sizes.where("n_train > 0")
