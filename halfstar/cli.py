@@ -10,13 +10,13 @@ from halfstar.plans import ingest
 from halfstar.plans.study import run_study
 from halfstar.queries.registry import all_queries
 from halfstar.session import build_session
-from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, read_archives, stream_archives
+from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, Members, read_archives, stream_archives
 from halfstar.sources.sinks import write_results
-from halfstar.streaming.ingest import ingest_archives
+from halfstar.streaming.ingest import ArchiveIngest
 
 
-def _members(args: argparse.Namespace) -> dict[str, str]:
-    return {"ratings_member": args.ratings_member, "movies_member": args.movies_member}
+def _members(args: argparse.Namespace) -> Members:
+    return Members(args.ratings_member, args.movies_member)
 
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -29,17 +29,17 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the whole analysis on a folder of zip archives."""
-    return run_study(read_archives(spark, args.archives), args.output, **_members(args))
+    return run_study(read_archives(spark, args.archives), args.output, _members(args))
 
 
 def _ingest_archives(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a folder of zip archives into one table of ratings."""
-    return ingest.ingest_archive_folder(spark, args.archives, args.output, **_members(args))
+    return ingest.ingest_archive_folder(spark, args.archives, args.output, _members(args))
 
 
 def _ingest_new_archives(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the zip archives that have appeared in a folder since the last run."""
-    return ingest_archives(stream_archives(spark, args.archives), args.output, **_members(args)).finish()
+    return ArchiveIngest(spark, args.output).run(stream_archives(spark, args.archives), _members(args))
 
 
 def _ingest_text(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.catalogue import genre_list, release_year
 from halfstar.functions.sql import named
 from halfstar.operators.joins import lookup
-from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, inspect_archives
+from halfstar.sources.archives import EXPORT_MEMBERS, Members, inspect_archives
 from halfstar.sources.scratch import materialise
 from halfstar.sources.tables import RATING_COLUMNS
 
@@ -49,11 +49,9 @@ def audit_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return faults.selectExpr("fault", "n_faulty", "n AS n_rows")
 
 
-def audit_archives(
-    archives: DataFrame, ratings_member: str = RATINGS_MEMBER, movies_member: str = MOVIES_MEMBER
-) -> DataFrame:
+def audit_archives(archives: DataFrame, members: Members = EXPORT_MEMBERS) -> DataFrame:
     """Per archive: its `status`, the line counts of both members, and the first archive it is a `copy_of`."""
-    inspected = materialise(inspect_archives(archives, [ratings_member, movies_member]), "inspected")
+    inspected = materialise(inspect_archives(archives, members), "inspected")
     originals = inspected.groupBy("digest").agg(*named(first_id="min(archive_id)", n="count(*)")).where("n > 1")
     return lookup(inspected, originals, "digest").selectExpr(
         "archive_id",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.operators.catalogue import with_titles
 from halfstar.operators.joins import lookup
 from halfstar.operators.parsing import accepted, latest_entries, parse_movie_lines, parse_rating_lines, quarantined
-from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, member_lines, read_archives, store_pieces, unpack
+from halfstar.sources.archives import EXPORT_MEMBERS, Members, member_lines, read_archives, store_pieces, unpack
 from halfstar.sources.scratch import measured, scratch_scope
 from halfstar.sources.sinks import write_all, write_results
 from halfstar.sources.tables import RATING_COLUMNS, RATING_SCHEMA
@@ -72,13 +72,11 @@ class ArchiveContents:
         return lookup(self.ratings, entries, keys).select(*self.ratings.columns, *entries.columns[len(keys) :])
 
 
-def open_archives(
-    archives: DataFrame, ratings_member: str = RATINGS_MEMBER, movies_member: str = MOVIES_MEMBER
-) -> ArchiveContents:
+def open_archives(archives: DataFrame, members: Members = EXPORT_MEMBERS) -> ArchiveContents:
     """Unpack archives once and parse both members. An unusable archive is quarantined without a line."""
-    pieces = store_pieces(unpack(archives, [ratings_member, movies_member]))
-    rating_lines = parse_rating_lines(member_lines(pieces, ratings_member))
-    movie_lines = parse_movie_lines(member_lines(pieces, movies_member))
+    pieces = store_pieces(unpack(archives, members))
+    rating_lines = parse_rating_lines(member_lines(pieces, members.ratings))
+    movie_lines = parse_movie_lines(member_lines(pieces, members.movies))
     unusable = pieces.where("status != 'ok'").selectExpr("archive_id", "file_name", "status AS reason")
     bad_lines = quarantined(rating_lines).unionByName(quarantined(movie_lines))
     return ArchiveContents(
@@ -89,13 +87,13 @@ def open_archives(
 
 
 @scratch_scope()
-def ingest_archives(archives: DataFrame, output: str, **members: str) -> DataFrame:
+def ingest_archives(archives: DataFrame, output: str, members: Members = EXPORT_MEMBERS) -> DataFrame:
     """Store `output/ratings`, with titles and genres, and `output/quarantine`."""
-    contents = open_archives(archives, **members)
+    contents = open_archives(archives, members)
     tables = {"ratings": contents.ratings_with("title", "genres"), "quarantine": contents.quarantine}
     return write_all(tables, output)["ratings"]
 
 
-def ingest_archive_folder(spark: SparkSession, path: str, output: str, **members: str) -> DataFrame:
+def ingest_archive_folder(spark: SparkSession, path: str, output: str, members: Members = EXPORT_MEMBERS) -> DataFrame:
     """`ingest_archives` for a folder of zip files."""
-    return ingest_archives(read_archives(spark, path), output, **members)
+    return ingest_archives(read_archives(spark, path), output, members)

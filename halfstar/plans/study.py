@@ -11,6 +11,7 @@ from halfstar.plans.datasets import write_splits
 from halfstar.plans.ingest import open_archives
 from halfstar.plans.leaderboard import compare_models
 from halfstar.session import concurrently
+from halfstar.sources.archives import EXPORT_MEMBERS, Members
 from halfstar.sources.scratch import measured, scratch_scope
 from halfstar.sources.sinks import write_all, write_results
 
@@ -34,7 +35,7 @@ def write_profiles(train: DataFrame, movies: DataFrame, folder: str) -> dict[str
 
 
 @scratch_scope()
-def run_study(archives: DataFrame, output: str, **members: str) -> DataFrame:
+def run_study(archives: DataFrame, output: str, members: Members = EXPORT_MEMBERS) -> DataFrame:
     """Load, split, profile, tune and evaluate, and return the error table.
 
     `output` receives `quarantine`, `catalogue`, `splits`, `profiles`, the four tuning curves and
@@ -42,7 +43,7 @@ def run_study(archives: DataFrame, output: str, **members: str) -> DataFrame:
     simply started again.
     """
     spark = archives.sparkSession
-    contents = open_archives(archives, **members)
+    contents = open_archives(archives, members)
     editions = contents.catalogue.selectExpr("movie_id", _EDITION, "title", "genres").distinct()
     splits, movies, _ = concurrently(
         spark,

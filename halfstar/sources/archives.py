@@ -10,6 +10,7 @@ import lzma
 import struct
 import zlib
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
@@ -22,6 +23,16 @@ from halfstar.sources.tables import file_stream
 RATINGS_MEMBER = "export/ratings.dat"
 MOVIES_MEMBER = "export/movies.dat"
 
+
+class Members(NamedTuple):
+    """The exact names under which an archive holds its rating lines and its catalogue lines."""
+
+    ratings: str
+    movies: str
+
+
+EXPORT_MEMBERS = Members(RATINGS_MEMBER, MOVIES_MEMBER)
+
 PIECE_BYTES = 1 << 20
 BATCH_CHARACTERS = 16 << 20
 ROW_GROUP_BYTES = 4 << 20
@@ -115,6 +126,7 @@ def unpack(archives: DataFrame, members: Sequence[str], piece_bytes: int = PIECE
 
     An archive that doesn't hold all of them intact gives one row instead, whose `status` says why.
     """
+    members = list(members)
 
     def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
@@ -162,6 +174,7 @@ def scan_zip_member(spark: SparkSession, path: str, member: str) -> DataFrame:
 
 def inspect_archives(archives: DataFrame, members: Sequence[str]) -> DataFrame:
     """Per archive: its `status`, the `line_counts` of `members` and the SHA-256 `digest` of its bytes."""
+    members = list(members)
 
     def inspect_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,49 +1,72 @@
 """Loading lines, archives and rating messages as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.operators.parsing import accepted, parse_rating_lines, quarantined
 from halfstar.plans.ingest import ARCHIVE_QUARANTINE_SCHEMA, ARCHIVE_RATINGS_SCHEMA, open_archives
 from halfstar.plans.upserts import CurrentRatings
 from halfstar.session import concurrently
+from halfstar.sources.archives import EXPORT_MEMBERS, Members
 from halfstar.sources.tables import LINE_SCHEMA, RATING_COLUMNS, RATING_SCHEMA
-from halfstar.sources.versioned import VersionedTable
-from halfstar.streaming.runner import LiveTable, start
+from halfstar.streaming.job import StreamingJob
 
 
-def ingest_rating_lines(lines: DataFrame, output: str, every: str | None = None) -> LiveTable:
-    """Append good lines to `output/ratings` and bad ones to `output/quarantine`."""
-    ratings = VersionedTable(lines.sparkSession, f"{output}/ratings", f"line_id BIGINT, {RATING_SCHEMA}")
-    quarantine = VersionedTable(lines.sparkSession, f"{output}/quarantine", f"{LINE_SCHEMA}, reason STRING")
+class _Ingest(StreamingJob):
+    """Appends what is good to `output/ratings` and the rest to `output/quarantine`."""
 
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_rating_lines(batch)
+    schemas: dict[str, str]
+
+    def read(self) -> DataFrame:
+        return self._table("ratings", self.schemas["ratings"]).read()
+
+    def read_quarantine(self) -> DataFrame:
+        """What has been set aside so far, with the reasons."""
+        return self._table("quarantine", self.schemas["quarantine"]).read()
+
+    def _append(self, ratings: DataFrame, quarantine: DataFrame, batch_id: int) -> None:
         concurrently(
-            batch.sparkSession,
-            lambda: ratings.add(accepted(parsed).select("line_id", *RATING_COLUMNS), batch_id),
-            lambda: quarantine.add(quarantined(parsed), batch_id),
+            ratings.sparkSession,
+            lambda: self._table("ratings", self.schemas["ratings"]).add(ratings, batch_id),
+            lambda: self._table("quarantine", self.schemas["quarantine"]).add(quarantine, batch_id),
         )
 
-    return LiveTable(start(lines, store_batch, output, every), ratings.read)
 
+class LineIngest(_Ingest):
+    """Loads rating lines into a typed table."""
 
-def ingest_archives(archives: DataFrame, output: str, every: str | None = None, **members: str) -> LiveTable:
-    """Append the archives' ratings, with titles and genres, to `output/ratings`; the rest to `output/quarantine`."""
-    ratings = VersionedTable(archives.sparkSession, f"{output}/ratings", ARCHIVE_RATINGS_SCHEMA)
-    quarantine = VersionedTable(archives.sparkSession, f"{output}/quarantine", ARCHIVE_QUARANTINE_SCHEMA)
+    schemas = {"ratings": f"line_id BIGINT, {RATING_SCHEMA}", "quarantine": f"{LINE_SCHEMA}, reason STRING"}
 
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        contents = open_archives(batch, **members)
-        concurrently(
-            batch.sparkSession,
-            lambda: ratings.add(contents.ratings_with("title", "genres"), batch_id),
-            lambda: quarantine.add(contents.quarantine, batch_id),
-        )
+    def start(self, stream: DataFrame) -> StreamingQuery:
+        def store(batch: DataFrame, batch_id: int) -> None:
+            parsed = parse_rating_lines(batch)
+            self._append(accepted(parsed).select("line_id", *RATING_COLUMNS), quarantined(parsed), batch_id)
+
+        return self._for_each_batch(stream, store)
+
+
+class ArchiveIngest(_Ingest):
+    """Loads archives into a table of ratings with their titles and genres."""
+
+    schemas = {"ratings": ARCHIVE_RATINGS_SCHEMA, "quarantine": ARCHIVE_QUARANTINE_SCHEMA}
+
+    def start(self, stream: DataFrame, members: Members = EXPORT_MEMBERS) -> StreamingQuery:
+        def store(batch: DataFrame, batch_id: int) -> None:
+            contents = open_archives(batch, members)
+            self._append(contents.ratings_with("title", "genres"), contents.quarantine, batch_id)
+
+        return self._for_each_batch(stream, store)
+
+
+class LatestRatings(StreamingJob):
+    """Keeps each user's latest rating of each movie in `output/current_ratings`."""
 
-    return LiveTable(start(archives, store_batch, output, every), ratings.read)
+    @property
+    def _current(self) -> CurrentRatings:
+        return CurrentRatings(self.spark, f"{self.output}/current_ratings")
 
+    def start(self, stream: DataFrame) -> StreamingQuery:
+        return self._for_each_batch(stream, self._current.merge)
 
-def latest_ratings(messages: DataFrame, output: str, every: str | None = None) -> LiveTable:
-    """Keep each user's latest rating of each movie in `output/current_ratings`."""
-    current = CurrentRatings(messages.sparkSession, f"{output}/current_ratings")
-    return LiveTable(start(messages, current.merge, output, every), lambda: current.read().drop("outcome"))
+    def read(self) -> DataFrame:
+        return self._current.read().drop("outcome")

@@ -1,7 +1,10 @@
 """Keeping a model current, and watching a fixed model's error, as ratings arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.functions.dates import utc_day
 from halfstar.functions.sql import double, named
@@ -11,37 +14,32 @@ from halfstar.models.fitting import MOVIE_LAMBDA
 from halfstar.operators.catalogue import rated
 from halfstar.operators.totals import TOTALS_SCHEMA, merge_totals, totals_by_movie
 from halfstar.sources.versioned import VersionedTable
-from halfstar.streaming.runner import LiveTable, start
-
-PREDICTION_SCHEMA = "message_id BIGINT, arrived_at TIMESTAMP, rating DOUBLE, prediction DOUBLE"
-DAY_SCHEMA = "arrival_day DATE, n_rows BIGINT, n_scored BIGINT, squared_error DOUBLE"
+from halfstar.streaming.job import StreamingJob
 
 
-def movie_effects(
-    history: DataFrame, messages: DataFrame, output: str, every: str | None = None, lam: float = MOVIE_LAMBDA
-) -> LiveTable:
-    """Keep `movie_id, n, mu, effect` current, starting from `history`.
+class MovieEffects(StreamingJob):
+    """Keeps `movie_id, n, mu, effect` current, starting from the rating history.
 
     Each rating moves the global mean and with it every effect, so `output/movie_totals` holds totals,
     to which a batch only adds, and effects are finished on reading.
     """
-    table = VersionedTable(
-        history.sparkSession,
-        f"{output}/movie_totals",
-        f"movie_id BIGINT, {TOTALS_SCHEMA}",
-        lambda totals: merge_totals(totals, ["movie_id"]),
-    )
-    table.add(totals_by_movie(history), version=0)
 
-    def read() -> DataFrame:
-        totals = table.read()
-        mu = totals.selectExpr("sum(total) / sum(n)").scalar()
-        return totals.withColumn("mu", mu).selectExpr(
-            "movie_id", "n", "mu", f"(total - n * mu) / (n + {double(lam)}) AS effect"
-        )
+    @property
+    def _totals(self) -> VersionedTable:
+        combine = partial(merge_totals, by=["movie_id"])
+        return self._table("movie_totals", f"movie_id BIGINT, {TOTALS_SCHEMA}", combine=combine)
+
+    def start(self, stream: DataFrame, history: DataFrame) -> StreamingQuery:
+        def store(batch: DataFrame, batch_id: int) -> None:
+            self._totals.add(totals_by_movie(batch), version=batch_id + 1)
+
+        self._totals.add(totals_by_movie(history), version=0)
+        return self._for_each_batch(stream.select("movie_id", "rating"), store)
 
-    query = start(messages, lambda batch, batch_id: table.add(totals_by_movie(batch), batch_id + 1), output, every)
-    return LiveTable(query, read)
+    def read(self, lam: float = MOVIE_LAMBDA) -> DataFrame:
+        totals = self._totals.read()
+        with_mean = totals.withColumn("mu", totals.selectExpr("sum(total) / sum(n)").scalar())
+        return with_mean.selectExpr("movie_id", "n", "mu", f"(total - n * mu) / (n + {double(lam)}) AS effect")
 
 
 def _day_totals(rows: DataFrame) -> DataFrame:
@@ -49,20 +47,34 @@ def _day_totals(rows: DataFrame) -> DataFrame:
     return rows.groupBy("arrival_day").agg(*sums)
 
 
-def error_monitor(model: AdditiveModel, messages: DataFrame, output: str, every: str | None = None) -> LiveTable:
-    """Append each message's prediction to `output/predictions`, and track the error per day in `output/days`."""
-    predictions = VersionedTable(messages.sparkSession, f"{output}/predictions", PREDICTION_SCHEMA)
-    days = VersionedTable(messages.sparkSession, f"{output}/days", DAY_SCHEMA, _day_totals, max_folders=1)
+class ErrorMonitor(StreamingJob):
+    """Appends each message's prediction to `output/predictions`, and tracks the error per day in `output/days`."""
+
+    @property
+    def _predictions(self) -> VersionedTable:
+        return self._table("predictions", "message_id BIGINT, arrived_at TIMESTAMP, rating DOUBLE, prediction DOUBLE")
+
+    @property
+    def _days(self) -> VersionedTable:
+        schema = "arrival_day DATE, n_rows BIGINT, n_scored BIGINT, squared_error DOUBLE"
+        return self._table("days", schema, combine=_day_totals, max_folders=1)
+
+    def start(self, stream: DataFrame, model: AdditiveModel) -> StreamingQuery:
+        def store(batch: DataFrame, batch_id: int) -> None:
+            scored = model.predict(batch).select("message_id", "arrived_at", "rating", "prediction")
+            self._predictions.add(scored, batch_id)
+            errors = rated(self._predictions.added_after(batch_id - 1)).select(
+                utc_day(F.unix_seconds("arrived_at")).alias("arrival_day"),
+                *named(n_rows="1L", n_scored="bigint(prediction IS NOT NULL)"),
+                *named(squared_error="pow(rating - prediction, 2)"),
+            )
+            self._days.add(errors, batch_id)
 
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        predictions.add(model.predict(batch).select("message_id", "arrived_at", "rating", "prediction"), batch_id)
-        errors = rated(predictions.added_after(batch_id - 1)).select(
-            utc_day(F.unix_seconds("arrived_at")).alias("arrival_day"),
-            *named(n_rows="1L", n_scored="IF(prediction IS NULL, 0L, 1L)", squared_error="pow(rating - prediction, 2)"),
-        )
-        days.add(errors, batch_id)
+        return self._for_each_batch(stream.drop("rated_at"), store)
 
-    def read() -> DataFrame:
-        return with_rmse(days.read()).selectExpr("*", f"rmse < {double(TARGET_RMSE)} AS meets_target")
+    def read(self) -> DataFrame:
+        return with_rmse(self._days.read()).selectExpr("*", f"rmse < {double(TARGET_RMSE)} AS meets_target")
 
-    return LiveTable(start(messages, store_batch, output, every), read)
+    def read_predictions(self) -> DataFrame:
+        """Every message so far with its prediction."""
+        return self._predictions.read()

@@ -1,12 +1,17 @@
-"""Keeping rating profiles current."""
+"""Keeping rating profiles current.
 
-from collections.abc import Callable
+The catalogue is joined inside each batch rather than to the stream, so that a hot movie can be
+pre-aggregated or salted as in the batch queries.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.functions.sql import named
-from halfstar.operators import profiles
 from halfstar.operators.genres import genre_figures
+from halfstar.operators.profiles import user_profile
 from halfstar.operators.totals import (
     TOTALS_SCHEMA,
     genre_row_totals,
@@ -17,43 +22,44 @@ from halfstar.operators.totals import (
 )
 from halfstar.operators.trends import trend_figures
 from halfstar.sources.versioned import VersionedTable
-from halfstar.streaming.runner import LiveTable, start
+from halfstar.streaming.job import StreamingJob
+
+
+class WeeklyTrend(StreamingJob):
+    """Keeps `rating_week, n, mean_rating` current in `output/weeks`. A late rating corrects its own week."""
+
+    @property
+    def _weeks(self) -> VersionedTable:
+        combine = partial(merge_totals, by=["rating_week"])
+        return self._table("weeks", f"rating_week DATE, {TOTALS_SCHEMA}", combine=combine, max_folders=1)
 
-PROFILE_SCHEMA = "user_id BIGINT, n BIGINT, activity BIGINT, mean_rating DOUBLE, se DOUBLE"
+    def start(self, stream: DataFrame, movies: DataFrame) -> StreamingQuery:
+        def store(batch: DataFrame, batch_id: int) -> None:
+            self._weeks.add(week_totals(batch, movies), batch_id)
 
+        dated = stream.where("rated_at IS NOT NULL").select("movie_id", "rating", "rated_at")
+        return self._for_each_batch(dated, store)
 
-def _running_totals(
-    ratings: DataFrame, totals_of: Callable[[DataFrame], DataFrame], key_field: str, output: str, every: str | None
-) -> LiveTable:
-    """Add each batch's totals to the few stored rows of `output/totals`.
+    def read(self) -> DataFrame:
+        return trend_figures(self._weeks.read(), "rating_week")
 
-    The catalogue is joined inside the batch, where a hot movie can be pre-aggregated or salted.
-    """
-    key = key_field.split()[0]
-    table = VersionedTable(
-        ratings.sparkSession,
-        f"{output}/totals",
-        f"{key_field}, {TOTALS_SCHEMA}",
-        lambda totals: merge_totals(totals, [key]),
-        max_folders=1,
-    )
-    query = start(ratings, lambda batch, batch_id: table.add(totals_of(batch), batch_id), output, every)
-    return LiveTable(query, table.read)
 
+class GenreStats(StreamingJob):
+    """Keeps `genre, n, mean_rating, se` current in `output/genres`."""
 
-def weekly_trend(ratings: DataFrame, movies: DataFrame, output: str, every: str | None = None) -> LiveTable:
-    """Keep `rating_week, n, mean_rating` current. A late rating corrects its own week."""
-    dated = ratings.where("rated_at IS NOT NULL")
-    totals = _running_totals(dated, lambda batch: week_totals(batch, movies), "rating_week DATE", output, every)
-    return LiveTable(totals.query, lambda: trend_figures(totals.read(), "rating_week"))
+    @property
+    def _genres(self) -> VersionedTable:
+        combine = partial(merge_totals, by=["genre"])
+        return self._table("genres", f"genre STRING, {TOTALS_SCHEMA}", combine=combine, max_folders=1)
 
+    def start(self, stream: DataFrame, movies: DataFrame) -> StreamingQuery:
+        def store(batch: DataFrame, batch_id: int) -> None:
+            self._genres.add(genre_row_totals(totals_by_movie(batch), movies, "genre"), batch_id)
 
-def genre_stats(ratings: DataFrame, movies: DataFrame, output: str, every: str | None = None) -> LiveTable:
-    """Keep `genre, n, mean_rating, se` current."""
-    totals = _running_totals(
-        ratings, lambda batch: genre_row_totals(totals_by_movie(batch), movies, "genre"), "genre STRING", output, every
-    )
-    return LiveTable(totals.query, lambda: genre_figures(totals.read()))
+        return self._for_each_batch(stream.select("movie_id", "rating"), store)
+
+    def read(self) -> DataFrame:
+        return genre_figures(self._genres.read())
 
 
 def _newest_profiles(versions: DataFrame) -> DataFrame:
@@ -62,10 +68,19 @@ def _newest_profiles(versions: DataFrame) -> DataFrame:
     return newest.select("user_id", "profile.*")
 
 
-def user_profile(ratings: DataFrame, output: str, every: str | None = None) -> LiveTable:
-    """Keep every user's profile in `output/profiles`. Totals live in the state store; only changes are written."""
-    table = VersionedTable(ratings.sparkSession, f"{output}/profiles", PROFILE_SCHEMA, _newest_profiles, ["user_id"])
-    # A replayed batch must not be skipped here: only running it advances the state store. Storing
-    # its profiles twice does no harm.
-    query = start(profiles.user_profile(totals_by_user(ratings)), lambda changed, _: table.add(changed), output, every)
-    return LiveTable(query, table.read)
+class UserProfiles(StreamingJob):
+    """Keeps every user's profile in `output/profiles`. Totals live in the state store; only changes are written."""
+
+    @property
+    def _profiles(self) -> VersionedTable:
+        schema = "user_id BIGINT, n BIGINT, activity BIGINT, mean_rating DOUBLE, se DOUBLE"
+        return self._table("profiles", schema, combine=_newest_profiles, keys=["user_id"])
+
+    def start(self, stream: DataFrame) -> StreamingQuery:
+        # A replayed batch must not be skipped here: only running it advances the state store.
+        # Storing its profiles twice does no harm.
+        changed = user_profile(totals_by_user(stream))
+        return self._for_each_batch(changed, lambda batch, _: self._profiles.add(batch))
+
+    def read(self) -> DataFrame:
+        return self._profiles.read()

@@ -4,9 +4,11 @@ import os
 
 import pytest
 
-from halfstar.queries import streams, streams_sql
+from halfstar.queries import loading_sql, steps_sql, streams, streams_sql
 from halfstar.sources.tables import SCHEMAS, read_table, stream_table
-from halfstar.streaming import profiles
+from halfstar.streaming.ingest import LineIngest
+from halfstar.streaming.models import ErrorMonitor
+from halfstar.streaming.profiles import GenreStats
 from tests.made_up import awkward_tables, write_part
 from tests.support import assert_same_rows, connect, run_sql, with_archive_ratings
 
@@ -51,10 +53,24 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, tmp_path, name, streame
 
 def test_a_running_job_can_be_read_between_batches(spark, awkward_data, tmp_path):
     messages = stream_table(spark, awkward_data, "new_ratings", files_per_batch=1)
-    live = profiles.genre_stats(messages, read_table(spark, awkward_data, "movies"), str(tmp_path), every="1 second")
+    query = GenreStats(spark, str(tmp_path), "1 second").start(messages, read_table(spark, awkward_data, "movies"))
     try:
-        live.query.processAllAvailable()
-        assert live.query.isActive
-        assert_same_rows(live.read(), run_sql(awkward_data, streams_sql.STREAM_GENRE_STATS))
+        query.processAllAvailable()
+        assert query.isActive
+        onlooker = GenreStats(spark.newSession(), str(tmp_path))
+        assert_same_rows(onlooker.read(), run_sql(awkward_data, streams_sql.STREAM_GENRE_STATS))
     finally:
-        live.query.stop()
+        query.stop()
+
+
+def test_bad_lines_of_every_batch_are_quarantined(spark, awkward_data, tmp_path):
+    job = LineIngest(spark, str(tmp_path))
+    job.run(stream_table(spark, awkward_data, "rating_lines", files_per_batch=1))
+    assert_same_rows(job.read_quarantine(), run_sql(awkward_data, loading_sql.QUARANTINE_RATING_LINES))
+
+
+def test_the_monitor_keeps_every_prediction(spark, awkward_data, tmp_path):
+    streams.stream_error_monitor(spark, awkward_data, str(tmp_path))
+    predictions = ErrorMonitor(spark, str(tmp_path)).read_predictions().drop("arrived_at")
+    assert predictions.count() == read_table(spark, awkward_data, "new_ratings").count()
+    assert_same_rows(predictions.where("prediction IS NOT NULL"), run_sql(awkward_data, steps_sql.DROP_UNSCORED))
