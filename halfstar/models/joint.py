@@ -5,6 +5,7 @@ system in the movie effects alone, solved here by preconditioned conjugate gradi
 never formed: applying it sends a value per movie through the ratings to the users and back.
 """
 
+import logging
 import math
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from halfstar.sources.scratch import materialise_observing, measured
 _EQUATION = ["movie_id", "movie_n", "diagonal", "row_sum"]
 _PROGRESS = {"size": "sum(residual * residual / diagonal)", "error_bound": "coalesce(max(abs(residual) / row_sum), 0)"}
 
+_log = logging.getLogger(__name__)
+
 
 def _to_users(pairs: RepeatedLookups, movie_values: DataFrame, **aggregates: str) -> DataFrame:
     return pairs.join(movie_values, "movie_id").groupBy("user_id").agg(*named(**aggregates))
@@ -52,6 +55,7 @@ def _solve(pairs: RepeatedLookups, equations: DataFrame, lam: str, tolerance: fl
             f"residual - {stride} * image AS residual",
         )
         progress, earlier_size, steps = state.agg(*named(**_PROGRESS)).collect()[0], size, steps + 1
+        _log.info("Step %d: every effect is within %.2g", steps, progress["error_bound"])
     return state
 
 

@@ -6,6 +6,7 @@ together, because these overlap too much to be fitted in turn: movie effects are
 leaves a small system with one unknown per genre and per year.
 """
 
+import logging
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -22,6 +23,8 @@ from halfstar.sources.tables import small_table
 
 MAX_COEFFICIENTS = 500_000
 
+_log = logging.getLogger(__name__)
+
 # A movie's genres and its year, each with the number of the movie's genre rows that it is part of.
 _SHARED_TERMS = """
     concat(
@@ -172,6 +175,7 @@ def minimise_loss(
             side = _fit_catalogue_side(residuals, entries, lam)
             next_users, user_penalty, gap = _refit_users(rows.join(side.offsets, "movie_id"), users, lam)
             loss = side.squared_error + side.penalty + user_penalty
+            _log.info("Loss %.8g is at most %.2g above its minimum", loss, gap)
             if gap <= tolerance * (loss - gap) + 1e-12:
                 effects = {"movie": side.movies, "user": users, "genre": side.genres, "year": side.years}
                 joint = PenalisedFit(replace(start.model, effects=effects), start.n_rows, side.squared_error, loss)

@@ -40,10 +40,11 @@ def with_week(ratings: DataFrame) -> DataFrame:
     return ratings.withColumn("rating_week", nearest_sunday(F.col("rated_at")))
 
 
-def with_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def with_titles(ratings: DataFrame, movies: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add `title`, `genres` and `release_year`, null for an unknown movie."""
     entries = movies.withColumn("release_year", release_year("title"))
-    return lookup(ratings, entries, entry_keys(movies)).select(*ratings.columns, "title", "genres", "release_year")
+    joined = lookup(ratings, entries, entry_keys(movies), hot=hot)
+    return joined.select(*ratings.columns, "title", "genres", "release_year")
 
 
 def enrich_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:

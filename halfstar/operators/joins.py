@@ -1,8 +1,9 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
+import logging
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from functools import cached_property, partial
 
@@ -15,6 +16,8 @@ from halfstar.sources.scratch import is_small, measured
 RATING_KEYS = ("movie_id", "user_id")
 SAMPLE_FRACTION = 0.02
 
+_log = logging.getLogger(__name__)
+
 
 def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
@@ -25,10 +28,13 @@ class HotKeys:
 
     They are estimated from a sample of `rows`, once and only if a shuffle needs them. There are at
     most two per partition. The estimate decides how work is divided, never what a result holds.
+    If the key has yet to be derived at some cost, `derive` does that for the sample alone.
     """
 
-    def __init__(self, rows: DataFrame, on: str | Sequence[str]) -> None:
-        self._rows = rows
+    def __init__(
+        self, rows: DataFrame, on: str | Sequence[str], derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        self._rows, self._derive = rows, derive
         self._key = f"xxhash64({', '.join(_names(on))})"
 
     @cached_property
@@ -37,12 +43,13 @@ class HotKeys:
         if is_small(self._rows):
             return None
         slots = 2 * int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        sample = self._rows.selectExpr(f"{self._key} AS key").sample(SAMPLE_FRACTION, seed=0)
+        sample = self._derive(self._rows.sample(SAMPLE_FRACTION, seed=0)).selectExpr(f"{self._key} AS key")
         counts = sample.groupBy("key").count()
         loads = counts.select("key", (F.col("count") * slots / counts.agg(F.sum("count")).scalar()).alias("load"))
         tiers = defaultdict(list)
         for key, load in sorted(loads.where("load > 1").collect()):
             tiers[2 ** math.ceil(math.log2(load))].append(f"{key}L")
+        _log.info("%d hot values of %s", sum(map(len, tiers.values())), self._key)
         cases = [f"WHEN {self._key} IN ({', '.join(keys)}) THEN {pieces}" for pieces, keys in tiers.items()]
         return f"CASE {' '.join(cases)} ELSE 1 END" if cases else None
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators.catalogue import with_titles
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import HotKeys, lookup
 from halfstar.operators.parsing import accepted, latest_entries, parse_movie_lines, parse_rating_lines, quarantined
 from halfstar.sources.archives import EXPORT_MEMBERS, Members, member_lines, read_archives, store_pieces, unpack
 from halfstar.sources.scratch import measured, scratch_scope
@@ -18,6 +18,8 @@ ARCHIVE_QUARANTINE_SCHEMA = (
     "archive_id BIGINT, file_name STRING, member STRING, line_no BIGINT, line_text STRING, reason STRING"
 )
 
+_ENTRY_KEYS = ["archive_id", "movie_id"]
+
 
 def load_ratings(lines: DataFrame, output: str) -> DataFrame:
     """Store the good rating lines as the typed table `output/ratings`."""
@@ -48,7 +50,8 @@ def ingest_text(rating_lines: DataFrame, movie_lines: DataFrame, output: str) ->
     """Store `output/ratings`, with titles, genres and release years, and `output/quarantine`."""
     parsed = parse_rating_lines(rating_lines)
     catalogue = latest_entries(parse_movie_lines(movie_lines), order="line_id")
-    ratings = with_titles(accepted(parsed).select(*RATING_COLUMNS), catalogue)
+    hot_movies = HotKeys(rating_lines, "movie_id", derive=parse_rating_lines)
+    ratings = with_titles(accepted(parsed).select(*RATING_COLUMNS), catalogue, hot_movies)
     return write_all({"ratings": ratings, "quarantine": quarantined(parsed)}, output)["ratings"]
 
 
@@ -64,12 +67,13 @@ class ArchiveContents:
     ratings: DataFrame
     catalogue: DataFrame
     quarantine: DataFrame
+    hot_entries: HotKeys
 
     def ratings_with(self, *details: str) -> DataFrame:
         """The ratings with `details`, SQL over the `title` and `genres` that their own archive lists."""
-        keys = ["archive_id", "movie_id"]
-        entries = measured(self.catalogue.selectExpr(*keys, *details), "archive-catalogues")
-        return lookup(self.ratings, entries, keys).select(*self.ratings.columns, *entries.columns[len(keys) :])
+        entries = measured(self.catalogue.selectExpr(*_ENTRY_KEYS, *details), "archive-catalogues")
+        joined = lookup(self.ratings, entries, _ENTRY_KEYS, hot=self.hot_entries)
+        return joined.select(*self.ratings.columns, *entries.columns[len(_ENTRY_KEYS) :])
 
 
 def open_archives(archives: DataFrame, members: Members = EXPORT_MEMBERS) -> ArchiveContents:
@@ -83,6 +87,7 @@ def open_archives(archives: DataFrame, members: Members = EXPORT_MEMBERS) -> Arc
         ratings=accepted(rating_lines).select("archive_id", "line_no", *RATING_COLUMNS),
         catalogue=latest_entries(movie_lines, order="line_no", within=["archive_id"]),
         quarantine=bad_lines.unionByName(unusable, allowMissingColumns=True),
+        hot_entries=HotKeys(member_lines(pieces, members.ratings), _ENTRY_KEYS, derive=parse_rating_lines),
     )
 
 

@@ -1,5 +1,6 @@
 """Storing result tables so that they read back exactly as they were written."""
 
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -25,6 +26,8 @@ FORMAT_OPTIONS = {
     "json": {},
 }
 
+_log = logging.getLogger(__name__)
+
 
 def read_results(
     spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"
@@ -48,6 +51,7 @@ def write_results(
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     writer.save(path)
+    _log.info("Stored %s", path)
     stored = read_results(df.sparkSession, path, df.schema, file_format)
     return stored.select(*df.columns) if partition_by else stored
 
