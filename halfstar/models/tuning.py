@@ -61,8 +61,13 @@ def tuning_curve(errors: DataFrame, **grid: Sequence[float]) -> DataFrame:
         on_grid="bool_or(on_grid)",
     )
     curve = errors.unionByName(points, allowMissingColumns=True).groupBy(*names).agg(*totals).where("on_grid")
-    place = f"row_number() OVER (ORDER BY round(rmse, 13) NULLS LAST, {', '.join(names)})"
-    return curve.selectExpr(*names, "n_scored", "rmse", f"{place} = 1 AND rmse IS NOT NULL AS is_best")
+    point = f"struct({', '.join(names)})"
+    best = f"min_by({point}, struct(round(rmse, 13), {point})) FILTER (WHERE rmse IS NOT NULL)"
+    return (
+        curve.selectExpr("collect_list(struct(*)) AS points", f"{best} AS best")
+        .selectExpr("inline(array_sort(points))", "best")
+        .selectExpr(*names, "n_scored", "rmse", f"{point} <=> best AS is_best")
+    )
 
 
 def best_lambda(curve: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.sql import double, named
+from halfstar.functions.sql import array, double, named
 from halfstar.sources.scratch import is_small, materialise, measured
 
 Order = Sequence[Column | str]
@@ -21,16 +21,8 @@ def _running_totals(df: DataFrame, by: Sequence[str], order: Order, weight: str)
     return df.withColumns({"position": summed.over(so_far), "group_size": summed.over(whole)})
 
 
-def with_positions(df: DataFrame, by: Sequence[str], order: Order, weight: str = "1") -> DataFrame:
-    """Add each row's `position` in its group, from 1, and the `group_size`.
-
-    A row with a `weight` takes that many positions and reports the last. `order` must be total
-    within a group, and `by` free of nulls. Large input is cut into ranges that are ranked apart
-    and then shifted by the size of the ranges before them.
-    """
-    df = measured(df, "unranked")
-    if is_small(df):
-        return _running_totals(df, by, order, weight)
+def _running_totals_by_range(df: DataFrame, by: Sequence[str], order: Order, weight: str) -> DataFrame:
+    """Cut the groups into ranges, total each apart, and shift it by the size of the ranges before it."""
     part = [*by, "_range"]
     ranges = df.repartitionByRange(*by, *order).selectExpr("*", "spark_partition_id() AS _range")
     ranges = materialise(ranges, "ranges")
@@ -42,6 +34,17 @@ def with_positions(df: DataFrame, by: Sequence[str], order: Order, weight: str =
     return ranked.selectExpr(*df.columns, "position + _shift AS position", "group_size")
 
 
+def with_positions(df: DataFrame, by: Sequence[str], order: Order, weight: str = "1") -> DataFrame:
+    """Add each row's `position` in its group, from 1, and the `group_size`.
+
+    A row with a `weight` takes that many positions and reports the last. `order` must be total
+    within a group, and `by` free of nulls. Only small input is ranked by a plain window.
+    """
+    df = measured(df, "unranked")
+    rank = _running_totals if is_small(df) else _running_totals_by_range
+    return rank(df, by, order, weight)
+
+
 def with_places(df: DataFrame, order: Order) -> DataFrame:
     """Add `place`, numbering all rows from 1 in `order`."""
     return with_positions(df, [], order).selectExpr(*df.columns, "CAST(position AS INT) AS place")
@@ -66,20 +69,26 @@ def both_ends(df: DataFrame, order: Order, k: int, labels: tuple[str, str]) -> D
     )
 
 
+def _interpolated(column: str, prob: float) -> str:
+    target = f"(1 + {double(prob)} * (group_size - 1))"
+    below = f"min(IF(position >= floor({target}), {column}, NULL))"
+    above = f"min(IF(position >= ceil({target}), {column}, NULL))"
+    return f"{below} + max({target} - floor({target})) * ({above} - {below})"
+
+
 def exact_quantiles(df: DataFrame, by: Sequence[str], column: str, probs: Mapping[str, float]) -> DataFrame:
     """One row per group: `n`, its number of non-null values, and one column per entry of `probs`.
 
     The quantile p is interpolated linearly at position 1 + p * (size - 1): type 7 of Hyndman and
-    Fan (1996). Spark's own `percentile` would hold all of a group's distinct values in one task.
+    Fan (1996). Spark's `percentile` holds a group's distinct values in one task, so it is used only
+    once these are known to be few.
     """
-
-    def interpolated(prob: float) -> str:
-        target = f"(1 + {double(prob)} * (group_size - 1))"
-        below = f"min(IF(position >= floor({target}), {column}, NULL))"
-        above = f"min(IF(position >= ceil({target}), {column}, NULL))"
-        return f"{below} + max({target} - floor({target})) * ({above} - {below})"
-
     values = df.where(f"{column} IS NOT NULL").groupBy(*by, column).agg(*named(_copies="count(*)"))
-    placed = with_positions(values, by, [column], weight="_copies")
-    quantiles = {name: interpolated(prob) for name, prob in probs.items()}
-    return placed.groupBy(*by).agg(*named(n="coalesce(max(group_size), 0)", **quantiles))
+    values = measured(values, "value-counts")
+    if is_small(values):
+        percentiles = f"percentile({column}, {array(map(double, probs.values()))}, _copies)"
+        quantiles = {name: f"{percentiles}[{index}]" for index, name in enumerate(probs)}
+    else:
+        values = _running_totals_by_range(values, by, [column], "_copies")
+        quantiles = {name: _interpolated(column, prob) for name, prob in probs.items()}
+    return values.groupBy(*by).agg(*named(n="coalesce(sum(_copies), 0)", **quantiles))
