@@ -91,7 +91,7 @@ def _movie_histories(movie: MovieSums, catalogue: DataFrame) -> DataFrame:
     prior = f"(peer_sum - coalesce(effect, 0)) / (peer_n - int(effect IS NOT NULL) + {double(PRIOR_LAMBDA)})"
     means = named(**{f"{kind}_prior": f"avg(IF(peers LIKE '{kind}:%', {prior}, NULL))" for kind in ("genre", "year")})
     priors = lookup(members, measured(peers, "peer-effects"), "peers").groupBy("movie_id").agg(*means)
-    return movie.table.drop("mu").join(priors, "movie_id", "full")
+    return movie.table.drop("mu", "weight").join(priors, "movie_id", "full")
 
 
 def fit_feature_model(ratings: DataFrame, catalogue: DataFrame, penalty: float = 50.0) -> FeatureModel:

@@ -34,7 +34,10 @@ def shrunk(term: str, lam: float | str) -> str:
 
 @dataclass(frozen=True)
 class MovieSums:
-    """The global mean, and a `table` of `movie_id, mu, movie_n, movie_sum` for rating - mu."""
+    """The global mean, and a `table` of `movie_id, mu, movie_n, movie_sum` for rating - mu.
+
+    Its `weight` is how often each rating of the movie has been counted, or the most among its editions.
+    """
 
     mu: float | None
     n_ratings: int
@@ -56,12 +59,16 @@ def movie_sums(train: DataFrame, weights: DataFrame | None = None) -> MovieSums:
         )
     else:
         entries = totals_by_movie(train).join(weights, entry_keys(weights), "left")
-        totals = entries.groupBy("movie_id").agg(
-            *named(n="sum(n)", total="sum(total)", movie_n="sum(weight * n)", movie_total="sum(weight * total)")
-        )
+        plain = named(n="sum(n)", total="sum(total)")
+        weighted = named(weight="max(weight)", movie_n="sum(weight * n)", movie_total="sum(weight * total)")
+        totals = entries.groupBy("movie_id").agg(*plain, *weighted)
     stored, n_ratings, mu = with_global_mean(totals)
     table = stored.where("movie_n > 0").selectExpr(
-        "movie_id", f"{double(mu)} AS mu", "movie_n", f"movie_total - movie_n * {double(mu)} AS movie_sum"
+        "movie_id",
+        f"{double(mu)} AS mu",
+        "movie_n",
+        f"movie_total - movie_n * {double(mu)} AS movie_sum",
+        "1 AS weight" if weights is None else "weight",
     )
     return MovieSums(mu, n_ratings, table)
 

@@ -15,14 +15,25 @@ from pyspark.sql import DataFrame
 from halfstar.functions.numeric import squares_around
 from halfstar.functions.sql import array, double, named
 from halfstar.models.additive import AdditiveModel
-from halfstar.models.fitting import MovieSums, movie_sums, shrunk, user_effects, with_movie_sums, with_user_sums
+from halfstar.models.fitting import (
+    NARROW_LAMBDAS,
+    MovieSums,
+    movie_sums,
+    shrunk,
+    user_effects,
+    with_movie_sums,
+    with_user_sums,
+)
 from halfstar.operators.catalogue import entry_keys, genre_catalogue, rated
 from halfstar.operators.joins import HotKeys, lookup
-from halfstar.sources.scratch import materialise
+from halfstar.sources.scratch import is_small, materialise
 
 # The shrinkage used unless it is tuned. It is larger than for plain ratings, as counts are of genre rows.
 FULL_LAMBDA = 13.0
 
+# With more movies than this, a task seldom sees a movie twice.
+MANY_MOVIES = 2_000_000
+
 
 @dataclass(frozen=True)
 class GenreFit:
@@ -64,30 +75,28 @@ def _labelled_rows(parts: Mapping[str, DataFrame], keys: Sequence[str]) -> DataF
     return reduce(DataFrame.union, rows)
 
 
-def _entry_sums(rows: DataFrame, mu: float | None, b_users: Sequence[str]) -> DataFrame:
-    """Per part and catalogue entry, the sums and squares of rating - mu - user effect, for each of `b_users`."""
-    keys = entry_keys(rows)
-    residuals = [f"rating - {double(mu)} - {b_user} AS e{i}" for i, b_user in enumerate(b_users)]
+def _residual_sums(rows: DataFrame, by: Sequence[str], predictions: Sequence[str]) -> DataFrame:
+    """Per `part` and group: `n_rows`, the `n` scorable, and their residuals' sums and squares `per_lambda`."""
+    residuals = [f"rating - ({prediction}) AS e{i}" for i, prediction in enumerate(predictions)]
     per_lambda = array(
-        f"struct({i} AS candidate, sum(e{i}) AS residual, sum(e{i} * e{i}) AS squares)" for i in range(len(b_users))
-    )
-    return (
-        rows.selectExpr("part", *keys, *residuals)
-        .groupBy("part", *keys)
-        .agg(*named(n_rows="count(*)", n="count(e0)", per_lambda=per_lambda))
+        f"struct({i} AS candidate, sum(e{i}) AS residual, sum(e{i} * e{i}) AS squares)" for i in range(len(residuals))
     )
+    totals = named(n_rows="count(*)", n="count(e0)", per_lambda=per_lambda)
+    return rows.selectExpr("part", *by, *residuals).groupBy("part", *by).agg(*totals)
 
 
-def _cells(entry_sums: DataFrame, entries: DataFrame, lams: Sequence[float]) -> DataFrame:
-    """Take off the movie effect, regroup by genre and year, and fit those two effects on `train`."""
+def _cells(sums: DataFrame, lams: Sequence[float], b_movie: str = shrunk("movie", "lam")) -> DataFrame:
+    """Take `b_movie` off the residual sums, regroup them by genre and year, and fit those two effects on `train`."""
     lam = f"get({array(map(double, lams))}, candidate)"
-    b_movie = shrunk("movie", lam)
-    described = entry_sums.join(entries, entry_keys(entries))
-    spread = described.selectExpr("*", "explode(genre_list) AS genre").selectExpr("*", "inline(per_lambda)")
+    spread = (
+        sums.selectExpr("*", "explode(genre_list) AS genre")
+        .selectExpr("*", "inline(per_lambda)")
+        .selectExpr("*", f"{lam} AS lam")
+    )
     cells = spread.groupBy("candidate", "part", "genre", "release_year").agg(
         *named(
             n_rows="sum(n_rows)",
-            n="sum(IF(movie_n IS NULL, 0, n))",
+            n=f"sum(IF({b_movie} IS NULL, 0, n))",
             residual=f"sum(residual - n * {b_movie})",
             squares=f"sum({squares_around(b_movie)})",
         )
@@ -109,8 +118,9 @@ def _fit_movies(train: DataFrame, movies: DataFrame) -> tuple[MovieSums, DataFra
     """The movie sums over genre rows; the catalogue entries with them; and the training ratings with them."""
     catalogue = genre_catalogue(movies)
     movie = movie_sums(train, catalogue)
-    entries = lookup(catalogue, movie.table, "movie_id")
-    return movie, entries, with_movie_sums(train, entries)
+    entries = lookup(catalogue, movie.table.drop("weight"), "movie_id")
+    # Editions of one movie may differ in weight, so their ratings need the entries.
+    return movie, entries, with_movie_sums(train, entries if "edition" in entries.columns else movie.table)
 
 
 def fit_genre_grid(
@@ -118,10 +128,18 @@ def fit_genre_grid(
 ) -> GenreFit:
     """Fit at every lambda and score the named `held` sets, in three passes however many lambdas."""
     movie, entries, train_rows = _fit_movies(train, movies)
-    rows = _labelled_rows({"train": train, **held}, entry_keys(movies))
-    rows = with_user_sums(rows, train_rows, lams, "left", HotKeys(rows, "user_id"))
-    b_users = [f"user_sums[{i}] / (user_n + {double(lam)})" for i, lam in enumerate(lams)]
-    cells = _cells(_entry_sums(rows, movie.mu, b_users), entries, lams)
+    keys = entry_keys(movies)
+    rows = _labelled_rows({"train": train, **held}, keys)
+    hot_users = HotKeys(rows, "user_id")
+    mean_and_user = [f"{double(movie.mu)} + user_sums[{i}] / (user_n + {double(lam)})" for i, lam in enumerate(lams)]
+    if len(lams) <= NARROW_LAMBDAS or is_small(movie.table) or movie.table.count() <= MANY_MOVIES:
+        rows = with_user_sums(rows, train_rows, lams, "left", hot_users)
+        cells = _cells(_residual_sums(rows, keys, mean_and_user).join(entries, keys), lams)
+    else:
+        # Wide sums per movie would barely combine before the shuffle; genre lists and years are far fewer.
+        rows = with_user_sums(lookup(rows, entries, keys, "inner"), train_rows, lams, "left", hot_users)
+        predictions = [f"{partly} + {shrunk('movie', lam)}" for partly, lam in zip(mean_and_user, lams, strict=True)]
+        cells = _cells(_residual_sums(rows, ["genre_list", "release_year"], predictions), lams, b_movie="0D")
     return GenreFit(movie, partial(user_effects, train_rows), cells)
 
 
@@ -129,8 +147,9 @@ def fit_genre_model(train: DataFrame, movies: DataFrame, lam: float = FULL_LAMBD
     """Fit at one lambda, keeping every step so that reading the model repeats none."""
     movie, entries, train_rows = _fit_movies(train, movies)
     users = materialise(user_effects(train_rows, lam), "user-effects")
-    rows = lookup(_labelled_rows({"train": train}, entry_keys(movies)), users, "user_id")
-    cells = _cells(_entry_sums(rows, movie.mu, ["effect"]), entries, [lam])
+    keys = entry_keys(movies)
+    rows = lookup(_labelled_rows({"train": train}, keys), users, "user_id")
+    cells = _cells(_residual_sums(rows, keys, [f"{double(movie.mu)} + effect"]).join(entries, keys), [lam])
     return GenreFit(movie, lambda _: users, cells).stored()
 
 

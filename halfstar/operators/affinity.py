@@ -12,6 +12,7 @@ from halfstar.functions.sql import named
 from halfstar.operators.catalogue import entry_keys, genre_catalogue, rated
 from halfstar.operators.joins import lookup
 from halfstar.operators.totals import rating_totals
+from halfstar.sources.scratch import measured
 
 MAX_GENRES = 2000
 
@@ -38,7 +39,7 @@ def genre_scores(ratings: DataFrame, movies: DataFrame) -> GenreScores:
     names, keys = genre_names(movies), entry_keys(movies)
     vocabulary = F.lit(names).cast("array<string>")
     indices = F.transform("genre_list", lambda name: (F.array_position(vocabulary, name) - 1).cast("int"))
-    entries = genre_catalogue(movies).select(*keys, indices.alias("genre_indices"))
+    entries = measured(genre_catalogue(movies).select(*keys, indices.alias("genre_indices")), "genre-indices")
     rows = lookup(rated(ratings), entries, keys, "inner").selectExpr(
         "user_id", "rating", "explode(genre_indices) AS genre"
     )

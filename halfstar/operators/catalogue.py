@@ -11,6 +11,7 @@ from halfstar.functions.catalogue import genre_list, release_year
 from halfstar.functions.dates import nearest_sunday
 from halfstar.operators.joins import HotKeys, lookup
 from halfstar.operators.ranking import top_k
+from halfstar.sources.scratch import measured
 from halfstar.sources.tables import RATING_COLUMNS
 
 
@@ -35,6 +36,11 @@ def genre_catalogue(movies: DataFrame) -> DataFrame:
     return entries.selectExpr("*", "array_size(genre_list) AS weight").where("weight > 0")
 
 
+def genre_weights(movies: DataFrame) -> DataFrame:
+    """Only the keys and `weight` of the genre catalogue, which often fit a broadcast when titles don't."""
+    return measured(genre_catalogue(movies).select(*entry_keys(movies), "weight"), "genre-weights")
+
+
 def with_week(ratings: DataFrame) -> DataFrame:
     """Add `rating_week`, the Sunday nearest to `rated_at`."""
     return ratings.withColumn("rating_week", nearest_sunday(F.col("rated_at")))
@@ -63,7 +69,7 @@ def preview_genre_rows(ratings: DataFrame, movies: DataFrame, k: int = 5) -> Dat
     keys = entry_keys(movies)
     order = ["user_id", "movie_id", F.asc_nulls_last("rated_at"), "rating"]
     # Each of these ratings gives a row at least, so only the first k of them need expanding.
-    expandable = lookup(rated(ratings), genre_catalogue(movies).select(*keys), keys, "left_semi")
+    expandable = lookup(rated(ratings), genre_weights(movies), keys, "left_semi")
     rows = F.broadcast(expandable.orderBy(*order).limit(k)).join(movies, keys).select(
         *RATING_COLUMNS,
         "title",

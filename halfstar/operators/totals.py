@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from halfstar.functions.sql import named
-from halfstar.operators.catalogue import entry_keys, genre_catalogue, rated, with_week
+from halfstar.operators.catalogue import entry_keys, genre_catalogue, genre_weights, rated, with_week
 from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialise_observing
 
@@ -63,6 +63,5 @@ def genre_row_totals(movie_totals: DataFrame, movies: DataFrame, by: str) -> Dat
 
 def week_totals(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Totals of the genre rows per `rating_week`, undated rows under null."""
-    keys = entry_keys(movies)
-    weighted = lookup(rated(ratings), genre_catalogue(movies).select(*keys, "weight"), keys, "inner")
+    weighted = lookup(rated(ratings), genre_weights(movies), entry_keys(movies), "inner")
     return rating_totals(with_week(weighted), ["rating_week"], weight="weight")

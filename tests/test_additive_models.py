@@ -11,7 +11,7 @@ from halfstar.models.evaluation import baseline_error, rmse
 from halfstar.models.fitting import fit_movie_model, fit_movie_user_model, movie_sums
 from halfstar.models.genre_fit import fit_full_model
 from halfstar.models.tuning import SEARCH_NODES, param_grid, sweep_genre_model, sweep_movie_user, tuning_curve
-from halfstar.queries import evaluating
+from halfstar.queries import evaluating, evaluating_sql
 from halfstar.queries.shared_sql import FEED, HISTORY, curve, fitted, genre_rows, grid, scored
 from halfstar.sources.tables import SCHEMAS, small_table
 from tests.support import additive_predictions, assert_same_rows, root_mean_square, rows, run_sql
@@ -85,6 +85,12 @@ def test_a_sweep_equals_separate_fits(train, movies, held):
     assert [row[3] for row in errors] == [False, False, True, False]
 
 
+def test_the_plan_for_a_vast_catalogue_gives_the_same_curve(spark_at_scale, awkward_data, monkeypatch):
+    monkeypatch.setattr("halfstar.models.genre_fit.MANY_MOVIES", 0)
+    found = evaluating.lambda_sweep_full(spark_at_scale, awkward_data)
+    assert_same_rows(found, run_sql(awkward_data, evaluating_sql.LAMBDA_SWEEP_FULL))
+
+
 def test_the_smallest_of_equally_good_lambdas_is_best(spark):
     errors = small_table(spark, [(1, 4, 1), (2, 4, 1), (9, 4, 0)], "lam DOUBLE, n_scored BIGINT, squared_error DOUBLE")
     assert rows(tuning_curve(errors, lam=[0, 1, 2])) == [(0, 0, None, False), (1, 4, 0.5, True), (2, 4, 0.5, False)]
