@@ -51,7 +51,9 @@ def _starting_centres(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
         for _ in range(SAMPLE_STEPS):
             members = np.eye(k)[(np.square(centres).sum(axis=1) - 2 * sample @ centres.T).argmin(axis=1)]
             sizes = members.sum(axis=0)[:, None]
-            centres = np.where(sizes > 0, members.T @ sample / np.maximum(sizes, 1), centres)
+            earlier, centres = centres, np.where(sizes > 0, members.T @ sample / np.maximum(sizes, 1), centres)
+            if np.array_equal(centres, earlier):
+                break
         return centres
 
     return min((one_run() for _ in range(SAMPLE_RUNS)), key=lambda centres: _nearest(sample, centres)[1].sum())

@@ -15,7 +15,7 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 def claim(spark: SparkSession, path: str) -> None:
     """Note beside `path` that its table is ours to replace. Raises if something else is already there."""
     file_system, location = locate(spark, path)
-    note = location.getParent().suffix(f"/_{location.getName()}.halfstar")
+    _, note = locate(spark, f"{path}/../_{location.getName()}.halfstar")
     if file_system.exists(note):
         return
     if file_system.exists(location):

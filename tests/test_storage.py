@@ -46,6 +46,11 @@ def test_a_folder_that_something_else_wrote_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "ratings" / "raw.dat").exists()
 
 
+def test_the_note_of_ownership_lies_beside_its_table(spark, tmp_path):
+    write_results(spark.range(1), f"{tmp_path.as_uri()}/new/numbers/")
+    assert {"numbers", "_numbers.halfstar"} <= {path.name for path in (tmp_path / "new").iterdir()}
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
