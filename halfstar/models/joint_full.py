@@ -1,9 +1,10 @@
 """The four-effect model at the minimum of its penalised loss, instead of after one pass.
 
 The loss is the squared error over genre rows plus lambda times the squared movie, user and genre
-effects. Two exact steps alternate. One fits the users. The other fits movies, genres and years
+effects. For given user effects, the best movie, genre and year effects are found exactly and
 together, because these overlap too much to be fitted in turn: movie effects are eliminated, which
-leaves a small system with one unknown per genre and per year.
+leaves a small system with one unknown per genre and per year. The user effects are then improved
+by conjugate gradients, which also copes with a user and a movie tied by very many copies.
 """
 
 import logging
@@ -139,19 +140,42 @@ def _fit_catalogue_side(residuals: DataFrame, entries: DataFrame, lam: float) ->
     )
 
 
-def _refit_users(rows: DataFrame, users: DataFrame, lam: float) -> tuple[DataFrame, float, float]:
-    """The best user effects for rows with their movie's `offset`; and the penalty and duality gap of `users`."""
-    mass = f"(n + {double(lam)})"
-    sums, totals = materialise_observing(
-        rows.groupBy("user_id").agg(*named(unexplained="sum(weight * (e - offset))")).join(users, "user_id"),
-        "user-sums",
-        gap=f"sum(pow(unexplained - {mass} * effect, 2)) / {double(lam)}",
+def _user_gradients(rows: DataFrame, trial: DataFrame, lam: float) -> tuple[DataFrame, dict[str, float]]:
+    """The `trial` user effects with their downhill `gradient`, given rows with their movie's `offset`; and totals."""
+    users = (
+        rows.groupBy("user_id")
+        .agg(*named(unexplained="sum(weight * (e - offset))"))
+        .join(trial.selectExpr("*", f"n + {double(lam)} AS mass"), "user_id")
+        .selectExpr("*", "unexplained - mass * effect AS gradient")
+        .selectExpr("*", "start_gradient - gradient AS change")
+    )
+    return materialise_observing(
+        users,
+        "user-gradients",
+        gap=f"sum(gradient * gradient) / {double(lam)}",
         penalty=f"{double(lam)} * sum(effect * effect)",
-        level=f"sum(unexplained / {mass}) / sum(n / {mass})",
+        level="sum(unexplained / mass) / sum(n / mass)",
+        curvature="sum(direction * change)",
+        start_size="sum(start_gradient * start_gradient / mass)",
+        mixed_size="sum(start_gradient * change / mass)",
+        change_size="sum(change * change / mass)",
     )
-    # Years take up a common level without penalty, so it is moved out of the users at once.
-    refitted = sums.selectExpr("user_id", "n", f"(unexplained - n * {double(totals['level'])}) / {mass} AS effect")
-    return refitted, totals["penalty"], totals["gap"]
+
+
+def _fresh_trial(users: DataFrame, effect: str) -> DataFrame:
+    return users.selectExpr("user_id", "n", f"{effect} AS effect", "0D AS direction", "0D AS start_gradient")
+
+
+def _next_trial(users: DataFrame, totals: dict[str, float]) -> DataFrame:
+    """One conjugate-gradient step. A trial lies one whole `direction` beyond the point with `start_gradient`."""
+    stride, carry = 1.0, 0.0
+    if totals["curvature"] > 0:
+        stride = totals["start_size"] / totals["curvature"]
+        carry = 1 + (stride**2 * totals["change_size"] - 2 * stride * totals["mixed_size"]) / totals["start_size"]
+    gradient = f"(gradient - {double(stride - 1)} * change)"
+    direction = f"({gradient} / mass + {double(carry)} * direction)"
+    effect = f"effect + {double(stride - 1)} * direction + {direction}"
+    return users.select("user_id", "n", *named(effect=effect, direction=direction, start_gradient=gradient))
 
 
 def minimise_loss(
@@ -167,18 +191,23 @@ def minimise_loss(
     mu, lam = start.model.mu, start.model.lam
     centred = rated(ratings).selectExpr("user_id", "movie_id", f"rating - {double(mu)} AS e")
     entries = genre_catalogue(movies).selectExpr("movie_id", "weight", f"{_SHARED_TERMS} AS shared")
-    users = start.model.effects["user"]
+    trial = _fresh_trial(start.model.effects["user"], "effect")
 
     with RepeatedLookups(centred) as rows:
-        for _ in range(max_passes):
+        for passes in range(max_passes):
+            users = trial.select("user_id", "n", "effect")
             residuals = rows.join(users.drop("n"), "user_id").selectExpr("movie_id", "e - effect AS e")
             side = _fit_catalogue_side(residuals, entries, lam)
-            next_users, user_penalty, gap = _refit_users(rows.join(side.offsets, "movie_id"), users, lam)
-            loss = side.squared_error + side.penalty + user_penalty
+            gradients, totals = _user_gradients(rows.join(side.offsets, "movie_id"), trial, lam)
+            loss, gap = side.squared_error + side.penalty + totals["penalty"], totals["gap"]
             _log.info("Loss %.8g is at most %.2g above its minimum", loss, gap)
             if gap <= tolerance * (loss - gap) + 1e-12:
                 effects = {"movie": side.movies, "user": users, "genre": side.genres, "year": side.years}
                 joint = PenalisedFit(replace(start.model, effects=effects), start.n_rows, side.squared_error, loss)
                 return min(joint, start, key=lambda fit: fit.loss)
-            users = next_users
+            if passes:
+                trial = _next_trial(gradients, totals)
+            else:
+                # Years take up a common level without penalty. Moving it out of the users is often enough.
+                trial = _fresh_trial(gradients, f"(unexplained - n * {double(totals['level'])}) / mass")
     raise RuntimeError(f"The joint fit has not converged after {max_passes} passes.")

@@ -71,7 +71,7 @@ def yearly_backtest(ratings: DataFrame, lam: float = MOVIE_USER_LAMBDA) -> DataF
     dated = rated(ratings).withColumn("part", F.year(utc_day(F.col("rated_at")))).where("part IS NOT NULL")
     movie_fits, years = _fit_movies(dated, "part < trial")
     hot_users, hot_movies = HotKeys(dated, "user_id"), HotKeys(dated, "movie_id")
-    # A user's effect is only needed up to their last active year, which for most is also their first.
+    # A user's effect is only needed up to their last active year, which is often their first.
     spans = dated.groupBy("user_id").agg(*named(first_year="min(part)", last_year="max(part)"))
     returning = measured(spans.where("first_year < last_year").drop("first_year"), "returning-users")
     early = lookup(dated, returning, "user_id", "inner", hot_users).where("part < last_year")

@@ -65,8 +65,8 @@ def equal_width_bins(df: DataFrame, column: str, bins: int) -> DataFrame:
 def mark_outliers(points: DataFrame, by: Sequence[str], column: str, accuracy: int | None = None) -> DataFrame:
     """Add the group's `q1, median, q3`, and `side`: `low` or `high` beyond Tukey's fences, else null.
 
-    Quartiles are exact, or, given an `accuracy`, data values whose rank is off by at most that part
-    of the group.
+    Quartiles are exact, or, given an `accuracy`, data values whose rank is off by at most the
+    group's size divided by it.
     """
     points = measured(points.where(f"{column} IS NOT NULL"), "points")
     if accuracy is None:

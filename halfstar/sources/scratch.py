@@ -46,7 +46,7 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialise(df: DataFrame, label: str, options: Mapping[str, int] | None = None) -> DataFrame:
+def materialise(df: DataFrame, label: str, options: Mapping[str, Any] | None = None) -> DataFrame:
     """Compute `df` once, into a table that lasts as long as the `scratch_scope`, or else the application."""
     spark = df.sparkSession
     path = new_folder(spark, label)
@@ -84,5 +84,8 @@ def on_all_cores(df: DataFrame, key: str) -> DataFrame:
 
 
 def measured(df: DataFrame, label: str) -> DataFrame:
-    """A summary of large inputs is stored, so that it is computed once and judged by its own size."""
-    return df if is_small(df) else materialise(df, label)
+    """A summary of large inputs is stored, so that it is computed once and judged by its own size.
+
+    Dictionary encoding is off, as it would let long repeated texts pass for a small table.
+    """
+    return df if is_small(df) else materialise(df, label, {"parquet.enable.dictionary": False})

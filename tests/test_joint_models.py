@@ -82,6 +82,16 @@ def test_stored_joint_model_has_the_reported_and_nearly_least_loss(session, data
     assert reported["joint"][1] <= min(1.001 * problem.loss_and_rmse(problem.best())[0], reported["single_pass"][1])
 
 
+def test_a_pair_with_very_many_copies_does_not_stall_the_fit(spark, tmp_path):
+    others = [(user, movie, (user * 3 + movie * 5) % 9 / 2, 0) for user in range(12) for movie in range(8)]
+    movies = [(movie, f"Movie ({1990 + movie % 2})", "Noir|Farce" if movie % 3 else "Noir") for movie in range(8)]
+    folder = write_tables(tmp_path, ratings=others * 10 + [(1, 1, 5.0, 0)] * 30_000, movies=movies)
+    ratings, catalogue = read_tables(spark, folder, "ratings", "movies")
+    fit = minimise_loss(ratings, catalogue, single_pass_loss(fit_genre_model(ratings, catalogue)), max_passes=8)
+    problem = full_problem(folder)
+    assert fit.loss == pytest.approx(problem.loss_and_rmse(problem.best())[0], rel=1e-3)
+
+
 def test_a_tighter_tolerance_comes_closer_to_the_least_loss(spark, small_data):
     ratings, movies = read_tables(spark, small_data, "ratings", "movies")
     start = single_pass_loss(fit_genre_model(ratings, movies))
