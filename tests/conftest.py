@@ -10,9 +10,13 @@ from tests import made_up
 
 @pytest.fixture(scope="session")
 def spark():
+    """A local session, with Spark's fixed costs per job turned down to suit tiny tables."""
     settings = {
+        "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
