@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.session import concurrently
-from halfstar.sources.scratch import is_small, measured
+from halfstar.sources.scratch import fits_broadcast, is_small, materialise, measured
 
 RATING_KEYS = ("movie_id", "user_id")
 SAMPLE_FRACTION = 0.02
@@ -70,7 +70,7 @@ def lookup(
     A small table is broadcast. Otherwise both sides are shuffled, with hot keys salted. Pass `hot`
     to share one estimate between joins, or to take it from an earlier and cheaper DataFrame.
     """
-    if is_small(table):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), _names(on), how)
     hot = hot or HotKeys(rows, on)
     if hot.pieces is None:
@@ -84,7 +84,7 @@ def lookup_wide_totals(
     """Join `rows` to the `totals` of `source` per key, where totals are much wider than a source row.
 
     Only narrow rows cross the network: both inputs are partitioned by key, and totals are made and
-    used in place. The few hot keys aren't partitioned at all; their totals are broadcast.
+    used in place. The few hot keys are totalled apart, and looked up like any table of that size.
     """
     keys = list(on)
 
@@ -94,7 +94,8 @@ def lookup_wide_totals(
     if hot.pieces is None:
         return in_place(rows, source)
     is_cold, is_hot = f"{hot.pieces} = 1", f"{hot.pieces} > 1"
-    hot_rows = rows.where(is_hot).join(F.broadcast(source.where(is_hot).groupBy(*keys).agg(*totals)), keys, how)
+    hot_totals = materialise(source.where(is_hot).groupBy(*keys).agg(*totals), "hot-totals")
+    hot_rows = lookup(rows.where(is_hot), hot_totals, keys, how, hot)
     return in_place(rows.where(is_cold), source.where(is_cold)).union(hot_rows)
 
 
@@ -111,7 +112,7 @@ class RepeatedLookups(AbstractContextManager):
 
     def join(self, table: DataFrame, key: str) -> DataFrame:
         """The rows with the columns of `table`, which has one row per `key`."""
-        if is_small(table):
+        if fits_broadcast(table):
             # Rows sorted by the other key combine perfectly in the aggregate that follows.
             others = [rows for by, (rows, _) in self._arranged.items() if by != key]
             return (others[0] if others else self._rows).join(F.broadcast(table), key).drop("_salt")

@@ -1,8 +1,11 @@
 """The few file-system calls that DataFrames don't offer, on any storage that Spark can reach."""
 
+import re
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -12,6 +15,21 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with the file system that Spark takes it to be on, so that it means the same in every task."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def task_storage(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a `qualified` path, and the path in Arrow's terms. Tasks have no JVM gateway."""
+    scheme, host, rest = re.fullmatch(r"(?:([a-zA-Z][\w+.-]*):(?://([^/]*))?)?(.*)", path, re.DOTALL).groups()
+    if not rest.startswith("/"):
+        raise ValueError(f"{path} isn't an absolute path.")
+    scheme = {None: "file", "s3a": "s3"}.get(scheme, scheme)
+    return FileSystem.from_uri(f"{scheme}://{host or ''}{quote(rest)}")
+
+
 def claim(spark: SparkSession, path: str) -> None:
     """Note beside `path` that its table is ours to replace. Raises if something else is already there."""
     file_system, location = locate(spark, path)

@@ -4,14 +4,19 @@ A written table survives the loss of any executor, cuts the lineage of long plan
 planner its true size.
 """
 
-import tempfile
+import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import partial
 from typing import Any
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import SparkFiles
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from halfstar.functions.sql import named
 from halfstar.sources.folders import locate
@@ -19,18 +24,21 @@ from halfstar.sources.folders import locate
 MAX_TASKS_FOR_SMALL_INPUT = 32
 
 _open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], bool]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
+    """The session's checkpoint folder.
+
+    Only a session that runs in a single process may lack one. It then uses the working folder that
+    Spark keeps for the application and removes at its end.
+    """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return configured
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="halfstar-"))
-    return context.getCheckpointDir()
+    return f"file://{SparkFiles.getRootDirectory()}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -52,11 +60,20 @@ def materialise(df: DataFrame, label: str, options: Mapping[str, Any] | None = N
     path = new_folder(spark, label)
     df.write.options(**options or {}).parquet(path)
     file_system, made_here = locate(spark, path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _removers[table] = partial(file_system.delete, made_here, True)
     if scope := _open_scope.get():
-        scope.callback(file_system.delete, made_here, True)
+        scope.callback(_removers[table])
     else:
         file_system.deleteOnExit(made_here)
-    return spark.read.schema(df.schema).parquet(path)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialise` returned and that nothing will read again. Any other is left alone."""
+    for table in tables:
+        if remove := _removers.pop(table, None):
+            remove()
 
 
 def materialise_observing(df: DataFrame, label: str, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -66,17 +83,52 @@ def materialise_observing(df: DataFrame, label: str, **totals: str) -> tuple[Dat
     return table, observation.get
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_small(df: DataFrame) -> bool:
-    """Whether every table that `df` reads is within `spark.sql.autoBroadcastJoinThreshold`.
+    """Whether every table that `df` reads is stored in no more than the `broadcast_limit`.
 
-    This check guards every broadcast and every single-task shortcut in the library. It runs no job.
-    Inputs of unknown size count as large, and a threshold of -1 makes everything large.
+    This check guards every single-task shortcut in the library. It runs no job. Inputs of unknown
+    size count as large, and a limit of -1 makes everything large.
     """
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    limit, inputs = broadcast_limit(df.sparkSession), df._jdf.queryExecution().analyzed().collectLeaves()
     return all(inputs.apply(i).stats().sizeInBytes() <= limit for i in range(inputs.size()))
 
 
+def _variable_bytes(value: Column, kind: DataType) -> Column | None:
+    """The size in memory of the texts and lists in a value; None for a type that has none."""
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(F.octet_length(value).cast("long"), F.lit(0))
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _variable_bytes(F.map_entries(value), ArrayType(entry))
+    if isinstance(kind, ArrayType):
+
+        def add(total: Column, item: Column) -> Column:
+            inner = _variable_bytes(item, kind.elementType)
+            return total + 8 + (0 if inner is None else inner)
+
+        return F.coalesce(F.aggregate(value, F.lit(0).cast("long"), add), F.lit(0))
+    fields = kind.fields if isinstance(kind, StructType) else []
+    parts = [part for field in fields if (part := _variable_bytes(value[field.name], field.dataType)) is not None]
+    return sum(parts) if parts else None
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether `df` is small, and its texts and lists are within the `broadcast_limit` once decoded.
+
+    This check guards every broadcast join. Long repeated values take almost no room in a file, so a
+    small table that may hold any is measured by a job.
+    """
+    if not is_small(df):
+        return False
+    size = _variable_bytes(F.struct("*"), df.schema)
+    return size is None or (df.agg(F.sum(size)).first()[0] or 0) <= broadcast_limit(df.sparkSession)
+
+
 def on_all_cores(df: DataFrame, key: str) -> DataFrame:
     """Spread a small input, which one or two tasks would read, ahead of costly work per row."""
     tasks = min(df.sparkSession.sparkContext.defaultParallelism, MAX_TASKS_FOR_SMALL_INPUT)
