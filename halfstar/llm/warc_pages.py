@@ -74,10 +74,10 @@ def page_inventory(spark: SparkSession, path: str) -> DataFrame:
     whose response isn't in the folder. Only the payloads of responses are inflated.
     """
     page = f"try_cast(headers['{PAGE_ID_FIELD.lower()}'] AS BIGINT) AS page_id", "target_uri AS url", "record_type"
-    responses = read_warc(spark, path).where("record_type = 'response'")
+    responses = read_warc(spark, path, "record_type = 'response'")
     measures = "record_id", "bigint(length(payload)) AS payload_bytes", "sha1(payload) AS sha1"
     responses = materialise(responses.selectExpr(*page, *measures), "responses")
-    revisits = read_warc(spark, path, payloads=False).where("record_type = 'revisit'")
+    revisits = read_warc(spark, path, "record_type = 'revisit'", payloads=False)
     revisits = materialise(revisits.selectExpr(*page, "refers_to AS record_id"), "revisits")
     originals = responses.selectExpr("record_id", "payload_bytes", "sha1", "page_id AS refers_to").distinct()
     records = responses.unionByName(lookup(revisits, originals, "record_id"), allowMissingColumns=True)

@@ -5,6 +5,10 @@ boundaries listed beside it in `_<name>.offsets`, as the writer leaves them; wit
 read by one task, because a payload can imitate a boundary. Predicates on the header columns are
 decided from a record's headers, before its content is inflated.
 
+Spark 4.1 keeps the predicates that were last pushed into a loaded Python source, and applies them to
+any other query on the same DataFrame. So with `spark.read.format("warc")`, load anew for each query.
+What `read_warc` returns can be reused freely.
+
 | Option | Meaning |
 | --- | --- |
 | `payloads` | `false` reads headers only, and leaves `http_headers` and `payload` null |
@@ -26,8 +30,9 @@ from typing import Any
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -256,10 +261,12 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcDataSource)
 
 
-def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, where: Column | str = "true", payloads: bool = True) -> DataFrame:
     """One row per record. An HTTP message is parted into `http_headers` and the `payload` as it was sent.
 
-    Missing fields are null, and an empty folder or file gives no rows. A malformed record fails the read.
+    The condition `where` is pushed down; filters applied to the result are left to Spark, so that they
+    can't leak from one query into another. Missing fields are null, and an empty folder or file gives
+    no rows. A malformed record fails the read.
     """
     register(spark)
     options = {
@@ -267,7 +274,9 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
         "maxPartitionBytes": spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(),
         "minPartitions": spark.sparkContext.defaultParallelism,
     }
-    return spark.read.format("warc").options(**options).load(qualified(spark, path))
+    records = spark.read.format("warc").options(**options).load(qualified(spark, path)).where(where)
+    # No filter is moved below one that isn't deterministic.
+    return records.where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, compression_level: int = 4) -> None:
