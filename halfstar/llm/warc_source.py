@@ -257,6 +257,8 @@ class WarcDataSource(ds.DataSource):
 
 def register(spark: SparkSession) -> None:
     """Make `format("warc")` available in a session, with predicate pushdown."""
+    # Spark looks a Python source up in the calling thread's active session, which a new thread lacks.
+    getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession").setActiveSession(spark._jsparkSession)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
 
