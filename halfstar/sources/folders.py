@@ -2,9 +2,11 @@
 
 import re
 from collections.abc import Sequence
+from contextlib import closing
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
@@ -47,6 +49,23 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return file_system.exists(marker)
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Put a short text in the file at `path`."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, True)) as file:
+        file.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """What `write_note` put at `path`, or nothing if the file is missing or can't be read just now."""
+    file_system, location = locate(spark, path)
+    try:
+        with closing(file_system.open(location)) as file:
+            return file.readAllBytes().decode()
+    except Py4JJavaError:
+        return ""
+
+
 class Listing(Sequence[str]):
     """The sorted names that match a glob. Each is fetched from the JVM only if it is looked at."""
 

@@ -6,7 +6,7 @@ planner its true size.
 
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -54,11 +54,13 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialise(df: DataFrame, label: str, options: Mapping[str, Any] | None = None) -> DataFrame:
+def materialise(
+    df: DataFrame, label: str, options: Mapping[str, Any] | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Compute `df` once, into a table that lasts as long as the `scratch_scope`, or else the application."""
     spark = df.sparkSession
     path = new_folder(spark, label)
-    df.write.options(**options or {}).parquet(path)
+    df.write.options(**options or {}).partitionBy(*partition_by).parquet(path)
     file_system, made_here = locate(spark, path)
     table = spark.read.schema(df.schema).parquet(path)
     _removers[table] = partial(file_system.delete, made_here, True)

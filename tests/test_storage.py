@@ -4,11 +4,13 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import SparkFiles
 from pyspark.errors import PySparkException
 
 from halfstar.functions.sql import named
 from halfstar.session import concurrently
-from halfstar.sources.scratch import is_small, materialise, materialise_observing, scratch_scope, shared_folder
+from halfstar.sources import folders
+from halfstar.sources.scratch import is_small, materialise, materialise_observing, release, scratch_scope, shared_folder
 from halfstar.sources.sinks import FORMAT_OPTIONS, write_results
 from halfstar.sources.tables import small_table
 from halfstar.sources.versioned import VersionedTable
@@ -60,8 +62,9 @@ def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path):
     assert all(str(tmp_path) in path for path in table.inputFiles())
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
 
@@ -113,3 +116,38 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
         assert all(path.exists() for path in inside)
     assert all(path.exists() for path in outside)
     assert not any(path.parent.exists() for path in inside)
+
+
+def test_releasing_removes_a_scratch_table_and_no_other(spark, tmp_path):
+    scratch, result = materialise(spark.range(3), "numbers"), write_results(spark.range(3), f"{tmp_path}/result")
+    paths = [Path(urlparse(table.inputFiles()[0]).path) for table in (scratch, result)]
+    release(scratch.where("id > 0"), result)
+    assert [path.exists() for path in paths] == [True, True]
+    release(scratch)
+    assert not paths[0].exists()
+
+
+def test_the_work_of_a_batch_and_a_read_does_not_grow_with_the_batches_before(spark, tmp_path, monkeypatch):
+    table, calls, locate = VersionedTable(spark, str(tmp_path), COUNTS, max_folders=3), [], folders.locate
+    monkeypatch.setattr(folders, "locate", lambda session, path: calls[-1].append(path) or locate(session, path))
+    for batch in range(14):
+        calls.append([])
+        table.add(small_table(spark, [("batch", batch)], COUNTS), batch)
+        assert len(spans(table.read().inputFiles())) <= 3
+    assert len({len(paths) for paths in calls[1:]}) == 1
+    assert not any("*" in path for paths in calls[1:] for path in paths)
+    assert rows(table.read()) == [("batch", batch) for batch in range(14)]
+    assert rows(table.added_after(4)) == [("batch", batch) for batch in range(5, 14)]
+
+
+def test_a_table_survives_a_half_written_note(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), COUNTS, max_folders=2)
+    for batch in range(4):
+        table.add(small_table(spark, [("batch", batch)], COUNTS))
+        (tmp_path / "_head").write_text("[[0, ")
+    assert rows(table.read()) == [("batch", batch) for batch in range(4)]
+
+
+def test_a_local_session_without_a_checkpoint_folder_uses_sparks_own(spark):
+    bare = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None))
+    assert shared_folder(bare) == f"file://{SparkFiles.getRootDirectory()}"
