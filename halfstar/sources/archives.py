@@ -1,7 +1,8 @@
 """Zip archives of text files, unpacked in parallel.
 
 Python only inflates. It hands the text on in pieces of about a megabyte, so a large member never
-has to fit in memory, and Spark cuts the pieces into lines.
+has to fit in memory, and Spark cuts the pieces into lines. Archives come as a table with their
+`zip_bytes`, or without that column as a listing, whose files of any size the tasks open themselves.
 """
 
 import hashlib
@@ -9,16 +10,21 @@ import io
 import lzma
 import struct
 import zlib
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Sequence
+from fnmatch import fnmatchcase
+from functools import cache
+from typing import BinaryIO, NamedTuple
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyarrow.fs import FileSelector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from halfstar.sources.folders import qualified, task_storage
 from halfstar.sources.scratch import materialise
-from halfstar.sources.tables import file_stream
+from halfstar.sources.tables import file_stream, small_table
 
 RATINGS_MEMBER = "export/ratings.dat"
 MOVIES_MEMBER = "export/movies.dat"
@@ -36,7 +42,10 @@ EXPORT_MEMBERS = Members(RATINGS_MEMBER, MOVIES_MEMBER)
 PIECE_BYTES = 1 << 20
 BATCH_CHARACTERS = 16 << 20
 ROW_GROUP_BYTES = 4 << 20
+BYTES_PER_TASK = 64 << 20
+COST_OF_OPENING = 64 << 10
 
+_LISTING = "xxhash64(path) AS archive_id", "path AS file_name", "modificationTime AS arrived_at", "length AS size"
 _PIECE_SCHEMA = "archive_id BIGINT, file_name STRING, status STRING, member STRING, first_line BIGINT, text STRING"
 _PIECE_TYPES = pa.schema(
     {
@@ -70,55 +79,99 @@ def _member_pieces(archive: ZipFile, member: str, piece_bytes: int) -> Iterator[
             yield piece.replace(b"\r\n", b"\n").removesuffix(b"\n")
 
 
-def _open(content: bytes | None, members: Sequence[str]) -> tuple[str, ZipFile | None, list[int] | None]:
-    """An archive's status and, if it is sound, the open file and the line count of each member.
-
-    A checksum is known only at the end of a member, so members are read through before any use.
-    """
+def _inspect(file: BinaryIO, members: Sequence[str]) -> tuple[str, list[int] | None]:
+    """An archive's status and, if it is sound, the line count of each member."""
+    status, archive = _open(file, members)
     try:
-        archive = ZipFile(io.BytesIO(content or b""))
+        pieces = (_member_pieces(archive, member, PIECE_BYTES) for member in members)
+        return status, archive and [sum(piece.count(b"\n") + 1 for piece in each) for each in pieces]
     except _ZIP_ERRORS:
-        return "unreadable", None, None
-    if not set(members) <= set(archive.namelist()):
-        return "missing_member", None, None
+        return "damaged_member", None
+
+
+def _open(file: BinaryIO, members: Sequence[str]) -> tuple[str, ZipFile | None]:
     try:
-        pieces = (_member_pieces(archive, member, PIECE_BYTES) for member in members)
-        return "ok", archive, [sum(piece.count(b"\n") + 1 for piece in each) for each in pieces]
+        archive = ZipFile(file)
     except _ZIP_ERRORS:
-        return "damaged_member", None, None
+        return "unreadable", None
+    return ("ok", archive) if set(members) <= set(archive.namelist()) else ("missing_member", None)
 
 
-def _archive_pieces(content: bytes | None, members: Sequence[str], piece_bytes: int) -> Iterator[dict]:
-    status, archive, _ = _open(content, members)
-    if archive is None:
-        yield {"status": status}
-        return
+def _texts(archive: ZipFile, members: Sequence[str], piece_bytes: int) -> Iterator[dict]:
     for member in members:
         first_line = 1
         for piece in _member_pieces(archive, member, piece_bytes):
-            text = piece.decode("utf-8", errors="replace")
-            yield {"status": status, "member": member, "first_line": first_line, "text": text}
+            yield {"status": "ok", "member": member, "first_line": first_line, "text": piece.decode(errors="replace")}
             first_line += piece.count(b"\n") + 1
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The `*.zip` files of a folder, each under 2 GiB, in the shape of the `rating_archives` table."""
-    return _zip_files(spark.read, path)
+def _archive_pieces(file: BinaryIO, members: Sequence[str], piece_bytes: int) -> Iterable[dict]:
+    """A checksum is known only at the end of a member. Text too long to be held until then is inflated twice."""
+    status, archive = _open(file, members)
+    if archive and sum(archive.getinfo(member).file_size for member in members) <= BATCH_CHARACTERS:
+        try:
+            return list(_texts(archive, members, piece_bytes))
+        except _ZIP_ERRORS:
+            status = "damaged_member"
+    elif archive:
+        status, _ = _inspect(file, members)
+    return _texts(archive, members, piece_bytes) if status == "ok" else [{"status": status}]
+
+
+def _files(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, BinaryIO | None]]:
+    """Each archive's `archive_id` and `file_name`, and its content, if it has any, as a seekable file."""
+    folder_storage = cache(task_storage)
+    for batch in batches:
+        for at, origin in enumerate(batch.select(["archive_id", "file_name"]).to_pylist()):
+            if "zip_bytes" in batch.column_names:
+                content = batch["zip_bytes"][at].as_py()
+                yield origin, None if content is None else io.BytesIO(content)
+                continue
+            folder, _, name = origin["file_name"].rpartition("/")
+            storage, location = folder_storage(f"{folder}/")
+            with storage.open_input_file(f"{location.rstrip('/')}/{name}") as file:
+                is_short = file.size() <= BATCH_CHARACTERS
+                yield origin, io.BytesIO(file.read()) if is_short else io.BufferedReader(file, PIECE_BYTES)
+
 
+def _contents(archives: DataFrame) -> DataFrame:
+    return archives.select("archive_id", "file_name", *{"zip_bytes"}.intersection(archives.columns))
 
-def stream_archives(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Like `read_archives`, as a stream of the files that appear in the folder."""
+
+def read_archives(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
+    """`archive_id, file_name, arrived_at, size` of the file at `path`, or of all below it whose name matches.
+
+    Unlike Spark's own scans, this leaves out no file for being empty or for how its name begins.
+    """
+    root = qualified(spark, path)
+    storage, location = task_storage(root)
+    top = storage.get_file_info(location)
+    found = [top] if top.is_file else storage.get_file_info(FileSelector(location, recursive=True))
+    files = [file for file in found if file.is_file and fnmatchcase(file.base_name, glob)]
+    rows = [(root + file.path.removeprefix(location), file.mtime, file.size) for file in files]
+    listing = small_table(spark, rows, "path STRING, modificationTime TIMESTAMP, length BIGINT")
+    by_size = sum(file.size + COST_OF_OPENING for file in files) // BYTES_PER_TASK
+    tasks = min(max(by_size, spark.sparkContext.defaultParallelism), len(files))
+    return listing.selectExpr(*_LISTING).repartition(max(tasks, 1))
+
+
+def stream_archives(spark: SparkSession, path: str, glob: str = "*", files_per_batch: int = 10_000) -> DataFrame:
+    """Like `read_archives`, as a stream of the files that appear. Use `empty_archives` to complete each batch.
+
+    A name that begins with `.` or `_` marks a download that isn't finished, and is passed over.
+    """
     schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-    return _zip_files(file_stream(spark, schema, files_per_batch), path)
+    reader = file_stream(spark, schema, files_per_batch).options(pathGlobFilter=glob, recursiveFileLookup=True)
+    files = reader.load(qualified(spark, path), "binaryFile").selectExpr(*_LISTING)
+    return files.withMetadata("file_name", {"path": path, "glob": glob})
 
 
-def _zip_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    return reader.load(path, "binaryFile", pathGlobFilter="*.zip").selectExpr(
-        "xxhash64(path) AS archive_id",
-        "path AS file_name",
-        "modificationTime AS arrived_at",
-        "content AS zip_bytes",
-    )
+def empty_archives(stream: DataFrame) -> DataFrame | None:
+    """The empty files in the folder that `stream` watches, which Spark gives no row; None for any other stream."""
+    if not (watched := stream.schema["file_name"].metadata).keys() >= {"path", "glob"}:
+        return None
+    listing = read_archives(stream.sparkSession, watched["path"], watched["glob"])
+    return listing.where("size = 0 AND file_name NOT RLIKE '/[._][^/]*$'")
 
 
 def unpack(archives: DataFrame, members: Sequence[str], piece_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -130,17 +183,16 @@ def unpack(archives: DataFrame, members: Sequence[str], piece_bytes: int = PIECE
 
     def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for batch in batches:
-            for archive_id, file_name, content in zip(*batch.columns, strict=True):
-                for piece in _archive_pieces(content.as_py(), members, piece_bytes):
-                    rows.append({"archive_id": archive_id.as_py(), "file_name": file_name.as_py(), **piece})
-                    size += len(piece.get("text") or piece["status"])
-                    if size >= BATCH_CHARACTERS:
-                        yield pa.RecordBatch.from_pylist(rows, _PIECE_TYPES)
-                        rows, size = [], 0
+        for origin, file in _files(batches):
+            for piece in _archive_pieces(file or io.BytesIO(), members, piece_bytes):
+                rows.append(origin | piece)
+                size += len(piece.get("text") or piece["status"])
+                if size >= BATCH_CHARACTERS:
+                    yield pa.RecordBatch.from_pylist(rows, _PIECE_TYPES)
+                    rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, _PIECE_TYPES)
 
-    return archives.select("archive_id", "file_name", "zip_bytes").mapInArrow(unpack_batches, _PIECE_SCHEMA)
+    return _contents(archives).mapInArrow(unpack_batches, _PIECE_SCHEMA)
 
 
 def store_pieces(pieces: DataFrame) -> DataFrame:
@@ -167,32 +219,24 @@ def read_member(archives: DataFrame, member: str) -> DataFrame:
     return member_lines(unpack(archives, [member]), member).drop("member")
 
 
-def scan_zip_member(spark: SparkSession, path: str, member: str) -> DataFrame:
-    """The lines of `member` in every zip file of a folder."""
-    return read_member(read_archives(spark, path), member)
+def scan_zip_member(spark: SparkSession, path: str, member: str, glob: str = "*") -> DataFrame:
+    """The lines of `member` in every zip file of a folder, whatever it is called unless a `glob` is given."""
+    return read_member(read_archives(spark, path, glob), member)
 
 
 def inspect_archives(archives: DataFrame, members: Sequence[str]) -> DataFrame:
     """Per archive: its `status`, the `line_counts` of `members` and the SHA-256 `digest` of its bytes."""
     members = list(members)
 
+    def inspect(origin: dict, file: BinaryIO | None) -> dict:
+        digest = file and hashlib.file_digest(file, "sha256").hexdigest()
+        status, line_counts = _inspect(file or io.BytesIO(), members)
+        return origin | {"status": status, "line_counts": line_counts, "digest": digest}
+
     def inspect_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            statuses, line_counts, digests = [], [], []
-            for cell in batch["zip_bytes"]:
-                content = cell.as_py()
-                status, _, counts = _open(content, members)
-                statuses.append(status)
-                line_counts.append(counts)
-                digests.append(None if content is None else hashlib.sha256(content).hexdigest())
-            yield pa.record_batch(
-                {
-                    "archive_id": batch["archive_id"],
-                    "status": pa.array(statuses, pa.string()),
-                    "line_counts": pa.array(line_counts, pa.list_(pa.int64())),
-                    "digest": pa.array(digests, pa.string()),
-                }
-            )
-
-    schema = "archive_id BIGINT, status STRING, line_counts ARRAY<BIGINT>, digest STRING"
-    return archives.select("archive_id", "zip_bytes").mapInArrow(inspect_batches, schema)
+            yield pa.RecordBatch.from_pylist([inspect(*archive) for archive in _files([batch])], types)
+
+    schema = StructType.fromDDL("archive_id BIGINT, status STRING, line_counts ARRAY<BIGINT>, digest STRING")
+    types = to_arrow_schema(schema)
+    return _contents(archives).mapInArrow(inspect_batches, schema)

@@ -97,3 +97,11 @@ def with_archive_ratings(connection: duckdb.DuckDBPyConnection) -> duckdb.DuckDB
              USING (archive_id, movie_id)
         WHERE member = '{RATINGS_MEMBER}' AND reason IS NULL""")
     return connection
+
+
+def forget_first_commit(output):
+    """Leave the checkpoint as if the job had stopped after storing its first batch but before saying so."""
+    markers = [*output.rglob("commits/0"), *output.rglob("commits/.0.crc")]
+    assert markers
+    for marker in markers:
+        marker.unlink()

@@ -5,12 +5,22 @@ import zipfile
 import pytest
 
 from halfstar.operators.audit import audit_archives
-from halfstar.plans.ingest import ingest_archives
+from halfstar.plans.ingest import ingest_archive_folder, ingest_archives
 from halfstar.queries import loading, streams
-from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, member_lines, read_member, scan_zip_member, unpack
+from halfstar.sources.archives import (
+    MOVIES_MEMBER,
+    RATINGS_MEMBER,
+    member_lines,
+    read_archives,
+    read_member,
+    scan_zip_member,
+    stream_archives,
+    unpack,
+)
 from halfstar.sources.tables import SCHEMAS, small_table
+from halfstar.streaming.ingest import ArchiveIngest
 from tests.made_up import archive_rows, export_zip, zip_bytes
-from tests.support import assert_same_rows, connect, rows, with_archive_ratings
+from tests.support import assert_same_rows, connect, forget_first_commit, rows, with_archive_ratings
 
 SOUND = export_zip("1::7::4::10\r\nbad\r\n2::8::3::20", b"7::Old::Noir\n7::Caf\xe9 (1999)::Farce\nid\n")
 ARCHIVES = [
@@ -26,6 +36,7 @@ ARCHIVES = [
     None,
     b"<html>not found</html>",
 ]
+UNREADABLE = ["empty.zip", "huge.bin", "notes"]
 
 
 def archives(spark, contents=ARCHIVES):
@@ -77,7 +88,54 @@ def test_a_folder_of_zip_files_can_be_scanned(spark, tmp_path):
     (tmp_path / "one.zip").write_bytes(zip_bytes({"notes": "a\nb\n"}))
     (tmp_path / "two.zip").write_bytes(SOUND[:50])
     (tmp_path / "three.txt").write_bytes(zip_bytes({"notes": "c\n"}))
-    assert rows(scan_zip_member(spark, str(tmp_path), "notes").select("line_no", "line_text")) == [(1, "a"), (2, "b")]
+    (tmp_path / "_four 100%").write_bytes(zip_bytes({"notes": "d"}))
+
+    def lines(path, *glob):
+        return rows(scan_zip_member(spark, str(path), "notes", *glob).select("line_no", "line_text"))
+
+    assert lines(tmp_path) == [(1, "a"), (1, "c"), (1, "d"), (2, "b")]
+    assert lines(tmp_path, "*.zip") == lines(tmp_path / "one.zip") == [(1, "a"), (2, "b")]
+
+
+@pytest.fixture
+def downloads(tmp_path):
+    """Odd names, an empty file, and two files over 2 GiB that are sparse and so take no room."""
+    folder = tmp_path / "down loads"
+    (folder / "nested").mkdir(parents=True)
+    for name, content in {"a.zip": SOUND, "B.ZIP": SOUND, "nested/c": SOUND, "empty.zip": b"", "notes": b"x"}.items():
+        (folder / name).write_bytes(content)
+    for name, ending in {"huge.zip": SOUND, "huge.bin": b"x"}.items():
+        with open(folder / name, "wb") as file:
+            file.seek(1 << 31)
+            file.write(ending)
+    return folder
+
+
+def assert_accounted_for(ratings, quarantine, n_sound, unreadable):
+    assert [n for _, n in ratings.groupBy("archive_id").count().collect()] == [2] * n_sound
+    found = quarantine.where("reason = 'unreadable'").selectExpr("substring_index(file_name, '/', -1)")
+    assert [name for (name,) in rows(found)] == unreadable
+
+
+def test_every_file_of_a_folder_reaches_the_ratings_or_the_quarantine(spark, downloads, tmp_path):
+    ratings = ingest_archive_folder(spark, str(downloads), f"{tmp_path}/out")
+    assert_accounted_for(ratings, spark.read.parquet(f"{tmp_path}/out/quarantine"), 4, UNREADABLE)
+    assert audit_archives(read_archives(spark, str(downloads), "[!h]*")).where("copy_of IS NOT NULL").count() == 2
+
+
+def test_a_stream_accounts_for_every_file_once_across_replays(spark, downloads, tmp_path):
+    job = ArchiveIngest(spark, f"{tmp_path}/out")
+    assert_accounted_for(job.run(stream_archives(spark, str(downloads))), job.read_quarantine(), 4, UNREADABLE)
+    forget_first_commit(tmp_path / "out")
+    (downloads / "void").touch()
+    ratings = job.run(stream_archives(spark, str(downloads)))
+    assert_accounted_for(ratings, job.read_quarantine(), 4, [*UNREADABLE, "void"])
+
+
+def test_members_too_long_to_hold_give_the_same_result(spark, monkeypatch):
+    held = rows(unpack(archives(spark), [RATINGS_MEMBER, MOVIES_MEMBER]))
+    monkeypatch.setattr("halfstar.sources.archives.BATCH_CHARACTERS", 3)
+    assert rows(unpack(archives(spark), [RATINGS_MEMBER, MOVIES_MEMBER])) == held
 
 
 @pytest.mark.parametrize("query", [loading.ingest_archives, streams.stream_ingest_archives])

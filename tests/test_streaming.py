@@ -10,7 +10,7 @@ from halfstar.streaming.ingest import LineIngest
 from halfstar.streaming.models import ErrorMonitor
 from halfstar.streaming.profiles import GenreStats
 from tests.made_up import awkward_tables, write_part
-from tests.support import assert_same_rows, connect, run_sql, with_archive_ratings
+from tests.support import assert_same_rows, connect, forget_first_commit, run_sql, with_archive_ratings
 
 LONG_AGO = 1_000_000_000
 STREAMED_TABLES = {
@@ -25,14 +25,6 @@ STREAMED_TABLES = {
 }
 
 
-def forget_first_commit(output):
-    """Leave the checkpoint as if the job had stopped after storing its first batch but before saying so."""
-    markers = [*output.rglob("commits/0"), *output.rglob("commits/.0.crc")]
-    assert markers
-    for marker in markers:
-        marker.unlink()
-
-
 @pytest.mark.parametrize(("name", "streamed"), STREAMED_TABLES.items())
 def test_a_restart_neither_loses_nor_doubles_rows(spark, tmp_path, name, streamed):
     tables, data, output = awkward_tables(), tmp_path / "data", tmp_path / "output"
