@@ -15,8 +15,8 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("line_text STRING").text(path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line as `line_id, file_name, line_text`, numbered from 1 in the order of the file names.
+def read_lines(spark: SparkSession, path: str, first_id: int = 1) -> DataFrame:
+    """Every line as `line_id, file_name, line_text`, numbered from `first_id` in the order of the file names.
 
     Files are read in parallel blocks. A first pass counts the lines of each block, so numbering
     needs no sort of the lines themselves.
@@ -32,7 +32,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = measured(lines, "lines")
     blocks = lines.groupBy(*block).agg(*named(n_lines="count(*)", last_read="max(read_order)"))
     offsets = with_positions(blocks, [], block, weight="n_lines").selectExpr(
-        *block, "position - last_read AS shift"
+        *block, f"position - last_read + {first_id - 1}L AS shift"
     )
     numbered = lookup(lines, measured(offsets, "block-offsets"), block)
     return numbered.selectExpr("read_order + shift AS line_id", "file_name", "line_text")

@@ -7,7 +7,8 @@ from halfstar.plans.refresh import RefreshableModel
 from halfstar.plans.upserts import CurrentRatings, StoredCatalogue
 from halfstar.queries import loading, loading_sql, modelling_sql
 from halfstar.sources.sinks import write_results
-from halfstar.sources.tables import read_tables
+from halfstar.sources.tables import SCHEMAS, read_tables, small_table
+from halfstar.sources.text import read_lines
 from tests.support import assert_same_rows, rows, run_sql
 
 
@@ -27,6 +28,18 @@ def test_merging_the_same_catalogue_lines_again_changes_nothing(spark, awkward_d
     assert rows(StoredCatalogue(spark, str(tmp_path)).quarantine.read().select("line_text")) == [("",), ("id::title",)]
 
 
+def test_an_older_catalogue_delivery_never_undoes_a_newer_one(spark, tmp_path):
+    catalogue, deliveries = StoredCatalogue(spark, f"{tmp_path}/catalogue"), {}
+    catalogue.start_from(small_table(spark, [(1, "first", None), (2, "other", "Noir")], SCHEMAS["movies"]))
+    for name, text in {"a": "3::three::Noir\n1::old::Noir\n", "b": "1::new::Farce\n"}.items():
+        (tmp_path / name).write_text(text)
+        deliveries[name] = read_lines(spark, f"{tmp_path}/{name}", catalogue.next_line_id())
+        catalogue.merge(deliveries[name])
+    catalogue.merge(deliveries["a"])
+    expected = [(1, "new", "Farce", "updated"), (2, "other", "Noir", "kept"), (3, "three", "Noir", "inserted")]
+    assert rows(catalogue.read()) == expected
+
+
 def test_refreshing_survives_overlaps_repeats_and_a_stop(spark, awkward_data, tmp_path, monkeypatch):
     history, messages = read_tables(spark, awkward_data, "ratings", "new_ratings")
     model = RefreshableModel(spark, str(tmp_path))
