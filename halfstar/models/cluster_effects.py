@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,10 +16,10 @@ from halfstar.operators.catalogue import rated
 from halfstar.operators.joins import HotKeys, lookup
 from halfstar.sources.scratch import materialise, materialise_observing
 from halfstar.sources.sinks import read_results
-from halfstar.sources.tables import small_table
 
 CLUSTER_COUNTS = (1, 2, 4, 6, 8, 12)
-SUMMARY_SCHEMA = "clusters MAP<STRING, INT>"
+SUMMARY_SCHEMA = "n_clusters INT"
+CLUSTERS_SCHEMA = "genre STRING, cluster INT"
 EFFECTS_SCHEMA = "user_id BIGINT, cluster INT, n BIGINT, effect DOUBLE"
 
 # Per user and genre: the count and sum of training residuals, then count, sum and squares of held-out ones.
@@ -27,16 +28,16 @@ _SUMS = {"n": "1 - held", "fitted": "(1 - held) * e", "m": "held", "residual": "
 
 @dataclass(frozen=True)
 class ClusterModel:
-    """A `base` model, the number of each genre's cluster, and `effects` per user and cluster."""
+    """A `base` model, each genre's place among `n_clusters` `clusters`, and `effects` per user and cluster."""
 
     base: AdditiveModel
-    clusters: dict[str, int]
+    n_clusters: int
+    clusters: DataFrame
     effects: DataFrame
 
     def predict(self, rows: DataFrame, movies: DataFrame) -> DataFrame:
         """The base model's genre rows, with `b_cluster`, 0 where there is none, added to the `prediction`."""
-        clusters = small_table(rows.sparkSession, list(self.clusters.items()), "genre STRING, cluster INT")
-        scored = lookup(self.base.predict(rows, movies), clusters, "genre")
+        scored = lookup(self.base.predict(rows, movies), self.clusters, "genre")
         scored = lookup(scored, self.effects.drop("n"), ["user_id", "cluster"], hot=HotKeys(rows, "user_id"))
         return scored.selectExpr(
             "* EXCEPT (effect, prediction)",
@@ -47,15 +48,16 @@ class ClusterModel:
     def save(self, path: str) -> "ClusterModel":
         """Store the model and return it as read back."""
         base = self.base.save(f"{path}/base")
-        stored = write_model(path, {"effects": self.effects}, (self.clusters,), SUMMARY_SCHEMA)
-        return ClusterModel(base, self.clusters, **stored)
+        tables = {"clusters": self.clusters, "effects": self.effects}
+        return ClusterModel(base, self.n_clusters, **write_model(path, tables, (self.n_clusters,), SUMMARY_SCHEMA))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ClusterModel":
         """Read a model that `save` stored."""
-        clusters = read_summary(spark, path, SUMMARY_SCHEMA).clusters
+        (n_clusters,) = read_summary(spark, path, SUMMARY_SCHEMA)
+        clusters = read_results(spark, f"{path}/clusters", CLUSTERS_SCHEMA)
         effects = read_results(spark, f"{path}/effects", EFFECTS_SCHEMA)
-        return cls(AdditiveModel.load(spark, f"{path}/base"), clusters, effects)
+        return cls(AdditiveModel.load(spark, f"{path}/base"), n_clusters, clusters, effects)
 
 
 def _residual_sums(base: AdditiveModel, train: DataFrame, movies: DataFrame, held: DataFrame) -> DataFrame:
@@ -68,11 +70,11 @@ def _residual_sums(base: AdditiveModel, train: DataFrame, movies: DataFrame, hel
 
 def _cluster_sums(by_genre: DataFrame, tree: GenreTree, counts: Sequence[int], lam: float) -> DataFrame:
     """The sums per user and cluster, with the `effect`, for the tree cut into each of `counts` clusters."""
-    cuts = {count: tree.cut(count) for count in counts}
-    memberships = [(genre, [(count, cut[genre]) for count, cut in cuts.items()]) for genre in tree.genres]
-    schema = "genre STRING, memberships ARRAY<STRUCT<n_clusters INT, cluster INT>>"
+    cuts = reduce(DataFrame.union, [tree.cut(count).selectExpr("*", f"{count} AS n_clusters") for count in counts])
+    memberships = cuts.groupBy("genre").agg(*named(memberships="collect_list(struct(n_clusters, cluster))"))
     return (
-        lookup(by_genre.repartition("user_id"), small_table(by_genre.sparkSession, memberships, schema), "genre")
+        lookup(by_genre, materialise(memberships, "memberships"), "genre")
+        .repartition("user_id")
         .selectExpr("*", "inline(memberships)")
         .groupBy("user_id", "n_clusters", "cluster")
         .agg(*named(**{name: f"sum({name})" for name in _SUMS}))
@@ -114,10 +116,10 @@ def tune_cluster_model(
     `is_chosen`. Those of the other half, which had no say, give `n_scored` genre rows with their
     `rmse_before`, `rmse_after` and `gain`. One cluster is the control: it only refits a user's level.
     """
-    counts = sorted({min(count, max(len(tree.genres), 1)) for count in cluster_counts})
+    counts = sorted({min(count, max(tree.n_genres, 1)) for count in cluster_counts})
     by_genre = materialise(_residual_sums(base, train, movies, held), "genre-residuals")
     gains = _gains(_cluster_sums(by_genre, tree, counts, lam), seed)
     gains, found = materialise_observing(gains, "gains", chosen="max(IF(is_chosen, n_clusters, NULL))")
     chosen = found["chosen"] or 1
     effects = _cluster_sums(by_genre, tree, [chosen], lam).where("n > 0").select("user_id", "cluster", "n", "effect")
-    return ClusterModel(base, tree.cut(chosen), effects), gains
+    return ClusterModel(base, chosen, tree.cut(chosen), effects), gains

@@ -1,27 +1,33 @@
-"""Grouping users by their pattern of ratings across genres, with k-means.
+"""Grouping users by their pattern of ratings across genres, with k-means over all of them.
 
-Starting centres are the best of several k-means++ runs on a sample of fixed size (after Bradley and
-Fayyad, 1998). They are usually so close to final that two passes over all users settle the clusters.
+Centres are seeded by k-means|| (Bahmani et al., 2012): a few passes draw candidates with a chance
+that grows with their distance from those drawn so far, so that even a small, distant group gets one.
+Lloyd's passes then move the centres to the means of their users until few users change cluster.
+Tastes are sparse, so a user costs only as much as the genres that they have rated.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from halfstar.functions.sql import array, named, uniform
-from halfstar.models.vectors import as_lists, as_matrix
-from halfstar.operators.affinity import dense_scores, genre_scores
-from halfstar.sources.scratch import materialise_observing
-from halfstar.sources.tables import small_table
+from halfstar.functions.sql import double, named, uniform
+from halfstar.operators.affinity import genre_scores
+from halfstar.operators.joins import lookup
+from halfstar.operators.ranking import with_positions
+from halfstar.sources.scratch import materialise, materialise_observing, release
 
 TASTE_LAMBDA = 3.0
-SAMPLE_USERS = 10_000
-SAMPLE_RUNS = 8
-SAMPLE_STEPS = 40
+SEEDING_ROUNDS = 3
+CANDIDATES_PER_CLUSTER = 3
+SEEDING_RUNS = 16
 SETTLED_SHARE = 0.02
+# A squared distance below this is rounding noise.
+SAME_TASTE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -32,102 +38,96 @@ class TasteClusters:
     centres: DataFrame
 
 
-def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's nearest centre and its squared distance. Equal points always get the same answer."""
-    distances = np.stack([np.einsum("ij,ij->i", gap, gap) for gap in (points - centre for centre in centres)])
-    return distances.argmin(axis=0), distances.min(axis=0)
+class _Clusters(NamedTuple):
+    sizes: np.ndarray
+    means: np.ndarray
+    n_moved: int
 
 
-def _starting_centres(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
-    random = np.random.default_rng(seed)
+def _user_tastes(scores: DataFrame, genres: DataFrame) -> DataFrame:
+    """`user_id, n, taste`: for each `axis`, or genre, that they have rated, the shrunk deviation from their mean."""
+    user = Window.partitionBy("user_id")
+    cells = lookup(scores, genres, "genre").withColumn("mean", F.sum("total").over(user) / F.sum("n").over(user))
+    taste = f"sort_array(collect_list(struct(axis, round((total - n * mean) / (n + {double(TASTE_LAMBDA)}), 12) AS x)))"
+    return cells.groupBy("user_id").agg(*named(n="sum(n)", taste=taste))
 
-    def one_run() -> np.ndarray:
-        centres = np.repeat(sample[random.integers(len(sample), size=1)], k, axis=0)
-        distances = np.full(len(sample), np.inf)
-        for index in range(1, k):
-            distances = np.minimum(distances, np.square(sample - centres[index - 1]).sum(axis=1))
-            if distances.any():
-                centres[index] = sample[random.choice(len(sample), p=distances / distances.sum())]
-        for _ in range(SAMPLE_STEPS):
-            members = np.eye(k)[(np.square(centres).sum(axis=1) - 2 * sample @ centres.T).argmin(axis=1)]
-            sizes = members.sum(axis=0)[:, None]
-            earlier, centres = centres, np.where(sizes > 0, members.T @ sample / np.maximum(sizes, 1), centres)
-            if np.array_equal(centres, earlier):
-                break
-        return centres
 
-    return min((one_run() for _ in range(SAMPLE_RUNS)), key=lambda centres: _nearest(sample, centres)[1].sum())
+def _nearest(tastes: pa.ListArray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each taste's nearest centre and its squared distance. Equal tastes always get the same answer."""
+    users, (axes, x) = tastes.value_parent_indices(), (field.to_numpy() for field in tastes.flatten().flatten())
+    gaps = np.stack([centre @ centre + np.bincount(users, x * (x - 2 * centre[axes])) for centre in centres])
+    return gaps.argmin(axis=0).astype(np.int32), gaps.min(axis=0)
 
 
-def user_tastes(ratings: DataFrame, movies: DataFrame) -> tuple[list[str], DataFrame]:
-    """The genres, and `user_id, n, taste`: per genre, the shrunk deviation from the user's own mean."""
-    scores = genre_scores(ratings, movies)
-    n_genres = len(scores.names)
+def _assign(tastes: DataFrame, centres: np.ndarray, earlier: np.ndarray | None = None) -> DataFrame:
+    """Add `cluster_id`, the squared `distance` to its centre, and whether the user `moved` since `earlier` centres."""
 
-    def to_tastes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for user_ids, counts, totals in dense_scores(batches, n_genres):
-            n = counts.sum(axis=1)
-            tastes = (totals - counts * (totals.sum(axis=1) / n)[:, None]) / (counts + TASTE_LAMBDA)
-            yield pa.record_batch({"user_id": user_ids, "n": n.astype(np.int64), "taste": as_lists(tastes.round(12))})
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels, distances = _nearest(batch["taste"], centres)
+            moved = labels != (-1 if earlier is None else _nearest(batch["taste"], earlier)[0])
+            names = [*batch.column_names, "cluster_id", "distance", "moved"]
+            yield pa.record_batch([*batch.columns, labels, distances, moved], names)
 
-    return scores.names, scores.cells.mapInArrow(to_tastes, "user_id BIGINT, n BIGINT, taste ARRAY<DOUBLE>")
+    return tastes.mapInArrow(assign, f"{tastes.schema.toDDL()}, cluster_id INT, distance DOUBLE, moved BOOLEAN")
 
 
-def _lloyd_pass(tastes: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> list:
-    """Per cluster in use: `size`, `mean`, how many `moved` in since the `earlier` centres, and its `outlier`."""
-    width = centres.shape[1]
+def _draw_distant(tastes: DataFrame, centres: np.ndarray, n: int, *seeds: int) -> np.ndarray:
+    """Up to `n` different tastes, drawn from all users by their squared distance from the `centres`."""
+    distant = _assign(tastes, centres).where(F.col("distance") > SAME_TASTE)
+    drawn = distant.orderBy(F.expr(f"-ln(1 - {uniform(*seeds, 'user_id')}) / distance")).select("taste").take(n)
+    points = np.zeros((len(drawn), centres.shape[1]))
+    for point, (taste,) in zip(points, drawn, strict=True):
+        point[[cell.axis for cell in taste]] = [cell.x for cell in taste]
+    return np.unique(points, axis=0)
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = as_matrix(batch["taste"], width)
-            (labels, distances), (earlier_labels, _) = _nearest(points, centres), _nearest(points, earlier)
-            used = np.unique(labels)
-            members = labels == used[:, None]
-            farthest = np.where(members, distances, -1).argmax(axis=1)
-            yield pa.record_batch(
-                {
-                    "cluster": used,
-                    "size": members.sum(axis=1),
-                    "moved": (members & (labels != earlier_labels)).sum(axis=1),
-                    "total": as_lists(members @ points),
-                    "reach": distances[farthest],
-                    "outlier": as_lists(points[farthest]),
-                }
-            )
-
-    schema = "cluster BIGINT, size BIGINT, moved BIGINT, total ARRAY<DOUBLE>, reach DOUBLE, outlier ARRAY<DOUBLE>"
-    figures = named(
-        size="sum(size)",
-        moved="sum(moved)",
-        mean=array(f"sum(total[{i}]) / sum(size)" for i in range(width)),
-        outlier="max(struct(reach, outlier AS taste))",
-    )
-    return tastes.select("taste").mapInArrow(partial_sums, schema).groupBy("cluster").agg(*figures).collect()
 
+def _lloyd_pass(tastes: DataFrame, centres: np.ndarray, earlier: np.ndarray | None = None) -> _Clusters:
+    """The size and mean of each centre's cluster. A user is counted at the first cell of their taste."""
+    cells = _assign(tastes, centres, earlier).selectExpr("cluster_id", "moved", "posexplode(taste) AS (place, cell)")
+    totals = named(total="sum(cell.x)", size="count_if(place = 0)", moved="count_if(place = 0 AND moved)")
+    table = cells.groupBy("cluster_id", "cell.axis").agg(*totals).toArrow()
+    cluster, axis, total, size, moved = (column.to_numpy() for column in table.columns)
+    sizes, means = np.bincount(cluster, size, len(centres)), np.zeros_like(centres)
+    means[cluster, axis] = total / sizes[cluster]
+    return _Clusters(sizes, means, moved.sum())
 
-def _assign(tastes: DataFrame, centres: np.ndarray) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            labels, _ = _nearest(as_matrix(batch["taste"], centres.shape[1]), centres)
-            yield batch.select(["user_id", "n"]).append_column("cluster_id", pa.array(labels, pa.int32()))
 
-    return tastes.mapInArrow(label, "user_id BIGINT, n BIGINT, cluster_id INT")
+def _recluster(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, list]:
+    """The cost and centres of one weighted k-means++ run over the candidates."""
+
+    def gaps(centres: np.ndarray) -> np.ndarray:
+        return np.stack([np.square(points - centre).sum(axis=1) for centre in centres])
 
+    centres = points[random.choice(len(points), 1, p=weights / weights.sum())]
+    while len(centres) < k and (chances := weights * gaps(centres).min(axis=0)).any():
+        centres = np.vstack([centres, points[random.choice(len(points), p=chances / chances.sum())]])
+    cost = np.inf
+    while (lower := weights @ gaps(centres).min(axis=0)) < cost:
+        cost, labels = lower, gaps(centres).argmin(axis=0)
+        centres = [np.average(points, axis=0, weights=weights * (labels == label)) for label in np.unique(labels)]
+    return cost, centres
 
-def _settle(tastes: DataFrame, centres: np.ndarray, max_passes: int) -> tuple[np.ndarray, list]:
+
+def _starting_centres(tastes: DataFrame, n_genres: int, k: int, seed: int) -> np.ndarray:
+    candidates = np.zeros((1, n_genres))
+    for turn in range(SEEDING_ROUNDS):
+        candidates = np.vstack([candidates, _draw_distant(tastes, candidates, CANDIDATES_PER_CLUSTER * k, seed, turn)])
+    (sizes, means, _), random = _lloyd_pass(tastes, candidates), np.random.default_rng(seed)
+    runs = (_recluster(means[sizes > 0], sizes[sizes > 0], k, random) for _ in range(SEEDING_RUNS))
+    return np.array(min(runs, key=lambda run: run[0])[1])
+
+
+def _settle(tastes: DataFrame, centres: np.ndarray, k: int, max_passes: int) -> tuple[np.ndarray, _Clusters]:
     """Centres, and their clusters, such that few users would move if the clusters' means took over."""
-    earlier, earlier_clusters = centres, None
-    for _ in range(max_passes):
+    earlier, settled = None, None
+    for turn in range(max_passes):
         clusters = _lloyd_pass(tastes, centres, earlier)
-        if earlier_clusters and sum(c.moved for c in clusters) <= SETTLED_SHARE * sum(c.size for c in clusters):
-            return earlier, earlier_clusters
-        earlier, earlier_clusters, centres = centres, clusters, centres.copy()
-        for cluster in clusters:
-            centres[cluster.cluster] = cluster.mean
-        unused = sorted(set(range(len(centres))) - {cluster.cluster for cluster in clusters})
-        outliers = sorted((cluster.outlier for cluster in clusters if cluster.outlier.reach > 1e-20), reverse=True)
-        for index, outlier in zip(unused, outliers, strict=False):
-            centres[index], earlier_clusters = outlier.taste, None
+        if settled and clusters.n_moved <= SETTLED_SHARE * clusters.sizes.sum():
+            return earlier, settled
+        earlier, settled, centres = centres, clusters if turn else None, clusters.means[clusters.sizes > 0]
+        if len(centres) < k and len(further := _draw_distant(tastes, centres, k - len(centres), turn)):
+            centres, settled = np.vstack([centres, further]), None
     raise RuntimeError(f"The taste clusters have not settled after {max_passes} passes.")
 
 
@@ -135,13 +135,19 @@ def cluster_users(
     ratings: DataFrame, movies: DataFrame, k: int = 8, seed: int = 1, max_passes: int = 100
 ) -> TasteClusters:
     """Put every user with genre rows into one of `k` clusters of similar taste."""
-    genres, tastes = user_tastes(ratings, movies)
-    tastes, users = materialise_observing(tastes, "tastes", n="count(*)")
-    drawn = tastes.where(f"{uniform(seed, 'user_id')} * {users['n']} < {SAMPLE_USERS}")
-    sample = drawn.toArrow().sort_by("user_id")["taste"].combine_chunks()
-    centres, clusters = np.zeros((k, len(genres))), []
-    if len(sample):
-        centres, clusters = _settle(tastes, _starting_centres(as_matrix(sample, len(genres)), k, seed), max_passes)
-    means = [(c.cluster, c.size, genre, mean) for c in clusters for genre, mean in zip(genres, c.mean, strict=True)]
-    schema = "cluster_id INT, n_users BIGINT, genre STRING, mean_taste DOUBLE"
-    return TasteClusters(_assign(tastes, centres), small_table(ratings.sparkSession, means, schema))
+    scores = materialise(genre_scores(ratings, movies), "genre-scores")
+    genres = with_positions(scores.select("genre").distinct(), [], ["genre"])
+    genres, seen = materialise_observing(genres.selectExpr("genre", "position - 1 AS axis"), "genres", n="count(*)")
+    tastes = materialise(_user_tastes(scores, genres), "tastes")
+    release(scores)
+    centres = means = np.zeros((0, 0))
+    sizes = np.zeros(0)
+    if seen["n"]:
+        centres, (sizes, means, _) = _settle(tastes, _starting_centres(tastes, seen["n"], k, seed), k, max_passes)
+    cluster, axis = np.indices(means.shape, np.int32).reshape(2, -1)
+    cells = {"cluster_id": cluster, "n_users": sizes[cluster].astype(int), "axis": axis, "mean_taste": means.ravel()}
+    described = ratings.sparkSession.createDataFrame(pa.table(cells)).where("n_users > 0").join(genres, "axis")
+    return TasteClusters(
+        _assign(tastes, centres).select("user_id", "n", "cluster_id"),
+        described.select("cluster_id", "n_users", "genre", "mean_taste"),
+    )

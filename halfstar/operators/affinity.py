@@ -1,121 +1,31 @@
 """What each user thinks of each genre, and which genres are liked by the same users."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from halfstar.functions.sql import named
-from halfstar.operators.catalogue import entry_keys, genre_catalogue, rated
-from halfstar.operators.joins import lookup
+from halfstar.operators.catalogue import entry_keys, explode_genres, rated
 from halfstar.operators.totals import rating_totals
 from halfstar.sources.scratch import measured
 
-MAX_GENRES = 2000
-
-
-def genre_names(movies: DataFrame) -> list[str]:
-    """The catalogue's genres in code point order. Raises if they are too many for a dense matrix."""
-    names = genre_catalogue(movies).selectExpr("explode(genre_list) AS genre").distinct()
-    found = [row.genre for row in names.orderBy("genre").take(MAX_GENRES + 1)]
-    if len(found) > MAX_GENRES:
-        raise ValueError(f"The catalogue has over {MAX_GENRES} genres; is its genres column free text?")
-    return found
-
-
-@dataclass(frozen=True)
-class GenreScores:
-    """`cells` of `user_id, genre, n, total`, each user's in a run. `genre` is an index into `names`."""
-
-    names: list[str]
-    cells: DataFrame
-
-
-def genre_scores(ratings: DataFrame, movies: DataFrame) -> GenreScores:
-    """Total each user's genre rows by genre. However active a user is, they end up with one row per genre."""
-    names, keys = genre_names(movies), entry_keys(movies)
-    vocabulary = F.lit(names).cast("array<string>")
-    indices = F.transform("genre_list", lambda name: (F.array_position(vocabulary, name) - 1).cast("int"))
-    entries = measured(genre_catalogue(movies).select(*keys, indices.alias("genre_indices")), "genre-indices")
-    rows = lookup(rated(ratings), entries, keys, "inner").selectExpr(
-        "user_id", "rating", "explode(genre_indices) AS genre"
-    )
-    cells = rating_totals(rows, ["user_id", "genre"]).select("user_id", "genre", "n", "total")
-    return GenreScores(names, cells.repartition("user_id").sortWithinPartitions("user_id"))
-
-
-def dense_scores(batches: Iterator[pa.RecordBatch], n_genres: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """A partition of score cells as blocks of whole users: their ids, and counts and totals by genre."""
-
-    def dense(cells: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        user_ids, rows = np.unique(cells["user_id"].to_numpy(), return_inverse=True)
-        counts, totals = np.zeros((2, len(user_ids), n_genres))
-        at = rows, cells["genre"].to_numpy()
-        counts[at], totals[at] = cells["n"].to_numpy(), cells["total"].to_numpy()
-        return user_ids, counts, totals
-
-    unfinished = []
-    for batch in batches:
-        cells = pa.concat_batches([*unfinished, batch])
-        user_ids = cells["user_id"].to_numpy()
-        last_user = np.searchsorted(user_ids, user_ids[-1])
-        unfinished = [cells.slice(last_user)]
-        yield dense(cells.slice(0, last_user))
-    yield from map(dense, unfinished)
-
 
-def _pair_moments(batches: Iterator[pa.RecordBatch], n_genres: int) -> Iterator[pa.RecordBatch]:
-    """One partition's moments. Cell (a, b) describes the scores for a of the users who also have b."""
-    users, sums, squares, products = np.zeros((4, n_genres, n_genres))
-    lowest, highest = np.full_like(users, np.inf), np.full_like(users, -np.inf)
-    for _, counts, totals in dense_scores(batches, n_genres):
-        present, means = np.sign(counts), totals / np.maximum(counts, 1)
-        users += present.T @ present
-        sums += means.T @ present
-        squares += np.square(means).T @ present
-        products += means.T @ means
-        means[counts == 0] = np.nan
-        for genre in range(n_genres):
-            shared = means[counts[:, genre] > 0]
-            lowest[:, genre] = np.fmin(lowest[:, genre], np.fmin.reduce(shared, initial=np.inf))
-            highest[:, genre] = np.fmax(highest[:, genre], np.fmax.reduce(shared, initial=-np.inf))
-    a, b = np.nonzero(np.triu(users))
-    moments = {"a": a, "b": b, "n": users[a, b], "products": products[a, b]}
-    for name, matrix in {"sum": sums, "squares": squares, "lowest": lowest, "highest": highest}.items():
-        moments |= {f"{name}_a": matrix[a, b], f"{name}_b": matrix[b, a]}
-    yield pa.record_batch(moments)
+def genre_scores(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """`user_id, genre, n, total` of the genre rows. A user has a row only for the genres that they have rated."""
+    rows = explode_genres(rated(ratings).select("user_id", *entry_keys(movies), "rating"), movies)
+    return rating_totals(rows, ["user_id", "genre"]).select("user_id", "genre", "n", "total")
 
 
-def genre_correlation_matrix(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """`genre_a <= genre_b, n_users, correlation` of users' mean ratings, over the users who have both.
+def correlate(scores: DataFrame) -> DataFrame:
+    """`genre_a < genre_b, n_users, correlation` of users' mean ratings, over the users who have both.
 
-    Each task reduces its users to genre-by-genre moments with matrix products, so the pairs of
-    genres that a user has rated never become rows.
+    Only a user's own genres are paired, and the pairs are summed in the task that makes them.
     """
-    scores = genre_scores(ratings, movies)
-    n_genres = len(scores.names)
-    sided = [f"{name}_{side} DOUBLE" for name in ("sum", "squares", "lowest", "highest") for side in "ab"]
-    moments = scores.cells.mapInArrow(
-        lambda batches: _pair_moments(batches, n_genres),
-        ", ".join(["a BIGINT, b BIGINT, n DOUBLE, products DOUBLE", *sided]),
-    )
-    spread_a, spread_b = (f"(sum(squares_{side}) - pow(sum(sum_{side}), 2) / sum(n))" for side in "ab")
-    covariation = "sum(products) - sum(sum_a) * sum(sum_b) / sum(n)"
-    defined = "sum(n) >= 3 AND min(lowest_a) < max(highest_a) AND min(lowest_b) < max(highest_b)"
-    pairs = moments.groupBy("a", "b").agg(
-        *named(
-            n_users="CAST(sum(n) AS BIGINT)",
-            correlation=f"IF({defined}, try_divide({covariation}, sqrt(greatest({spread_a} * {spread_b}, 0))), NULL)",
-        )
-    )
-    return pairs.withColumn("names", F.lit(scores.names).cast("array<string>")).selectExpr(
-        "names[a] AS genre_a", "names[b] AS genre_b", "n_users", "correlation"
-    )
+    a, b = (scores.selectExpr("user_id", f"genre AS genre_{side}", f"total / n AS {side}") for side in "ab")
+    defined = "count(*) >= 3 AND min(a) < max(a) AND min(b) < max(b)"
+    pearson = "try_divide(covar_pop(a, b), sqrt(var_pop(a) * var_pop(b)))"
+    pairs = a.join(b.hint("merge"), "user_id").where("genre_a < genre_b").groupBy("genre_a", "genre_b")
+    return pairs.agg(*named(n_users="count(*)", correlation=f"IF({defined}, {pearson}, NULL)"))
 
 
 def genre_correlations(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """The correlation of every two different genres that some user has both rated."""
-    return genre_correlation_matrix(ratings, movies).where("genre_a != genre_b")
+    return correlate(measured(genre_scores(ratings, movies), "genre-scores"))

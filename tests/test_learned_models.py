@@ -5,20 +5,22 @@ from itertools import combinations, product
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from halfstar.functions.sql import uniform
 from halfstar.models.cluster_effects import ClusterModel
 from halfstar.models.evaluation import rmse
 from halfstar.models.factors import FactorModel
 from halfstar.models.features import FeatureModel
-from halfstar.models.genre_clusters import average_linkage, cluster_genres
+from halfstar.models.genre_clusters import GenreTree, average_linkage, cluster_genres
 from halfstar.models.ridge import ridge_by
-from halfstar.queries import learning, profiling, profiling_sql
+from halfstar.queries import learning, profiling_sql
 from halfstar.queries.shared_sql import FEED, HISTORY, fitted, grid, scored
 from halfstar.queries.shared_sql import genre_rows as genre_rows_sql
 from halfstar.sources.tables import read_table, read_tables, small_table
 from tests.made_up import write_tables
-from tests.support import additive_predictions, assert_same_rows, genre_rows, root_mean_square, rows, run_sql
+from tests.support import additive_predictions, genre_rows, root_mean_square, rows, run_sql
 
 
 def by_message(predictions):
@@ -60,35 +62,55 @@ def test_features_score_newcomers_without_losing_accuracy(session, data, request
     assert by_message(reloaded).prediction.equals(found.prediction)
 
 
-def test_users_may_straddle_arrow_batches(spark, awkward_data):
-    session = spark.newSession()
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
-    assert_same_rows(
-        profiling.genre_correlations(session, awkward_data), run_sql(awkward_data, profiling_sql.GENRE_CORRELATIONS)
-    )
-
-
-def test_equal_distances_merge_in_name_order():
-    tree = average_linkage(["a", "b", "c", "d"], np.ones((4, 4)))
-    assert tree.merges == [(1, "a", "b", 1, 2), (2, "a", "c", 1, 3), (3, "a", "d", 1, 4)]
-    assert tree.cut(3) == {"a": 0, "b": 0, "c": 1, "d": 2}
-
-
-@pytest.mark.parametrize("data", ["small_data", "awkward_data"])
-def test_genre_tree_matches_naive_average_linkage(spark, data, request):
-    folder = request.getfixturevalue(data)
-    pairs = run_sql(folder, profiling_sql.GENRE_CORRELATIONS).to_pandas().dropna()
-    correlation = {frozenset(pair[:2]): pair[3] for pair in pairs.itertuples(index=False)}
-    clusters, expected = {genre: [genre] for genre in sorted(set(genre_rows(folder).genre))}, []
+def naive_average_linkage(genres, correlation):
+    """Every merge, and the clusters that are left after it."""
+    clusters = {genre: [genre] for genre in genres}
 
     def distance(names):
         return np.mean([1 - correlation.get(frozenset(pair), 0) for pair in product(*map(clusters.get, names))])
 
-    while len(clusters) > 1:
+    for step in range(1, len(genres)):
         a, b = min(combinations(clusters, 2), key=lambda names: round(distance(names), 9))
         gap = pytest.approx(distance((a, b)), abs=1e-9)
-        clusters[a] += clusters.pop(b)
-        expected.append((len(expected) + 1, a, b, gap, len(clusters[a])))
+        clusters[a] = clusters[a] + clusters.pop(b)
+        yield (step, a, b, gap, len(clusters[a])), list(clusters.values())
+
+
+def tree_of(spark, genres, correlation):
+    ranks = small_table(spark, [(genre, rank) for rank, genre in enumerate(genres)], "genre STRING, rank BIGINT")
+    pairs = np.array([list(map(genres.index, pair)) for pair in correlation], int).reshape(-1, 2)
+    return GenreTree(ranks, len(genres), list(average_linkage(len(genres), pairs, np.array([*correlation.values()]))))
+
+
+def test_equal_distances_merge_in_name_order(spark):
+    tree = tree_of(spark, "abcd", {})
+    assert rows(tree.table()) == [(1, "a", "b", 1, 2), (2, "a", "c", 1, 3), (3, "a", "d", 1, 4)]
+    assert dict(tree.cut(3).collect()) == {"a": 0, "b": 0, "c": 1, "d": 2}
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.dictionaries(st.frozensets(st.integers(0, 7), min_size=2, max_size=2), st.sampled_from([-1, -0.5, 0, 0.5])))
+def test_merging_by_runs_matches_naive_average_linkage(correlation):
+    pairs = np.array(list(map(list, correlation)), int).reshape(-1, 2)
+    runs = average_linkage(8, pairs, np.array(list(correlation.values()), float))
+    merges = [(step + i, a, b + i, gap, size + i) for step, a, b, count, gap, size in runs for i in range(count)]
+    assert merges == [merge for merge, _ in naive_average_linkage(range(8), correlation)]
+
+
+def test_every_cut_has_the_clusters_that_were_left(spark):
+    correlation = {frozenset("cf"): 0.9, frozenset("bf"): 0.5, frozenset("ab"): -0.5}
+    tree = tree_of(spark, "abcdefgh", correlation)
+    for _, clusters in naive_average_linkage("abcdefgh", correlation):
+        expected = {genre: number for number, cluster in enumerate(clusters) for genre in cluster}
+        assert dict(tree.cut(len(clusters)).collect()) == expected
+
+
+@pytest.mark.parametrize(("session", "data"), [("spark", "small_data"), ("spark_at_scale", "awkward_data")])
+def test_genre_tree_matches_naive_average_linkage(session, data, request):
+    spark, folder = request.getfixturevalue(session), request.getfixturevalue(data)
+    pairs = run_sql(folder, profiling_sql.GENRE_CORRELATIONS).to_pandas().dropna()
+    correlation = {frozenset(pair[:2]): pair[3] for pair in pairs.itertuples(index=False)}
+    expected = [merge for merge, _ in naive_average_linkage(sorted(set(genre_rows(folder).genre)), correlation)]
     assert rows(learning.genre_cluster_tree(spark, folder)) == expected
 
 
@@ -105,7 +127,7 @@ def test_cluster_effects_match_pandas_and_lower_the_error(spark, small_data, tmp
     judging = messages.where(f"{uniform(1, 'user_id')} >= 0.5")
     judges = held.user_id.isin(judging.toPandas().user_id)
     for row in gains:
-        cut = tree.cut(row.n_clusters)
+        cut = dict(tree.cut(row.n_clusters).collect())
         groups = train.groupby(["user_id", train.genre.map(cut)]).e
         effects = (groups.sum() / (groups.size() + 13)).reindex([held.user_id, held.genre.map(cut)], fill_value=0)
         after = held.e - effects.to_numpy()
@@ -120,6 +142,11 @@ def test_cluster_effects_match_pandas_and_lower_the_error(spark, small_data, tmp
     assert rmse(stored.predict(judging, movies)).first().rmse == pytest.approx(chosen.rmse_after)
 
 
+def tastes_of(data):
+    cells = (data.rating - data.groupby("user_id").rating.transform("mean")).groupby([data.user_id, data.genre])
+    return (cells.sum() / (cells.size() + 3)).unstack(fill_value=0)
+
+
 def within_cluster_squares(tastes, labels):
     return np.square(tastes - tastes.groupby(labels).transform("mean")).to_numpy().sum()
 
@@ -134,8 +161,7 @@ def nearest_mean(tastes, labels):
 def test_taste_clusters_are_settled_and_tight(session, data, request, tmp_path):
     spark, folder = request.getfixturevalue(session), request.getfixturevalue(data)
     data = genre_rows(folder)
-    cells = (data.rating - data.groupby("user_id").rating.transform("mean")).groupby([data.user_id, data.genre])
-    tastes = (cells.sum() / (cells.size() + 3)).unstack(fill_value=0)
+    tastes = tastes_of(data)
     users = learning.user_taste_clusters(spark, folder, str(tmp_path)).toPandas().set_index("user_id").sort_index()
     assert users.n.equals(data.groupby("user_id").size())
     assert set(users.cluster_id) == set(range(8))
@@ -154,11 +180,25 @@ def test_taste_clusters_are_settled_and_tight(session, data, request, tmp_path):
 
 
 @pytest.mark.parametrize(("n_tastes", "n_clusters"), [(3, 3), (8, 8), (11, 8)])
-def test_rare_tastes_that_the_sample_misses_still_get_clusters(spark, tmp_path, monkeypatch, n_tastes, n_clusters):
-    monkeypatch.setattr("halfstar.models.taste_clusters.SAMPLE_USERS", 5)
+def test_rare_tastes_that_seeding_misses_still_get_clusters(spark, tmp_path, monkeypatch, n_tastes, n_clusters):
+    monkeypatch.setattr("halfstar.models.taste_clusters.SEEDING_ROUNDS", 0)
     gaps = [*range(n_tastes), *[0] * 300]
     ratings = [(user, movie, gap * movie / 2, 0) for user, gap in enumerate(gaps) for movie in (0, 1)]
     folder = write_tables(tmp_path, ratings=ratings, movies=[(0, "A", "Noir"), (1, "B", "Farce")])
     users = learning.user_taste_clusters(spark, folder).collect()
     assert len({user.cluster_id for user in users}) == n_clusters
     assert len({user.cluster_id for user in users if gaps[user.user_id] == 0}) == 1
+
+
+def test_a_small_distant_group_among_very_many_users_gets_its_own_cluster(spark, tmp_path):
+    random, groups = np.random.default_rng(5), np.append(np.arange(60_000) % 7, [7, 7, 7])
+    stars = 3 + random.normal(0, 0.1, (len(groups), 3)) + np.outer(np.where(groups == 7, 60, 1), [1, -1, 0])
+    movies = np.column_stack([groups, (groups + 1) % 8, np.full_like(groups, 8)])
+    cells = zip(np.arange(stars.size) // 3, movies.ravel(), stars.ravel(), strict=True)
+    catalogue = [(movie, "A", f"Genre {movie}") for movie in range(9)]
+    folder = write_tables(tmp_path, ratings=[(*cell, 0) for cell in cells], movies=catalogue)
+    tastes = tastes_of(genre_rows(folder))
+    found = learning.user_taste_clusters(spark, folder).toPandas().set_index("user_id").sort_index().cluster_id
+    assert (nearest_mean(tastes, found) == found).mean() >= 0.95
+    assert within_cluster_squares(tastes, found) <= 1.2 * within_cluster_squares(tastes, groups)
+    assert (found == found.iloc[-1]).sum() == 3
