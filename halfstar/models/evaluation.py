@@ -13,11 +13,11 @@ from halfstar.models.genre_fit import FULL_LAMBDA, fit_genre_grid
 from halfstar.models.tuning import SHARED_LAMBDA_SQUARE, candidate_residuals
 from halfstar.operators.catalogue import rated
 from halfstar.operators.profiles import activity_of
+from halfstar.sources.scratch import on_all_cores
 
 # The root mean squared error, in stars, that a model has to stay below.
 TARGET_RMSE = 0.8775
 
-BOOTSTRAP_BUCKETS = 8192
 # A Poisson(1) count beyond this has a probability under 1e-14.
 MAX_POISSON_COUNT = 16
 
@@ -105,26 +105,22 @@ def activity_effects(train: DataFrame, held: DataFrame, lam: float = MOVIE_USER_
 def bootstrap_interval(scored: DataFrame, row_id: str, resamples: int = 400, seed: int = 1) -> DataFrame:
     """`n_scored, rmse` and the 95% bootstrap interval `lo, hi` of the error.
 
-    Rows are first summed in many random buckets, and each bucket enters each resample a Poisson(1)
-    number of times (Chamandy et al., 2012), so the rows are read once whatever the `resamples`. All
-    draws are hashes, starting from the unique `row_id`, and so the same on every run and retry.
+    Each row enters each resample a Poisson(1) number of times (Chamandy et al., 2012). The rows are
+    read once, and each task sums its own per resample before the shuffle. All draws are hashes of the
+    unique `row_id`, and so the same on every run and retry.
     """
-    buckets = (
-        rated(scored)
-        .where("prediction IS NOT NULL")
-        .groupBy(*named(bucket=f"int({uniform(seed, row_id)} * {BOOTSTRAP_BUCKETS})"))
-        .agg(*named(n="count(*)", squares="sum(pow(rating - prediction, 2))"))
-    )
+    rows = rated(scored).where("prediction IS NOT NULL").selectExpr(row_id, "pow(rating - prediction, 2) AS square")
     thresholds = accumulate(math.exp(-1) / math.factorial(count) for count in range(MAX_POISSON_COUNT))
     cases = " ".join(f"WHEN draw < {double(limit)} THEN {count}" for count, limit in enumerate(thresholds))
-    # Resample 0 takes every bucket once, and so measures the error itself.
+    # Resample 0 takes every row once, and so measures the error itself.
     weighted = (
-        buckets.selectExpr("*", f"explode(sequence(0, {resamples})) AS resample")
-        .selectExpr("*", f"{uniform(seed, 'bucket', 'resample')} AS draw")
+        on_all_cores(rows, row_id)
+        .selectExpr("*", f"explode(sequence(0, {resamples})) AS resample")
+        .selectExpr("*", f"{uniform(seed, row_id, 'resample')} AS draw")
         .selectExpr("*", f"CASE WHEN resample = 0 THEN 1 {cases} ELSE {MAX_POISSON_COUNT} END AS times")
     )
     errors = weighted.groupBy("resample").agg(
-        *named(n="sum(times * n)", rmse=root_mean("sum(times * squares)", "sum(times * n)"))
+        *named(n="sum(times)", rmse=root_mean("sum(times * square)", "sum(times)"))
     )
     return errors.selectExpr(
         "coalesce(max(IF(resample = 0, n, NULL)), 0) AS n_scored",

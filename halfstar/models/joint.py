@@ -15,7 +15,7 @@ from halfstar.models.additive import AdditiveModel
 from halfstar.models.fitting import MOVIE_USER_LAMBDA
 from halfstar.operators.joins import RepeatedLookups
 from halfstar.operators.totals import rating_totals, with_global_mean
-from halfstar.sources.scratch import materialise_observing, measured
+from halfstar.sources.scratch import materialise_observing, measured, release
 
 _EQUATION = ["movie_id", "movie_n", "diagonal", "row_sum"]
 _PROGRESS = {"size": "sum(residual * residual / diagonal)", "error_bound": "coalesce(max(abs(residual) / row_sum), 0)"}
@@ -35,7 +35,7 @@ def _solve(pairs: RepeatedLookups, equations: DataFrame, lam: str, tolerance: fl
     """Add to each movie's equation the `effect` that brings its `residual` to zero."""
     start = equations.selectExpr("*", "0D AS effect", "0D AS direction")
     state, progress = materialise_observing(start, "joint", **_PROGRESS)
-    earlier_size, steps = math.inf, 0
+    superseded, earlier_size, steps = state, math.inf, 0
     while progress["error_bound"] > tolerance:
         if steps == max_steps:
             raise RuntimeError(f"The joint fit is only within {progress['error_bound']:.2g} after {steps} steps.")
@@ -47,7 +47,8 @@ def _solve(pairs: RepeatedLookups, equations: DataFrame, lam: str, tolerance: fl
             *state.columns, f"(movie_n + {lam}) * direction - returned AS image"
         )
         applied, along = materialise_observing(applied, "joint", curvature="sum(direction * image)")
-        stride = double(size / along["curvature"])
+        release(superseded)
+        superseded, stride = applied, double(size / along["curvature"])
         state = applied.selectExpr(
             *_EQUATION,
             "direction",

@@ -3,7 +3,7 @@
 The loss is the squared error over genre rows plus lambda times the squared movie, user and genre
 effects. For given user effects, the best movie, genre and year effects are found exactly and
 together, because these overlap too much to be fitted in turn: movie effects are eliminated, which
-leaves a small system with one unknown per genre and per year. The user effects are then improved
+leaves a sparse system with one unknown per genre and per year. The user effects are then improved
 by conjugate gradients, which also copes with a user and a movie tied by very many copies.
 """
 
@@ -11,18 +11,15 @@ import logging
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from halfstar.functions.sql import double, named
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.genre_fit import FULL_LAMBDA, GenreFit
+from halfstar.models.linear import solve_symmetric
 from halfstar.operators.catalogue import genre_catalogue, rated
 from halfstar.operators.joins import RepeatedLookups, lookup
-from halfstar.sources.scratch import materialise_observing
-from halfstar.sources.tables import small_table
-
-MAX_COEFFICIENTS = 500_000
+from halfstar.sources.scratch import materialise_observing, release
 
 _log = logging.getLogger(__name__)
 
@@ -59,13 +56,6 @@ def single_pass_loss(fit: GenreFit, lam: float = FULL_LAMBDA) -> PenalisedFit:
     return PenalisedFit(model, n_rows, squared_error, squared_error + lam * squares)
 
 
-class _SharedEffect(NamedTuple):
-    name: str
-    n: int
-    effect: float
-    loss_removed: float
-
-
 class _CatalogueSide(NamedTuple):
     """Three effect tables, and `offsets`: per movie, the mean of their sum over its genre rows."""
 
@@ -75,14 +65,16 @@ class _CatalogueSide(NamedTuple):
     offsets: DataFrame
     squared_error: float
     penalty: float
+    stored: tuple[DataFrame, ...]
 
 
-def _solve_shared_effects(movie_sums: DataFrame, lam: float) -> list[_SharedEffect]:
-    """The effect of each genre and year, movie effects being free to adapt."""
+def _solve_shared_effects(movie_sums: DataFrame, lam: float) -> DataFrame:
+    """`name, n, target, effect` of each genre and year, movie effects being free to adapt."""
     mass = f"(weight * n + {double(lam)})"
     rows_with_both = """
         CASE WHEN a.name = b.name OR startswith(b.name, 'year:') THEN a.uses
              WHEN startswith(a.name, 'year:') THEN b.uses ELSE 0 END"""
+    penalty = f"IF(name = other AND startswith(name, 'genre:'), {double(lam)}, 0)"
     # The outer product is over one movie's own short list, and is summed before any shuffle.
     equations = (
         movie_sums.selectExpr("*", "explode(shared) AS a")
@@ -95,18 +87,9 @@ def _solve_shared_effects(movie_sums: DataFrame, lam: float) -> list[_SharedEffe
                 target=f"sum(a.uses * residual * {double(lam)} / {mass})",
             )
         )
-        .limit(MAX_COEFFICIENTS + 1)
-        .collect()
+        .selectExpr("name", "other", f"coefficient + {penalty} AS coefficient", "n", "target")
     )
-    if len(equations) > MAX_COEFFICIENTS:
-        raise ValueError("The catalogue has too many genres for a joint fit; is its genres column free text?")
-    own = sorted((row for row in equations if row.name == row.other), key=lambda row: row.name)
-    index = {row.name: position for position, row in enumerate(own)}
-    matrix = np.diag([lam if name.startswith("genre:") else 0.0 for name in index])
-    for row in equations:
-        matrix[index[row.name], index[row.other]] += row.coefficient
-    effects = np.linalg.solve(matrix, [row.target for row in own]).tolist()
-    return [_SharedEffect(row.name, row.n, b, b * row.target) for row, b in zip(own, effects, strict=True)]
+    return solve_symmetric(equations).selectExpr("name", "n", "target", "solution AS effect")
 
 
 def _fit_catalogue_side(residuals: DataFrame, entries: DataFrame, lam: float) -> _CatalogueSide:
@@ -116,18 +99,23 @@ def _fit_catalogue_side(residuals: DataFrame, entries: DataFrame, lam: float) ->
     sums, alone = materialise_observing(
         sums.join(entries, "movie_id"), "movie-sums", loss=f"sum(weight * squares - pow(weight * residual, 2) / {mass})"
     )
-    solved = _solve_shared_effects(sums, lam)
-    shared = small_table(sums.sparkSession, [term[:3] for term in solved], "name STRING, n BIGINT, effect DOUBLE")
+    shared, solved = materialise_observing(
+        _solve_shared_effects(sums, lam),
+        "shared-effects",
+        loss_removed="sum(effect * target)",
+        genre_squares="sum(IF(startswith(name, 'genre:'), effect * effect, 0))",
+    )
+    uses = sums.selectExpr("movie_id", "weight", "n", "residual", "inline(shared)")
     movies = (
-        lookup(sums.selectExpr("movie_id", "weight", "n", "residual", "inline(shared)"), shared.drop("n"), "name")
+        lookup(uses, shared.select("name", "effect"), "name")
         .groupBy("movie_id", "weight", "n", "residual")
         .agg(*named(shared_sum="sum(uses * effect)"))
         .selectExpr("*", f"(weight * residual - n * shared_sum) / {mass} AS effect")
         .selectExpr("movie_id", "weight * n AS n", "effect", "weight", "effect + shared_sum / weight AS offset")
     )
     movies, size = materialise_observing(movies, "movie-effects", squares="sum(effect * effect)")
-    genre_squares = sum(term.effect**2 for term in solved if term.name.startswith("genre:"))
-    penalty = lam * (size["squares"] + genre_squares)
+    release(sums)
+    penalty = lam * (size["squares"] + solved["genre_squares"])
     return _CatalogueSide(
         movies=movies.select("movie_id", "n", "effect"),
         genres=shared.where("name LIKE 'genre:%'").selectExpr("substring(name, 7) AS genre", "n", "effect"),
@@ -135,8 +123,9 @@ def _fit_catalogue_side(residuals: DataFrame, entries: DataFrame, lam: float) ->
             "try_cast(substring(name, 6) AS INT) AS release_year", "n", "effect"
         ),
         offsets=movies.select("movie_id", "weight", "offset"),
-        squared_error=alone["loss"] - sum(term.loss_removed for term in solved) - penalty,
+        squared_error=alone["loss"] - solved["loss_removed"] - penalty,
         penalty=penalty,
+        stored=(movies, shared),
     )
 
 
@@ -191,7 +180,7 @@ def minimise_loss(
     mu, lam = start.model.mu, start.model.lam
     centred = rated(ratings).selectExpr("user_id", "movie_id", f"rating - {double(mu)} AS e")
     entries = genre_catalogue(movies).selectExpr("movie_id", "weight", f"{_SHARED_TERMS} AS shared")
-    trial = _fresh_trial(start.model.effects["user"], "effect")
+    trial, superseded = _fresh_trial(start.model.effects["user"], "effect"), ()
 
     with RepeatedLookups(centred) as rows:
         for passes in range(max_passes):
@@ -205,6 +194,8 @@ def minimise_loss(
                 effects = {"movie": side.movies, "user": users, "genre": side.genres, "year": side.years}
                 joint = PenalisedFit(replace(start.model, effects=effects), start.n_rows, side.squared_error, loss)
                 return min(joint, start, key=lambda fit: fit.loss)
+            release(*side.stored, *superseded)
+            superseded = (gradients,)
             if passes:
                 trial = _next_trial(gradients, totals)
             else:

@@ -8,10 +8,11 @@ from halfstar.models.additive import AdditiveModel
 from halfstar.models.genre_fit import fit_genre_model
 from halfstar.models.joint import fit_jointly
 from halfstar.models.joint_full import minimise_loss, single_pass_loss
+from halfstar.models.linear import solve_symmetric
 from halfstar.queries import modelling, modelling_sql
-from halfstar.sources.tables import read_table, read_tables
+from halfstar.sources.tables import read_table, read_tables, small_table
 from tests.made_up import write_tables
-from tests.support import genre_rows, history, run_sql
+from tests.support import genre_rows, history, rows, run_sql
 
 
 class DenseProblem:
@@ -98,3 +99,25 @@ def test_a_tighter_tolerance_comes_closer_to_the_least_loss(spark, small_data):
     problem = full_problem(small_data)
     least, _ = problem.loss_and_rmse(problem.best())
     assert minimise_loss(ratings, movies, start, tolerance=1e-6).loss == pytest.approx(least, rel=1e-6)
+
+
+def test_a_movie_with_hundreds_of_genres_is_fitted_like_any_other(spark, tmp_path):
+    ratings = [(user, movie, (user * 3 + movie * 5) % 9 / 2, 0) for user in range(10) for movie in range(4)]
+    genres = ["|".join(f"Odd {n}" for n in range(710)), "Noir|Odd 700", "Noir", "Farce|Odd 3"]
+    movies = [(movie, f"Movie ({1990 + movie % 2})", listed) for movie, listed in enumerate(genres)]
+    folder = write_tables(tmp_path, ratings=ratings, movies=movies)
+    problem = full_problem(folder)
+    joint = modelling.joint_full_model(spark, folder, f"{tmp_path}/out").where("method = 'joint'").first()
+    stored = AdditiveModel.load(spark, f"{tmp_path}/out/model").effect_rows().toPandas()
+    assert joint.loss == pytest.approx(problem.loss_and_rmse(by_name(stored))[0], rel=1e-9)
+    assert joint.loss <= 1.001 * problem.loss_and_rmse(problem.best())[0]
+
+
+@pytest.mark.parametrize("block_size", [2, 5])
+def test_the_solution_of_a_system_does_not_depend_on_the_block_size(spark, monkeypatch, block_size):
+    monkeypatch.setattr("halfstar.models.linear.BLOCK_SIZE", block_size)
+    *factors, targets = np.random.default_rng(1).normal(size=(9, 5))
+    matrix = np.transpose(factors) @ factors
+    cells = [(f"x'{i}", f"x'{j}", value, targets[i]) for (i, j), value in np.ndenumerate(matrix)]
+    solved = solve_symmetric(small_table(spark, cells, "name STRING, other STRING, coefficient DOUBLE, target DOUBLE"))
+    np.testing.assert_allclose([row[-1] for row in rows(solved)], np.linalg.solve(matrix, targets))
