@@ -15,7 +15,7 @@ from halfstar.functions.sql import array, double, named
 from halfstar.models.additive import AdditiveModel
 from halfstar.operators.catalogue import entry_keys, rated
 from halfstar.operators.joins import HotKeys, lookup, lookup_wide_totals
-from halfstar.operators.totals import rating_totals, totals_by_movie, with_global_mean
+from halfstar.operators.totals import merge_totals, totals_by_movie, with_global_mean
 
 # The shrinkage that each model uses unless it is tuned.
 MOVIE_LAMBDA = 2.0
@@ -48,17 +48,18 @@ class MovieSums:
         return self.table.selectExpr("movie_id", "movie_n AS n", f"{shrunk('movie', lam)} AS effect")
 
 
-def movie_sums(train: DataFrame, weights: DataFrame | None = None) -> MovieSums:
-    """Sum the ratings of each movie around the global mean, in one pass.
+def movie_sums(train: DataFrame, weights: DataFrame | None = None, totals: DataFrame | None = None) -> MovieSums:
+    """Sum the ratings of each movie around the global mean, in one pass, or in none given their `totals`.
 
     With `weights`, a genre catalogue, the sums run over genre rows. The mean never does.
     """
+    totals = totals_by_movie(train) if totals is None else totals
     if weights is None:
-        totals = rating_totals(train, ["movie_id"]).selectExpr(
+        totals = merge_totals(totals, ["movie_id"]).selectExpr(
             "movie_id", "n", "total", "n AS movie_n", "total AS movie_total"
         )
     else:
-        entries = totals_by_movie(train).join(weights, entry_keys(weights), "left")
+        entries = totals.join(weights, entry_keys(weights), "left")
         plain = named(n="sum(n)", total="sum(total)")
         weighted = named(weight="max(weight)", movie_n="sum(weight * n)", movie_total="sum(weight * total)")
         totals = entries.groupBy("movie_id").agg(*plain, *weighted)

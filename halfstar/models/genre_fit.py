@@ -25,7 +25,7 @@ from halfstar.models.fitting import (
     with_user_sums,
 )
 from halfstar.operators.catalogue import entry_keys, genre_catalogue, rated
-from halfstar.operators.joins import HotKeys, lookup
+from halfstar.operators.joins import HotKeys, HotRatings, lookup
 from halfstar.sources.scratch import is_small, materialise
 
 # The shrinkage used unless it is tuned. It is larger than for plain ratings, as counts are of genre rows.
@@ -47,15 +47,16 @@ class GenreFit:
         """The same fit with its cells computed, for reading more than one result from it."""
         return replace(self, cells=materialise(self.cells, "genre-cells"))
 
-    def errors(self, part: str, by: Sequence[str] = ("lam",), with_year: bool = True) -> DataFrame:
-        """`n_rows, n_scored, squared_error` of the genre rows of `part`, `train` or a held-out set."""
+    def errors(self, part: str | None, by: Sequence[str] = ("lam",), with_year: bool = True) -> DataFrame:
+        """`n_rows, n_scored, squared_error` of the genre rows of `part`: `train`, a held-out set, or all."""
         effect = "b_genre + b_year" if with_year else "b_genre"
         totals = named(
             n_rows="coalesce(sum(n_rows), 0)",
             n_scored=f"coalesce(sum(IF({effect} IS NULL, 0, n)), 0)",
             squared_error=f"sum({squares_around(effect)})",
         )
-        return self.cells.where(self.cells["part"] == part).groupBy(*by).agg(*totals)
+        cells = self.cells.where(self.cells["part"] == part) if part else self.cells
+        return cells.groupBy(*by).agg(*totals)
 
     def model(self, lam: float, with_year: bool = True) -> AdditiveModel:
         """The model at one of the fitted lambdas."""
@@ -114,30 +115,40 @@ def _cells(sums: DataFrame, lams: Sequence[float], b_movie: str = shrunk("movie"
     )
 
 
-def _fit_movies(train: DataFrame, movies: DataFrame) -> tuple[MovieSums, DataFrame, DataFrame]:
+def _fit_movies(
+    train: DataFrame, movies: DataFrame, totals: DataFrame | None = None, hot: HotKeys | None = None
+) -> tuple[MovieSums, DataFrame, DataFrame]:
     """The movie sums over genre rows; the catalogue entries with them; and the training ratings with them."""
     catalogue = genre_catalogue(movies)
-    movie = movie_sums(train, catalogue)
+    movie = movie_sums(train, catalogue, totals)
     entries = lookup(catalogue, movie.table.drop("weight"), "movie_id")
     # Editions of one movie may differ in weight, so their ratings need the entries.
-    return movie, entries, with_movie_sums(train, entries if "edition" in entries.columns else movie.table)
+    return movie, entries, with_movie_sums(train, entries if "edition" in entries.columns else movie.table, hot)
 
 
 def fit_genre_grid(
-    train: DataFrame, movies: DataFrame, lams: Sequence[float], held: Mapping[str, DataFrame]
+    train: DataFrame,
+    movies: DataFrame,
+    lams: Sequence[float],
+    held: Mapping[str, DataFrame],
+    totals: DataFrame | None = None,
+    hot: HotRatings | None = None,
 ) -> GenreFit:
-    """Fit at every lambda and score the named `held` sets, in three passes however many lambdas."""
-    movie, entries, train_rows = _fit_movies(train, movies)
+    """Fit at every lambda and score the named `held` sets, in three passes however many lambdas.
+
+    A caller that has the `totals` of train by movie, or knows the `hot` keys, saves the passes for these.
+    """
+    hot = hot or HotRatings.among(train, *held.values())
+    movie, entries, train_rows = _fit_movies(train, movies, totals, hot.movies)
     keys = entry_keys(movies)
     rows = _labelled_rows({"train": train, **held}, keys)
-    hot_users = HotKeys(rows, "user_id")
     mean_and_user = [f"{double(movie.mu)} + user_sums[{i}] / (user_n + {double(lam)})" for i, lam in enumerate(lams)]
     if len(lams) <= NARROW_LAMBDAS or is_small(movie.table) or movie.table.count() <= MANY_MOVIES:
-        rows = with_user_sums(rows, train_rows, lams, "left", hot_users)
+        rows = with_user_sums(rows, train_rows, lams, "left", hot.users)
         cells = _cells(_residual_sums(rows, keys, mean_and_user).join(entries, keys), lams)
     else:
         # Wide sums per movie would barely combine before the shuffle; genre lists and years are far fewer.
-        rows = with_user_sums(lookup(rows, entries, keys, "inner"), train_rows, lams, "left", hot_users)
+        rows = with_user_sums(lookup(rows, entries, keys, "inner"), train_rows, lams, "left", hot.users)
         predictions = [f"{partly} + {shrunk('movie', lam)}" for partly, lam in zip(mean_and_user, lams, strict=True)]
         cells = _cells(_residual_sums(rows, ["genre_list", "release_year"], predictions), lams, b_movie="0D")
     return GenreFit(movie, partial(user_effects, train_rows), cells)

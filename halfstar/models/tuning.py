@@ -15,7 +15,7 @@ from halfstar.functions.numeric import root_mean, squares_around
 from halfstar.functions.sql import array, double, named
 from halfstar.models.fitting import MovieSums, movie_sums, shrunk, with_movie_sums, with_user_sums
 from halfstar.models.genre_fit import fit_genre_grid
-from halfstar.operators.joins import HotKeys
+from halfstar.operators.joins import HotRatings
 from halfstar.operators.totals import rating_totals
 from halfstar.sources.tables import small_table
 
@@ -90,11 +90,13 @@ def per_candidate(held_rows: DataFrame, lams: Sequence[float]) -> DataFrame:
     )
 
 
-def candidate_residuals(movie: MovieSums, train: DataFrame, held: DataFrame, lams: Sequence[float]) -> DataFrame:
+def candidate_residuals(
+    movie: MovieSums, train: DataFrame, held: DataFrame, lams: Sequence[float], hot: HotRatings | None = None
+) -> DataFrame:
     """`per_candidate` of the held-out ratings whose movie and user occur in `train`."""
-    train_rows, held_rows = with_movie_sums(train, movie.table), with_movie_sums(held, movie.table)
-    hot_users = HotKeys(train.select("user_id").union(held.select("user_id")), "user_id")
-    return per_candidate(with_user_sums(held_rows, train_rows, lams, "inner", hot_users), lams)
+    hot = hot or HotRatings.among(train, held)
+    train_rows, held_rows = (with_movie_sums(rows, movie.table, hot.movies) for rows in (train, held))
+    return per_candidate(with_user_sums(held_rows, train_rows, lams, "inner", hot.users), lams)
 
 
 def shared_lambda_errors(residuals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -103,8 +105,8 @@ def shared_lambda_errors(residuals: DataFrame, by: Sequence[str] = ()) -> DataFr
     return residuals.groupBy(*by, "candidate").agg(*totals)
 
 
-def sweep_movie(movie: MovieSums, held: DataFrame, lams: Sequence[float] = GRIDS.movie) -> DataFrame:
-    """The curve of the movie model. Held-out ratings are totalled per movie before lambdas are tried."""
+def movie_errors(movie: MovieSums, held: DataFrame, lams: Sequence[float]) -> DataFrame:
+    """`lam, n_scored, squared_error` of the movie model. Ratings are totalled per movie before lambdas are tried."""
     candidates = (
         rating_totals(held, ["movie_id"])
         .join(movie.table, "movie_id")
@@ -112,14 +114,23 @@ def sweep_movie(movie: MovieSums, held: DataFrame, lams: Sequence[float] = GRIDS
         .selectExpr("*", f"mu + {shrunk('movie', 'lam')} AS prediction")
     )
     squared_error = squares_around("prediction", total="total")
-    return tuning_curve(candidates.selectExpr("lam", "n AS n_scored", f"{squared_error} AS squared_error"), lam=lams)
+    return candidates.groupBy("lam").agg(*named(n_scored="sum(n)", squared_error=f"sum({squared_error})"))
+
+
+def sweep_movie(movie: MovieSums, held: DataFrame, lams: Sequence[float] = GRIDS.movie) -> DataFrame:
+    """The curve of the movie model."""
+    return tuning_curve(movie_errors(movie, held, lams), lam=lams)
 
 
 def sweep_movie_user(
-    movie: MovieSums, train: DataFrame, held: DataFrame, lams: Sequence[float] = GRIDS.movie_user
+    movie: MovieSums,
+    train: DataFrame,
+    held: DataFrame,
+    lams: Sequence[float] = GRIDS.movie_user,
+    hot: HotRatings | None = None,
 ) -> DataFrame:
     """The curve of the movie and user model, given the `movie_sums` of `train`."""
-    return tuning_curve(shared_lambda_errors(candidate_residuals(movie, train, held, lams)), lam=lams)
+    return tuning_curve(shared_lambda_errors(candidate_residuals(movie, train, held, lams, hot)), lam=lams)
 
 
 def sweep_separately(

@@ -5,7 +5,9 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
+from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,17 +36,26 @@ class HotKeys:
     def __init__(
         self, rows: DataFrame, on: str | Sequence[str], derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> None:
-        self._rows, self._derive = rows, derive
+        self._rows, self._derive, self._lock = rows, derive, Lock()
         self._key = f"xxhash64({', '.join(_names(on))})"
 
-    @cached_property
+    @property
     def pieces(self) -> str | None:
         """SQL for the number of pieces to cut a row's key into, or None if no key is hot."""
+        with self._lock:
+            return self._pieces
+
+    def _counts(self) -> DataFrame | None:
         if is_small(self._rows):
             return None
+        sample = self._derive(self._rows.sample(SAMPLE_FRACTION, seed=0))
+        return sample.groupBy(F.expr(f"{self._key} AS key")).count()
+
+    @cached_property
+    def _pieces(self) -> str | None:
+        if (counts := self._counts()) is None:
+            return None
         slots = 2 * int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        sample = self._derive(self._rows.sample(SAMPLE_FRACTION, seed=0)).selectExpr(f"{self._key} AS key")
-        counts = sample.groupBy("key").count()
         loads = counts.select("key", (F.col("count") * slots / counts.agg(F.sum("count")).scalar()).alias("load"))
         tiers = defaultdict(list)
         for key, load in sorted(loads.where("load > 1").collect()):
@@ -62,6 +73,26 @@ class HotKeys:
         return table.selectExpr("*", f"explode(sequence(0, {self.pieces} - 1)) AS _salt")
 
 
+class CountedHotKeys(HotKeys):
+    """Hot keys from a table that already has each key's exact `count`, so that no rows need be read."""
+
+    def _counts(self) -> DataFrame:
+        return self._rows.selectExpr(f"{self._key} AS key", "count")
+
+
+class HotRatings(NamedTuple):
+    """One estimate of the hot `movies` and one of the hot `users`, for many joins on like ratings to share."""
+
+    movies: HotKeys
+    users: HotKeys
+
+    @classmethod
+    def among(cls, *parts: DataFrame) -> "HotRatings":
+        """The estimates for all of `parts` together."""
+        ratings = reduce(DataFrame.union, [part.select(*RATING_KEYS) for part in parts])
+        return cls(HotKeys(ratings, "movie_id"), HotKeys(ratings, "user_id"))
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
@@ -72,7 +103,8 @@ def lookup(
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), _names(on), how)
-    hot = hot or HotKeys(rows, on)
+    # The planner too goes by the size of the files, and has to be kept from broadcasting on that evidence.
+    table, hot = table.hint("merge") if is_small(table) else table, hot or HotKeys(rows, on)
     if hot.pieces is None:
         return rows.join(table, _names(on), how)
     return hot.salt(rows).join(hot.copies(table), [*_names(on), "_salt"], how).drop("_salt")

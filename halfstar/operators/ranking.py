@@ -76,14 +76,16 @@ def _interpolated(column: str, prob: float) -> str:
     return f"{below} + max({target} - floor({target})) * ({above} - {below})"
 
 
-def exact_quantiles(df: DataFrame, by: Sequence[str], column: str, probs: Mapping[str, float]) -> DataFrame:
+def exact_quantiles(
+    df: DataFrame, by: Sequence[str], column: str, probs: Mapping[str, float], weight: str = "1"
+) -> DataFrame:
     """One row per group: `n`, its number of non-null values, and one column per entry of `probs`.
 
     The quantile p is interpolated linearly at position 1 + p * (size - 1): type 7 of Hyndman and
     Fan (1996). Spark's `percentile` holds a group's distinct values in one task, so it is used only
-    once these are known to be few.
+    once these are known to be few. A row with a `weight` stands for so many.
     """
-    values = df.where(f"{column} IS NOT NULL").groupBy(*by, column).agg(*named(_copies="count(*)"))
+    values = df.where(f"{column} IS NOT NULL").groupBy(*by, column).agg(*named(_copies=f"sum({weight})"))
     values = measured(values, "value-counts")
     if is_small(values):
         percentiles = f"percentile({column}, {array(map(double, probs.values()))}, _copies)"

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from halfstar.queries.registry import all_queries
+from tests.made_up import write_tables
 from tests.support import plan_of
 
 COLUMNS_READ = {
@@ -42,3 +43,11 @@ def test_tables_that_are_not_small_are_joined_with_salt_instead_of_broadcast(spa
     plan = plan_of(all_queries()[name](spark_at_scale, awkward_data))
     assert "Broadcast" not in plan
     assert "_salt" in plan
+
+
+@pytest.mark.parametrize(("title_length", "is_broadcast"), [(10, True), (20_000, False)])
+def test_long_shared_titles_are_not_broadcast_though_their_file_is_small(spark, tmp_path, title_length, is_broadcast):
+    movies = [(movie, "x" * title_length, "Noir") for movie in range(2000)]
+    enriched = all_queries()["enrich_ratings"](spark, write_tables(tmp_path, ratings=[(1, 1, 4.0, 0)], movies=movies))
+    assert len(enriched.collect()[0].title) == title_length
+    assert ("Broadcast" in plan_of(enriched)) == is_broadcast
