@@ -18,6 +18,8 @@ from halfstar.operators.totals import genre_row_totals, totals_by_movie, totals_
 from halfstar.sources.scratch import measured
 
 ACTIVITY_STEP = 10
+# Where the axis of the activity chart ends.
+MAX_ACTIVITY = 1000
 POPULARITY_BIN_WIDTH = 1000
 FIVE_NUMBERS = (0.0, 0.25, 0.5, 0.75, 1.0)
 SKETCH_ACCURACY = 10_000
@@ -94,7 +96,7 @@ def activity_profile(user_totals: DataFrame) -> DataFrame:
     return user_profile(user_totals).groupBy("activity").agg(*figures)
 
 
-def user_activity_bands(user_totals: DataFrame, max_activity: int = 1000) -> DataFrame:
+def user_activity_bands(user_totals: DataFrame, max_activity: int = MAX_ACTIVITY) -> DataFrame:
     """The activity profile up to the end of a chart's axis, with error bands."""
     shown = activity_profile(user_totals).where(f"activity <= {max_activity}")
     return shown.select("*", *error_band("mean_rating", "se"))

@@ -49,8 +49,10 @@ def _residual_sd(x: np.ndarray, y: np.ndarray, neighbours: int) -> float:
     return float(np.sqrt(squares / freedom))
 
 
-def smooth_trend(series: DataFrame, by: Sequence[str], span: float = 0.75, points: int = 80) -> DataFrame:
-    """Per series of `x, y`: `point_no, x, fit` on an even grid, with the 95% band `lo, hi`.
+def smooth_trend(
+    series: DataFrame, by: Sequence[str], span: float = 0.75, points: int = 80, with_band: bool = True
+) -> DataFrame:
+    """Per series of `x, y`: `point_no, x, fit` on an even grid, and if wanted the 95% band `lo, hi`.
 
     Each series is fitted in one task, so pass aggregates on a calendar axis, whose length is bounded
     by the calendar and not by the data. `span` is the share of a series that each local fit sees.
@@ -63,13 +65,14 @@ def smooth_trend(series: DataFrame, by: Sequence[str], span: float = 0.75, point
         grid = x[0] + np.arange(points) * (x[-1] - x[0]) / (points - 1)
         rows = np.vstack(list(_coefficients(x, grid, neighbours)))
         fit = rows @ y
-        margin = CONFIDENCE_Z * _residual_sd(x, y, neighbours) * np.linalg.norm(rows, axis=1)
         curve = {"point_no": np.arange(points, dtype=np.int32), "x": grid, "fit": fit}
-        curve |= {"lo": fit - margin, "hi": fit + margin}
+        if with_band:
+            margin = CONFIDENCE_Z * _residual_sd(x, y, neighbours) * np.linalg.norm(rows, axis=1)
+            curve |= {"lo": fit - margin, "hi": fit + margin}
         labels = {name: pa.repeat(value, points) for name, value in zip(by, key, strict=True)}
         return pa.table(labels | {name: pa.array(values, from_pandas=True) for name, values in curve.items()})
 
     known = series.where("x IS NOT NULL AND y IS NOT NULL").selectExpr(*by, "double(x) AS x", "double(y) AS y")
     label_fields = [f"{name} {kind}" for name, kind in known.dtypes[: len(by)]]
-    schema = ", ".join([*label_fields, "point_no INT, x DOUBLE, fit DOUBLE, lo DOUBLE, hi DOUBLE"])
+    schema = ", ".join([*label_fields, "point_no INT, x DOUBLE, fit DOUBLE", *["lo DOUBLE, hi DOUBLE"] * with_band])
     return known.groupBy(*by).applyInArrow(smooth, schema)

@@ -1,18 +1,29 @@
 """Rating volume and mean rating over time, counted over genre rows."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from halfstar.functions.sql import double
 from halfstar.operators.smoothing import smooth_trend
 from halfstar.operators.totals import genre_row_totals, week_totals
 
-# The value ranges of the trend charts. Points outside them don't enter a smoothed curve.
-WEEKLY_COUNT_RANGE = (0, 150_000)
-MEAN_RATING_RANGE = (3, 4.25)
-
 Range = tuple[float, float]
 
 
+class Axes(NamedTuple):
+    """The value ranges of the trend charts. Points outside them don't enter a smoothed curve.
+
+    The weekly count suits some ten million ratings; widen it for more.
+    """
+
+    weekly_count: Range = (0, 150_000)
+    mean_rating: Range = (3, 4.25)
+
+
+AXES = Axes()
+
+
 def trend_figures(totals: DataFrame, period: str) -> DataFrame:
     """Finish per-period totals into `n` and `mean_rating`."""
     return totals.selectExpr(period, "n", "total / n AS mean_rating")
@@ -38,24 +49,23 @@ def _series(trend: DataFrame, axis: str, x: str, **values: str) -> DataFrame:
     return points.where("x IS NOT NULL AND y IS NOT NULL")
 
 
-def weekly_series(
-    trend: DataFrame, count_range: Range = WEEKLY_COUNT_RANGE, mean_range: Range = MEAN_RATING_RANGE
-) -> DataFrame:
+def weekly_series(trend: DataFrame, axes: Axes = AXES) -> DataFrame:
     """A weekly trend as the chart series `count` and `mean`, with `x` in days since 1970."""
-    count, mean = _within("n", count_range), _within("mean_rating", mean_range)
+    count, mean = _within("n", axes.weekly_count), _within("mean_rating", axes.mean_rating)
     return _series(trend, "week", "unix_date(rating_week)", count=count, mean=mean)
 
 
-def release_series(trend: DataFrame, mean_range: Range = MEAN_RATING_RANGE) -> DataFrame:
+def release_series(trend: DataFrame, axes: Axes = AXES) -> DataFrame:
     """A release trend as the chart series `log_count` and `mean`, with the year as `x`."""
-    return _series(trend, "release", "release_year", log_count="log10(n)", mean=_within("mean_rating", mean_range))
+    mean = _within("mean_rating", axes.mean_rating)
+    return _series(trend, "release", "release_year", log_count="log10(n)", mean=mean)
 
 
 def trend_curves(series: DataFrame) -> DataFrame:
     """The smoothed curve of each series on one axis: `series, point_no, x, fit`."""
-    return smooth_trend(series, ["series"]).drop("lo", "hi")
+    return smooth_trend(series, ["series"], with_band=False)
 
 
-def trend_bands(weekly: DataFrame, by_release: DataFrame) -> DataFrame:
+def trend_bands(weekly: DataFrame, by_release: DataFrame, axes: Axes = AXES) -> DataFrame:
     """All four smoothed curves with their confidence bands, by `axis` and `series`."""
-    return smooth_trend(weekly_series(weekly).union(release_series(by_release)), ["axis", "series"])
+    return smooth_trend(weekly_series(weekly, axes).union(release_series(by_release, axes)), ["axis", "series"])

@@ -65,9 +65,9 @@ def user_count_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profiles.user_count_histogram(_by_user(spark, sf_dir))
 
 
-def user_activity_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
+def user_activity_bands(spark: SparkSession, sf_dir: str, max_activity: int = profiles.MAX_ACTIVITY) -> DataFrame:
     """How users' mean rating and its uncertainty change with how much they rate."""
-    return profiles.user_activity_bands(_by_user(spark, sf_dir))
+    return profiles.user_activity_bands(_by_user(spark, sf_dir), max_activity)
 
 
 def popularity_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -120,16 +120,16 @@ def release_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trends.release_trend(_by_movie(spark, sf_dir), read_table(spark, sf_dir, "movies"))
 
 
-def smooth_weekly_trends(spark: SparkSession, sf_dir: str) -> DataFrame:
+def smooth_weekly_trends(spark: SparkSession, sf_dir: str, axes: trends.Axes = trends.AXES) -> DataFrame:
     """Weekly volume and weekly mean rating as smoothed curves."""
-    return trends.trend_curves(trends.weekly_series(weekly_trend(spark, sf_dir)))
+    return trends.trend_curves(trends.weekly_series(weekly_trend(spark, sf_dir), axes))
 
 
-def smooth_release_trends(spark: SparkSession, sf_dir: str) -> DataFrame:
+def smooth_release_trends(spark: SparkSession, sf_dir: str, axes: trends.Axes = trends.AXES) -> DataFrame:
     """Volume and mean rating over release years as smoothed curves."""
-    return trends.trend_curves(trends.release_series(release_trend(spark, sf_dir)))
+    return trends.trend_curves(trends.release_series(release_trend(spark, sf_dir), axes))
 
 
-def smooth_trend_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
+def smooth_trend_bands(spark: SparkSession, sf_dir: str, axes: trends.Axes = trends.AXES) -> DataFrame:
     """The four smoothed trends with their 95% confidence bands."""
-    return trends.trend_bands(weekly_trend(spark, sf_dir), release_trend(spark, sf_dir))
+    return trends.trend_bands(weekly_trend(spark, sf_dir), release_trend(spark, sf_dir), axes)
