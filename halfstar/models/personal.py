@@ -2,31 +2,34 @@
 
 A movie can't score more for a user than its bias plus the product of their factor lengths. Movies
 are visited in falling order of such a bound, and a user is finished once no remaining movie could
-enter their list (the idea of Teflioudi, Gemulla and Mykytiuk, 2015). Movies are broadcast in blocks
-that grow up to a fixed size. A further block is sent only while some user is unfinished, so most
-of a large catalogue is ruled out without being fetched.
+enter their list (the idea of Teflioudi, Gemulla and Mykytiuk, 2015). Movies meet the unfinished users
+in blocks that grow up to a fixed size. A further block is read only while some user is unfinished, so
+most of a large catalogue is ruled out without being touched.
 """
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import array, double, named
 from halfstar.models.factors import FactorModel
 from halfstar.models.vectors import as_lists, as_matrix
-from halfstar.operators.catalogue import rated
-from halfstar.operators.joins import HotKeys, lookup
+from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import with_positions
-from halfstar.sources.scratch import materialise_observing, measured
+from halfstar.sources.scratch import materialise, materialise_observing, release
+
+# Stars added per e-fold of a movie's ratings. Without them, lists fill with obscure movies that few will watch.
+POPULARITY_WEIGHT = 0.1
 
 FIRST_BLOCK = 4096
 LARGEST_BLOCK = 262_144
+USERS_PER_GROUP = 20_000
 MOVIES_PER_STEP = 128
 LENGTH_STEPS = 8
 
@@ -87,78 +90,109 @@ def _blocks(n_movies: int, size: int) -> Iterator[tuple[int, int]]:
         start, size = start + size, min(4 * size, LARGEST_BLOCK)
 
 
-def _broadcast_block(ranked: DataFrame, start: int, size: int, width: int) -> Broadcast:
-    rows = ranked.where(f"position > {start} AND position <= {start + size + 1}").toArrow().sort_by("position")
-    inside = rows.slice(0, size)
-    block = _Block(
-        movie_ids=inside["movie_id"].to_numpy(),
-        weights=as_matrix(inside["weights"].combine_chunks(), width),
-        promises=np.append(rows["promise"].to_numpy(), -np.inf)[: len(inside) + 1],
-    )
-    return ranked.sparkSession.sparkContext.broadcast(tuple(block))
+def _search_block(users: DataFrame, n_users: int, movies: DataFrame, size: int, k: int) -> DataFrame:
+    """Deal the users into groups of bounded size, and search each in its own copy of the block.
+
+    `movies` are the `size` of the block, and the one after it, which only tells what is left to gain.
+    """
 
+    def search(some_users: pa.Table, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("position")
+        inside = rows.slice(0, size)
+        block = _Block(
+            movie_ids=inside["movie_id"].to_numpy(),
+            weights=as_matrix(inside["weights"].combine_chunks(), len(inside["weights"][0])),
+            promises=np.append(rows["promise"].to_numpy(), -np.inf)[: len(inside) + 1],
+        )
+        batch = pa.record_batch([column.combine_chunks() for column in some_users.columns], some_users.column_names)
+        return pa.table(_search(batch, block, k))
+
+    spark = users.sparkSession
+    n_groups = math.ceil(n_users / USERS_PER_GROUP)
+    tasks = min(n_groups, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    dealt = users.selectExpr("*", f"int(pmod(xxhash64(user_id), {n_groups})) AS lane")
+    copies = movies.selectExpr("*", f"explode(sequence(0, {n_groups - 1})) AS lane")
+    users, movies = (side.repartition(4 * tasks, "lane").groupBy("lane") for side in (dealt, copies))
+    return users.cogroup(movies).applyInArrow(search, _STATE_SCHEMA)
+
+
+def _seen_by_block(ratings: DataFrame, ranked: DataFrame, blocks: list[tuple[int, int]]) -> DataFrame:
+    """Stored by each block's `start`: the offsets in it that each user has `seen`. No user is left out."""
+    starts = " ".join(f"WHEN position > {start} THEN {start}L" for start, _ in reversed(blocks))
+    offsets = (
+        lookup(ratings, ranked.select("movie_id", "position"), "movie_id")
+        .selectExpr("user_id", "IF(rating IS NULL, NULL, position) AS position")
+        .selectExpr("*", f"CASE {starts} WHEN position IS NULL THEN 0L END AS start")
+        .groupBy("user_id", "start")
+    )
+    return materialise(offsets.agg(*named(seen="collect_set(int(position - start - 1))")), "seen", None, ["start"])
 
-def _search_block(users: DataFrame, block: Broadcast, k: int) -> DataFrame:
-    def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_search(batch, _Block(*block.value), k) for batch in batches)
 
-    return users.mapInArrow(search_batches, _STATE_SCHEMA)
+def _with_weights(ids: DataFrame, learned: DataFrame, rank: int) -> DataFrame:
+    """Add `weights`, all zero where nothing was learned, and the `length` of their factors."""
+    key, squares = ids.columns[0], " + ".join(f"weights[{i}] * weights[{i}]" for i in range(1, rank + 1))
+    weights = f"coalesce(weights, array_repeat(0D, {rank + 1})) AS weights"
+    return ids.join(learned, key, "left").selectExpr(key, weights).selectExpr("*", f"sqrt({squares}) AS length")
 
 
-def _with_bounds(users: DataFrame, movies: DataFrame, rank: int) -> tuple[DataFrame, DataFrame]:
-    """Give each user a `ceiling` and each movie a `promise`, such that no score exceeds their product.
+def _bounds(longest_user: float | None, movies: DataFrame) -> tuple[str, str]:
+    """SQL for a user's `ceiling` and a movie's `promise`, such that no score exceeds their product.
 
     For a few factor lengths that users have, the ceiling is the highest bias plus product of lengths
     that any movie reaches, and a movie's promise is the largest share of a ceiling that it reaches.
     """
-    length = f"sqrt({' + '.join(f'weights[{i}] * weights[{i}]' for i in range(1, rank + 1))}) AS length"
-    users, movies = users.selectExpr("*", length), movies.selectExpr("*", length)
-    step = (users.selectExpr("max(length)").collect()[0][0] or 1) / LENGTH_STEPS
+    step = (longest_user or 1) / LENGTH_STEPS
     reaches = [f"(weights[0] + {double(level * step)} * length)" for level in range(LENGTH_STEPS + 2)]
     ceilings = [double(value) for value in movies.selectExpr(*[f"greatest(max({r}), 1e-9)" for r in reaches]).first()]
     shares = ", ".join(f"{reach} / {ceiling}" for reach, ceiling in zip(reaches, ceilings, strict=True))
     level = f"length / {double(step)}"
     below, above = (f"{array(ceilings)}[int({level}) + {offset}]" for offset in (0, 1))
-    return (
-        users.selectExpr("user_id", "weights", f"{below} + {level} % 1 * ({above} - {below}) AS ceiling"),
-        movies.selectExpr("movie_id", "weights", f"greatest({shares}) AS promise"),
-    )
+    return f"{below} + {level} % 1 * ({above} - {below}) AS ceiling", f"greatest({shares}) AS promise"
 
 
 def recommend_by_taste(
-    model: FactorModel, ratings: DataFrame, movies: DataFrame, k: int = 10, first_block: int = FIRST_BLOCK
+    model: FactorModel,
+    ratings: DataFrame,
+    movies: DataFrame,
+    k: int = 10,
+    popularity_weight: float = POPULARITY_WEIGHT,
+    first_block: int = FIRST_BLOCK,
 ) -> DataFrame:
-    """`user_id, place, movie_id, prediction`: each user's `k` best catalogued movies not yet rated."""
-    users, candidates = _with_bounds(model.users, model.movies.join(movies, "movie_id", "left_semi"), model.rank)
-    ranked = with_positions(candidates, [], [F.desc("promise"), "movie_id"])
+    """`user_id, place, movie_id, score`: the `k` best unrated movies of everyone with a row in `ratings`.
+
+    The score is the predicted rating plus `popularity_weight` * ln(1 + the movie's number of ratings).
+    Every catalogued movie is a candidate. A movie or user that the model knows nothing of is average.
+    """
+    lifted = f"array(weights[0] + {double(popularity_weight)} * log1p(n)) || slice(weights, 2, {model.rank}) AS weights"
+    candidates = _with_weights(movies.select("movie_id"), model.movies.selectExpr("movie_id", lifted), model.rank)
+    length = f"sqrt(aggregate(slice(weights, 2, {model.rank}), 0D, (total, weight) -> total + weight * weight))"
+    ceiling, promise = _bounds(model.users.selectExpr(f"max({length})").first()[0], candidates)
+    ranked = with_positions(candidates.selectExpr("movie_id", "weights", promise), [], [F.desc("promise"), "movie_id"])
     ranked, catalogue = materialise_observing(ranked, "ranked-movies", size="count(*)")
+    blocks = list(_blocks(catalogue["size"], first_block))
+    seen = _seen_by_block(ratings, ranked, blocks)
+    users = _with_weights(seen.select("user_id").distinct(), model.users, model.rank)
+    users, remaining = materialise_observing(users.selectExpr("user_id", "weights", ceiling), "users", users="count(*)")
     searching = users.selectExpr(
         "*", f"array_repeat(double('-inf'), {k}) AS scores", f"array_repeat(0L, {k}) AS movie_ids", "false AS done"
     )
-    pairs = rated(ratings).select("user_id", "movie_id")
-    hot_movies, hot_users = HotKeys(pairs, "movie_id"), HotKeys(pairs, "user_id")
     finished = [searching.where("done")]
 
-    for start, size in _blocks(catalogue["size"], first_block):
-        offsets = ranked.selectExpr("movie_id", f"position - {start + 1} AS offset")
-        offsets = measured(offsets.where(f"offset BETWEEN 0 AND {size - 1}"), "block-movies")
-        seen = lookup(pairs, offsets, "movie_id", "inner", hot_movies)
-        if start:
-            seen = lookup(seen, measured(searching.select("user_id"), "unfinished"), "user_id", "left_semi", hot_users)
-        seen = seen.groupBy("user_id").agg(*named(seen="collect_set(int(offset))"))
-        block = _broadcast_block(ranked, start, size, model.rank + 1)
-        searched = _search_block(searching.join(seen, "user_id", "left"), block, k)
+    for start, size in blocks:
+        if not remaining["users"]:
+            break
+        block = ranked.where(f"position BETWEEN {start + 1} AND {start + size + 1}")
+        with_seen = searching.join(seen.where(f"start = {start}").drop("start"), "user_id", "left")
+        searched = _search_block(with_seen, remaining["users"], block, size, k)
         searched, remaining = materialise_observing(searched, "searched-users", users="count_if(NOT done)")
-        block.unpersist()
         finished.append(searched.where("done"))
         searching = searched.where("NOT done")
-        if not remaining["users"]:
-            break
+    release(ranked, seen)
 
     lists = reduce(DataFrame.union, finished).selectExpr("*", "posexplode(scores) AS (slot, score)")
     return lists.where("score > double('-inf')").selectExpr(
         "user_id",
         "slot + 1 AS place",
         "movie_ids[slot] AS movie_id",
-        f"{double(model.mu)} + weights[0] + score AS prediction",
+        f"{double(model.mu)} + weights[0] + score AS score",
     )

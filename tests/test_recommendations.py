@@ -3,20 +3,25 @@ import pytest
 
 from halfstar.models.factors import FactorModel
 from halfstar.models.fitting import fit_movie_user_model
-from halfstar.models.personal import recommend_by_taste
+from halfstar.models.personal import POPULARITY_WEIGHT, recommend_by_taste
 from halfstar.models.recommend import recommend_unseen
 from halfstar.queries import learning, modelling_sql
 from halfstar.sources.tables import read_tables, small_table
-from tests.support import assert_same_rows, rows, run_sql
+from tests.support import assert_same_rows, history, rows, run_sql
 
 
 def every_pair_scored(model, ratings, movies):
-    listed = {row.movie_id for row in movies.collect()}
     seen = {(row.user_id, row.movie_id) for row in ratings.collect() if row.rating is not None}
-    catalogue = [(movie_id, np.array(weights)) for movie_id, weights in model.movies.collect() if movie_id in listed]
-    for user_id, user in rows(model.users):
+
+    def weights(ids, learned):
+        learned = {row[0]: row.weights for row in learned.collect()}
+        return [(key, np.array(learned.get(key, [0.0] * (model.rank + 1)))) for (key,) in rows(ids.distinct())]
+
+    bonuses = {movie.movie_id: POPULARITY_WEIGHT * np.log1p(movie.n) for movie in model.movies.collect()}
+    catalogue = weights(movies.select("movie_id"), model.movies)
+    for user_id, user in weights(ratings.select("user_id"), model.users):
         scores = [
-            (model.mu + user[0] + movie[0] + movie[1:] @ user[1:], -movie_id)
+            (model.mu + user[0] + movie[0] + movie[1:] @ user[1:] + bonuses.get(movie_id, 0), -movie_id)
             for movie_id, movie in catalogue
             if (user_id, movie_id) not in seen
         ]
@@ -33,19 +38,21 @@ def test_users_who_exhaust_the_shortlist_still_get_their_best(spark, awkward_dat
 
 
 @pytest.mark.parametrize(("session", "first_block"), [("spark", 1000), ("spark_at_scale", 30)])
-def test_pruned_search_finds_what_scoring_every_pair_finds(session, first_block, request):
+def test_pruned_search_finds_what_scoring_every_pair_finds(session, first_block, request, monkeypatch):
+    monkeypatch.setattr("halfstar.models.personal.USERS_PER_GROUP", 9)
     spark, random = request.getfixturevalue(session), np.random.default_rng(4)
 
     def factors(key, count):
         weights = random.normal(size=(count, 4)) * random.uniform(0, 1.5, size=(count, 1))
         return small_table(spark, list(enumerate(weights.tolist())), f"{key} BIGINT, weights ARRAY<DOUBLE>")
 
-    model = FactorModel(3.5, 3, factors("user_id", 60), factors("movie_id", 420))
+    model = FactorModel(3.5, 3, factors("user_id", 60), factors("movie_id", 420).selectExpr("*", "movie_id AS n"))
     seen = [(0, movie, 3.0) for movie in range(420)] + [(1, movie, 3.0) for movie in range(396)]
     for user in range(2, 50):
         seen += [(user, int(movie), 3.0 if movie % 9 else None) for movie in random.choice(420, 90)]
+    seen += [(70, 5, None), (71, 999, 3.0)]
     ratings = small_table(spark, seen, "user_id BIGINT, movie_id BIGINT, rating DOUBLE")
-    movies = spark.range(400).toDF("movie_id")
+    movies = spark.range(-3, 400).toDF("movie_id")
     found = recommend_by_taste(model, ratings, movies, first_block=first_block)
     assert rows(found) == list(every_pair_scored(model, ratings, movies))
 
@@ -56,3 +63,20 @@ def test_personal_lists_follow_the_stored_model_and_differ_between_users(spark,
     assert found == list(every_pair_scored(model, *read_tables(spark, small_data, "ratings", "movies")))
     orders = {(a[2], b[2]) for a, b in zip(found, found[1:], strict=False) if a[0] == b[0]}
     assert any((second, first) in orders for first, second in orders)
+
+
+def test_personal_lists_beat_the_additive_ones_on_later_ratings(spark, medium_data, tmp_path):
+    judged = learning.evaluate_recommendations(spark, medium_data, str(tmp_path))
+    quality = {row.method: row for row in judged.collect()}
+    assert quality["personal"].ndcg_at_10 > quality["additive"].ndcg_at_10
+    assert quality["personal"].n_movies > quality["additive"].n_movies
+    additive = run_sql(medium_data, modelling_sql.RECOMMEND_UNSEEN_MOVIES)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/lists/additive"), additive)
+    ratings = history(medium_data)
+    counts = ratings.movie_id.value_counts().sort_index().sort_values(ascending=False, kind="stable")
+    popular = counts.index.intersection(run_sql(medium_data, "FROM movies")["movie_id"].to_numpy(), sort=False)
+    assert rows(spark.read.parquet(f"{tmp_path}/lists/popular")) == [
+        (user_id, place, movie_id)
+        for user_id, seen in ratings.groupby("user_id").movie_id
+        for place, movie_id in enumerate(popular[~popular.isin(seen)][:10], 1)
+    ]
