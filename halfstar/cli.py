@@ -8,11 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.plans import ingest
-from halfstar.plans.study import run_study
+from halfstar.plans.datasets import Splits, write_dataset
+from halfstar.plans.report import row_counts
+from halfstar.plans.study import report_archives, run_study, study_dataset
 from halfstar.queries.registry import all_queries
 from halfstar.session import build_session
 from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, Members, read_archives, stream_archives
 from halfstar.sources.sinks import write_results
+from halfstar.sources.tables import read_tables
 from halfstar.streaming.ingest import ArchiveIngest
 
 
@@ -23,8 +26,11 @@ def _members(args: argparse.Namespace) -> Members:
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a query on a folder of tables."""
     query = all_queries()[args.query]
-    stores_tables = "output" in inspect.signature(query).parameters
-    result = query(spark, args.data, args.output) if stores_tables else query(spark, args.data)
+    folders = {"output": args.output, "sets": args.sets}
+    taken = {name: folder for name, folder in folders.items() if name in inspect.signature(query).parameters}
+    if args.sets and "sets" not in taken:
+        raise SystemExit(f"{args.query} doesn't read stored sets.")
+    result = query(spark, args.data, **taken)
     return write_results(result, f"{args.output}/result") if args.output else result
 
 
@@ -33,6 +39,22 @@ def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_study(read_archives(spark, args.archives), args.output, _members(args))
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the tables behind the report from a folder of zip archives."""
+    return row_counts(report_archives(read_archives(spark, args.archives), args.output, _members(args)))
+
+
+def _store_dataset(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Split a data folder's ratings once, and store the sets with their genre rows and catalogue."""
+    write_dataset(*read_tables(spark, args.data, "ratings", "movies"), args.output)
+    return Splits.load(spark, args.output).stored.groupBy("split_name").count()
+
+
+def _study_dataset(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Profile, tune and score on what store-dataset has stored."""
+    return study_dataset(spark, args.dataset, args.output)
+
+
 def _ingest_archives(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a folder of zip archives into one table of ratings."""
     return ingest.ingest_archive_folder(spark, args.archives, args.output, _members(args))
@@ -60,6 +82,9 @@ def _load_movies(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 _FOLDER_JOBS = {
     "study": (_study, ["archives"]),
+    "report": (_report, ["archives"]),
+    "store-dataset": (_store_dataset, ["data"]),
+    "study-dataset": (_study_dataset, ["dataset"]),
     "ingest-archives": (_ingest_archives, ["archives"]),
     "ingest-new-archives": (_ingest_new_archives, ["archives"]),
     "ingest-text": (_ingest_text, ["ratings", "movies"]),
@@ -77,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=all_queries(), metavar="query")
     run.add_argument("--data", required=True, help="folder of input tables")
     run.add_argument("--output", help="folder for the result and for the tables that the query stores")
+    run.add_argument("--sets", help="output folder of an earlier split, to use instead of splitting again")
     run.set_defaults(job=_run_query)
 
     for name, (job, inputs) in _FOLDER_JOBS.items():

@@ -4,6 +4,8 @@ A *genre row* is a rating repeated once for each genre of its movie. Most operat
 these rows: they give each rating a `weight`, its number of genres, or expand per-movie totals.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,16 +66,13 @@ def explode_genres(ratings: DataFrame, movies: DataFrame, hot: HotKeys | None =
     return joined.selectExpr(*ratings.columns, "explode(genre_list) AS genre", "release_year")
 
 
-def preview_genre_rows(ratings: DataFrame, movies: DataFrame, k: int = 5) -> DataFrame:
-    """The first `k` genre rows by user, movie, time, rating and genre."""
+def preview_genre_rows(ratings: DataFrame, movies: DataFrame, k: int = 5, tie_break: Sequence[str] = ()) -> DataFrame:
+    """The first `k` genre rows by user, movie, time, rating, genre and the columns `tie_break`."""
     keys = entry_keys(movies)
-    order = ["user_id", "movie_id", F.asc_nulls_last("rated_at"), "rating"]
-    # Each of these ratings gives a row at least, so only the first k of them need expanding.
-    expandable = lookup(rated(ratings), genre_weights(movies), keys, "left_semi")
-    rows = F.broadcast(expandable.orderBy(*order).limit(k)).join(movies, keys).select(
-        *RATING_COLUMNS,
-        "title",
-        F.explode(genre_list("genres")).alias("genre"),
-        release_year("title").alias("release_year"),
-    )
-    return with_week(top_k(rows, [*order, "genre"], k).select("place", *rows.columns))
+    order = ["user_id", "movie_id", F.asc_nulls_last("rated_at"), "rating", "genre", *tie_break]
+    # Only the k ratings whose own first genre row comes first need expanding.
+    first_genres = measured(genre_catalogue(movies).selectExpr(*keys, "array_min(genre_list) AS genre"), "first-genres")
+    leading = lookup(rated(ratings), first_genres, keys, "inner").orderBy(*order).limit(k)
+    rows = F.broadcast(leading).join(movies, keys).withColumn("genre", F.explode(genre_list("genres")))
+    year = release_year("title").alias("release_year")
+    return with_week(top_k(rows, order, k).select("place", *RATING_COLUMNS, "title", "genre", year))

@@ -1,17 +1,31 @@
 """Tuning the models on test and judging the final one on validation."""
 
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
-from halfstar.functions.sql import double
-from halfstar.models.evaluation import TARGET_RMSE, baseline_error, rmse, with_rmse
-from halfstar.models.fitting import fit_movie_user_model, movie_sums
+from halfstar.functions.numeric import squares_around
+from halfstar.functions.sql import double, named
+from halfstar.models.evaluation import TARGET_RMSE, rmse, with_rmse
+from halfstar.models.fitting import STAR_STEP, MovieSums, fit_movie_user_model, movie_sums, shrunk
 from halfstar.models.genre_fit import GenreFit, fit_genre_grid
-from halfstar.models.tuning import GRIDS, Grids, best_lambda, sweep_movie, sweep_movie_user, tuning_curve
-from halfstar.plans.datasets import Splits
+from halfstar.models.tuning import (
+    GRIDS,
+    Grids,
+    best_lambda,
+    candidate_residuals,
+    movie_errors,
+    shared_lambda_errors,
+    sweep_movie_user,
+    tuning_curve,
+)
+from halfstar.operators.joins import HotRatings
+from halfstar.operators.totals import rating_totals, totals_by_movie
+from halfstar.plans.datasets import USED_SETS, Splits
 from halfstar.session import concurrently
-from halfstar.sources.scratch import scratch_scope
+from halfstar.sources.scratch import materialise, scratch_scope
 from halfstar.sources.sinks import write_results
 from halfstar.sources.tables import small_table
 
@@ -33,9 +47,8 @@ def _store_curve(curve: DataFrame, path: str) -> Row:
     return best_lambda(write_results(curve, path)).collect()[0]
 
 
-def _fit_on_splits(splits: Splits, movies: DataFrame, lams: Sequence[float]) -> GenreFit:
-    held = {name: splits[name] for name in ("test", "validation")}
-    return fit_genre_grid(splits["train"], movies, lams, held).stored()
+def _held_out(splits: Splits) -> dict[str, DataFrame]:
+    return {name: splits[name] for name in ("test", "validation")}
 
 
 def validation_error(fit: GenreFit, lam: float | None) -> DataFrame:
@@ -48,53 +61,111 @@ def validation_error(fit: GenreFit, lam: float | None) -> DataFrame:
     return with_rmse(errors)
 
 
-@scratch_scope()
-def compare_models(
-    splits: Splits, movies: DataFrame, output: str, grids: Grids = GRIDS, baseline_on: str = "test"
-) -> DataFrame:
-    """Store the four tuning curves and `output/model_leaderboard`, the error of each model in turn.
+class _Tuned(NamedTuple):
+    """What the models are made of, and the `best` `lam, n_scored, rmse` on test of each but the constant."""
+
+    movie: MovieSums
+    genre_fit: GenreFit
+    hot: HotRatings
+    best: list[Row]
+
+    @property
+    def constant(self) -> str:
+        """SQL for the half star nearest to the mean."""
+        return double(self.movie.mu and round(self.movie.mu / STAR_STEP) * STAR_STEP)
+
+
+def _tune(splits: Splits, movies: DataFrame, output: str, grids: Grids) -> _Tuned:
+    """Store the four tuning curves. All rest on one table of movie totals and one estimate of the hot keys.
 
     Both genre models come from one fit, whose validation errors are only read after lambda is chosen.
     """
     train, test = splits["train"], splits["test"]
-    spark = train.sparkSession
-
-    def constant() -> list:
-        return [(None, *baseline_error(train, splits[baseline_on]).select("n_scored", "rmse").collect()[0])]
-
-    def without_genres() -> list:
-        movie = movie_sums(train)
-        return concurrently(
-            spark,
-            lambda: sweep_movie(movie, test, [0.0]).drop("is_best").collect()[0],
-            lambda: _store_curve(sweep_movie(movie, test, grids.movie), f"{output}/lambda_sweep_movie"),
-            lambda: _store_curve(
-                sweep_movie_user(movie, train, test, grids.movie_user), f"{output}/lambda_sweep_movie_user"
-            ),
+    spark, hot = train.sparkSession, HotRatings.among(splits.labelled(*USED_SETS))
+    totals = materialise(totals_by_movie(train), "movie-totals")
+
+    def movie_alone(movie: MovieSums) -> list[Row]:
+        errors = materialise(movie_errors(movie, test, sorted({0.0, *grids.movie})), "movie-errors")
+        best = _store_curve(tuning_curve(errors, lam=grids.movie), f"{output}/lambda_sweep_movie")
+        return [tuning_curve(errors, lam=[0.0]).drop("is_best").first(), best]
+
+    def without_genres() -> tuple[MovieSums, list[Row]]:
+        movie = movie_sums(train, totals=totals)
+        curve = sweep_movie_user(movie, train, test, grids.movie_user, hot)
+        alone, with_user = concurrently(
+            spark, lambda: movie_alone(movie), lambda: _store_curve(curve, f"{output}/lambda_sweep_movie_user")
         )
+        return movie, [*alone, with_user]
 
-    def with_genres() -> list:
-        fit = _fit_on_splits(splits, movies, sorted({*grids.genre, *grids.full}))
+    def with_genres() -> tuple[GenreFit, list[Row]]:
+        lams = sorted({*grids.genre, *grids.full})
+        fit = fit_genre_grid(train, movies, lams, _held_out(splits), totals, hot).stored()
         genre_curve = tuning_curve(fit.errors("test", with_year=False), lam=grids.genre)
-        genre, full = concurrently(
+        return fit, concurrently(
             spark,
             lambda: _store_curve(genre_curve, f"{output}/lambda_sweep_genre"),
             lambda: _store_curve(tuning_curve(fit.errors("test"), lam=grids.full), f"{output}/lambda_sweep_full"),
         )
-        final = validation_error(fit, full.lam).collect()[0]
-        return [genre, full, (full.lam, final.n_scored, final.rmse)]
 
-    results = [result for group in concurrently(spark, constant, without_genres, with_genres) for result in group]
+    (movie, simple), (genre_fit, fuller) = concurrently(spark, without_genres, with_genres)
+    return _Tuned(movie, genre_fit, hot, [*simple, *fuller])
+
+
+@scratch_scope()
+def compare_models(
+    splits: Splits, movies: DataFrame, output: str, grids: Grids = GRIDS, baseline_on: str = "test"
+) -> DataFrame:
+    """Store the four tuning curves and `output/model_leaderboard`, the error of each model in turn."""
+    spark, tuned = movies.sparkSession, _tune(splits, movies, output, grids)
+    lam = tuned.best[-1].lam
+    baseline = rmse(splits[baseline_on].selectExpr("rating", f"{tuned.constant} AS prediction"))
+    first, last = concurrently(spark, baseline.first, validation_error(tuned.genre_fit, lam).first)
+    results = [(None, first.n_scored, first.rmse), *tuned.best, (lam, last.n_scored, last.rmse)]
     rows = [(step, method, *result) for step, (method, result) in enumerate(zip(METHODS, results, strict=True), 1)]
     return write_results(small_table(spark, rows, LEADERBOARD_SCHEMA).coalesce(1), f"{output}/model_leaderboard")
 
 
+@scratch_scope()
+def errors_by_set(splits: Splits, movies: DataFrame, output: str, grids: Grids = GRIDS) -> DataFrame:
+    """Tune as `compare_models` does, and store `output/errors_by_set`: the six models' errors on every set."""
+    tuned, rows = _tune(splits, movies, output, grids), splits.labelled(*USED_SETS)
+    lams = {step: best.lam for step, best in enumerate(tuned.best, 2)}
+    by_movie = rating_totals(rows, ["split_name", "movie_id"]).join(tuned.movie.table, "movie_id", "left")
+    by_movie = materialise(by_movie, "set-totals")
+    # Step 4 only has its rows counted here. Its predictions differ from user to user.
+    predictions = {1: tuned.constant, 4: double(None)} | {s: f"mu + {shrunk('movie', lams[s])}" for s in (2, 3)}
+    parts = [
+        by_movie.selectExpr(
+            f"{step} AS step",
+            "split_name",
+            "n AS n_rows",
+            f"IF({prediction} IS NULL, 0, n) AS n_scored",
+            f"{squares_around(prediction, total='total')} AS squared_error",
+        )
+        for step, prediction in predictions.items()
+    ]
+    if lams[4] is not None:
+        residuals = candidate_residuals(tuned.movie, splits["train"], rows, [lams[4]], tuned.hot)
+        errors = shared_lambda_errors(residuals, ["split_name"])
+        parts.append(errors.selectExpr("4 AS step", "split_name", "n_scored", "squared_error"))
+    for step in (5, 6):
+        errors = tuned.genre_fit.errors(None, ["part", "lam"], with_year=step == 6)
+        scores = [] if lams[step] is None else ["n_scored", "squared_error"]
+        at_best = errors.where(f"lam = {double(lams[step] if scores else grids.full[0])}")
+        parts.append(at_best.selectExpr(f"{step} AS step", "part AS split_name", "n_rows", *scores))
+    blank = [(step, name, lams.get(step), 0, 0) for step in range(1, 7) for name in USED_SETS]
+    schema = "step INT, split_name STRING, lam DOUBLE, n_rows BIGINT, n_scored BIGINT"
+    table = reduce(lambda a, b: a.unionByName(b, True), parts, small_table(movies.sparkSession, blank, schema))
+    totals = named(lam="max(lam)", n_rows="sum(n_rows)", n_scored="sum(n_scored)", squared_error="sum(squared_error)")
+    return write_results(with_rmse(table.groupBy("step", "split_name").agg(*totals)), f"{output}/errors_by_set")
+
+
 def tune_and_validate(splits: Splits, movies: DataFrame, output: str, lams: Sequence[float] = GRIDS.full) -> DataFrame:
     """Store `output/tuning_curve` and the best four-effect `output/model`; return one row that judges it.
 
     If test has nothing to score, no lambda is best and no model is stored.
     """
-    fit = _fit_on_splits(splits, movies, lams)
+    fit = fit_genre_grid(splits["train"], movies, lams, _held_out(splits)).stored()
     best = _store_curve(tuning_curve(fit.errors("test"), lam=lams), f"{output}/tuning_curve")
     if best.lam is not None:
         fit.model(best.lam).save(f"{output}/model")

@@ -2,44 +2,80 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from halfstar.functions.sql import named
 from halfstar.operators import genres, profiles, trends
-from halfstar.operators.catalogue import preview_genre_rows
-from halfstar.operators.totals import totals_by_movie, totals_by_user
-from halfstar.plans.datasets import write_splits
+from halfstar.operators.catalogue import entry_keys, preview_genre_rows
+from halfstar.operators.totals import merge_totals, totals_by_movie, totals_by_user
+from halfstar.plans.datasets import Splits
 from halfstar.plans.leaderboard import CURVE_SCHEMA, compare_models
 from halfstar.session import concurrently
 from halfstar.sources.scratch import materialise, scratch_scope
 from halfstar.sources.sinks import FORMAT_OPTIONS, read_results, write_all, write_results
 
 
-def _describe_train(train: DataFrame, movies: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Store the fourteen descriptive tables. Most need only the totals per movie or per user."""
+class TrainTotals(NamedTuple):
+    """The stored totals from which most profiles follow. A movie has an entry for each of its editions."""
+
+    by_entry: DataFrame
+    by_movie: DataFrame
+    by_user: DataFrame
+
+    @classmethod
+    def of(cls, train: DataFrame) -> "TrainTotals":
+        """Total `train` in two passes."""
+        by_entry, by_user = concurrently(
+            train.sparkSession,
+            lambda: materialise(totals_by_movie(train), "entry-totals"),
+            lambda: materialise(totals_by_user(train), "user-totals"),
+        )
+        if "edition" not in train.columns:
+            return cls(by_entry, by_entry, by_user)
+        return cls(by_entry, materialise(merge_totals(by_entry, ["movie_id"]), "movie-totals"), by_user)
+
+
+def _latest_titles(train: DataFrame, movies: DataFrame, origin: Sequence[str]) -> DataFrame:
+    """One entry per movie: of several editions, that of its last rating in the order of `origin`."""
+    if "edition" not in movies.columns:
+        return movies
+    latest = named(edition=f"max(struct({', '.join([*origin, 'edition'])})).edition")
+    return train.groupBy("movie_id").agg(*latest).join(movies, entry_keys(movies))
+
+
+def describe_train(
+    train: DataFrame,
+    movies: DataFrame,
+    output: str,
+    origin: Sequence[str] = (),
+    totals: TrainTotals | None = None,
+    axes: trends.Axes = trends.AXES,
+) -> dict[str, DataFrame]:
+    """Store the fourteen descriptive tables. Most need only the totals per movie or per user.
+
+    A movie counts once, however many editions it has. The columns `origin` order ratings by where they came from.
+    """
     spark = train.sparkSession
-    by_movie, by_user = concurrently(
-        spark,
-        lambda: materialise(totals_by_movie(train), "movie-totals"),
-        lambda: materialise(totals_by_user(train), "user-totals"),
-    )
+    by_entry, by_movie, by_user = totals or TrainTotals.of(train)
     over_time = write_all(
-        {"weekly_trend": trends.weekly_trend(train, movies), "release_trend": trends.release_trend(by_movie, movies)},
+        {"weekly_trend": trends.weekly_trend(train, movies), "release_trend": trends.release_trend(by_entry, movies)},
         output,
     )
     builders = {
         "ratings_summary": partial(profiles.ratings_summary, by_movie, by_user),
-        "preview_genre_rows": partial(preview_genre_rows, train, movies),
+        "preview_genre_rows": partial(preview_genre_rows, train, movies, tie_break=origin),
         "movie_count_histogram": partial(profiles.movie_count_histogram, by_movie),
         "movie_mean_boxplot": partial(profiles.movie_mean_boxplot, by_movie),
-        "movie_mean_outliers": partial(profiles.movie_mean_outliers, by_movie, movies),
+        "movie_mean_outliers": partial(profiles.movie_mean_outliers, by_movie, _latest_titles(train, movies, origin)),
         "user_activity_quantiles": partial(profiles.activity_quantiles, by_user),
         "user_count_histogram": partial(profiles.user_count_histogram, by_user),
         "user_activity_bands": partial(profiles.user_activity_bands, by_user),
-        "genre_top_and_bottom": partial(genres.genre_top_and_bottom, by_movie, movies),
-        "genre_deviation_bands": partial(genres.genre_deviation_bands, by_movie, movies),
-        "genre_deviation_boxplot": partial(genres.genre_deviation_boxplot, by_movie, movies),
-        "smooth_trend_bands": partial(trends.trend_bands, over_time["weekly_trend"], over_time["release_trend"]),
+        "genre_top_and_bottom": partial(genres.genre_top_and_bottom, by_entry, movies),
+        "genre_deviation_bands": partial(genres.genre_deviation_bands, by_entry, movies),
+        "genre_deviation_boxplot": partial(genres.genre_deviation_boxplot, by_entry, movies),
+        "smooth_trend_bands": partial(trends.trend_bands, *over_time.values(), axes),
     }
 
     def store(name: str, build: Callable[[], DataFrame]) -> tuple[str, DataFrame]:
@@ -49,14 +85,15 @@ def _describe_train(train: DataFrame, movies: DataFrame, output: str) -> dict[st
 
 
 @scratch_scope()
-def write_report(ratings: DataFrame, movies: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Store the report's sixteen tables under `output`, all from one split, and return them as read back."""
-    spark = ratings.sparkSession
-    splits = write_splits(ratings, output)
+def write_report(
+    splits: Splits, movies: DataFrame, output: str, origin: Sequence[str] = (), axes: trends.Axes = trends.AXES
+) -> dict[str, DataFrame]:
+    """Store the report's sixteen tables under `output`, and return them as read back."""
+    spark = movies.sparkSession
     leaderboard, descriptions = concurrently(
         spark,
         lambda: compare_models(splits, movies, output),
-        lambda: _describe_train(splits["train"], movies, output),
+        lambda: describe_train(splits["train"], movies, output, origin, axes=axes),
     )
     curve = read_results(spark, f"{output}/lambda_sweep_full", CURVE_SCHEMA)
     return descriptions | {"lambda_sweep_full": curve, "model_leaderboard": leaderboard}
@@ -68,6 +105,19 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
+def column_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """`table_name, column_name, n_rows, total` for each numeric column: the sum of its absolute values."""
+
+    def totals(name: str, table: DataFrame) -> DataFrame:
+        numeric = [column for column, kind in table.dtypes if kind in ("int", "bigint", "double")]
+        sums = ", ".join(f"'{column}', coalesce(sum(abs(double({column}))), 0)" for column in numeric)
+        summary = table.selectExpr("count(*) AS n_rows", f"map({sums}) AS sums")
+        return summary.selectExpr(f"'{name}' AS table_name", "n_rows", "explode(sums) AS (column_name, total)")
+
+    every = reduce(DataFrame.union, [totals(*entry) for entry in tables.items()])
+    return every.select("table_name", "column_name", "n_rows", "total")
+
+
 @scratch_scope()
 def export_movie_results(
     ratings: DataFrame, movies: DataFrame, output: str, formats: Sequence[str] = tuple(FORMAT_OPTIONS)

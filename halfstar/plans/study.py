@@ -1,59 +1,97 @@
-"""The whole analysis, from downloaded archives to the table of prediction errors."""
+"""Whole analyses: from downloaded archives, or from sets that were stored earlier."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.models.tuning import Grids, param_grid
-from halfstar.operators.genres import genre_stats
+from halfstar.operators.genres import genre_figures, genre_stats
 from halfstar.operators.profiles import movie_profile, user_profile
-from halfstar.operators.totals import merge_totals, totals_by_movie, totals_by_user
-from halfstar.operators.trends import release_trend, weekly_trend
-from halfstar.plans.datasets import write_splits
+from halfstar.operators.ranking import with_places
+from halfstar.operators.totals import rating_totals, totals_by_movie, totals_by_user
+from halfstar.operators.trends import trend_figures
+from halfstar.plans.datasets import Splits, write_splits
 from halfstar.plans.ingest import open_archives
-from halfstar.plans.leaderboard import compare_models
+from halfstar.plans.leaderboard import compare_models, errors_by_set
+from halfstar.plans.report import TrainTotals, describe_train, write_report
 from halfstar.session import concurrently
 from halfstar.sources.archives import EXPORT_MEMBERS, Members
-from halfstar.sources.scratch import measured, scratch_scope
+from halfstar.sources.scratch import scratch_scope
 from halfstar.sources.sinks import write_all, write_results
 
 STUDY_GRIDS = Grids(full=param_grid(13, 15))
 
 # Archives may describe one movie differently. Each rating keeps its own archive's description.
 _EDITION = "xxhash64(title, genres) AS edition"
+_ORIGIN = ("archive_id", "line_no")
 
 
-def write_profiles(train: DataFrame, movies: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Store the movie, user, genre and time profiles of `train`."""
-    movie_totals = measured(totals_by_movie(train), "movie-totals")
+@scratch_scope()
+def _store_archives(archives: DataFrame, output: str, members: Members) -> tuple[Splits, DataFrame]:
+    """Store the `splits`, the `catalogue` of all editions and the `quarantine`, and return the first two."""
+    contents = open_archives(archives, members)
+    editions = contents.catalogue.selectExpr("movie_id", _EDITION, "title", "genres").distinct()
+    splits, movies, _ = concurrently(
+        archives.sparkSession,
+        lambda: write_splits(contents.ratings_with(_EDITION), output, tie_break=_ORIGIN),
+        lambda: write_results(editions, f"{output}/catalogue"),
+        lambda: write_results(contents.quarantine, f"{output}/quarantine"),
+    )
+    return splits, movies
+
+
+def _profile_train(train: DataFrame, movies: DataFrame, output: str) -> None:
+    totals = TrainTotals.of(train)
+    charts = describe_train(train, movies, f"{output}/charts", _ORIGIN, totals)
     profiles = {
-        "movies": movie_profile(merge_totals(movie_totals, ["movie_id"])),
-        "users": user_profile(totals_by_user(train)),
-        "genres": genre_stats(movie_totals, movies),
-        "weeks": weekly_trend(train, movies),
-        "release_years": release_trend(movie_totals, movies),
+        "movies": movie_profile(totals.by_movie),
+        "users": user_profile(totals.by_user),
+        "genres": genre_stats(totals.by_entry, movies),
+        "weeks": charts["weekly_trend"],
+        "release_years": charts["release_trend"],
     }
-    return write_all(profiles, folder)
+    write_all(profiles, f"{output}/profiles")
 
 
 @scratch_scope()
 def run_study(archives: DataFrame, output: str, members: Members = EXPORT_MEMBERS) -> DataFrame:
     """Load, split, profile, tune and evaluate, and return the error table.
 
-    `output` receives `quarantine`, `catalogue`, `splits`, `profiles`, the four tuning curves and
-    `model_leaderboard`. Every step is deterministic and replaces its own table, so a stopped run is
-    simply started again.
+    `output` receives `quarantine`, `catalogue`, `splits`, `profiles`, the tables behind the report's
+    `charts`, the four tuning curves and `model_leaderboard`. Every step is deterministic and replaces
+    its own table, so a stopped run is simply started again.
     """
-    spark = archives.sparkSession
-    contents = open_archives(archives, members)
-    editions = contents.catalogue.selectExpr("movie_id", _EDITION, "title", "genres").distinct()
-    splits, movies, _ = concurrently(
-        spark,
-        lambda: write_splits(contents.ratings_with(_EDITION), output, tie_break=["archive_id", "line_no"]),
-        lambda: write_results(editions, f"{output}/catalogue"),
-        lambda: write_results(contents.quarantine, f"{output}/quarantine"),
-    )
+    splits, movies = _store_archives(archives, output, members)
     errors, _ = concurrently(
-        spark,
+        archives.sparkSession,
         lambda: compare_models(splits, movies, output, STUDY_GRIDS, baseline_on="validation"),
-        lambda: write_profiles(splits["train"], movies, f"{output}/profiles"),
+        lambda: _profile_train(splits["train"], movies, output),
     )
     return errors
+
+
+def report_archives(archives: DataFrame, output: str, members: Members = EXPORT_MEMBERS) -> dict[str, DataFrame]:
+    """Load and split the archives as `run_study` does, and store the report's sixteen tables under `output`."""
+    return write_report(*_store_archives(archives, output, members), output, _ORIGIN)
+
+
+@scratch_scope()
+def study_dataset(spark: SparkSession, dataset: str, output: str) -> DataFrame:
+    """Profile, tune and score on a folder that `write_dataset` filled, which is only read.
+
+    `output` receives the `profiles` of train, the four tuning curves and `errors_by_set`.
+    """
+    splits, genre_rows = Splits.load(spark, dataset), Splits.load(spark, dataset, "genre_rows")["train"]
+
+    def profile() -> None:
+        dated = genre_rows.where("rating_week IS NOT NULL")
+        profiles = {
+            "movies": movie_profile(totals_by_movie(splits["train"])),
+            "users": user_profile(totals_by_user(splits["train"])),
+            "genres": with_places(genre_figures(rating_totals(genre_rows, ["genre"])), [F.desc("n"), "genre"]),
+            "weeks": trend_figures(rating_totals(dated, ["rating_week"]), "rating_week"),
+            "release_years": trend_figures(rating_totals(genre_rows, ["release_year"]), "release_year"),
+        }
+        write_all(profiles, f"{output}/profiles")
+
+    movies = spark.read.parquet(f"{dataset}/catalogue")
+    return concurrently(spark, lambda: errors_by_set(splits, movies, output), profile)[0]

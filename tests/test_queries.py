@@ -15,7 +15,11 @@ ROWS_WITHOUT_DATA = {
     "approx_activity_quantiles": 5,
     "bootstrap_error_interval": 1,
     "build_report_tables": 16,
+    "compare_and_blend_algorithms": 4,
+    "evaluate_recommendations": 3,
     "joint_full_model": 2,
+    "models_from_stored_split": 18,
+    "report_from_archives": 80,
     "search_best_lambda": 1,
     "study_from_archives": 7,
 }

@@ -1,16 +1,23 @@
 """The end-to-end jobs, and the tables they leave behind."""
 
+import re
+
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.evaluation import rmse
+from halfstar.operators.catalogue import preview_genre_rows
+from halfstar.plans.datasets import Splits
 from halfstar.queries import evaluating_sql, preparing_sql, profiling, profiling_sql, studies, studies_sql
-from halfstar.queries.shared_sql import grid
+from halfstar.queries.shared_sql import fitted, genre_rows, grid, scored
+from halfstar.session import concurrently
 from halfstar.sources.folders import claim
 from halfstar.sources.sinks import write_results
-from halfstar.sources.tables import read_table
+from halfstar.sources.tables import RATING_SCHEMA, read_table, small_table
 from tests.made_up import NEW_YEAR, awkward_tables, write_tables
-from tests.support import assert_same_rows, connect, run_sql, with_archive_ratings
+from tests.support import assert_same_rows, connect, rows, run_sql, with_archive_ratings
 
 CURVES = {"lambda_sweep_movie": 41, "lambda_sweep_movie_user": 41, "lambda_sweep_genre": 13, "lambda_sweep_full": 9}
 
@@ -67,3 +74,68 @@ def test_the_stored_final_model_is_the_one_that_was_judged(spark, small_data, tm
     error = rmse(model.predict(validation, read_table(spark, small_data, "movies"))).first()
     assert model.lam == verdict.lam == spark.read.parquet(f"{tmp_path}/tuning_curve").where("is_best").first().lam
     assert error[:3] == pytest.approx((verdict.n_rows, verdict.n_scored, verdict.validation_rmse), abs=1e-10)
+
+
+def test_stored_sets_give_every_models_errors_whatever_becomes_of_the_input(spark, awkward_data, empty_data, tmp_path):
+    errors = studies.models_from_stored_split(spark, awkward_data, str(tmp_path)).toArrow()
+    files = {path: path.stat().st_mtime_ns for path in (tmp_path / "dataset").rglob("*")}
+    assert_same_rows(studies.models_from_stored_split(spark, empty_data, str(tmp_path)), errors)
+    assert files == {path: path.stat().st_mtime_ns for path in (tmp_path / "dataset").rglob("*")}
+
+    found = errors.to_pandas().set_index(["split_name", "step"]).sort_index()
+    board = run_sql(awkward_data, studies_sql.MODEL_LEADERBOARD).to_pandas().set_index("step").sort_index()
+    figures = ["lam", "n_scored", "rmse"]
+    on_board = found.loc[[*(("test", step) for step in range(1, 7)), ("validation", 6)]]
+    np.testing.assert_allclose(on_board[figures], board[figures])
+    labelled = f"labelled AS ({preparing_sql.SPLIT_TRAIN_TEST_VALIDATION})"
+    for (name, step), row in found.query("step > 1").iterrows():
+        sets = [f"{to} AS (FROM labelled WHERE split_name = '{of}')" for to, of in (("train", "train"), ("held", name))]
+        train, held = (genre_rows(part) if step > 4 else part for part in ("train", "held"))
+        n_terms = max(step - 2, 1)
+        sql = f"""WITH {labelled}, {", ".join(sets)}, {fitted(train, n_terms, grid(row.lam, row.lam))}
+                  SELECT count(*), count(prediction), sqrt(avg((rating - prediction) ^ 2))
+                  FROM {scored(held, n_terms)}"""
+        assert row.tolist()[1:] == pytest.approx(connect(awkward_data).sql(sql).fetchall()[0])
+    assert spark.read.parquet(f"{tmp_path}/profiles/genres").groupBy().sum("n").first()[0] == found.n_rows["train", 6]
+
+    reused = studies.prediction_error(spark, empty_data, sets=f"{tmp_path}/dataset")
+    assert_same_rows(reused, run_sql(awkward_data, studies_sql.PREDICTION_ERROR))
+    with pytest.raises(FileNotFoundError):
+        Splits.load(spark, str(tmp_path))
+
+
+def test_archives_give_the_reports_tables_and_a_movie_with_several_editions_counts_once(spark, awkward_data, tmp_path):
+    report, study = tmp_path / "report", tmp_path / "study"
+    totals, _ = concurrently(
+        spark,
+        lambda: studies.report_from_archives(spark, awkward_data, str(report)).collect(),
+        lambda: studies.study_from_archives(spark, awkward_data, str(study)),
+    )
+    tables = {name: pq.read_table(report / name) for name in {row.table_name for row in totals}}
+    assert len(tables) == 16
+    for name, column, n_rows, total in totals:
+        values = tables[name][column].to_pandas().astype(float)
+        assert (n_rows, total) == (len(values), pytest.approx(values.abs().sum()))
+    for name in tables.keys() - {"model_leaderboard", "lambda_sweep_full"}:
+        assert_same_rows(pq.read_table(study / "charts" / name), tables[name])
+
+    # Where only ids matter, a movie has its latest title. Where genres do, each edition stands as a movie of its own.
+    source = with_archive_ratings(connect(awkward_data))
+    source.sql(f"""CREATE VIEW train AS SELECT *, (hash(movie_id, title, genres) >> 1)::BIGINT AS entry
+                   FROM archive_ratings SEMI JOIN '{report}/splits/*=train/*.parquet' USING (archive_id, line_no)""")
+    assert source.sql("SELECT count(DISTINCT entry) > count(DISTINCT movie_id) FROM train").fetchall()[0][0]
+    for key, pattern in (("movie_id", "ratings_|movie_|user_"), ("entry", "genre_|weekly_|release_")):
+        ratings = source.sql(f"SELECT user_id, {key}, rating, rated_at FROM train").fetchall()
+        latest = f"SELECT DISTINCT ON ({key}) {key}, title, genres FROM train ORDER BY archive_id DESC"
+        folder = write_tables(tmp_path / key, ratings=ratings, movies=source.sql(latest).fetchall())
+        for name in filter(re.compile(pattern).match, tables):
+            assert_same_rows(tables[name], run_sql(folder, getattr(profiling_sql, name.upper())))
+
+
+def test_the_preview_orders_equal_ratings_of_different_editions_by_genre_and_origin(spark):
+    copies = [(1, 1, 4.0, 0, n, -n) for n in range(9)]
+    ratings = small_table(spark, copies, f"{RATING_SCHEMA}, edition INT, line_no INT")
+    editions = [(1, n, f"T{n}", "Noir|Farce" if n < 3 else "Noir") for n in range(9)]
+    movies = small_table(spark, editions, "movie_id BIGINT, edition INT, title STRING, genres STRING")
+    preview = rows(preview_genre_rows(ratings, movies, tie_break=["line_no"]).select("place", "title"))
+    assert preview == [(1, "T2"), (2, "T1"), (3, "T0"), (4, "T8"), (5, "T7")]
