@@ -64,7 +64,8 @@ def unpack(values: pa.Array, dtype: type | str = np.uint8) -> tuple[np.ndarray,
 
 def pack(items: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The inverse of `unpack`."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * items.itemsize), pa.py_buffer(np.ascontiguousarray(items))]
+    offsets = np.ascontiguousarray(bounds if items.itemsize == 1 else bounds * items.itemsize, np.int64)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(items))]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 

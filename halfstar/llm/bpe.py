@@ -13,18 +13,11 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import bounds_of, lists, map_texts, per_worker, unpack
-from halfstar.llm.pieces import (
-    CACHED_PIECES,
-    PIECE_CHUNK_BYTES,
-    SPLIT_PATTERN,
-    PieceCache,
-    between_matches,
-    encode_by_pieces,
-)
+from halfstar.llm.pieces import PIECE_CHUNK_BYTES, SPLIT_PATTERN, PieceCache, between_matches, encode_by_pieces
 from halfstar.llm.transducer import Transducer
 
 DECODE_BLOCK_IDS = 4096
-REPLACEMENT = "�".encode()
+REPLACEMENT = "\ufffd".encode()
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -95,7 +88,7 @@ class Decoder:
         return pa.array(texts, pa.string(), mask=sequences.is_null().to_numpy(zero_copy_only=False))
 
 
-def _piece_encoder(ranks: dict[bytes, int]) -> PieceCache[bytes]:
+def _piece_encoder(ranks: dict[bytes, int]) -> PieceCache:
     transducer, matches = Transducer(ranks), regex.compile(SPLIT_PATTERN).findall
 
     def encode(piece: bytes) -> bytes:
@@ -104,7 +97,7 @@ def _piece_encoder(ranks: dict[bytes, int]) -> PieceCache[bytes]:
             return transducer.encode(piece)
         return b"".join([transducer.encode(match.encode()) for match in matches(text)])
 
-    return PieceCache(lambda pieces: map(encode, pieces), CACHED_PIECES // 2)
+    return PieceCache(lambda pieces: pa.array(map(encode, pieces.to_numpy(zero_copy_only=False)), pa.large_binary()))
 
 
 class ByteBpe:

@@ -19,9 +19,9 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import chunks, groups_of, map_texts, pack, per_worker, structs, sums_between, utf8
+from halfstar.llm.batches import chunks, groups_of, map_texts, pack, per_worker, structs, sums_between, unpack, utf8
 from halfstar.llm.lattice import Lattice, PieceTrie
-from halfstar.llm.pieces import CACHED_PIECES, PIECE_CHUNK_BYTES, PieceCache, cut, ordinary_pieces, outside_tokens
+from halfstar.llm.pieces import PIECE_CHUNK_BYTES, PieceCache, cut, ordinary_pieces, outside_tokens
 from halfstar.sources.scratch import materialise, scratch_scope
 
 UNDETERMINED = "und"
@@ -82,17 +82,16 @@ class _Scorer:
     def __init__(self, pieces: list[bytes], log_probabilities: np.ndarray) -> None:
         self._trie, self._rule, self._log_probabilities = PieceTrie(pieces), outside_tokens(pieces), log_probabilities
         self._width = log_probabilities.shape[1]
-        self._words = PieceCache(self._score_words, _scaled(CACHED_PIECES, self._width))
+        self._words = PieceCache(self._score_words)
 
-    def _score_words(self, words: list[bytes]) -> Iterator[bytes]:
-        for chunk in chunks(pa.array(words, pa.binary()), _scaled(8 * LATTICE_BYTES, self._width)):
-            lattice = Lattice(self._trie, chunk)
-            scores = lattice.log_likelihoods(self._log_probabilities[lattice.pieces]).astype(np.float32)
-            yield from pack(scores.ravel(), np.arange(len(chunk) + 1) * self._width).to_numpy(zero_copy_only=False)
+    def _score_words(self, words: pa.Array) -> pa.Array:
+        lattices = (Lattice(self._trie, chunk) for chunk in chunks(words, _scaled(8 * LATTICE_BYTES, self._width)))
+        scores = [lattice.log_likelihoods(self._log_probabilities[lattice.pieces]) for lattice in lattices]
+        return pack(np.concatenate(scores, dtype=np.float32).ravel(), np.arange(len(words) + 1) * self._width)
 
     def score(self, texts: pa.Array) -> np.ndarray:
         distinct, occurrences, bounds = cut(texts, self._rule)
-        scores = np.frombuffer(b"".join(self._words(distinct)), np.float32).reshape(-1, self._width)
+        scores = unpack(self._words(distinct), np.float32)[0].reshape(-1, self._width)
         return sums_between(scores.take(occurrences, axis=0), bounds, np.float64)
 
 

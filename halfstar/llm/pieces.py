@@ -3,14 +3,14 @@
 import os
 import string
 from collections.abc import Callable, Iterable
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 
 from halfstar.llm.batches import pack, unpack
-from halfstar.llm.words import WHITESPACE, is_among
+from halfstar.llm.words import WHITESPACE, is_among, span_hashes
 
 # The split pattern of byte-level BPE vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -18,8 +18,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SPACE_MARK = "▁"
 
 PIECE_CHUNK_BYTES = 2 << 20
-CACHED_PIECES = 600_000
-LONGEST_CACHED_PIECE = 48
+CACHE_BYTES = 96 << 20
+CACHE_BYTES_PER_SLOT = 12
 
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 _LAST_BYTES_OF_SPACES = bytes({chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()})
@@ -46,13 +46,15 @@ def ordinary_pieces(model: sentencepiece.SentencePieceProcessor) -> dict[bytes,
 def between_matches(data: np.ndarray) -> np.ndarray:
     """Cuts that leave the matches of `SPLIT_PATTERN` as they are, whatever surrounds them.
 
-    A match always ends where white space begins, and where punctuation follows a letter or digit.
-    Only places at which the bytes prove this are cut, so a piece may still hold several matches.
+    A match always ends where white space begins, where punctuation follows a letter or digit, and
+    after a lone line feed. Only places at which the bytes prove this are cut, so a piece may still
+    hold several matches.
     """
-    ends_word = ~is_among(data, _LAST_BYTES_OF_SPACES)
+    ends_word, is_alphanumeric = ~is_among(data, _LAST_BYTES_OF_SPACES), is_among(data, _ALPHANUMERIC)
     ends_word[1:] |= (data[:-1] >= 0xC3) & (data[1:] >= 0x80)
-    before_space = ends_word[:-1] & is_among(data, WHITESPACE)[1:]
-    return before_space | (is_among(data, _ALPHANUMERIC)[:-1] & is_among(data, string.punctuation.encode())[1:])
+    cuts = ends_word[:-1] & is_among(data, WHITESPACE)[1:]
+    cuts[1:] |= cuts[:-1] & (data[1:-1] == ord("\n")) & (is_alphanumeric[2:] | (data[2:] == 0xC3))
+    return cuts | (is_alphanumeric[:-1] & is_among(data, string.punctuation.encode())[1:])
 
 
 def outside_tokens(vocabulary: Iterable[bytes]) -> CutRule:
@@ -73,30 +75,52 @@ def cut(texts: pa.Array, rule: CutRule) -> tuple[pa.Array, np.ndarray, np.ndarra
     return pieces.dictionary, pieces.indices.to_numpy(), np.searchsorted(starts, byte_bounds)
 
 
-class PieceCache[T]:
-    """Remembers what `compute` gave for a bounded number of short pieces. It saves time and changes no result."""
+class _Shelf:
+    """A binary array that can be cut short and added to."""
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable[T]], capacity: int = CACHED_PIECES) -> None:
-        self._compute, self._capacity = compute, capacity
-        self._known: dict[bytes, T] = {}
+    def __init__(self) -> None:
+        self._data, self.bounds = np.empty(0, np.uint8), np.zeros(2, np.int64)
 
-    def __call__(self, distinct: pa.Array) -> list[T]:
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        results = list(map(self._known.get, pieces))
-        missing = [index for index, result in enumerate(results) if result is None]
-        if len(self._known) + len(missing) > self._capacity:
-            # Frequent pieces tend to be met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), self._capacity // 2))
-        new = [pieces[index] for index in missing]
-        for index, piece, result in zip(missing, new, self._compute(new), strict=True):
-            results[index] = result
-            if len(piece) <= LONGEST_CACHED_PIECE:
-                self._known[piece] = result
-        return results
+    def put(self, count: int, values: pa.Array) -> None:
+        """Let `values` follow the first `count`."""
+        (data, bounds), start = unpack(values), self.bounds[count]
+        if start + len(data) > len(self._data):
+            self._data = np.pad(self._data, (0, len(data) + start // 2))
+        if count + len(bounds) > len(self.bounds):
+            self.bounds = np.pad(self.bounds, (0, len(bounds) + count // 2))
+        self._data[start : start + len(data)], self.bounds[count : count + len(bounds)] = data, start + bounds
 
+    def take(self, count: int, indexes: np.ndarray) -> pa.Array:
+        return pack(self._data, self.bounds[: count + 1]).take(indexes)
 
-def encode_by_pieces(texts: pa.Array, rule: CutRule, cache: PieceCache[bytes]) -> tuple[np.ndarray, np.ndarray]:
+
+class PieceCache:
+    """Remembers the bytes that `compute` gave for each piece, within a budget. It saves time and changes no result."""
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = CACHE_BYTES) -> None:
+        self._compute, self._max_bytes = compute, max_bytes
+        # A slot names the entry that last hashed to it. Entry 0 is empty, and so matches no piece.
+        self._slots = np.zeros(max_bytes // CACHE_BYTES_PER_SLOT, np.int32)
+        self._pieces, self._results, self._count = _Shelf(), _Shelf(), 1
+
+    def __call__(self, distinct: pa.Array) -> pa.Array:
+        # Frequent pieces tend to be met early, so the older entries are the ones worth keeping.
+        while self._pieces.bounds[self._count] + self._results.bounds[self._count] + 16 * self._count > self._max_bytes:
+            self._count = self._count * 3 // 4
+        data, bounds = unpack(distinct)
+        slots = (span_hashes(data, bounds[:-1], bounds[1:]) % len(self._slots)).view(np.int64)
+        entries = np.minimum(self._slots[slots], self._count - 1)
+        missing = np.flatnonzero(pc.not_equal(self._pieces.take(self._count, entries), distinct))
+        if len(missing):
+            self._results.put(self._count, self._compute(new := distinct.take(missing)))
+            self._pieces.put(self._count, new)
+            entries[missing] = self._slots[slots[missing]] = self._count + np.arange(len(missing))
+            self._count += len(missing)
+        return self._results.take(self._count, entries)
+
+
+def encode_by_pieces(texts: pa.Array, rule: CutRule, cache: PieceCache) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts and their bounds, from a cache of each piece's ids as little-endian 32-bit integers."""
     distinct, occurrences, bounds = cut(texts, rule)
-    ids, piece_bounds = unpack(pa.array(cache(distinct), pa.large_binary()).take(occurrences), "<i4")
+    ids, piece_bounds = unpack(cache(distinct).take(occurrences), "<i4")
     return ids, piece_bounds[bounds]

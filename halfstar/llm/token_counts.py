@@ -7,27 +7,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 
-from halfstar.llm.batches import map_texts, per_worker, sums_between
+from halfstar.llm.batches import map_texts, pack, per_worker, sums_between, unpack
 from halfstar.llm.pieces import PIECE_CHUNK_BYTES, PieceCache, cut
 from halfstar.llm.tokenising import ByteLevelTokenizer, PieceTokenizer, tokenizer_kind
 
 
 def whole_tokens(tokenizer: ByteLevelTokenizer | PieceTokenizer) -> list[bytes]:
     """The vocabulary strings that encode alone as one token. The merges need not reach every string."""
-    strings = tokenizer.vocabulary()
-    return [string for string, count in zip(strings, tokenizer.count_pieces(strings), strict=True) if count == 1]
+    strings = pa.array(filter(None, tokenizer.vocabulary()), pa.large_binary())
+    return strings.filter(tokenizer.count_pieces(strings) == 1).to_pylist()
 
 
 class _Counter:
     def __init__(self, tokenizer: ByteLevelTokenizer | PieceTokenizer, whole: list[bytes]) -> None:
         self._tokenizer, self._whole = tokenizer, pa.array(whole, pa.large_binary())
-        self._merged = PieceCache(tokenizer.count_pieces)
+        self._merged = PieceCache(lambda pieces: pack(tokenizer.count_pieces(pieces), np.arange(len(pieces) + 1)))
 
     def count(self, texts: pa.Array) -> pa.Array:
         distinct, occurrences, bounds = cut(self._tokenizer.normalise(texts), self._tokenizer.cut_rule)
         rest = np.flatnonzero(~pc.is_in(distinct, self._whole).to_numpy(zero_copy_only=False))
         counts = np.ones(len(distinct), np.int64)
-        counts[rest] = self._merged(distinct.take(rest))
+        counts[rest] = unpack(self._merged(distinct.take(rest)), np.int64)[0]
         return pa.array(sums_between(counts[occurrences], bounds))
 
 

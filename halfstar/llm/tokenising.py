@@ -1,6 +1,7 @@
 """The `tokenizers` and `sentencepiece` libraries, applied to the distinct pieces of texts."""
 
 import json
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -38,6 +39,7 @@ class ByteLevelTokenizer:
             or splitter.get("type") != "ByteLevel"
             or splitter["add_prefix_space"]
             or not splitter.get("use_regex", True)
+            or not set(tokenizers.pre_tokenizers.ByteLevel.alphabet()).issubset(dict(settings["model"]["vocab"]))
             or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         ):
             raise ValueError("Only byte-level tokenizers that neither normalise nor add or strip spaces are supported.")
@@ -67,26 +69,29 @@ class ByteLevelTokenizer:
                 cuts[at : at + len(token) - 1] = False
         return cuts
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._model.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, text: bytes) -> list[int]:
+        return self._model.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Words after a space can share a call. Their sizes in bytes tell which ids are whose."""
-        calls = [b"".join(words[at : at + WORDS_PER_CALL]).decode() for at in range(0, len(words), WORDS_PER_CALL)]
-        ids = np.array([token for call in calls for token in self._encode([call])[0]], "<i4")
-        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(list(map(len, words))))
-        return pack(ids, bounds).to_numpy(zero_copy_only=False).tolist()
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words can share a call if white space parts them. Their sizes in bytes tell which ids are whose."""
+        data, bounds = unpack(words)
+        lacks_space = data[bounds[:-1]] != ord(" ")
+        text, bounds = np.insert(data, bounds[:-1][lacks_space], ord("\n")).tobytes(), bounds + bounds_of(lacks_space)
+        calls = (text[start:end] for start, end in pairwise([*bounds[::WORDS_PER_CALL], len(text)]))
+        ids = np.fromiter(chain.from_iterable(map(self._encode, calls)), "<i4")
+        edges = np.append(np.column_stack([bounds[:-1] + lacks_space, bounds[1:]]), len(text))
+        return pack(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), edges)).take(2 * np.arange(len(words)))
 
-    def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+    def encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """The ids of each piece, as little-endian 32-bit integers."""
-        is_word = [piece[:1] == b" " and piece[1:].decode(errors="replace").isalpha() for piece in pieces]
-        words = iter(self._encode_words([piece for piece, word in zip(pieces, is_word) if word]))
-        others = (self._encode([piece.decode(errors="replace")])[0] for piece, word in zip(pieces, is_word) if not word)
-        return [next(words) if word else np.array(next(others), "<i4").tobytes() for word in is_word]
+        is_word = np.asarray(pc.match_substring_regex(pieces.view(pa.large_string()), r"^ ?\pL+$"))
+        others = [np.array(self._encode(piece), "<i4").tobytes() for piece in pieces.filter(~is_word).to_pylist()]
+        both = pa.concat_arrays([self._encode_words(pieces.filter(is_word)), pa.array(others, pa.large_binary())])
+        return both.take(np.where(is_word, is_word.cumsum(), is_word.sum() + (~is_word).cumsum()) - 1)
 
-    def count_pieces(self, pieces: list[bytes]) -> list[int]:
+    def count_pieces(self, pieces: pa.Array) -> np.ndarray:
         """The number of tokens in each piece."""
-        return [len(ids) // 4 for ids in self.encode_pieces(pieces)]
+        return np.diff(unpack(self.encode_pieces(pieces), "<i4")[1])
 
 
 class PieceTokenizer:
@@ -117,11 +122,10 @@ class PieceTokenizer:
         filled = np.diff(bounds) > 0
         return pack(np.insert(data, bounds[:-1][filled], ord(" ")), bounds + bounds_of(filled))
 
-    def count_pieces(self, pieces: list[bytes]) -> list[int]:
+    def count_pieces(self, pieces: pa.Array) -> np.ndarray:
         """The number of tokens in each piece. A line feed, which merges with nothing, takes the library's own space."""
-        extra = len(self._model.encode("\n"))
-        texts = ["\n" + piece.decode(errors="replace") for piece in pieces]
-        return [len(ids) - extra for ids in self._model.encode(texts, num_threads=1)]
+        texts = ["\n" + piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
+        return np.fromiter(map(len, self._model.encode(texts, num_threads=1)), int) - len(self._model.encode("\n"))
 
 
 def tokenizer_kind(path: str) -> type[ByteLevelTokenizer | PieceTokenizer]:
@@ -135,7 +139,7 @@ def packed_token_ids(spark: SparkSession, text: Column | str, model_path: str, e
     Nothing is added but `end_id`, if given, which is then the only id of a null or empty text.
     """
 
-    def build(model: bytes) -> tuple[ByteLevelTokenizer, PieceCache[bytes]]:
+    def build(model: bytes) -> tuple[ByteLevelTokenizer, PieceCache]:
         tokenizer = ByteLevelTokenizer(model)
         return tokenizer, PieceCache(tokenizer.encode_pieces)
 

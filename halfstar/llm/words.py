@@ -27,6 +27,14 @@ def _mix(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each span's length and outer eight bytes. It can rule equality out, but not prove it."""
+    eight_bytes = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    mask = _LOW_BYTES[np.minimum(ends - starts, 8)]
+    head, tail = eight_bytes[starts] & mask, eight_bytes[np.maximum(starts, ends - 8)] & mask
+    return _mix(_mix((ends - starts).view(np.uint64), head), tail)
+
+
 class Words:
     """The runs of bytes between `separators` in each text, numbered through all the texts.
 
@@ -65,13 +73,8 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """A hash of each word's length and outer eight bytes. It can rule equality out, but not prove it."""
-        padded = np.append(self.data, np.zeros(8, np.uint8))
-        eight_bytes = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
-        sizes = self.ends - self.starts
-        mask = _LOW_BYTES[np.minimum(sizes, 8)]
-        head, tail = eight_bytes[self.starts] & mask, eight_bytes[np.maximum(self.starts, self.ends - 8)] & mask
-        return _mix(_mix(sizes.view(np.uint64), head), tail)
+        """The `span_hashes` of the words."""
+        return span_hashes(self.data, self.starts, self.ends)
 
     def shingle_hashes(self, size: int) -> np.ndarray:
         """A hash of every run of `size` words, by its first word. See `within_text` for those that count."""
