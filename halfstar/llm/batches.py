@@ -84,11 +84,12 @@ def map_texts(
 ) -> Column:
     """Apply `function`, which maps a binary array to as many results, to the UTF-8 bytes of a column."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in chunks(texts, chunk_bytes)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(function, chunks(texts, chunk_bytes))
 
     # The mark keeps the optimiser from running the function a second time below a filter on its result.
-    return F.arrow_udf(apply, result_type).asNondeterministic()(utf8(text))
+    return F.arrow_udf(apply, result_type, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()(utf8(text))
 
 
 def per_worker[T](spark: SparkSession, data: Any, build: Callable[[Any], T]) -> Callable[[], T]:

@@ -12,7 +12,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import bounds_of, lists, map_texts, per_worker, unpack
+from halfstar.llm.batches import bounds_of, lists, map_texts, pack, per_worker, structs, unpack
 from halfstar.llm.pieces import PIECE_CHUNK_BYTES, SPLIT_PATTERN, PieceCache, between_matches, encode_by_pieces
 from halfstar.llm.transducer import Transducer
 
@@ -103,7 +103,7 @@ def _piece_encoder(ranks: dict[bytes, int]) -> PieceCache:
 class ByteBpe:
     """A byte-level BPE vocabulary, read from a rank file, as column functions.
 
-    Both work row by row without a shuffle, so repeated rows, empty tables and other columns need no care.
+    All work row by row without a shuffle, so repeated rows, empty tables and other columns need no care.
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str) -> None:
@@ -130,3 +130,16 @@ class ByteBpe:
             return decoder().decode(sequences)
 
         return F.arrow_udf(decode, "STRING")(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's `ids`, as little-endian 32-bit integers, and what these are `decoded` to.
+
+        This is `encode` and `decode` in one Python worker instead of two.
+        """
+        encoder, decoder = self._encoder, self._decoder
+
+        def round_trip(texts: pa.Array) -> pa.Array:
+            ids, bounds = encode_by_pieces(texts, between_matches, encoder())
+            return structs(ids=pack(ids, bounds).cast(pa.binary()), decoded=decoder().decode(lists(ids, bounds)))
+
+        return map_texts(text, round_trip, "ids BINARY, decoded STRING", PIECE_CHUNK_BYTES)

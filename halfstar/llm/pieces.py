@@ -18,7 +18,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SPACE_MARK = "▁"
 
 PIECE_CHUNK_BYTES = 2 << 20
-CACHE_BYTES = 96 << 20
+CACHE_BYTES = 48 << 20
 CACHE_BYTES_PER_SLOT = 12
 
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()

@@ -4,16 +4,11 @@ The folder holds `documents`, `labels`, `benchmark` and `pages` as `<name>.parqu
 from `tokenizer_dir`, by default the folder that TOKENIZER_DIR names.
 """
 
-import hashlib
-from itertools import pairwise
-
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import bounds_of, utf8
+from halfstar.llm.batches import utf8
 from halfstar.llm.bpe import ByteBpe
 from halfstar.llm.decontamination import Benchmark
 from halfstar.llm.language import LanguageModel, read_pieces
@@ -86,26 +81,15 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *(f"verdict.{name}" for name in (*COUNTS, "base_failed", "kept", "score")))
 
 
-def _ids_sha256(ids: str) -> Column:
-    """The SHA-256 of an array of ids as little-endian 32-bit integers."""
-
-    def digest(sequences: pa.Array) -> pa.Array:
-        packed = sequences.flatten().to_numpy().astype("<u4")
-        bounds = bounds_of(pc.list_value_length(sequences).to_numpy()).tolist()
-        return pa.array([hashlib.sha256(packed[start:end]).hexdigest() for start, end in pairwise(bounds)], pa.string())
-
-    return F.arrow_udf(digest, "STRING")(ids)
-
-
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again: its number of tokens, and digests of the ids and the text."""
     codec = ByteBpe(spark, vocabulary_file(BYTE_RANKS, tokenizer_dir))
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", codec.round_trip("text").alias("trip"))
+    return encoded.selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        "length(trip.ids) DIV 4 AS n_tokens",
+        "sha2(trip.ids, 256) AS ids_sha256",
+        "sha2(trip.decoded, 256) AS decoded_sha256",
     )
 
 

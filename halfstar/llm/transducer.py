@@ -13,7 +13,7 @@ from array import array
 from itertools import pairwise
 
 # Compiled arcs and checked pairs are forgotten beyond this number, which bounds memory on any input.
-MAX_ARCS = 1_000_000
+MAX_ARCS = 750_000
 
 
 class Transducer:
@@ -34,6 +34,7 @@ class Transducer:
         self._final_outputs: list[bytes] = []
         self._arcs: dict[int, int] = {}
         self._targets, self._outputs = array("q"), []
+        # Equal outputs and equal lists of sizes are held once.
         self._shared: dict = {}
         self._state(b"", ())
 
@@ -70,7 +71,7 @@ class Transducer:
         while end:
             start = end - sizes[end - 1]
             ids, end = self._ids[pending[start:end]] + ids, start
-        return ids
+        return self._shared.setdefault(ids, ids)
 
     def _compile_arc(self, state: int, byte: int) -> int:
         before, sizes = self._pending[state], self._sizes[state]
