@@ -56,6 +56,7 @@ def upsert_ratings(spark: SparkSession, sf_dir: str, output: str | None = None)
     current = CurrentRatings(spark, output or new_folder(spark, "current-ratings"))
     current.start_from(read_table(spark, sf_dir, "ratings"))
     current.merge(read_table(spark, sf_dir, "new_ratings"))
+    current.settle()
     return current.read().drop("message_id")
 
 

@@ -51,3 +51,7 @@ def test_long_shared_titles_are_not_broadcast_though_their_file_is_small(spark,
     enriched = all_queries()["enrich_ratings"](spark, write_tables(tmp_path, ratings=[(1, 1, 4.0, 0)], movies=movies))
     assert len(enriched.collect()[0].title) == title_length
     assert ("Broadcast" in plan_of(enriched)) == is_broadcast
+
+
+def test_reading_after_a_large_merge_needs_no_shuffle(spark_at_scale, awkward_data):
+    assert "Exchange" not in plan_of(all_queries()["upsert_ratings"](spark_at_scale, awkward_data))
