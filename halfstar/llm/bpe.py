@@ -2,13 +2,14 @@
 
 import base64
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,14 +89,24 @@ class Decoder:
         return pa.array(texts, pa.string(), mask=sequences.is_null().to_numpy(zero_copy_only=False))
 
 
-def _piece_encoder(ranks: dict[bytes, int]) -> PieceCache:
-    transducer, matches = Transducer(ranks), regex.compile(SPLIT_PATTERN).findall
+def _recent_characters() -> dict[int, str]:
+    """Letters and digits that are newer than the Unicode tables of tiktoken, each with a symbol to split it as."""
+    word_character, single_bytes = r"[\p{L}\p{N}]", {byte.to_bytes(): byte for byte in range(256)}
+    characters = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", errors="ignore")
+    doubtful = "".join(filterfalse(str.isalnum, regex.findall(word_character, characters)))
+    sieve = tiktoken.Encoding("sieve", pat_str=word_character, mergeable_ranks=single_bytes, special_tokens={})
+    return dict.fromkeys(map(ord, set(doubtful) - set(sieve.decode(sieve.encode_ordinary(doubtful)))), "#")
+
+
+def _piece_encoder(ranks: dict[bytes, int], recent: dict[int, str]) -> PieceCache:
+    transducer, matches = Transducer(ranks), regex.compile(SPLIT_PATTERN).finditer
 
     def encode(piece: bytes) -> bytes:
         text = piece.decode(errors="replace")
         if text.removeprefix(" ").isalpha():
             return transducer.encode(piece)
-        return b"".join([transducer.encode(match.encode()) for match in matches(text)])
+        spans = (match.span() for match in matches(text.translate(recent)))
+        return b"".join(transducer.encode(text[start:end].encode()) for start, end in spans)
 
     return PieceCache(lambda pieces: pa.array(map(encode, pieces.to_numpy(zero_copy_only=False)), pa.large_binary()))
 
@@ -108,7 +119,8 @@ class ByteBpe:
 
     def __init__(self, spark: SparkSession, ranks_path: str) -> None:
         ranks = read_ranks(ranks_path)
-        self._encoder, self._decoder = per_worker(spark, ranks, _piece_encoder), per_worker(spark, ranks, Decoder)
+        self._encoder = per_worker(spark, (ranks, _recent_characters()), lambda data: _piece_encoder(*data))
+        self._decoder = per_worker(spark, ranks, Decoder)
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, however long; none for a null or empty one.

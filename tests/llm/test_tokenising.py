@@ -29,6 +29,7 @@ def texts(spark):
     draw = random.Random(5)
     jumbles = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(25))) for _ in range(3000)]
     scripts = [" a".join(map(chr, range(start, start + 64))) + "'s" for start in range(0, 0x800, 64)]
+    scripts += ["".join(f"a{chr(code)}'s " for code in range(0x10000, 0x40000, 7))]
     return documents(spark, awkward_rows([prose(1, 300, "de"), prose(2, 300, "fr"), *jumbles, *scripts]))
 
 
