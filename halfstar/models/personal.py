@@ -128,11 +128,14 @@ def _seen_by_block(ratings: DataFrame, ranked: DataFrame, blocks: list[tuple[int
     return materialise(offsets.agg(*named(seen="collect_set(int(position - start - 1))")), "seen", None, ["start"])
 
 
+def _length(rank: int) -> str:
+    return f"sqrt({' + '.join(f'weights[{i}] * weights[{i}]' for i in range(1, rank + 1))})"
+
+
 def _with_weights(ids: DataFrame, learned: DataFrame, rank: int) -> DataFrame:
     """Add `weights`, all zero where nothing was learned, and the `length` of their factors."""
-    key, squares = ids.columns[0], " + ".join(f"weights[{i}] * weights[{i}]" for i in range(1, rank + 1))
-    weights = f"coalesce(weights, array_repeat(0D, {rank + 1})) AS weights"
-    return ids.join(learned, key, "left").selectExpr(key, weights).selectExpr("*", f"sqrt({squares}) AS length")
+    key, weights = ids.columns[0], f"coalesce(weights, array_repeat(0D, {rank + 1})) AS weights"
+    return ids.join(learned, key, "left").selectExpr(key, weights).selectExpr("*", f"{_length(rank)} AS length")
 
 
 def _bounds(longest_user: float | None, movies: DataFrame) -> tuple[str, str]:
@@ -165,8 +168,7 @@ def recommend_by_taste(
     """
     lifted = f"array(weights[0] + {double(popularity_weight)} * log1p(n)) || slice(weights, 2, {model.rank}) AS weights"
     candidates = _with_weights(movies.select("movie_id"), model.movies.selectExpr("movie_id", lifted), model.rank)
-    length = f"sqrt(aggregate(slice(weights, 2, {model.rank}), 0D, (total, weight) -> total + weight * weight))"
-    ceiling, promise = _bounds(model.users.selectExpr(f"max({length})").first()[0], candidates)
+    ceiling, promise = _bounds(model.users.selectExpr(f"max({_length(model.rank)})").first()[0], candidates)
     ranked = with_positions(candidates.selectExpr("movie_id", "weights", promise), [], [F.desc("promise"), "movie_id"])
     ranked, catalogue = materialise_observing(ranked, "ranked-movies", size="count(*)")
     blocks = list(_blocks(catalogue["size"], first_block))

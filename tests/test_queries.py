@@ -19,7 +19,7 @@ ROWS_WITHOUT_DATA = {
     "evaluate_recommendations": 3,
     "joint_full_model": 2,
     "models_from_stored_split": 18,
-    "report_from_archives": 80,
+    "report_from_archives": 78,
     "search_best_lambda": 1,
     "study_from_archives": 7,
 }
