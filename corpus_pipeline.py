@@ -5,7 +5,6 @@ quality models learn from that folder's labelled documents, which still include
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from halfstar.llm.batches import utf8
 from halfstar.llm.bpe import ByteBpe
@@ -39,11 +38,15 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `doc_id`, `n_tokens` and token `ids`, and whether these decode to its text: `round_trips`."""
+    """Each document's `doc_id`, `n_tokens` and `ids`, and whether these decode to its text: `round_trips`.
+
+    The ids are little-endian 32-bit integers, as `write_token_files` takes them.
+    """
     codec = ByteBpe(spark, vocabulary_file(BYTE_RANKS))
-    encoded = docs.select("doc_id", F.sha2(utf8("text"), 256).alias("digest"), codec.encode("text").alias("ids"))
-    round_trips = (F.sha2(codec.decode("ids"), 256) == F.col("digest")).alias("round_trips")
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", round_trips)
+    encoded = docs.select("doc_id", utf8("text").alias("text"), codec.round_trip("text").alias("trip"))
+    return encoded.selectExpr(
+        "doc_id", "length(trip.ids) DIV 4 AS n_tokens", "trip.ids", "binary(trip.decoded) = text AS round_trips"
+    )
 
 
 STAGES = [
