@@ -1,8 +1,8 @@
 """Running NumPy code over a text column, a bounded number of bytes at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from itertools import pairwise
-from typing import Any
+from typing import Any, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -89,7 +89,7 @@ def map_texts(
             yield from map(function, chunks(texts, chunk_bytes))
 
     # The mark keeps the optimiser from running the function a second time below a filter on its result.
-    return F.arrow_udf(apply, result_type, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()(utf8(text))
+    return F.arrow_udf(apply, result_type).asNondeterministic()(utf8(text))
 
 
 def per_worker[T](spark: SparkSession, data: Any, build: Callable[[Any], T]) -> Callable[[], T]:

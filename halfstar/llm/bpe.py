@@ -14,7 +14,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import bounds_of, lists, map_texts, pack, per_worker, structs, unpack
-from halfstar.llm.pieces import PIECE_CHUNK_BYTES, SPLIT_PATTERN, PieceCache, between_matches, encode_by_pieces
+from halfstar.llm.pieces import CACHE_BYTES, SPLIT_PATTERN, PieceCache, between_matches, encode_by_pieces
 from halfstar.llm.transducer import Transducer
 
 DECODE_BLOCK_IDS = 4096
@@ -108,7 +108,11 @@ def _piece_encoder(ranks: dict[bytes, int], recent: dict[int, str]) -> PieceCach
         spans = (match.span() for match in matches(text.translate(recent)))
         return b"".join(transducer.encode(text[start:end].encode()) for start, end in spans)
 
-    return PieceCache(lambda pieces: pa.array(map(encode, pieces.to_numpy(zero_copy_only=False)), pa.large_binary()))
+    def encode_all(pieces: pa.Array) -> pa.Array:
+        return pa.array(map(encode, pieces.to_numpy(zero_copy_only=False)), pa.large_binary())
+
+    # The transducer's own tables take the other half of a worker's allowance.
+    return PieceCache(encode_all, CACHE_BYTES // 2)
 
 
 class ByteBpe:
@@ -132,7 +136,7 @@ class ByteBpe:
         def encode(texts: pa.Array) -> pa.Array:
             return lists(*encode_by_pieces(texts, between_matches, encoder()))
 
-        return map_texts(text, encode, "ARRAY<INT>", PIECE_CHUNK_BYTES)
+        return map_texts(text, encode, "ARRAY<INT>")
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids; null for null. Unknown ids and malformed bytes read as U+FFFD."""
@@ -154,4 +158,4 @@ class ByteBpe:
             ids, bounds = encode_by_pieces(texts, between_matches, encoder())
             return structs(ids=pack(ids, bounds).cast(pa.binary()), decoded=decoder().decode(lists(ids, bounds)))
 
-        return map_texts(text, round_trip, "ids BINARY, decoded STRING", PIECE_CHUNK_BYTES)
+        return map_texts(text, round_trip, "ids BINARY, decoded STRING")

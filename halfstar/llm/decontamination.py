@@ -8,6 +8,7 @@ nothing, and neither side has to fit in memory.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -18,10 +19,10 @@ from pyspark.sql import functions as F
 from halfstar.functions.sql import named
 from halfstar.llm.batches import bounds_of, chunks, expand_ranges, lists, map_texts, structs, utf8
 from halfstar.llm.bloom import BloomFilter
-from halfstar.llm.rows import keyed_rows, row_key
+from halfstar.llm.rows import drop_rows, placed_rows
 from halfstar.llm.words import NOT_ALPHANUMERIC, Words
 from halfstar.operators.joins import lookup
-from halfstar.sources.scratch import materialise, materialise_observing
+from halfstar.sources.scratch import materialise, materialise_observing, release
 
 SHINGLE_WORDS = 3
 _WINDOW = "STRUCT<phrase: STRING, size: BIGINT, shingles: ARRAY<BIGINT>>"
@@ -114,8 +115,7 @@ def _scan(texts: DataFrame, wanted: BloomFilter, shingle_sizes: list[int], longe
         return structs(n_words=words.counts, probes=lists(probes, np.searchsorted(places, words.bounds)))
 
     scanned = map_texts("text", scan, f"n_words BIGINT, probes ARRAY<{_PROBE}>").alias("scan")
-    rows = texts.select(row_key("doc_id", "text"), "doc_id", scanned)
-    return materialise(rows.select("key", "doc_id", "scan.*"), "probes")
+    return materialise(texts.select("key", "doc_id", scanned).select("key", "doc_id", "scan.*"), "probes")
 
 
 def _occurrences(scanned: DataFrame, prefixes: DataFrame) -> DataFrame:
@@ -148,38 +148,7 @@ def _hit_spans(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def _findings(
-    texts: DataFrame, items: DataFrame, window_words: int = 13, threshold: float = 1.0, min_hit_share: float = 0.05
-) -> DataFrame:
-    if window_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("A window needs a word, and the threshold must lie in (0, 1].")
-    containment, hit_share = Fraction(str(threshold)), Fraction(str(min_hit_share))
-    item_windows, seen = materialise_observing(
-        _windows(items, window_words).withColumn("window", F.expr("unhex(sha2(phrase, 256))")),
-        "windows",
-        shingle_sizes=f"collect_set(least(size, {SHINGLE_WORDS}))",
-        longest="coalesce(max(size), 0)",
-    )
-    needed = f"(size(shingles) * {containment.numerator}BD - 1) DIV {containment.denominator} + 1"
-    windows = item_windows.drop("item_id").distinct().withColumn("needed", F.expr(needed))
-    prefixes = _prefixes(windows, texts, seen["shingle_sizes"])
-    scanned = _scan(texts, BloomFilter(prefixes, "shingle"), seen["shingle_sizes"], seen["longest"])
-    occurrences = materialise(_occurrences(scanned, prefixes), "occurrences")
-    owners = lookup(occurrences.select("key", "window").distinct(), item_windows.select("window", "item_id"), "window")
-    item_ids = owners.groupBy("key").agg(*named(item_ids="sort_array(collect_set(item_id))"))
-    hits = materialise(_hit_spans(occurrences).join(item_ids, "key"), "hits")
-    enough = f"n_hit * {hit_share.denominator}BD >= n_words * {hit_share.numerator}BD"
-    return lookup(scanned.drop("probes"), hits, "key").selectExpr(
-        "key",
-        "doc_id",
-        "n_words",
-        "coalesce(n_hit, 0) AS n_hit",
-        "coalesce(spans, array()) AS spans",
-        "coalesce(item_ids, array()) AS item_ids",
-        f"coalesce({enough}, false) AS contaminated",
-    )
-
-
+@dataclass(frozen=True)
 class Benchmark:
     """Test items, as a DataFrame of `item_id` and `text`, that a corpus shouldn't contain.
 
@@ -191,10 +160,42 @@ class Benchmark:
     an id hit words like any other, but aren't listed, and a repeated id is listed once.
     """
 
-    def __init__(
-        self, items: DataFrame, window_words: int = 13, threshold: float = 1.0, min_hit_share: float = 0.05
-    ) -> None:
-        self._arguments = items.select("item_id", "text"), window_words, threshold, min_hit_share
+    items: DataFrame
+    window_words: int = 13
+    threshold: float = 1.0
+    min_hit_share: float = 0.05
+
+    def __post_init__(self) -> None:
+        if self.window_words < 1 or not 0 < self.threshold <= 1:
+            raise ValueError("A window needs a word, and the threshold must lie in (0, 1].")
+
+    def _findings(self, texts: DataFrame) -> DataFrame:
+        """The result of `find` for rows of a unique `key`, `doc_id` and `text`, with that key."""
+        containment, hit_share = Fraction(str(self.threshold)), Fraction(str(self.min_hit_share))
+        listed, seen = materialise_observing(
+            _windows(self.items, self.window_words).withColumn("window", F.expr("unhex(sha2(phrase, 256))")),
+            "windows",
+            shingle_sizes=f"collect_set(least(size, {SHINGLE_WORDS}))",
+            longest="coalesce(max(size), 0)",
+        )
+        needed = f"(size(shingles) * {containment.numerator}BD - 1) DIV {containment.denominator} + 1 AS needed"
+        prefixes = _prefixes(listed.drop("item_id").distinct().selectExpr("*", needed), texts, seen["shingle_sizes"])
+        scanned = _scan(texts, BloomFilter(prefixes, "shingle"), seen["shingle_sizes"], seen["longest"])
+        occurrences = materialise(_occurrences(scanned, prefixes), "occurrences")
+        owners = lookup(occurrences.select("key", "window").distinct(), listed.select("window", "item_id"), "window")
+        item_ids = owners.groupBy("key").agg(*named(item_ids="sort_array(collect_set(item_id))"))
+        hits = materialise(_hit_spans(occurrences).join(item_ids, "key"), "hits")
+        release(listed, prefixes, occurrences)
+        enough = f"n_hit * {hit_share.denominator}BD >= n_words * {hit_share.numerator}BD"
+        return lookup(scanned, hits, "key").selectExpr(
+            "key",
+            "doc_id",
+            "n_words",
+            "coalesce(n_hit, 0) AS n_hit",
+            "coalesce(spans, array()) AS spans",
+            "coalesce(item_ids, array()) AS item_ids",
+            f"coalesce({enough}, false) AS contaminated",
+        )
 
     def find(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """One row per row of `docs`: `doc_id`, `n_words`, `n_hit`, `spans`, `item_ids` and `contaminated`.
@@ -203,10 +204,10 @@ class Benchmark:
         empty one has no words and is clean. Rows with null or repeated ids are each judged by their
         own text. Other columns are ignored, and no rows give no rows.
         """
-        return _findings(docs.select(id_column, text_column).toDF("doc_id", "text"), *self._arguments).drop("key")
+        texts = docs.select(F.monotonically_increasing_id(), id_column, text_column).toDF("key", "doc_id", "text")
+        return self._findings(texts).drop("key")
 
     def filter(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """The rows that aren't contaminated, with all their columns unchanged."""
-        findings = _findings(docs.select(id_column, text_column).toDF("doc_id", "text"), *self._arguments)
-        contaminated = materialise(findings.where("contaminated").select("key").distinct(), "contaminated")
-        return lookup(keyed_rows(docs, id_column, text_column), contaminated, "key", "left_anti").select("row.*")
+        placed = placed_rows(docs, id_column, text_column)
+        return drop_rows(placed, self._findings(placed).where("contaminated"))

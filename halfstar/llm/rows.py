@@ -1,15 +1,22 @@
-"""Filtering documents without touching their columns, whatever those are called."""
+"""Filtering documents where they lie, without touching their columns, whatever those are called."""
 
+import re
+from collections import defaultdict
 from collections.abc import Callable
+from functools import lru_cache
+from typing import Iterator
+from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.sources.folders import task_storage
+from halfstar.sources.scratch import materialise
 
-def row_key(id_column: str, text_column: str) -> Column:
-    """A 128-bit `key` that is never null, and that only rows with the same id and text share."""
-    text = F.col(text_column).cast("string")
-    return F.struct(F.xxhash64(id_column).alias("id"), F.xxhash64(text).alias("text")).alias("key")
+ROWS_PER_STRETCH = 1 << 20
 
 
 def keep_where(docs: DataFrame, verdict: Column, passes: Callable[[Column], Column]) -> DataFrame:
@@ -18,6 +25,51 @@ def keep_where(docs: DataFrame, verdict: Column, passes: Callable[[Column], Colu
     return judged.where(passes(F.col("verdict"))).select("row.*")
 
 
-def keyed_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Each row as the struct `row`, beside its `row_key`. Selecting `row.*` restores it."""
-    return docs.select(F.struct("*").alias("row"), row_key(id_column, text_column))
+def _is_parquet_scan(df: DataFrame) -> bool:
+    """Whether every row of `df` is one row of a Parquet file, and the same one each time that it is read."""
+    node = df._jdf.queryExecution().analyzed()
+    while node.nodeName() in ("Project", "Filter") and node.deterministic():
+        node = node.child()
+    return node.nodeName() == "LogicalRelation" and node.relation().toString().lower() == "parquet"
+
+
+def placed_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Each whole `row` as a struct, its `doc_id` and `text`, and its place on disk as a unique `key`.
+
+    Rows that don't come straight from Parquet files are stored first, since they will be read again.
+    """
+    stored = docs if _is_parquet_scan(docs) else materialise(docs, "documents")
+    file, position = (stored.metadataColumn("_metadata")[field] for field in ("file_path", "row_index"))
+    key = F.struct(F.xxhash64(file, F.floor(position / ROWS_PER_STRETCH)).alias("stretch"), position.alias("position"))
+    return stored.select(F.struct("*"), id_column, text_column, key).toDF("row", "doc_id", "text", "key")
+
+
+def drop_rows(placed: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The original rows of `placed_rows`, without those whose `key` is `unwanted`.
+
+    An anti-join would shuffle every text once the keys outgrow a broadcast. Instead the keys are stored
+    by their stretch of a file, and each task that scans documents reads only the list for its stretch.
+    """
+    n_shards = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lists = unwanted.selectExpr("key.*", f"int(pmod(key.stretch, {n_shards})) AS shard").repartition("shard")
+    files = defaultdict(list)
+    for uri in materialise(lists.sortWithinPartitions("shard", "stretch"), "unwanted", None, ["shard"]).inputFiles():
+        files[int(re.findall(r"/shard=(\d+)/", uri)[-1])].append(unquote(uri))
+
+    def positions_in(stretch: int) -> np.ndarray:
+        found = [np.empty(0, np.int64)]
+        for storage, location in map(task_storage, files[stretch % n_shards]):
+            rows = pq.read_table(location, filesystem=storage, filters=[("stretch", "=", stretch)], use_threads=False)
+            found.append(rows["position"].to_numpy())
+        return np.concatenate(found)
+
+    def is_wanted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        listed = lru_cache(maxsize=4)(positions_in)
+        for keys in batches:
+            stretches, positions = (field.to_numpy() for field in keys.flatten())
+            wanted = np.ones(len(keys), bool)
+            for stretch in np.unique(stretches).tolist():
+                wanted[stretches == stretch] = ~np.isin(positions[stretches == stretch], listed(stretch))
+            yield pa.array(wanted)
+
+    return placed.where(F.arrow_udf(is_wanted, "BOOLEAN")("key")).select("row.*")

@@ -11,17 +11,17 @@ from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from halfstar.functions.sql import array, named
 from halfstar.llm.batches import bounds_of, expand_ranges, map_texts, unpack
 from halfstar.llm.components import connected_components
-from halfstar.llm.rows import keyed_rows, row_key
+from halfstar.llm.rows import drop_rows, placed_rows
 from halfstar.llm.words import WHITESPACE, Words
-from halfstar.operators.joins import HotKeys, lookup
-from halfstar.sources.scratch import materialise, materialise_observing, release
+from halfstar.operators.joins import lookup
+from halfstar.sources.scratch import materialise, release
 
 SEED = 42
 TILE_SIZE = 512
@@ -35,7 +35,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     sizes = np.minimum(words.counts, shingle_words)
     n_shingles = np.where(sizes > 0, words.counts - sizes + 1, 0)
     owners, firsts = expand_ranges(words.bounds[:-1], words.bounds[:-1] + n_shingles)
-    places = map(slice, offsets[firsts].tolist(), (offsets[firsts + sizes[owners]] - 1).tolist())
+    places = map(slice, memoryview(offsets[firsts]), memoryview(offsets[firsts + sizes[owners]] - 1))
     hashes = np.fromiter(map(xxh64_intdigest, map(spaced.__getitem__, places), repeat(SEED)), "<u8", len(firsts))
     votes = [
         np.bincount(owners << 8 | byte, minlength=256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTE
@@ -110,12 +110,10 @@ class SimHash:
         release(table)
         return roots.withColumnRenamed("node", "fingerprint")
 
-    def _grouped(self, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    def _grouped(self, texts: DataFrame) -> DataFrame:
         """Each row's `key`, `doc_id` and `fingerprint`. If its group has other rows, also the group's `first`."""
-        fingerprint = self.fingerprint(text_column).alias("fingerprint")
-        rows = docs.select(row_key(id_column, text_column), F.col(id_column).alias("doc_id"), fingerprint)
-        rows = materialise(rows, "fingerprints")
-        totals = named(n_rows="count(*)", first="min(struct(doc_id IS NULL AS is_nameless, doc_id, key))")
+        rows = materialise(texts.select("key", "doc_id", self.fingerprint("text").alias("fingerprint")), "fingerprints")
+        totals = named(n_rows="count(*)", first="min(struct(doc_id IS NULL AS is_nameless, doc_id, fingerprint, key))")
         distinct = materialise(rows.groupBy("fingerprint").agg(*totals), "distinct-fingerprints")
         members = (
             distinct.join(self.link(distinct.select("fingerprint")), "fingerprint", "left")
@@ -132,23 +130,13 @@ class SimHash:
         Null and blank texts link like any other. Rows with null or repeated ids are each placed by their
         own text, and a group without any id has a null one. Other columns are ignored; no rows give none.
         """
-        grouped = self._grouped(docs, id_column, text_column)
+        grouped = self._grouped(docs.select(F.lit(0), id_column, text_column).toDF("key", "doc_id", "text"))
         return grouped.selectExpr("doc_id", "fingerprint", "coalesce(first.doc_id, doc_id) AS component_id")
 
     def filter(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """Exactly one row of each group, with all its columns unchanged: that with the smallest id.
 
-        Null ids come last. A hash of the text decides between equal ids, and a repeated row is kept once.
+        Null ids come last. The fingerprint decides between equal ids, and a repeated row is kept once.
         """
-        grouped = self._grouped(docs, id_column, text_column).where("first IS NOT NULL")
-        keys = grouped.groupBy("key").agg(*named(stays="bool_and(key = first.key)", n_rows="count(*)"))
-        surplus = keys.where("NOT stays OR n_rows > 1").select("key", "stays")
-        surplus, seen = materialise_observing(surplus, "surplus", n_repeated="count_if(stays)")
-        rows = keyed_rows(docs, id_column, text_column)
-        hot = HotKeys(rows, "key")
-        kept = lookup(rows, surplus, "key", "left_anti", hot)
-        if seen["n_repeated"]:
-            repeated = lookup(rows, surplus.where("stays"), "key", "left_semi", hot)
-            copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-            kept = kept.unionByName(repeated.withColumn("copy", copy).where("copy = 1").drop("copy"))
-        return kept.select("row.*")
+        placed = placed_rows(docs, id_column, text_column)
+        return drop_rows(placed, self._grouped(placed).where("key != first.key"))
