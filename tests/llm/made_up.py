@@ -17,7 +17,8 @@ ODD_TEXTS = [
     *[None, "", " ", "\n", " \t\r\n\x0b\x0c ", "one", "two words", "just three words", "\x00", "a\x00b \x1c c\x7f"],
     *["ÉCOLE École ſ İ K", "灯台 の 下 🎬🎬 𝒳", "no\u00a0break\u2003em\u3000 \u0085 x\u2028 \ny", "a\u0301 e\u0301's ×÷ 2×2"],
     *["it's we'll THEY'RE x'd ''s don't'", "12345 3.14 ١٢٣ ½ a1b2", "  lead and trail  ", "a\n\n\nb \n c\r\n\r\nd"],
-    *["<|endoftext|>", "a\n\n<|endoftext|> b<|endoftext|>\n", "<s> </s> <unk> <0x41>", "▁ ▁mark▁▁ ▁ end▁", "\ufeff\ufffd"],
+    *["<|endoftext|>", "a\n\n<|endoftext|> b<|endoftext|>\n"],
+    *["<s> </s> <unk> <0x41>", "▁ ▁mark▁▁ ▁ end▁", "\ufeff\ufffd"],
     *["a" * 3000, " " * 700 + "x", "=" * 999 + "\n" * 40, "ab" * 800, "same line\n" * 30, "x " * 16, "x; \r;\r y,\r"],
 ]
 
