@@ -1,5 +1,6 @@
 """The `tokenizers` and `sentencepiece` libraries, applied to the distinct pieces of texts."""
 
+import codecs
 import json
 from itertools import chain, pairwise
 from pathlib import Path
@@ -13,6 +14,7 @@ from pyspark.sql import Column, SparkSession
 
 from halfstar.llm.batches import bounds_of, map_texts, pack, per_worker, unpack
 from halfstar.llm.pieces import (
+    CACHE_BYTES,
     PIECE_CHUNK_BYTES,
     SPACE_MARK,
     PieceCache,
@@ -23,6 +25,30 @@ from halfstar.llm.pieces import (
 )
 
 WORDS_PER_CALL = 64
+# A byte that UTF-8 never uses, so that no vocabulary has learned to merge it.
+SEPARATOR = 0xC0
+
+
+def _byte_characters() -> str:
+    """The character that stands for each byte in a byte-level vocabulary: its own if printable, else a spare one."""
+    alphabet = sorted(tokenizers.pre_tokenizers.ByteLevel.alphabet())
+    spare = (character for character in alphabet if ord(character) > 255)
+    return "".join(chr(byte) if chr(byte) in alphabet else next(spare) for byte in range(256))
+
+
+def _is_plain_byte_level(settings: dict, characters: str) -> bool:
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    extras = [
+        settings["normalizer"],
+        splitter.get("add_prefix_space"),
+        *map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")),
+        *(token[flag] for token in settings["added_tokens"] for flag in ("lstrip", "rstrip", "single_word")),
+    ]
+    return (
+        (splitter.get("type"), splitter.get("use_regex", True), model["type"]) == ("ByteLevel", True, "BPE")
+        and not any(extras)
+        and [token for token in model["vocab"] if characters[SEPARATOR] in token] == [characters[SEPARATOR]]
+    )
 
 
 class ByteLevelTokenizer:
@@ -32,29 +58,20 @@ class ByteLevelTokenizer:
     """
 
     def __init__(self, model: bytes) -> None:
-        settings = json.loads(model)
-        splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-        if (
-            settings["normalizer"]
-            or splitter.get("type") != "ByteLevel"
-            or splitter["add_prefix_space"]
-            or not splitter.get("use_regex", True)
-            or not set(tokenizers.pre_tokenizers.ByteLevel.alphabet()).issubset(dict(settings["model"]["vocab"]))
-            or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        ):
-            raise ValueError("Only byte-level tokenizers that neither normalise nor add or strip spaces are supported.")
+        settings, self._characters = json.loads(model), _byte_characters()
+        if not _is_plain_byte_level(settings, self._characters):
+            raise ValueError("Only byte-level BPE that neither normalises nor adds or strips spaces is supported.")
+        self._added = [token["content"].encode() for token in settings["added_tokens"]]
         self._model = tokenizers.Tokenizer.from_buffer(model)
         self._model.no_truncation()
         self._model.no_padding()
-        self._added = [token["content"].encode() for token in added]
-        sizes = {index: len(token) for token, index in self._model.get_vocab().items()}
-        sizes |= {token["id"]: len(content) for token, content in zip(added, self._added, strict=True)}
-        self._token_bytes = np.array([sizes.get(index, 0) for index in range(max(sizes) + 1)])
+        self._merger = tokenizers.Tokenizer(self._model.model)
 
     def vocabulary(self) -> list[bytes]:
         """The vocabulary strings, as far as they are whole characters."""
-        ids = [[index] for index in range(len(self._token_bytes))]
-        return [text.encode() for text in self._model.decode_batch(ids, skip_special_tokens=False)]
+        byte_of = {ord(character): byte for byte, character in enumerate(self._characters)}
+        strings = (token.translate(byte_of).encode("latin-1", "ignore") for token in self._merger.get_vocab())
+        return [string for string in strings if string.decode(errors="ignore").encode() == string]
 
     def normalise(self, texts: pa.Array) -> pa.Array:
         """The texts as they are cut into pieces."""
@@ -73,18 +90,20 @@ class ByteLevelTokenizer:
         return self._model.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Words can share a call if white space parts them. Their sizes in bytes tell which ids are whose."""
+        """A word is one match of the split pattern, and so needs only merging. Separators let many share a call."""
         data, bounds = unpack(words)
-        lacks_space = data[bounds[:-1]] != ord(" ")
-        text, bounds = np.insert(data, bounds[:-1][lacks_space], ord("\n")).tobytes(), bounds + bounds_of(lacks_space)
-        calls = (text[start:end] for start, end in pairwise([*bounds[::WORDS_PER_CALL], len(text)]))
-        ids = np.fromiter(chain.from_iterable(map(self._encode, calls)), "<i4")
-        edges = np.append(np.column_stack([bounds[:-1] + lacks_space, bounds[1:]]), len(text))
-        return pack(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), edges)).take(2 * np.arange(len(words)))
+        text, _ = codecs.charmap_decode(np.insert(data, bounds[1:], SEPARATOR), "strict", self._characters)
+        calls = pairwise([*(bounds + np.arange(len(bounds)))[::WORDS_PER_CALL], len(text)])
+        merged = (self._merger.encode_batch_fast([text[start:end]])[0].ids for start, end in calls)
+        ids = np.fromiter(chain.from_iterable(merged), "<i4")
+        ends = np.flatnonzero(ids == self._merger.token_to_id(self._characters[SEPARATOR]))
+        return pack(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
     def encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """The ids of each piece, as little-endian 32-bit integers."""
         is_word = np.asarray(pc.match_substring_regex(pieces.view(pa.large_string()), r"^ ?\pL+$"))
+        for token in self._added:
+            is_word = is_word & ~np.asarray(pc.match_substring(pieces, token))
         others = [np.array(self._encode(piece), "<i4").tobytes() for piece in pieces.filter(~is_word).to_pylist()]
         both = pa.concat_arrays([self._encode_words(pieces.filter(is_word)), pa.array(others, pa.large_binary())])
         return both.take(np.where(is_word, is_word.cumsum(), is_word.sum() + (~is_word).cumsum()) - 1)
@@ -141,7 +160,7 @@ def packed_token_ids(spark: SparkSession, text: Column | str, model_path: str, e
 
     def build(model: bytes) -> tuple[ByteLevelTokenizer, PieceCache]:
         tokenizer = ByteLevelTokenizer(model)
-        return tokenizer, PieceCache(tokenizer.encode_pieces)
+        return tokenizer, PieceCache(tokenizer.encode_pieces, 2 * CACHE_BYTES)
 
     worker = per_worker(spark, Path(model_path).read_bytes(), build)
 
