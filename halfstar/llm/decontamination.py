@@ -92,7 +92,8 @@ def _prefixes(windows: DataFrame, texts: DataFrame, shingle_sizes: list[int]) ->
     in_benchmark = tokens.groupBy("shingle").agg(*named(in_benchmark="count(*)"))
     rarity = materialise(in_benchmark.join(in_corpus, "shingle", "left"), "shingle-counts")
     rank = F.row_number().over(Window.partitionBy("window").orderBy("in_corpus", "in_benchmark", "shingle", "offset"))
-    ranked = lookup(tokens.drop("shingles"), rarity, "shingle", "inner").withColumn("rank", rank)
+    # The planner doesn't count exploded rows, and without the hint might broadcast them.
+    ranked = lookup(tokens.drop("shingles").hint("merge"), rarity, "shingle", "inner").withColumn("rank", rank)
     prefixes = ranked.where("rank <= n_shingles - needed + 1 AND in_corpus > 0")
     return materialise(prefixes.drop("rank", "in_corpus", "in_benchmark"), "prefixes")
 
@@ -120,7 +121,7 @@ def _scan(texts: DataFrame, wanted: BloomFilter, shingle_sizes: list[int], longe
 
 def _occurrences(scanned: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Where each `window` stands in each text, from word `start` up to `end`. Words are compared, not hashes."""
-    probes = scanned.selectExpr("key", "n_words", "inline(probes)")
+    probes = scanned.selectExpr("key", "n_words", "inline(probes)").hint("merge")
     candidates = (
         lookup(probes, prefixes, "shingle", "inner")
         .where("size <= n_words")
