@@ -100,23 +100,26 @@ def is_small(df: DataFrame) -> bool:
     return all(inputs.apply(i).stats().sizeInBytes() <= limit for i in range(inputs.size()))
 
 
-def _variable_bytes(value: Column, kind: DataType) -> Column | None:
-    """The size in memory of the texts and lists in a value; None for a type that has none."""
-    if isinstance(kind, StringType | BinaryType):
-        return F.coalesce(F.octet_length(value).cast("long"), F.lit(0))
+def _has_variable_size(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return any(_has_variable_size(field.dataType) for field in kind)
+    return isinstance(kind, StringType | BinaryType | ArrayType | MapType)
+
+
+def _variable_bytes(value: Column, kind: DataType) -> Column:
+    """The size in memory of the texts and lists in a value."""
+    if not _has_variable_size(kind):
+        return F.lit(0)
+    if isinstance(kind, StructType):
+        return sum(_variable_bytes(value[field.name], field.dataType) for field in kind)
     if isinstance(kind, MapType):
         entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
         return _variable_bytes(F.map_entries(value), ArrayType(entry))
+    zero = F.lit(0).cast("long")
     if isinstance(kind, ArrayType):
-
-        def add(total: Column, item: Column) -> Column:
-            inner = _variable_bytes(item, kind.elementType)
-            return total + 8 + (0 if inner is None else inner)
-
-        return F.coalesce(F.aggregate(value, F.lit(0).cast("long"), add), F.lit(0))
-    fields = kind.fields if isinstance(kind, StructType) else []
-    parts = [part for field in fields if (part := _variable_bytes(value[field.name], field.dataType)) is not None]
-    return sum(parts) if parts else None
+        items = F.aggregate(value, zero, lambda total, item: total + 8 + _variable_bytes(item, kind.elementType))
+        return F.coalesce(items, zero)
+    return F.coalesce(F.octet_length(value), zero)
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -125,10 +128,10 @@ def fits_broadcast(df: DataFrame) -> bool:
     This check guards every broadcast join. Long repeated values take almost no room in a file, so a
     small table that may hold any is measured by a job.
     """
-    if not is_small(df):
-        return False
-    size = _variable_bytes(F.struct("*"), df.schema)
-    return size is None or (df.agg(F.sum(size)).first()[0] or 0) <= broadcast_limit(df.sparkSession)
+    if not (small := is_small(df)) or not _has_variable_size(df.schema):
+        return small
+    (size,) = df.agg(F.sum(_variable_bytes(F.struct("*"), df.schema))).first()
+    return (size or 0) <= broadcast_limit(df.sparkSession)
 
 
 def on_all_cores(df: DataFrame, key: str) -> DataFrame:
