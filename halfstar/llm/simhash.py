@@ -104,7 +104,8 @@ class SimHash:
         slots = self._slots(fingerprints)
         table = materialise(self._table(slots), "slots")
         near = f"filter(members, other -> bit_count(other ^ fingerprint) BETWEEN 1 AND {self.max_distance})"
-        matches = lookup(self._probes(slots), table, "slot", "inner")
+        # The planner doesn't count exploded rows, and without the hint might broadcast the probes.
+        matches = lookup(self._probes(slots).hint("merge"), table, "slot", "inner")
         graph = matches.selectExpr("fingerprint AS node", f"{near} AS neighbours").where("size(neighbours) > 0")
         roots = connected_components(graph)
         release(table)
