@@ -52,9 +52,12 @@ class Lattice:
         totals = np.zeros((self._node_bounds[-1], *weights.shape[1:]))
         order = np.argsort(steps * len(totals) + targets)
         sources, targets, weights = sources[order], targets[order], weights[order]
-        for first, end in pairwise(np.flatnonzero(np.diff(steps[order], prepend=-1, append=-1)).tolist()):
-            runs = np.flatnonzero(np.diff(targets[first:end], prepend=-1))
-            totals[targets[first + runs]] = np.logaddexp.reduceat(totals[sources[first:end]] + weights[first:end], runs)
+        edge_bounds = np.flatnonzero(np.diff(targets, prepend=-1, append=-1))
+        nodes, node_steps = targets[edge_bounds[:-1]], steps[order[edge_bounds[:-1]]]
+        for first, end in pairwise(np.flatnonzero(np.diff(node_steps, prepend=-1, append=-1)).tolist()):
+            edges = slice(edge_bounds[first], edge_bounds[end])
+            paths = totals.take(sources[edges], axis=0) + weights[edges]
+            totals[nodes[first:end]] = np.logaddexp.reduceat(paths, edge_bounds[first:end] - edges.start)
         return totals
 
     def _forward(self, weights: np.ndarray) -> np.ndarray:

@@ -58,8 +58,12 @@ def between_matches(data: np.ndarray) -> np.ndarray:
 
 
 def outside_tokens(vocabulary: Iterable[bytes]) -> CutRule:
-    """Cuts that no token can span: before an ASCII byte that follows the previous byte in no vocabulary string."""
-    can_cut = np.tile(np.arange(256) < 0x80, 256)
+    """Cuts that no token can span: before a character whose first byte follows the previous byte in no token.
+
+    Scripts that are written without spaces thus fall into short, recurring pieces too.
+    """
+    starts_character = np.arange(256) & 0xC0 != 0x80
+    can_cut = np.tile(starts_character, 256)
     can_cut[list({token[i - 1] << 8 | token[i] for token in vocabulary for i in range(1, len(token))})] = False
     return lambda data: can_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
 

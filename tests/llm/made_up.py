@@ -12,6 +12,8 @@ SYLLABLES = {
     "de": "sch ein ung lich keit ver ge be zu ach ö ü ß pf tz ie".split(),
     "fr": "eau ou ai oi ment elle que tre eux é è ê ç ré le vi".split(),
 }
+IDEOGRAPHS, KANA = range(0x4E00, 0x5000), range(0x3041, 0x30FB)
+THAI, CYRILLIC = range(0xE01, 0xE3B), range(0x430, 0x450)
 
 ODD_TEXTS = [
     *[None, "", " ", "\n", " \t\r\n\x0b\x0c ", "one", "two words", "just three words", "\x00", "a\x00b \x1c c\x7f"],
@@ -37,6 +39,10 @@ def junk(seed: int, n_words: int) -> str:
     return [" ".join(word + "###" for word in words), " | ".join(words), "!! ".join(words).upper()][seed % 3]
 
 
+def spaceless(seed: int, n_characters: int, alphabet: range = IDEOGRAPHS) -> str:
+    return "".join(map(chr, random.Random(seed).choices(alphabet, k=n_characters)))
+
+
 LONG_TEXT = prose(0, 250_000)
 
 

@@ -7,10 +7,10 @@ import regex
 
 from halfstar.llm.language import LanguageModel, read_pieces
 from halfstar.llm.lattice import Lattice, PieceTrie
-from halfstar.llm.pieces import vocabulary_file
+from halfstar.llm.pieces import cut, outside_tokens, vocabulary_file
 from halfstar.llm.queries import PIECE_MODEL
 from halfstar.sources.tables import small_table
-from tests.llm.made_up import SYLLABLES, awkward_rows, documents, prose
+from tests.llm.made_up import IDEOGRAPHS, KANA, SYLLABLES, THAI, awkward_rows, documents, prose, spaceless
 
 PIECES = [b"a", b"b", b" ", b",", b"ab", b"ba", b"aba", b"abab", b" a", b"bbbb"]
 
@@ -78,3 +78,14 @@ def test_unseen_texts_get_their_language_and_odd_ones_a_defined_answer(spark):
 def test_no_language_and_a_tie(spark, rows, guess):
     model = LanguageModel.fit(labelled(spark, rows), PIECES, iterations=1)
     assert documents(spark, [(1, "ab")]).select(model.identify(spark, "text")).first()[0] == guess
+
+
+@pytest.mark.parametrize("alphabet", [IDEOGRAPHS, KANA, THAI])
+def test_a_script_without_spaces_falls_into_few_words_with_the_same_likelihood(alphabet):
+    pieces, text = read_pieces(vocabulary_file(PIECE_MODEL)), pa.array([spaceless(1, 10_000, alphabet).encode()])
+    words, occurrences, _ = cut(text, outside_tokens(pieces))
+    assert sum(map(len, words.to_pylist())) < len(text[0].as_py()) / 5
+    trie, weights = PieceTrie(pieces), np.log(np.random.default_rng(1).random(len(pieces)))
+    whole, parted = Lattice(trie, text), Lattice(trie, words)
+    by_words = parted.log_likelihoods(weights[parted.pieces])[occurrences].sum()
+    assert by_words == pytest.approx(whole.log_likelihoods(weights[whole.pieces])[0])

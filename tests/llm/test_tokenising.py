@@ -19,7 +19,7 @@ from halfstar.llm.token_counts import token_count, whole_tokens
 from halfstar.llm.tokenising import ByteLevelTokenizer, packed_token_ids
 from halfstar.llm.transducer import Transducer
 from halfstar.sources.tables import small_table
-from tests.llm.made_up import awkward_rows, documents, prose
+from tests.llm.made_up import CYRILLIC, IDEOGRAPHS, KANA, THAI, awkward_rows, documents, prose, spaceless
 
 FRAGMENTS = [*"   \n\n\t\r'''sstdaeé灯🎬1٢.,<|▁\u00a0\u2003\u0085\x1c×", "re", "ll", "the", "ing", "<|endoftext|>"]
 
@@ -30,6 +30,7 @@ def texts(spark):
     jumbles = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(25))) for _ in range(3000)]
     scripts = [" a".join(map(chr, range(start, start + 64))) + "'s" for start in range(0, 0x800, 64)]
     scripts += ["".join(f"a{chr(code)}'s " for code in range(0x10000, 0x40000, 7))]
+    scripts += [spaceless(1, 5000, alphabet) for alphabet in (IDEOGRAPHS, KANA, THAI, CYRILLIC, range(0x20, 0x2700))]
     return documents(spark, awkward_rows([prose(1, 300, "de"), prose(2, 300, "fr"), *jumbles, *scripts]))
 
 
