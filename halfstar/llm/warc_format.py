@@ -10,7 +10,7 @@ import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 END_OF_RECORD = b"\r\n\r\n"
 LONGEST_LINE = 1 << 24
@@ -21,6 +21,31 @@ _GZIP_START, _SIZES_FIELD = _GZIP_MAGIC + b"\x08\x04\0\0\0\0\0\xff", b"\x0c\0sl\
 _HEADER_BYTES = len(_GZIP_START + _SIZES_FIELD) + 8
 _LINE_STEP, _BLOCK_STEP = 1 << 9, 1 << 16
 _CONTROL_CHARACTERS = re.compile(r"[\x00-\x1f\x7f]")
+_VERSION = b"WARC/"
+_HTTP_STATUS = re.compile(r"HTTP/[\d.]+ +(\d{3})\b", re.ASCII)
+_HTTP_MEDIA_TYPE = re.compile(r"\ncontent-type:[ \t]*([^\s;]+)", re.ASCII | re.IGNORECASE)
+
+
+class Record(NamedTuple):
+    """A record, as far as it has been read. Reading can begin at its `offset`.
+
+    Of an HTTP message, the `payload` is what follows the `http_headers`. Of other content, it is all.
+    """
+
+    offset: int
+    headers: dict[str, str]
+    http_headers: str | None = None
+    payload: bytes | None = None
+
+    @property
+    def http_status(self) -> int | None:
+        """The status code of an HTTP response."""
+        return int(found[1]) if (found := _HTTP_STATUS.match(self.http_headers or "")) else None
+
+    @property
+    def media_type(self) -> str | None:
+        """The first HTTP content type, in lower case and without parameters."""
+        return found[1].lower() if (found := _HTTP_MEDIA_TYPE.search(self.http_headers or "")) else None
 
 
 def serialise(headers: Mapping[str, str], block: bytes) -> bytes:
@@ -41,14 +66,17 @@ class _Plain:
     """An uncompressed file."""
 
     def __init__(self, file: BinaryIO) -> None:
-        self._file, self.read = file, file.read
+        self._file, self._size = file, file.seek(0, io.SEEK_END)
 
-    def line(self) -> tuple[int, bytes]:
-        return self._file.tell(), self._file.readline(LONGEST_LINE)
+    def line(self, limit: int = LONGEST_LINE) -> tuple[int, bytes]:
+        return self._file.tell(), self._file.readline(limit)
+
+    def read(self, size: int) -> bytes:
+        return self._file.read(min(size, self._size))
 
     def skip(self, size: int) -> bool:
-        self._file.seek(size - 1, io.SEEK_CUR)
-        return bool(self._file.read(1))
+        target = self._file.tell() + size
+        return self._file.seek(min(target, self._size)) == target
 
 
 class _Compressed:
@@ -82,11 +110,13 @@ class _Compressed:
                 return True
         return False
 
-    def line(self) -> tuple[int, bytes]:
-        line = bytearray(self._buffer.readline())
-        while not line.endswith(b"\n") and len(line) < LONGEST_LINE and self._refill(_LINE_STEP):
-            line += self._buffer.readline()
-        return self._start, bytes(line)
+    def line(self, limit: int = LONGEST_LINE) -> tuple[int | None, bytes]:
+        """The next line, with its place in the file if it is the first of a member."""
+        line = bytearray(self._buffer.readline(limit))
+        while not line.endswith(b"\n") and len(line) < limit and self._refill(_LINE_STEP):
+            line += self._buffer.readline(limit - len(line))
+        consumed = self._inflated - len(self._buffer.getvalue()) + self._buffer.tell()
+        return self._start if consumed == len(line) else None, bytes(line)
 
     def _pieces(self, size: int) -> Iterator[bytes]:
         while True:
@@ -123,31 +153,65 @@ def _read_headers(stream: _Plain | _Compressed) -> dict[str, str]:
     return headers
 
 
-def read_records(
-    file: BinaryIO, start: int, end: int, wanted: Callable[[dict[str, str]], bool], with_blocks: bool = True
-) -> Iterator[tuple[int, dict[str, str], bytes | None]]:
-    """The offset, headers and content block of each `wanted` record that begins from `start` up to `end`.
+def _read_http_headers(stream: _Plain | _Compressed, size: int) -> bytes:
+    """The lines of a message of `size` bytes, up to and with the blank one after its headers."""
+    head = bytearray(line := stream.line(size)[1])
+    while line and len(head) < size:
+        head += (line := stream.line(size - len(head))[1])
+        if line in (b"\r\n", b"\n"):
+            break
+    return bytes(head)
 
-    A record must begin at `start`. Raises `ValueError` at a record that is malformed or cut off.
+
+def _is_compressed(file: BinaryIO) -> bool:
+    file.seek(0)
+    return file.read(2) == _GZIP_MAGIC
+
+
+def read_records(
+    file: BinaryIO,
+    start: int,
+    end: int,
+    wanted: Callable[[Record], bool] = bool,
+    still_wanted: Callable[[Record], bool] = bool,
+    with_payloads: bool = True,
+) -> Iterator[Record]:
+    """The records that begin from `start`, where one must begin, up to `end`.
+
+    Each is read only while it is of interest: its WARC headers, if it is then `wanted` its HTTP headers,
+    and if it is `still_wanted` its payload. Raises `ValueError` at a record that is malformed or cut off.
     """
-    file.seek(start)
-    stream = _Compressed(file) if file.read(2) == _GZIP_MAGIC else _Plain(file)
+    stream = _Compressed(file) if _is_compressed(file) else _Plain(file)
     file.seek(offset := start)
     try:
         while True:
-            offset, line = stream.line()
-            if not line or offset >= end:
-                return
+            place, line = stream.line()
             if line.isspace():
                 continue
-            headers = _read_headers(stream) if line.startswith(b"WARC/") else {}
-            if not headers.get("content-length", "").isdecimal():
+            offset = offset if place is None else place
+            if not line or offset >= end:
+                return
+            record = Record(offset, _read_headers(stream) if line.startswith(_VERSION) else {})
+            if not record.headers.get("content-length", "").isdecimal():
                 raise ValueError("no record with a length begins here")
-            size, is_wanted = int(headers["content-length"]), wanted(headers)
-            block = stream.read(size) if is_wanted and with_blocks else None
-            if not (stream.skip(size) if block is None else len(block) == size):
+            size, is_wanted = int(record.headers["content-length"]), wanted(record)
+            if is_wanted and size and record.headers.get("content-type", "").lower().startswith("application/http"):
+                head = _read_http_headers(stream, size)
+                record, size = record._replace(http_headers=head.decode("latin-1").rstrip("\r\n")), size - len(head)
+            is_wanted = is_wanted and still_wanted(record)
+            payload = stream.read(size) if is_wanted and with_payloads else None
+            if not (stream.skip(size) if payload is None else len(payload) == size):
                 raise ValueError("the record is cut off")
             if is_wanted:
-                yield offset, headers, block
+                yield record._replace(payload=payload)
     except (ValueError, zlib.error) as error:
         raise ValueError(f"Malformed WARC data at byte {offset}: {error}") from error
+
+
+def likely_starts(file: BinaryIO, start: int, end: int) -> Iterator[int]:
+    """The places from `start` up to `end` that look like the beginning of a record. Payloads can look so too."""
+    mark = _GZIP_START[:3] if _is_compressed(file) else _VERSION
+    for first in range(start, end, _BLOCK_STEP):
+        file.seek(first)
+        data = file.read(min(_BLOCK_STEP, end - first) + len(mark) - 1)
+        yield from (first + found.start() for found in re.finditer(re.escape(mark), data))

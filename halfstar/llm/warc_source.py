@@ -1,9 +1,10 @@
 """The `warc` data source: web archives as DataFrames, for reading and for writing.
 
 Reading takes a file or a folder. Small files share a partition. A large one is split at the record
-boundaries listed beside it in `_<name>.offsets`, as the writer leaves them; without that list it is
-read by one task, because a payload can imitate a boundary. Predicates on the header columns are
-decided from a record's headers, before its content is inflated.
+boundaries that the writer or `index_archives` has listed beside it; without that list it is read by
+one task, because a payload can imitate a boundary. Predicates on the header columns are decided from
+a record's WARC headers, and those on `http_status` and `media_type` from its HTTP headers, before
+its payload is inflated.
 
 Spark 4.1 keeps the predicates that were last pushed into a loaded Python source, and applies them to
 any other query on the same DataFrame. So with `spark.read.format("warc")`, load anew for each query.
@@ -11,24 +12,23 @@ What `read_warc` returns can be reused freely.
 
 | Option | Meaning |
 | --- | --- |
-| `payloads` | `false` reads headers only, and leaves `http_headers` and `payload` null |
+| `payloads` | `false` reads headers only, and leaves `payload` null |
 | `maxPartitionBytes`, `minPartitions` | How finely reading is divided |
 | `compressionLevel` | For writing: 1 to 9 for gzip, or 0 for plain files |
 """
 
-import io
 import math
 import operator
-import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from itertools import chain, pairwise
 from typing import Any
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
@@ -36,7 +36,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from halfstar.llm.warc_format import END_OF_RECORD, gzip_member, read_records, serialise
+from halfstar.llm.warc_format import END_OF_RECORD, Record, gzip_member, read_records, serialise
+from halfstar.llm.warc_index import list_archives, open_archive, read_offsets, write_offsets
 from halfstar.sources.folders import qualified, task_storage
 
 # The columns that each hold one header field. All other fields are in the map `headers`, by lower-case name.
@@ -50,9 +51,12 @@ HEADER_COLUMNS = {
     "content_type": "Content-Type",
     "content_length": "Content-Length",
 }
+# The columns that are worked out from `http_headers` when reading.
+HTTP_COLUMNS = {"http_status": pa.int32(), "media_type": pa.string()}
 SCHEMA = pa.schema(
     {name: pa.int64() if name == "content_length" else pa.string() for name in HEADER_COLUMNS}
     | {"headers": pa.map_(pa.string(), pa.string()), "http_headers": pa.string(), "payload": pa.binary()}
+    | HTTP_COLUMNS
     | {"path": pa.string(), "offset": pa.int64()}
 )
 
@@ -62,7 +66,6 @@ BYTES_BETWEEN_OFFSETS = 1 << 20
 COST_OF_OPENING = 1 << 16
 
 _FIELDS = {column: field.lower() for column, field in HEADER_COLUMNS.items()}
-_BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _COMPARISONS = {
     ds.EqualTo: operator.eq,
     ds.GreaterThan: operator.gt,
@@ -76,23 +79,26 @@ _COMPARISONS = {
 }
 
 
-def _value(headers: Mapping[str, str], column: str) -> str | int | None:
-    value = headers.get(_FIELDS[column])
+def _value(record: Record, column: str) -> str | int | None:
+    if column in HTTP_COLUMNS:
+        return getattr(record, column)
+    value = record.headers.get(_FIELDS[column])
     return int(value) if column == "content_length" else value
 
 
-def _is_about_headers(condition: ds.Filter) -> bool:
+def _subject(condition: ds.Filter) -> str | None:
+    """The column that a predicate is about, if `_holds` can decide it."""
     if isinstance(condition, ds.Not):
-        return _is_about_headers(condition.child)
+        return _subject(condition.child)
     is_known = type(condition) in (*_COMPARISONS, ds.IsNull, ds.IsNotNull, ds.EqualNullSafe)
-    return is_known and len(condition.attribute) == 1 and condition.attribute[0] in _FIELDS
+    return condition.attribute[0] if is_known and len(condition.attribute) == 1 else None
 
 
-def _holds(condition: ds.Filter, headers: Mapping[str, str]) -> bool | None:
+def _holds(condition: ds.Filter, record: Record) -> bool | None:
     """The value of a predicate as in SQL, where None is unknown."""
     if isinstance(condition, ds.Not):
-        return None if (inner := _holds(condition.child, headers)) is None else not inner
-    value = _value(headers, condition.attribute[0])
+        return None if (inner := _holds(condition.child, record)) is None else not inner
+    value = _value(record, condition.attribute[0])
     if isinstance(condition, ds.IsNull | ds.IsNotNull):
         return (value is None) == isinstance(condition, ds.IsNull)
     if isinstance(condition, ds.EqualNullSafe):
@@ -100,20 +106,8 @@ def _holds(condition: ds.Filter, headers: Mapping[str, str]) -> bool | None:
     return None if value is None or condition.value is None else _COMPARISONS[type(condition)](value, condition.value)
 
 
-def _offsets_file(path: str) -> str:
-    folder, _, name = path.rpartition("/")
-    return f"{folder}/_{name}.offsets"
-
-
-def _archives(storage: FileSystem, location: str) -> tuple[list[FileInfo], set[str]]:
-    """The archive at `location`, or the visible ones below it, and the paths of all files beside them."""
-    top, offsets = storage.get_file_info([location, _offsets_file(location)])
-    if top.type == FileType.File:
-        return [top], {offsets.path} if offsets.is_file else set()
-    files = [file for file in storage.get_file_info(FileSelector(location, recursive=True)) if file.is_file]
-    visible = [file for file in files if not re.search("/[._]", file.path.removeprefix(location.rstrip("/")))]
-    archives = [file for file in visible if file.path.lower().endswith((".warc", ".warc.gz", ".wet.gz", ".wat.gz"))]
-    return sorted(archives, key=lambda file: file.path), {file.path for file in files}
+def _all_hold(conditions: list[ds.Filter], record: Record) -> bool:
+    return all(_holds(condition, record) for condition in conditions)
 
 
 class WarcReader(ds.DataSourceReader):
@@ -123,25 +117,23 @@ class WarcReader(ds.DataSourceReader):
         self._path, self._with_payloads = options["path"], options.get("payloads", "true").lower() != "false"
         self._max_bytes = int(options.get("maxPartitionBytes", 128 << 20))
         self._min_partitions = int(options.get("minPartitions", 1))
-        self._conditions: list[ds.Filter] = []
+        self._on_headers: list[ds.Filter] = []
+        self._on_http: list[ds.Filter] = []
 
     def pushFilters(self, filters: list[ds.Filter]) -> Iterable[ds.Filter]:
-        self._conditions = [condition for condition in filters if _is_about_headers(condition)]
-        return [condition for condition in filters if not _is_about_headers(condition)]
+        self._on_headers = [condition for condition in filters if _subject(condition) in HEADER_COLUMNS]
+        self._on_http = [condition for condition in filters if _subject(condition) in HTTP_COLUMNS]
+        return [condition for condition in filters if _subject(condition) not in HEADER_COLUMNS | HTTP_COLUMNS]
 
     def partitions(self) -> list[ds.InputPartition]:
         storage, location = task_storage(self._path)
-        archives, present = _archives(storage, location)
-        total = sum(file.size + COST_OF_OPENING for file in archives)
+        archives = list_archives(storage, location)
+        total = sum(file.size + COST_OF_OPENING for file, _ in archives)
         target = min(self._max_bytes, math.ceil(total / self._min_partitions))
         partitions, load = [[]], 0
-        for file in archives:
-            offsets = []
-            if file.size > target and _offsets_file(file.path) in present:
-                with storage.open_input_file(_offsets_file(file.path)) as listed:
-                    offsets = [int(offset) for offset in listed.read().split()]
-            # The list ends with the size of the file that it was made for.
-            for start, end in pairwise(offsets if offsets[-1:] == [file.size] else [0, file.size]):
+        for file, is_listed in archives:
+            offsets = read_offsets(storage, file) if is_listed and file.size > target else []
+            for start, end in pairwise(offsets or [0, file.size]):
                 if load >= target:
                     partitions.append([])
                     load = 0
@@ -149,19 +141,14 @@ class WarcReader(ds.DataSourceReader):
                 ranges.append((file.path, ranges.pop()[1] if ranges and start else start, end))
         return [ds.InputPartition(ranges) for ranges in partitions]
 
-    def _wants(self, headers: Mapping[str, str]) -> bool:
-        return all(_holds(condition, headers) for condition in self._conditions)
-
     def _rows(self, storage: FileSystem, path: str, start: int, end: int) -> Iterator[dict[str, Any]]:
-        with io.BufferedReader(storage.open_input_file(path), 1 << 18) as file:
+        tests = partial(_all_hold, self._on_headers), partial(_all_hold, self._on_http)
+        with open_archive(storage, path) as file:
             try:
-                for offset, headers, block in read_records(file, start, end, self._wants, self._with_payloads):
-                    row = {column: _value(headers, column) for column in _FIELDS}
-                    row["headers"] = [field for field in headers.items() if field[0] not in _FIELDS.values()]
-                    if block and (row["content_type"] or "").lower().startswith("application/http"):
-                        head, block, *_ = *_BLANK_LINE.split(block, maxsplit=1), b""
-                        row["http_headers"] = head.decode("latin-1")
-                    yield row | {"payload": block, "path": path, "offset": offset}
+                for record in read_records(file, start, end, *tests, self._with_payloads):
+                    row = record._asdict() | {column: _value(record, column) for column in (*_FIELDS, *HTTP_COLUMNS)}
+                    others = [field for field in record.headers.items() if field[0] not in _FIELDS.values()]
+                    yield row | {"headers": others, "path": path}
             except ValueError as error:
                 raise ValueError(f"{path}: {error}") from error
 
@@ -169,7 +156,7 @@ class WarcReader(ds.DataSourceReader):
         storage, rows, size = task_storage(self._path)[0], [], 0
         for row in chain.from_iterable(self._rows(storage, *byte_range) for byte_range in partition.value):
             rows.append(row)
-            size += len(row["payload"] or b"") + 1024
+            size += len(row["payload"] or b"") + len(row["http_headers"] or "") + 1024
             if size >= BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, SCHEMA)
                 rows, size = [], 0
@@ -217,8 +204,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
                     offsets.append(file.tell())
                 file.write(self._record(row))
             offsets.append(file.tell())
-        with storage.open_output_stream(_offsets_file(f"{folder}/{name}"), compression=None) as file:
-            file.write("".join(f"{offset}\n" for offset in offsets).encode())
+        write_offsets(storage, f"{folder}/{name}", offsets)
         return _Written([name])
 
     def _for_each_file(self, messages: list[_Written | None], act: Callable[[FileSystem, str, str], None]) -> None:
@@ -266,9 +252,9 @@ def register(spark: SparkSession) -> None:
 def read_warc(spark: SparkSession, path: str, where: Column | str = "true", payloads: bool = True) -> DataFrame:
     """One row per record. An HTTP message is parted into `http_headers` and the `payload` as it was sent.
 
-    The condition `where` is pushed down; filters applied to the result are left to Spark, so that they
-    can't leak from one query into another. Missing fields are null, and an empty folder or file gives
-    no rows. A malformed record fails the read.
+    The condition `where`, such as `http_status = 200 AND media_type = 'text/html'`, is pushed down.
+    Filters applied to the result are left to Spark, so that they can't leak from one query into another.
+    Missing fields are null, and an empty folder or file gives no rows. A malformed record fails the read.
     """
     register(spark)
     options = {
