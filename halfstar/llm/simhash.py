@@ -3,10 +3,13 @@
 Fingerprints are cut into m segments. Two that differ in at most d bits differ in at most d // m bits
 of some segment (Norouzi, Punjani and Fleet, 2012). So each fingerprint is filed under its segments,
 looks up the small Hamming ball around each of them, and checks the whole distance of what it finds.
-Equal fingerprints are searched once, so copies add no work, however many there are.
+Equal fingerprints are searched once, so copies add no work, however many there are. Near copies crowd
+a few slots; these are cut into tiles that share leading bits, so that one test rules out a whole tile.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations, pairwise, repeat
 
 import numpy as np
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from halfstar.functions.sql import array, named
-from halfstar.llm.batches import bounds_of, expand_ranges, map_texts, unpack
+from halfstar.llm.batches import bounds_of, expand_ranges, lists, map_texts, unpack
 from halfstar.llm.components import connected_components
 from halfstar.llm.rows import drop_rows, placed_rows
 from halfstar.llm.words import WHITESPACE, Words
@@ -24,7 +27,7 @@ from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialise, release
 
 SEED = 42
-TILE_SIZE = 512
+TILE_SIZE = 16
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
 
@@ -45,6 +48,20 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     return pa.array(np.packbits(bits, axis=1, bitorder="little").view("<i8").ravel())
 
 
+def _tiles(batches: Iterator[pa.RecordBatch], tile_size: int) -> Iterator[pa.RecordBatch]:
+    """Gather sorted fingerprints by slot. A run that is too long is parted at the first bit on which it disagrees."""
+    for batch in filter(len, batches):
+        slots, members = batch["slot"].to_numpy(), batch["fingerprint"].to_numpy()
+        changes = (members[:-1] ^ members[1:]).view(np.uint64)
+        bounds = np.flatnonzero(np.diff(slots, prepend=-1, append=-1))
+        while len(crowded := np.flatnonzero(np.diff(bounds) > tile_size)):
+            cuts = [bounds[run] + changes[bounds[run] : bounds[run + 1] - 1].argmax() + 1 for run in crowded]
+            bounds = np.insert(bounds, crowded + 1, cuts)
+        starts = bounds[:-1]
+        shared = np.bitwise_and.reduceat(members, starts) | np.bitwise_and.reduceat(~members, starts)
+        yield pa.record_batch({"slot": slots[starts], "members": lists(members, bounds), "shared_bits": shared})
+
+
 @dataclass(frozen=True)
 class SimHash:
     """Links texts whose fingerprints differ in at most `max_distance` bits.
@@ -93,21 +110,24 @@ class SimHash:
 
     @staticmethod
     def _table(slots: DataFrame) -> DataFrame:
-        """The `members` of each slot. A crowded slot is cut into as many rows as keep each list short."""
-        sizes = slots.groupBy("slot").agg(*named(tiles=f"ceil(count(*) / {TILE_SIZE})"))
-        tiled = lookup(slots, materialise(sizes.where("tiles > 1"), "crowded-slots"), "slot")
-        tiles = tiled.groupBy("slot", F.expr("pmod(xxhash64(fingerprint), coalesce(tiles, 1))"))
-        return tiles.agg(*named(members="collect_list(fingerprint)")).select("slot", "members")
+        """Each slot as tiles of `members`, with the `shared_bits` on which these agree. A slot may span tasks."""
+        order = "slot", "fingerprint"
+        ordered = slots.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
+        schema = "slot BIGINT, members ARRAY<BIGINT>, shared_bits BIGINT"
+        return ordered.mapInArrow(partial(_tiles, tile_size=TILE_SIZE), schema)
 
     def link(self, fingerprints: DataFrame) -> DataFrame:
         """Of distinct values of `fingerprint`, each that has a link, with the smallest one it reaches as `root`."""
         slots = self._slots(fingerprints)
         table = materialise(self._table(slots), "slots")
-        near = f"filter(members, other -> bit_count(other ^ fingerprint) BETWEEN 1 AND {self.max_distance})"
         # The planner doesn't count exploded rows, and without the hint might broadcast the probes.
-        matches = lookup(self._probes(slots).hint("merge"), table, "slot", "inner")
-        graph = matches.selectExpr("fingerprint AS node", f"{near} AS neighbours").where("size(neighbours) > 0")
-        roots = connected_components(graph)
+        links = (
+            lookup(self._probes(slots).hint("merge"), table, "slot", "inner")
+            .where(f"bit_count((members[0] ^ fingerprint) & shared_bits) <= {self.max_distance}")
+            .selectExpr("fingerprint", "explode(members) AS other")
+            .where(f"bit_count(other ^ fingerprint) BETWEEN 1 AND {self.max_distance}")
+        )
+        roots = connected_components(links.selectExpr("fingerprint AS node", "array(other) AS neighbours"))
         release(table)
         return roots.withColumnRenamed("node", "fingerprint")
 

@@ -78,6 +78,19 @@ def test_no_link_is_lost_in_crowded_slots(spark, monkeypatch, distance, segments
     assert dict(found) == all_pairs_linked(fingerprints, distance)
 
 
+def test_one_slot_that_spans_tasks_and_batches_loses_no_link(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+    draw = random.Random(7)
+    fingerprints = {signed(sum(1 << bit for bit in draw.sample(range(32, 64), 4)) | 12345) for _ in range(600)}
+    table = small_table(session, [(bits,) for bits in fingerprints], "fingerprint BIGINT")
+    expected = all_pairs_linked(fingerprints)
+    assert len(set(expected.values())) > 10
+    assert dict(SimHash().link(table).collect()) == expected
+
+
 def test_components_of_long_chains_and_large_stars_that_no_task_sees_whole(spark, monkeypatch):
     monkeypatch.setattr("halfstar.llm.components.LINKS_PER_TASK", 100)
     session = spark.newSession()
