@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.batches import chunks, groups_of, map_texts, pack, per_worker, structs, sums_between, unpack, utf8
 from halfstar.llm.lattice import Lattice, PieceTrie
 from halfstar.llm.pieces import PIECE_CHUNK_BYTES, PieceCache, cut, ordinary_pieces, outside_tokens
+from halfstar.models.vectors import as_lists, as_matrix
 from halfstar.sources.scratch import materialise, scratch_scope
 
 UNDETERMINED = "und"
@@ -140,6 +141,29 @@ class LanguageModel:
                 log_probabilities = np.log(uses / uses.sum(axis=0, dtype=np.float64)).astype(np.float32)
         return cls(list(sizes), np.log(np.array(list(sizes.values())) / sum(sizes.values())), pieces, log_probabilities)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as the new Parquet tables `pieces` and, last, `languages` under `path`."""
+        tables = {
+            "pieces": {"piece": pa.array(self.pieces, pa.binary())},
+            "languages": {
+                "language": pa.array(self.languages, pa.string()),
+                "log_prior": self.log_priors,
+                "log_probabilities": as_lists(self.log_probabilities.T),
+            },
+        }
+        for name, columns in tables.items():
+            table = pa.table(columns)
+            numbered = table.append_column("number", pa.array(np.arange(len(table))))
+            spark.createDataFrame(numbered).write.parquet(f"{path}/{name}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that `save` stored."""
+        pieces = spark.read.parquet(f"{path}/pieces").toArrow().sort_by("number")["piece"].to_pylist()
+        languages = spark.read.parquet(f"{path}/languages").toArrow().sort_by("number")
+        log_probabilities = as_matrix(languages["log_probabilities"].combine_chunks(), len(pieces)).T.copy()
+        return cls(languages["language"].to_pylist(), languages["log_prior"].to_numpy(), pieces, log_probabilities)
+
     def identify(self, spark: SparkSession, text: Column | str) -> Column:
         """A struct of the likeliest `language` of a whole text, and its posterior probability as `score`.
 

@@ -9,9 +9,10 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.llm.model_files import read_fields, write_model
 from halfstar.llm.rows import keep_where
 from halfstar.llm.statistics import FEATURES, text_statistics
 from halfstar.llm.trees import Boosting, Condition, prior_margin, sigmoid
@@ -107,6 +108,17 @@ class RuleEnsemble:
         rules = [Rule(path, float(weight)) for path, weight in zip(paths, weights, strict=True) if weight]
         return cls(intercept, tuple(sorted(rules, key=lambda rule: -abs(rule.weight))))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the rules in a new JSON file. An open end of a condition is written as `Infinity`."""
+        write_model(spark, self, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The ensemble that `save` stored."""
+        fields = read_fields(spark, cls, path)
+        rules = tuple(Rule(tuple(map(tuple, rule["conditions"])), rule["weight"]) for rule in fields["rules"])
+        return cls(**fields | {"rules": rules})
+
     def score(self, statistics: Column) -> Column:
         """The probability of good quality, as built-in expressions over a `text_statistics` column.
 

@@ -6,9 +6,10 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from halfstar.llm.batches import map_texts, structs
+from halfstar.llm.model_files import read_fields, write_model
 from halfstar.llm.rows import keep_where
 from halfstar.llm.statistics import FEATURES, STATISTICS_CHUNK_BYTES, STATISTICS_FIELDS, measure
 from halfstar.llm.trees import Boosting, Forest, sigmoid
@@ -48,6 +49,17 @@ class QualityRules:
             raise ValueError(f"No such features: {sorted(unknown)}")
         return cls(boosting.fit(features, labels, [monotonic.get(name, 0) for name in FEATURES]))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the trees and limits in a new JSON file."""
+        write_model(spark, self, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The rules that `save` stored."""
+        fields = read_fields(spark, cls, path)
+        nodes = {name: np.array(values) for name, values in fields["forest"].items() if isinstance(values, list)}
+        return cls(**fields | {"forest": Forest(**fields["forest"] | nodes)})
+
     def _judge(self, texts: pa.Array) -> pa.Array:
         statistics = measure(texts)
         n_words, n_repeats = statistics["n_words"], statistics["n_repeat_words"]
