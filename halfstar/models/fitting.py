@@ -6,6 +6,7 @@ functions here stop at those sums and counts, so that one pass serves any number
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,25 +87,35 @@ def user_effects(train_rows: DataFrame, lam: float) -> DataFrame:
     return train_rows.groupBy("user_id").agg(*named(n="sum(weight)", effect=effect))
 
 
+def user_terms(train_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `keys` of training ratings `with_movie_sums`, and the few numbers that `user_sums` needs."""
+    return train_rows.selectExpr(
+        *keys,
+        "weight",
+        "weight * (rating - mu) AS centred",
+        "weight * movie_sum AS movie_sum",
+        "double(movie_n) AS movie_n",
+    )
+
+
+def user_sums(terms: DataFrame, keys: Sequence[str], lams: Sequence[float]) -> DataFrame:
+    """By `keys`, `user_n` and `user_sums`: per lambda, what the movie effects leave of the user's ratings."""
+    sums = array(f"sum(centred) - sum({shrunk('movie', lam)})" for lam in lams)
+    return terms.groupBy(*keys).agg(*named(user_n="sum(weight)", user_sums=sums))
+
+
 def with_user_sums(
     rows: DataFrame, train_rows: DataFrame, lams: Sequence[float], how: str, hot_users: HotKeys, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Join `rows` to `user_n` and `user_sums`: per lambda, what the movie effects leave of the user's ratings.
+    """Join `rows` to their user's `user_sums`.
 
     `train_rows` are training ratings `with_movie_sums`. Columns `by`, in both, keep several fits apart.
     """
     keys = [*by, "user_id"]
-    terms = train_rows.selectExpr(
-        *keys,
-        "weight",
-        "weight * (rating - mu) AS centred",
-        "weight * movie_sum AS movie_sum",
-        "double(movie_n) AS movie_n",
-    )
-    sums = named(user_n="sum(weight)", user_sums=array(f"sum(centred) - sum({shrunk('movie', lam)})" for lam in lams))
+    terms, totals = user_terms(train_rows, keys), partial(user_sums, keys=keys, lams=lams)
     if len(lams) > NARROW_LAMBDAS:
-        return lookup_wide_totals(rows, terms, sums, keys, how, hot_users)
-    return lookup(rows, terms.groupBy(*keys).agg(*sums), keys, how, hot_users)
+        return lookup_wide_totals(rows, terms, totals, keys, how, hot_users)
+    return lookup(rows, totals(terms), keys, how, hot_users)
 
 
 def global_mean(train: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import utc_day
 from halfstar.functions.numeric import root_mean
 from halfstar.functions.sql import array, named
-from halfstar.models.fitting import MOVIE_USER_LAMBDA, with_movie_sums, with_user_sums
+from halfstar.models.fitting import MOVIE_USER_LAMBDA, user_sums, user_terms, with_movie_sums, with_user_sums
 from halfstar.models.tuning import GRIDS, per_candidate, shared_lambda_errors, tuning_curve
 from halfstar.operators.catalogue import rated
-from halfstar.operators.joins import HotKeys, lookup
+from halfstar.operators.joins import HotKeys, lookup, lookup_wide_totals
 from halfstar.operators.totals import rating_totals
 from halfstar.sources.scratch import materialise, materialise_observing, measured, on_all_cores
 
@@ -49,8 +49,7 @@ def _in_trials(rows: DataFrame, condition: str) -> DataFrame:
     return rows.selectExpr("*", "inline(fits)").where(condition)
 
 
-def _trial_errors(train: DataFrame, held: DataFrame, lams: Sequence[float], hot_users: HotKeys) -> DataFrame:
-    scorable = with_user_sums(held, train, lams, "inner", hot_users, by=["trial"])
+def _trial_errors(scorable: DataFrame, lams: Sequence[float]) -> DataFrame:
     return shared_lambda_errors(per_candidate(scorable, lams), by=["trial"])
 
 
@@ -62,8 +61,18 @@ def cross_validate(ratings: DataFrame, folds: int = 5, lams: Sequence[float] = G
     folded, other_folds = materialise(folded, "folds"), "part != trial"
     movie_fits, _ = _fit_movies(folded, other_folds)
     rows = with_movie_sums(folded, movie_fits)
-    train, held = _in_trials(rows, other_folds), _in_trials(rows, "part = trial")
-    return tuning_curve(_trial_errors(train, held, lams, HotKeys(folded, "user_id")), lam=lams)
+
+    def sums_by_trial(train: DataFrame) -> DataFrame:
+        """Ratings are repeated per trial only here, once they have been shuffled to their user."""
+        keys = ["user_id", "trial"]
+        sums = user_sums(user_terms(_in_trials(train, other_folds), keys), keys, lams)
+        by_trial = "map_from_entries(collect_list(struct(trial, struct(user_n, user_sums))))"
+        return sums.groupBy("user_id").agg(*named(user_fits=by_trial))
+
+    held = _in_trials(rows, "part = trial")
+    held = lookup_wide_totals(held, rows, sums_by_trial, ["user_id"], "inner", HotKeys(folded, "user_id"))
+    scorable = held.selectExpr("*", *(f"user_fits[trial].{name} AS {name}" for name in ("user_n", "user_sums")))
+    return tuning_curve(_trial_errors(scorable.where("user_n IS NOT NULL"), lams), lam=lams)
 
 
 def yearly_backtest(ratings: DataFrame, lam: float = MOVIE_USER_LAMBDA) -> DataFrame:
@@ -77,7 +86,7 @@ def yearly_backtest(ratings: DataFrame, lam: float = MOVIE_USER_LAMBDA) -> DataF
     early = lookup(dated, returning, "user_id", "inner", hot_users).where("part < last_year")
     train = _in_trials(with_movie_sums(early, movie_fits, hot_movies), "part < trial AND trial <= last_year")
     held = _in_trials(with_movie_sums(dated, movie_fits, hot_movies), "part = trial")
-    errors = _trial_errors(train, held, [lam], hot_users)
+    errors = _trial_errors(with_user_sums(held, train, [lam], "inner", hot_users, by=["trial"]), [lam])
     sizes = years.selectExpr("part AS trial", "sum(n) OVER (ORDER BY part) - n AS n_train", "n AS n_rows")
     return (
         sizes.where("n_train > 0")

@@ -9,7 +9,7 @@ from functools import cached_property, partial, reduce
 from threading import Lock
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.session import concurrently
@@ -111,9 +111,14 @@ def lookup(
 
 
 def lookup_wide_totals(
-    rows: DataFrame, source: DataFrame, totals: Sequence[Column], on: Sequence[str], how: str, hot: HotKeys
+    rows: DataFrame,
+    source: DataFrame,
+    totals: Callable[[DataFrame], DataFrame],
+    on: Sequence[str],
+    how: str,
+    hot: HotKeys,
 ) -> DataFrame:
-    """Join `rows` to the `totals` of `source` per key, where totals are much wider than a source row.
+    """Join `rows` to `totals(source)`, which has one row per key and is much wider than a source row.
 
     Only narrow rows cross the network: both inputs are partitioned by key, and totals are made and
     used in place. The few hot keys are totalled apart, and looked up like any table of that size.
@@ -121,12 +126,12 @@ def lookup_wide_totals(
     keys = list(on)
 
     def in_place(rows: DataFrame, source: DataFrame) -> DataFrame:
-        return rows.join(source.repartition(*keys).groupBy(*keys).agg(*totals), keys, how)
+        return rows.join(totals(source.repartition(*keys)), keys, how)
 
     if hot.pieces is None:
         return in_place(rows, source)
     is_cold, is_hot = f"{hot.pieces} = 1", f"{hot.pieces} > 1"
-    hot_totals = materialise(source.where(is_hot).groupBy(*keys).agg(*totals), "hot-totals")
+    hot_totals = materialise(totals(source.where(is_hot)), "hot-totals")
     hot_rows = lookup(rows.where(is_hot), hot_totals, keys, how, hot)
     return in_place(rows.where(is_cold), source.where(is_cold)).union(hot_rows)
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from halfstar.functions.sql import named
+from halfstar.models.refits import cross_validate
 from halfstar.operators.joins import HotKeys, RepeatedLookups, lookup, lookup_wide_totals
 from halfstar.operators.ranking import both_ends, exact_quantiles, top_per_group, with_positions
 from halfstar.sources.tables import small_table
@@ -46,12 +47,22 @@ def test_a_hot_key_is_spread_over_tasks_even_if_its_rows_are_identical(cluster,
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_wide_totals_reach_hot_and_cold_keys_alike(facts, how):
-    totals, source = named(total="sum(id)"), facts.where("key % 2 = 1")
+    def totals(rows):
+        return rows.groupBy("key").agg(*named(total="sum(id)"))
+
+    source = facts.where("key % 2 = 1")
     joined = lookup_wide_totals(facts, source, totals, ["key"], how, HotKeys(facts, "key"))
-    assert_same_rows(joined, facts.join(source.groupBy("key").agg(*totals), "key", how))
+    assert_same_rows(joined, facts.join(totals(source), "key", how))
     assert largest_task_share(joined.where("total > 0")) < 0.15
 
 
+def test_cross_validation_is_unchanged_when_a_hot_user_is_totalled_apart(spark, spark_at_scale):
+    columns = "IF(id % 3 = 0, 7, id % 997) AS user_id", "id % 101 AS movie_id", "pmod(hash(id), 10) / 2D AS rating"
+    plain, split = (session.range(9000).selectExpr(*columns) for session in (spark, spark_at_scale))
+    assert HotKeys(split, "user_id").pieces and not HotKeys(plain, "user_id").pieces
+    assert_same_rows(cross_validate(split, lams=[0.0, 4.0]), cross_validate(plain, lams=[0.0, 4.0]))
+
+
 @pytest.mark.parametrize("skewed", [False, True])
 def test_repeated_lookups_shuffle_the_rows_only_once(spark_at_scale, skewed):
     facts = spark_at_scale.range(N_ROWS).selectExpr(f"IF({skewed} AND id % 2 = 0, 7, id % 999) AS key")
