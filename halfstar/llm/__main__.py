@@ -18,6 +18,9 @@ QUERIES = (
     queries.token_files_round_trip,
     queries.language_id,
     queries.token_counts,
+    queries.source_divergence,
+    queries.secret_scan,
+    queries.conversation_trie,
 )
 _WRITING_FILES = (queries.warc_round_trip, queries.token_files_round_trip)
 

@@ -1,7 +1,7 @@
 """Each operator applied, with its usual settings, to the whole of a table in a data folder.
 
-The folder holds `documents`, `labels`, `benchmark` and `pages` as `<name>.parquet`. Vocabularies come
-from `tokenizer_dir`, by default the folder that TOKENIZER_DIR names.
+The folder holds `documents`, `labels`, `benchmark`, `pages` and `conversations` as `<name>.parquet`.
+Vocabularies come from `tokenizer_dir`, by default the folder that TOKENIZER_DIR names.
 """
 
 import numpy as np
@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from halfstar.llm.batches import utf8
 from halfstar.llm.bpe import ByteBpe
 from halfstar.llm.decontamination import Benchmark
+from halfstar.llm.divergence import audit_sources
 from halfstar.llm.language import LanguageModel, read_pieces
 from halfstar.llm.license_templates import BASE_PHRASES
 from halfstar.llm.licenses import scan_licenses
 from halfstar.llm.pieces import vocabulary_file
+from halfstar.llm.prefix_trie import build_prefix_trie
 from halfstar.llm.quality_classifier import RuleEnsemble
 from halfstar.llm.quality_rules import QualityRules
+from halfstar.llm.secret_patterns import BASE_DETECTORS
+from halfstar.llm.secret_scans import SecretScanner
 from halfstar.llm.simhash import SimHash
 from halfstar.llm.statistics import COUNTS, text_statistics, training_sample
 from halfstar.llm.token_counts import token_count
@@ -136,3 +140,42 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     sizes = F.length(utf8("text")).cast("long").alias("n_bytes"), n_tokens.alias("n_tokens")
     counted = read_table(spark, data_dir, "documents").select("doc_id", *sizes)
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary is from every other source's in its language, and its 200 most telling terms."""
+    audit = audit_sources(read_table(spark, data_dir, "documents"))
+    parts = audit.pairs.withColumn("part", F.lit("pair")).union(audit.terms.withColumn("part", F.lit("term")))
+    return parts.select("lang", "source", "part", "item", "value", "rank")
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has secrets and linked parts of credentials, with counts and a digest of the base kinds."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    kinds = tuple(detector.kind for detector in BASE_DETECTORS)
+    scanned = read_table(spark, data_dir, "documents").select("doc_id", SecretScanner().scan("text").alias("found"))
+    return scanned.selectExpr("*", f"filter(found.spans, span -> span.kind IN {kinds}) AS base").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in kinds),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('found.spans')} AS spans",
+        "bigint(size(found.credentials)) AS n_credentials",
+    )
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of `build_prefix_trie` by smallest member and depth, counting each byte as a token."""
+    return (
+        build_prefix_trie(turns, conversations)
+        .with_ending_digests()
+        .withColumnRenamed("saved_bytes", "saved_tokens")
+        .select(*"conv_id depth parent_conv_id n_convs n_children n_leaves saved_tokens ends_sha256".split())
+    )
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct beginning of a conversation, with how many share it and what sharing saves from there on."""
+    return trie_report(read_table(spark, data_dir, "conversations"))

@@ -19,7 +19,7 @@ from halfstar.llm.pieces import vocabulary_file
 from halfstar.llm.token_files import read_token_files
 from tests.support import assert_same_rows
 
-TABLES = ("documents", "labels", "benchmark", "pages")
+TABLES = ("documents", "labels", "benchmark", "pages", "conversations")
 QUERIES = [corpus_pipeline.run, *command_line.QUERIES]
 
 
