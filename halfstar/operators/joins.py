@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 import logging
 import math
@@ -9,11 +9,12 @@ from functools import cached_property, partial, reduce
 from threading import Lock
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.sql import named
 from halfstar.session import concurrently
-from halfstar.sources.scratch import fits_broadcast, is_small, materialise, measured
+from halfstar.sources.scratch import fits_broadcast, is_small, materialise, measured, release
 
 RATING_KEYS = ("movie_id", "user_id")
 SAMPLE_FRACTION = 0.02
@@ -96,7 +97,7 @@ class HotRatings(NamedTuple):
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
-    """Join `rows` to a `table` with one row per key.
+    """Join `rows` to a `table` with one row per key, or a bounded few. For any other, see `join_many`.
 
     A small table is broadcast. Otherwise both sides are shuffled, with hot keys salted. Pass `hot`
     to share one estimate between joins, or to take it from an earlier and cheaper DataFrame.
@@ -110,6 +111,37 @@ def lookup(
     return hot.salt(rows).join(hot.copies(table), [*_names(on), "_salt"], how).drop("_salt")
 
 
+def join_many(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The inner join of two sides that may both have any number of rows per key.
+
+    A small table is broadcast. Otherwise each key is weighed by the rows that it takes in and puts out,
+    from a sample of `rows` and all of `table`. For a key that would fill over half a partition, the side
+    with more rows is cut into pieces, and the other is repeated for each.
+    """
+    keys = _names(on)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys)
+    sampled = rows.sample(SAMPLE_FRACTION, seed=0).selectExpr(*keys, f"{1 / SAMPLE_FRACTION}D AS m", "0D AS n")
+    sizes = sampled.union(table.selectExpr(*keys, "0D", "1D")).groupBy(*keys).agg(*named(m="sum(m)", n="sum(n)"))
+    weights = materialise(sizes.selectExpr("*", "m * n + m + n AS count"), "key-weights")
+    if (pieces := CountedHotKeys(weights, keys).pieces) is None:
+        release(weights)
+        return rows.join(table.hint("merge"), keys)
+    key = F.xxhash64(*keys)
+    cut_in_rows = key.isin([hashed for (hashed,) in weights.where(f"{pieces} > 1 AND m > n").select(key).collect()])
+    release(weights)
+
+    def salted(side: DataFrame, is_cut: Column) -> DataFrame:
+        own = F.array(F.pmod(F.hash("*", F.spark_partition_id()), F.expr(pieces)))
+        side = side.withColumn("_salt", F.when(is_cut, own).otherwise(F.expr(f"sequence(0, {pieces} - 1)")))
+        # With a stated number, partitions aren't merged again for having few bytes.
+        n_partitions = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return side.withColumn("_salt", F.explode("_salt")).repartition(n_partitions, *keys, "_salt")
+
+    joined = salted(rows, cut_in_rows).join(salted(table, ~cut_in_rows).hint("merge"), [*keys, "_salt"])
+    return joined.drop("_salt")
+
+
 def lookup_wide_totals(
     rows: DataFrame,
     source: DataFrame,

@@ -5,7 +5,7 @@ import pytest
 
 from halfstar.functions.sql import named
 from halfstar.models.refits import cross_validate
-from halfstar.operators.joins import HotKeys, RepeatedLookups, lookup, lookup_wide_totals
+from halfstar.operators.joins import HotKeys, RepeatedLookups, join_many, lookup, lookup_wide_totals
 from halfstar.operators.ranking import both_ends, exact_quantiles, top_per_group, with_positions
 from halfstar.sources.tables import small_table
 from tests.support import assert_same_rows, plan_of, rows
@@ -45,6 +45,16 @@ def test_a_hot_key_is_spread_over_tasks_even_if_its_rows_are_identical(cluster,
     assert largest_task_share(lookup(copies, table, "key", "inner")) < 0.15
 
 
+@pytest.mark.parametrize(("n_rows", "n_entries"), [(1200, 40), (3, 16_000)])
+def test_a_key_is_split_by_the_product_of_its_sides_though_few_rows_have_it(cluster, n_rows, n_entries):
+    probes = cluster.range(40_000, numPartitions=8).selectExpr(f"IF(id < {n_rows}, -1, nullif(id, 9999)) AS key", "id")
+    table = cluster.range(n_entries + 2000, numPartitions=1).selectExpr("IF(id < 2000, id * 9, -1) AS key", "-id AS n")
+    joined = join_many(probes, table, "key")
+    assert_same_rows(joined, probes.join(table, "key"))
+    assert largest_task_share(probes.join(table, "key")) > 1
+    assert largest_task_share(joined) < 0.35
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_wide_totals_reach_hot_and_cold_keys_alike(facts, how):
     def totals(rows):
