@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource
 
 # No result depends on these settings; they only suit the shape of the work.
 RECOMMENDED_SETTINGS = {
@@ -32,6 +33,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def register_source(spark: SparkSession, source: type[DataSource]) -> None:
+    """Make a Python data source available under its name."""
+    # Spark looks such a source up in the calling thread's active session, which a new thread lacks.
+    getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession").setActiveSession(spark._jsparkSession)
+    spark.dataSource.register(source)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions together, so that one's small last stages don't idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

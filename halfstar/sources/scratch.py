@@ -8,7 +8,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -71,6 +71,13 @@ def materialise(
     return table
 
 
+def materialise_result(compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`materialise` what `compute` returns, and then remove the tables that it made on the way."""
+    outer = copy_context()
+    with scratch_scope():
+        return outer.run(materialise, compute(), label)
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that `materialise` returned and that nothing will read again. Any other is left alone."""
     for table in tables:
