@@ -1,121 +1,70 @@
-"""Clustering genres hierarchically by how alike users rate them.
+"""Clustering genres hierarchically by how alike users rate them."""
 
-Merging is sequential, but it needs only the correlations that are defined. A genre without any is at
-distance 1 from all others, so such genres join the first cluster in order of name. They are handled
-as runs of ranks, and however many odd names a catalogue holds, these stay in Spark.
-"""
-
-from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import cached_property
 
-import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from halfstar.models.linkage import average_linkage
 from halfstar.operators.affinity import correlate, genre_scores
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import with_positions
-from halfstar.sources.scratch import materialise, materialise_observing, release
-from halfstar.sources.tables import small_table
-
-
-class Merges(NamedTuple):
-    """From `step` on, cluster `a` takes in the `count` clusters from `b` on, and has `n_genres` after the first.
-
-    A cluster goes by the rank of its least genre.
-    """
-
-    step: int
-    a: int
-    b: int
-    count: int
-    distance: float
-    n_genres: int
+from halfstar.sources.scratch import materialise, materialise_observing, materialise_result, release
 
 
 @dataclass(frozen=True)
 class GenreTree:
-    """The `merges` that lead to one cluster from `n_genres` single `genres`, a table of `genre` and `rank`."""
+    """The `merges` of `average_linkage` for `n_genres` single `genres`, a table of `genre` and `rank`."""
 
     genres: DataFrame
     n_genres: int
-    merges: list[Merges]
+    merges: DataFrame
 
     def table(self) -> DataFrame:
         """One row per merge: `step, cluster_a, cluster_b, distance, n_genres`."""
-        schema = "step INT, a BIGINT, b BIGINT, count INT, distance DOUBLE, n_genres INT"
-        runs = small_table(self.genres.sparkSession, self.merges, schema)
-        merges = runs.selectExpr("*", "explode(sequence(0, count - 1)) AS i").selectExpr(
-            "step + i AS step", "a", "b + i AS b", "distance", "n_genres + i AS n_genres"
-        )
+        merges = self.merges
         for side in "ab":
             merges = lookup(merges, self.genres.toDF(f"cluster_{side}", side), side)
-        return merges.select("step", "cluster_a", "cluster_b", "distance", "n_genres")
+        return merges.selectExpr("step", "cluster_a", "cluster_b", "distance", "int(merged_size) AS n_genres")
+
+    @cached_property
+    def _leaves(self) -> DataFrame:
+        """Each `rank` with its `leaf` number in the drawn tree, where every cluster is a run that its name opens.
+
+        A cluster is drawn after what its taker held before, and these offsets are added up by pointer jumping.
+        """
+        offsets = self.merges.selectExpr("b AS rank", "a AS origin", "merged_size - size AS leaf")
+        while True:
+            further = offsets.toDF("origin", "next_origin", "shift")
+            jumped = lookup(offsets, further, "origin").fillna(0).selectExpr("rank", "next_origin", "leaf + shift")
+            jumped, seen = materialise_observing(jumped.toDF(*offsets.columns), "leaves", n="count_if(origin > 0)")
+            release(offsets)
+            if not seen["n"]:
+                return jumped.drop("origin")
+            offsets = jumped
 
     def cut(self, n_clusters: int) -> DataFrame:
-        """Each `genre` with its `cluster`, numbered from 0, when `n_clusters` are left."""
-        last_step = self.n_genres - n_clusters
-        apart = [run.b + i for run in self.merges for i in range(max(last_step + 1 - run.step, 0), run.count)]
-        clusters = {rank: number for number, rank in enumerate(sorted(apart), 1)}
-        for run in reversed(self.merges):
-            if run.step <= last_step and run.a in clusters:
-                clusters[run.b] = clusters[run.a]
-        others = small_table(self.genres.sparkSession, list(clusters.items()), "rank BIGINT, cluster INT")
-        return lookup(self.genres, others, "rank").selectExpr("genre", "coalesce(cluster, 0) AS cluster")
-
-
-def _first_unlisted(clusters: np.ndarray, pairs: np.ndarray) -> tuple[int, int] | None:
-    """The least two of the sorted `clusters` that aren't among the ordered `pairs`."""
-    n_partners = np.bincount(pairs[:, 0], minlength=clusters[-1] + 1)[clusters]
-    for at in np.flatnonzero(n_partners < np.arange(len(clusters))[::-1])[:1]:
-        return clusters[at], np.setdiff1d(clusters[at + 1 :], pairs[pairs[:, 0] == clusters[at], 1])[0]
-    return None
-
-
-def _in_order(pairs: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of two different clusters, sorted, with their `sums` added up."""
-    between = pairs[:, 0] != pairs[:, 1]
-    codes, merged = np.unique(np.sort(pairs[between], axis=1) @ [1 << 32, 1], return_inverse=True)
-    return np.column_stack(np.divmod(codes, 1 << 32)), np.bincount(merged, sums[between])
-
-
-def average_linkage(n_genres: int, pairs: np.ndarray, correlations: np.ndarray) -> Iterator[Merges]:
-    """Repeatedly merge the two clusters with the least mean distance; ties go to the least ranks.
-
-    The distance is 1 - correlation for the `pairs` of ranks, and 1 for all others.
-    """
-    ranks = np.union1d(pairs, [0])
-    (pairs, sums), sizes = _in_order(np.searchsorted(ranks, pairs), correlations), np.ones(len(ranks), int)
-    gaps = zip(ranks + 1, np.diff(ranks, append=n_genres) - 1, strict=True)
-    lone_runs = [(int(first), int(count)) for first, count in gaps if count > 0][::-1]
-    step = 1
-    while step < n_genres:
-        distances = 1 - sums / sizes[pairs].prod(axis=1)
-        options = [(1.0, 0, *run) for run in lone_runs[-1:]]
-        if len(pairs):
-            best = distances.round(9).argmin()
-            options.append((float(distances[best]), *ranks[pairs[best]].tolist(), 1))
-        if unlisted := _first_unlisted(np.flatnonzero(sizes), pairs):
-            options.append((1.0, *ranks[list(unlisted)].tolist(), 1))
-        distance, a, b, count = min(options, key=lambda option: (round(option[0], 9), *option[1:]))
-        kept, gone = np.searchsorted(ranks, [a, b])
-        if lone_runs[-1:] == [(b, count)]:
-            sizes[kept] += lone_runs.pop()[1]
-        else:
-            sizes[kept], sizes[gone] = sizes[kept] + sizes[gone], 0
-            pairs, sums = _in_order(np.where(pairs == gone, kept, pairs), sums)
-        yield Merges(step, a, b, count, distance, int(sizes[kept]) - count + 1)
-        step += count
+        """Each `genre` with its `cluster`, numbered from 0 by name, when `n_clusters` are left."""
+        undone = self.merges.where(F.col("step") > self.n_genres - n_clusters).selectExpr("b AS rank")
+        openings = [0, *(leaf for _, leaf in sorted(undone.join(self._leaves, "rank").collect()))]
+        opening = F.array_max(F.filter(F.lit(openings), lambda leaf: leaf <= F.col("leaf")))
+        placed = self.genres.join(self._leaves, "rank", "left").fillna(0)
+        return placed.select("genre", (F.array_position(F.lit(openings), opening) - 1).cast("int").alias("cluster"))
 
 
 def cluster_genres(ratings: DataFrame, movies: DataFrame) -> GenreTree:
-    """The tree of all rated genres. Of what Spark works out, only the defined correlations are fetched."""
+    """The tree of all rated genres, in which two genres without a defined correlation are at distance 1."""
     scores = materialise(genre_scores(ratings, movies), "genre-scores")
     genres = with_positions(scores.select("genre").distinct(), [], ["genre"])
     genres, seen = materialise_observing(genres.selectExpr("genre", "position - 1 AS rank"), "genres", n="count(*)")
-    defined = materialise(correlate(scores).where("correlation IS NOT NULL"), "genre-correlations")
+
+    def merge() -> DataFrame:
+        defined = materialise(correlate(scores).where("correlation IS NOT NULL"), "genre-correlations")
+        for side in "ab":
+            defined = lookup(defined, genres.toDF(f"genre_{side}", side), f"genre_{side}")
+        return average_linkage(genres, defined)
+
+    merges = materialise_result(merge, "genre-merges")
     release(scores)
-    for side in "ab":
-        defined = lookup(defined, genres.toDF(f"genre_{side}", side), f"genre_{side}")
-    a, b, correlations = (column.to_numpy() for column in defined.select("a", "b", "correlation").toArrow().columns)
-    return GenreTree(genres, seen["n"], list(average_linkage(seen["n"], np.column_stack([a, b]), correlations)))
+    return GenreTree(genres, seen["n"], merges)

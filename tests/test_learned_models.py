@@ -13,11 +13,13 @@ from halfstar.models.cluster_effects import ClusterModel
 from halfstar.models.evaluation import rmse
 from halfstar.models.factors import FactorModel
 from halfstar.models.features import FeatureModel
-from halfstar.models.genre_clusters import GenreTree, average_linkage, cluster_genres
+from halfstar.models.genre_clusters import GenreTree, cluster_genres
+from halfstar.models.linkage import NO_LIMIT, average_linkage, certain_merges
 from halfstar.models.ridge import ridge_by
 from halfstar.queries import learning, profiling_sql
 from halfstar.queries.shared_sql import FEED, HISTORY, fitted, grid, scored
 from halfstar.queries.shared_sql import genre_rows as genre_rows_sql
+from halfstar.sources.scratch import materialise
 from halfstar.sources.tables import read_table, read_tables, small_table
 from tests.made_up import write_tables
 from tests.support import additive_predictions, genre_rows, root_mean_square, rows, run_sql
@@ -78,8 +80,9 @@ def naive_average_linkage(genres, correlation):
 
 def tree_of(spark, genres, correlation):
     ranks = small_table(spark, [(genre, rank) for rank, genre in enumerate(genres)], "genre STRING, rank BIGINT")
-    pairs = np.array([list(map(genres.index, pair)) for pair in correlation], int).reshape(-1, 2)
-    return GenreTree(ranks, len(genres), list(average_linkage(len(genres), pairs, np.array([*correlation.values()]))))
+    pairs = [(*sorted(map(genres.index, pair)), float(value)) for pair, value in correlation.items()]
+    merges = average_linkage(ranks, small_table(spark, pairs, "a BIGINT, b BIGINT, correlation DOUBLE"))
+    return GenreTree(ranks, len(genres), materialise(merges, "merges"))
 
 
 def test_equal_distances_merge_in_name_order(spark):
@@ -88,13 +91,38 @@ def test_equal_distances_merge_in_name_order(spark):
     assert dict(tree.cut(3).collect()) == {"a": 0, "b": 0, "c": 1, "d": 2}
 
 
+TIED_CORRELATIONS = st.dictionaries(
+    st.frozensets(st.integers(0, 7), min_size=2, max_size=2), st.sampled_from([-1, -0.5, 0, 0.5])
+)
+
+
 @settings(deadline=None, max_examples=300)
-@given(st.dictionaries(st.frozensets(st.integers(0, 7), min_size=2, max_size=2), st.sampled_from([-1, -0.5, 0, 0.5])))
-def test_merging_by_runs_matches_naive_average_linkage(correlation):
-    pairs = np.array(list(map(list, correlation)), int).reshape(-1, 2)
-    runs = average_linkage(8, pairs, np.array(list(correlation.values()), float))
-    merges = [(step + i, a, b + i, gap, size + i) for step, a, b, count, gap, size in runs for i in range(count)]
-    assert merges == [merge for merge, _ in naive_average_linkage(range(8), correlation)]
+@given(TIED_CORRELATIONS, st.sets(st.integers(0, 7), min_size=1, max_size=5))
+def test_a_task_makes_all_naive_merges_alone_and_only_such_when_some_genres_are_elsewhere(correlation, elsewhere):
+    totals = np.array([[correlation.get(frozenset([a, b]), 0.0) for a in range(8)] for b in range(8)], float)
+    expected = {(a, b): gap for (_, a, b, gap, _), _ in naive_average_linkage(range(8), correlation)}
+
+    def merges(ids, limits):
+        found = certain_merges(ids, np.ones(len(ids), int), totals[np.ix_(ids, ids)], limits)
+        return {(ids[a], ids[b]): gap for a, b, gap in found}
+
+    alone = merges(np.arange(8), np.full(8, NO_LIMIT))
+    assert alone == expected
+    assert sorted(alone, key=lambda pair: (round(alone[pair], 9), pair)) == list(expected)
+    here = np.setdiff1d(np.arange(8), list(elsewhere))
+    nearness = np.rint((1 - totals) * 1e9).astype(int) << 32 | np.arange(8)
+    some = merges(here, nearness[np.ix_(here, list(elsewhere))].min(axis=1))
+    assert some == {pair: expected[pair] for pair in some}
+
+
+def test_rounds_of_small_tasks_give_the_naive_tree_with_its_ties(spark, monkeypatch):
+    monkeypatch.setattr("halfstar.models.linkage.CLUSTERS_PER_TASK", 6)
+    draw, genres = np.random.default_rng(3), [f"g{n:02d}" for n in range(24)]
+    correlation = {frozenset(draw.choice(genres[7:20], 2, False)): draw.choice([-0.5, 0, 0.5]) for _ in range(40)}
+    correlation |= {frozenset(pair): -0.5 for pair in combinations(genres[:7], 2)} | {frozenset(genres[20:22]): 1}
+    tree, expected = tree_of(spark, genres, correlation), list(naive_average_linkage(genres, correlation))
+    assert rows(tree.table()) == [merge for merge, _ in expected]
+    assert dict(tree.cut(9).collect()) == {genre: n for n, cluster in enumerate(expected[-9][1]) for genre in cluster}
 
 
 def test_every_cut_has_the_clusters_that_were_left(spark):
