@@ -13,7 +13,8 @@ from halfstar.plans.report import row_counts
 from halfstar.plans.study import report_archives, run_study, study_dataset
 from halfstar.queries.registry import all_queries
 from halfstar.session import build_session
-from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, Members, read_archives, stream_archives
+from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, Members, read_archives
+from halfstar.sources.downloads import unfinished_archives
 from halfstar.sources.sinks import write_results
 from halfstar.sources.tables import read_tables
 from halfstar.streaming.ingest import ArchiveIngest
@@ -61,8 +62,11 @@ def _ingest_archives(spark: SparkSession, args: argparse.Namespace) -> DataFrame
 
 
 def _ingest_new_archives(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load the zip archives that have appeared in a folder since the last run."""
-    return ArchiveIngest(spark, args.output).run(stream_archives(spark, args.archives), _members(args))
+    """Load the zip archives that have appeared in a folder since the last run, and list the unfinished ones."""
+    job = ArchiveIngest(spark, args.output)
+    ratings = job.run(job.watch(args.archives), _members(args))
+    write_results(unfinished_archives(spark, args.archives), f"{args.output}/unfinished")
+    return ratings
 
 
 def _ingest_text(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

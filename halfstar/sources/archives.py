@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from halfstar.sources.folders import qualified, task_storage
 from halfstar.sources.scratch import materialise
-from halfstar.sources.tables import file_stream, small_table
+from halfstar.sources.tables import small_table
 
 RATINGS_MEMBER = "export/ratings.dat"
 MOVIES_MEMBER = "export/movies.dat"
@@ -45,7 +45,12 @@ ROW_GROUP_BYTES = 4 << 20
 BYTES_PER_TASK = 64 << 20
 COST_OF_OPENING = 64 << 10
 
-_LISTING = "xxhash64(path) AS archive_id", "path AS file_name", "modificationTime AS arrived_at", "length AS size"
+LISTING_COLUMNS = (
+    "xxhash64(path) AS archive_id",
+    "path AS file_name",
+    "modificationTime AS arrived_at",
+    "length AS size",
+)
 _PIECE_SCHEMA = "archive_id BIGINT, file_name STRING, status STRING, member STRING, first_line BIGINT, text STRING"
 _PIECE_TYPES = pa.schema(
     {
@@ -138,6 +143,12 @@ def _contents(archives: DataFrame) -> DataFrame:
     return archives.select("archive_id", "file_name", *{"zip_bytes"}.intersection(archives.columns))
 
 
+def n_reading_tasks(sizes: Sequence[int], n_cores: int) -> int:
+    """How many tasks should share files of these sizes."""
+    by_size = sum(size + COST_OF_OPENING for size in sizes) // BYTES_PER_TASK
+    return max(min(max(by_size, n_cores), len(sizes)), 1)
+
+
 def read_archives(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
     """`archive_id, file_name, arrived_at, size` of the file at `path`, or of all below it whose name matches.
 
@@ -150,28 +161,8 @@ def read_archives(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
     files = [file for file in found if file.is_file and fnmatchcase(file.base_name, glob)]
     rows = [(root + file.path.removeprefix(location), file.mtime, file.size) for file in files]
     listing = small_table(spark, rows, "path STRING, modificationTime TIMESTAMP, length BIGINT")
-    by_size = sum(file.size + COST_OF_OPENING for file in files) // BYTES_PER_TASK
-    tasks = min(max(by_size, spark.sparkContext.defaultParallelism), len(files))
-    return listing.selectExpr(*_LISTING).repartition(max(tasks, 1))
-
-
-def stream_archives(spark: SparkSession, path: str, glob: str = "*", files_per_batch: int = 10_000) -> DataFrame:
-    """Like `read_archives`, as a stream of the files that appear. Use `empty_archives` to complete each batch.
-
-    A name that begins with `.` or `_` marks a download that isn't finished, and is passed over.
-    """
-    schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-    reader = file_stream(spark, schema, files_per_batch).options(pathGlobFilter=glob, recursiveFileLookup=True)
-    files = reader.load(qualified(spark, path), "binaryFile").selectExpr(*_LISTING)
-    return files.withMetadata("file_name", {"path": path, "glob": glob})
-
-
-def empty_archives(stream: DataFrame) -> DataFrame | None:
-    """The empty files in the folder that `stream` watches, which Spark gives no row; None for any other stream."""
-    if not (watched := stream.schema["file_name"].metadata).keys() >= {"path", "glob"}:
-        return None
-    listing = read_archives(stream.sparkSession, watched["path"], watched["glob"])
-    return listing.where("size = 0 AND file_name NOT RLIKE '/[._][^/]*$'")
+    n_tasks = n_reading_tasks([file.size for file in files], spark.sparkContext.defaultParallelism)
+    return listing.selectExpr(*LISTING_COLUMNS).repartition(n_tasks)
 
 
 def unpack(archives: DataFrame, members: Sequence[str], piece_bytes: int = PIECE_BYTES) -> DataFrame:

@@ -7,7 +7,8 @@ from halfstar.operators.parsing import accepted, parse_rating_lines, quarantined
 from halfstar.plans.ingest import ARCHIVE_QUARANTINE_SCHEMA, ARCHIVE_RATINGS_SCHEMA, open_archives
 from halfstar.plans.upserts import CurrentRatings
 from halfstar.session import concurrently
-from halfstar.sources.archives import EXPORT_MEMBERS, Members, empty_archives
+from halfstar.sources.archives import EXPORT_MEMBERS, Members
+from halfstar.sources.downloads import stream_archives
 from halfstar.sources.tables import LINE_SCHEMA, RATING_COLUMNS, RATING_SCHEMA
 from halfstar.streaming.job import StreamingJob
 
@@ -50,18 +51,14 @@ class ArchiveIngest(_Ingest):
 
     schemas = {"ratings": ARCHIVE_RATINGS_SCHEMA, "quarantine": ARCHIVE_QUARANTINE_SCHEMA}
 
-    def start(self, stream: DataFrame, members: Members = EXPORT_MEMBERS) -> StreamingQuery:
-        quarantine = self._table("quarantine", self.schemas["quarantine"])
-        unreadable = self._table("unreadable_files", "file_name STRING")
+    def watch(self, path: str, glob: str = "*", files_per_batch: int = 10_000) -> DataFrame:
+        """The stream of the archives in a folder, with its journal beside this job's checkpoint."""
+        return stream_archives(self.spark, path, f"{self.output}/journal", glob, files_per_batch)
 
+    def start(self, stream: DataFrame, members: Members = EXPORT_MEMBERS) -> StreamingQuery:
         def store(batch: DataFrame, batch_id: int) -> None:
-            if (empty := empty_archives(stream)) is not None:
-                batch = batch.unionByName(empty.join(unreadable.read(), "file_name", "left_anti"))
             contents = open_archives(batch, members)
             self._append(contents.ratings_with("title", "genres"), contents.quarantine, batch_id)
-            if empty is not None:
-                set_aside = quarantine.added_after(batch_id - 1).where("reason = 'unreadable'")
-                unreadable.add(set_aside.select("file_name"), batch_id)
 
         return self._for_each_batch(stream, store)
 

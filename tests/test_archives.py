@@ -14,7 +14,6 @@ from halfstar.sources.archives import (
     read_archives,
     read_member,
     scan_zip_member,
-    stream_archives,
     unpack,
 )
 from halfstar.sources.tables import SCHEMAS, small_table
@@ -125,10 +124,10 @@ def test_every_file_of_a_folder_reaches_the_ratings_or_the_quarantine(spark, dow
 
 def test_a_stream_accounts_for_every_file_once_across_replays(spark, downloads, tmp_path):
     job = ArchiveIngest(spark, f"{tmp_path}/out")
-    assert_accounted_for(job.run(stream_archives(spark, str(downloads))), job.read_quarantine(), 4, UNREADABLE)
+    assert_accounted_for(job.run(job.watch(str(downloads))), job.read_quarantine(), 4, UNREADABLE)
     forget_first_commit(tmp_path / "out")
     (downloads / "void").touch()
-    ratings = job.run(stream_archives(spark, str(downloads)))
+    ratings = job.run(job.watch(str(downloads)))
     assert_accounted_for(ratings, job.read_quarantine(), 4, [*UNREADABLE, "void"])
 
 
