@@ -24,6 +24,7 @@ from halfstar.models.fitting import (
     with_movie_sums,
     with_user_sums,
 )
+from halfstar.models.user_buckets import UserBuckets
 from halfstar.operators.catalogue import entry_keys, genre_catalogue, rated
 from halfstar.operators.joins import HotKeys, HotRatings, lookup
 from halfstar.sources.scratch import is_small, materialise
@@ -133,22 +134,28 @@ def fit_genre_grid(
     held: Mapping[str, DataFrame],
     totals: DataFrame | None = None,
     hot: HotRatings | None = None,
+    by_user: UserBuckets | None = None,
 ) -> GenreFit:
     """Fit at every lambda and score the named `held` sets, in three passes however many lambdas.
 
     A caller that has the `totals` of train by movie, or knows the `hot` keys, saves the passes for these.
+    One that has the same sets `by_user`, stored with this catalogue, saves every shuffle of ratings.
     """
     hot = hot or HotRatings.among(train, *held.values())
     movie, entries, train_rows = _fit_movies(train, movies, totals, hot.movies)
     keys = entry_keys(movies)
-    rows = _labelled_rows({"train": train, **held}, keys)
-    mean_and_user = [f"{double(movie.mu)} + user_sums[{i}] / (user_n + {double(lam)})" for i, lam in enumerate(lams)]
-    if len(lams) <= NARROW_LAMBDAS or is_small(movie.table) or movie.table.count() <= MANY_MOVIES:
+    sums_by_movie = len(lams) <= NARROW_LAMBDAS or is_small(movie.table) or movie.table.count() <= MANY_MOVIES
+    if by_user and by_user.describes(movies):
+        rows = by_user.with_user_sums(["train", *held], lams, by_genre_rows=True).selectExpr("*", "split_name AS part")
+    else:
+        rows = _labelled_rows({"train": train, **held}, keys)
+        rows = rows if sums_by_movie else lookup(rows, entries, keys, "inner")
         rows = with_user_sums(rows, train_rows, lams, "left", hot.users)
+    mean_and_user = [f"{double(movie.mu)} + user_sums[{i}] / (user_n + {double(lam)})" for i, lam in enumerate(lams)]
+    if sums_by_movie:
         cells = _cells(_residual_sums(rows, keys, mean_and_user).join(entries, keys), lams)
     else:
         # Wide sums per movie would barely combine before the shuffle; genre lists and years are far fewer.
-        rows = with_user_sums(lookup(rows, entries, keys, "inner"), train_rows, lams, "left", hot.users)
         predictions = [f"{partly} + {shrunk('movie', lam)}" for partly, lam in zip(mean_and_user, lams, strict=True)]
         cells = _cells(_residual_sums(rows, ["genre_list", "release_year"], predictions), lams, b_movie="0D")
     return GenreFit(movie, partial(user_effects, train_rows), cells)

@@ -17,8 +17,8 @@ from halfstar.models.tuning import (
     best_lambda,
     candidate_residuals,
     movie_errors,
+    per_candidate,
     shared_lambda_errors,
-    sweep_movie_user,
     tuning_curve,
 )
 from halfstar.operators.joins import HotRatings
@@ -51,6 +51,15 @@ def _held_out(splits: Splits) -> dict[str, DataFrame]:
     return {name: splits[name] for name in ("test", "validation")}
 
 
+def set_residuals(
+    splits: Splits, names: Sequence[str], lams: Sequence[float], movie: MovieSums, hot: HotRatings | None = None
+) -> DataFrame:
+    """The `candidate_residuals` of the named sets, given the `movie_sums` of train."""
+    if splits.by_user:
+        return per_candidate(splits.by_user.with_user_sums(names, lams).where("movie_n > 0"), lams)
+    return candidate_residuals(movie, splits["train"], splits.labelled(*names), lams, hot)
+
+
 def validation_error(fit: GenreFit, lam: float | None) -> DataFrame:
     """One row: `n_rows, n_scored, rmse` of the four-effect model at `lam` on the validation genre rows."""
     errors = fit.errors("validation").selectExpr(
@@ -91,7 +100,8 @@ def _tune(splits: Splits, movies: DataFrame, output: str, grids: Grids) -> _Tune
 
     def without_genres() -> tuple[MovieSums, list[Row]]:
         movie = movie_sums(train, totals=totals)
-        curve = sweep_movie_user(movie, train, test, grids.movie_user, hot)
+        errors = shared_lambda_errors(set_residuals(splits, ["test"], grids.movie_user, movie, hot))
+        curve = tuning_curve(errors, lam=grids.movie_user)
         alone, with_user = concurrently(
             spark, lambda: movie_alone(movie), lambda: _store_curve(curve, f"{output}/lambda_sweep_movie_user")
         )
@@ -99,7 +109,7 @@ def _tune(splits: Splits, movies: DataFrame, output: str, grids: Grids) -> _Tune
 
     def with_genres() -> tuple[GenreFit, list[Row]]:
         lams = sorted({*grids.genre, *grids.full})
-        fit = fit_genre_grid(train, movies, lams, _held_out(splits), totals, hot).stored()
+        fit = fit_genre_grid(train, movies, lams, _held_out(splits), totals, hot, splits.by_user).stored()
         genre_curve = tuning_curve(fit.errors("test", with_year=False), lam=grids.genre)
         return fit, concurrently(
             spark,
@@ -145,7 +155,7 @@ def errors_by_set(splits: Splits, movies: DataFrame, output: str, grids: Grids =
         for step, prediction in predictions.items()
     ]
     if lams[4] is not None:
-        residuals = candidate_residuals(tuned.movie, splits["train"], rows, [lams[4]], tuned.hot)
+        residuals = set_residuals(splits, USED_SETS, [lams[4]], tuned.movie, tuned.hot)
         errors = shared_lambda_errors(residuals, ["split_name"])
         parts.append(errors.selectExpr("4 AS step", "split_name", "n_scored", "squared_error"))
     for step in (5, 6):
@@ -165,7 +175,7 @@ def tune_and_validate(splits: Splits, movies: DataFrame, output: str, lams: Sequ
 
     If test has nothing to score, no lambda is best and no model is stored.
     """
-    fit = fit_genre_grid(splits["train"], movies, lams, _held_out(splits)).stored()
+    fit = fit_genre_grid(splits["train"], movies, lams, _held_out(splits), by_user=splits.by_user).stored()
     best = _store_curve(tuning_curve(fit.errors("test"), lam=lams), f"{output}/tuning_curve")
     if best.lam is not None:
         fit.model(best.lam).save(f"{output}/model")
