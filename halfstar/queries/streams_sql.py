@@ -1,6 +1,6 @@
 """What the streaming queries hold once they have caught up, in DuckDB SQL."""
 
-from halfstar.queries import profiling_sql
+from halfstar.queries import learning_sql, profiling_sql
 from halfstar.queries.shared_sql import ERROR, FEED, HISTORY, fitted, genre_rows, grid, parsed_rating_lines, scored
 
 STREAM_INGEST_RATING_LINES = f"""
@@ -34,3 +34,15 @@ WITH {HISTORY}, {FEED}, {fitted("train", 2, grid(3, 3))}
 SELECT *, rmse < 0.8775 AS meets_target
 FROM (SELECT CAST(make_timestamp(epoch_us(arrived_at)) AS DATE) AS arrival_day, count(*) AS n_rows, {ERROR}
       FROM {scored("held", 2)} GROUP BY arrival_day)"""
+
+STREAM_NEXT_MOVIES = f"""
+WITH {HISTORY}, {FEED}, neighbours AS ({learning_sql.SIMILAR_MOVIES}),
+latest AS (SELECT * FROM (SELECT * FROM train UNION ALL BY NAME SELECT * FROM held)
+           WHERE user_id IN (SELECT user_id FROM held)
+           QUALIFY row_number() OVER (PARTITION BY user_id, movie_id
+                                      ORDER BY rated_at DESC NULLS LAST, message_id DESC NULLS LAST, rating DESC) = 1),
+scores AS (SELECT user_id, neighbour_id AS movie_id, sum(similarity) AS score
+           FROM latest JOIN neighbours USING (movie_id) WHERE rating >= 4 GROUP BY user_id, neighbour_id)
+SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id))::INT AS place,
+       movie_id, score
+FROM scores SEMI JOIN movies USING (movie_id) ANTI JOIN latest USING (user_id, movie_id) QUALIFY place <= 10"""

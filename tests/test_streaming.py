@@ -5,12 +5,13 @@ import os
 import pytest
 
 from halfstar.queries import loading_sql, steps_sql, streams, streams_sql
-from halfstar.sources.tables import SCHEMAS, read_table, stream_table
+from halfstar.sources.tables import SCHEMAS, read_table, small_table, stream_table
 from halfstar.streaming.ingest import LineIngest
 from halfstar.streaming.models import ErrorMonitor
 from halfstar.streaming.profiles import GenreStats
-from tests.made_up import awkward_tables, write_part
-from tests.support import assert_same_rows, connect, forget_first_commit, run_sql, with_archive_ratings
+from halfstar.streaming.suggestions import NextMovies
+from tests.made_up import NEW_YEAR, awkward_tables, write_part
+from tests.support import assert_same_rows, connect, forget_first_commit, rows, run_sql, with_archive_ratings
 
 LONG_AGO = 1_000_000_000
 STREAMED_TABLES = {
@@ -22,6 +23,7 @@ STREAMED_TABLES = {
     "stream_user_profile": "ratings",
     "stream_movie_effects": "new_ratings",
     "stream_error_monitor": "new_ratings",
+    "stream_next_movies": "new_ratings",
 }
 
 
@@ -66,3 +68,23 @@ def test_the_monitor_keeps_every_prediction(spark, awkward_data, tmp_path):
     predictions = ErrorMonitor(spark, str(tmp_path)).read_predictions().drop("arrived_at")
     assert predictions.count() == read_table(spark, awkward_data, "new_ratings").count()
     assert_same_rows(predictions.where("prediction IS NOT NULL"), run_sql(awkward_data, steps_sql.DROP_UNSCORED))
+
+
+def test_suggestions_follow_likes_as_they_are_given_and_withdrawn(spark_at_scale, tmp_path, monkeypatch):
+    monkeypatch.setattr("halfstar.plans.upserts.USERS_IN_SCAN_FILTER", 1)
+    similar = [(1, 2, 0.5), (1, 3, 0.25), (1, 99, 0.9), (2, 3, 0.25), (2, 4, 0.5), (2, 1, 0.5)]
+    inputs = (
+        small_table(spark_at_scale, [(7, 1, 5.0, 10), (9, 1, 5.0, 10)], SCHEMAS["ratings"]),
+        small_table(spark_at_scale, similar, "movie_id BIGINT, neighbour_id BIGINT, similarity DOUBLE"),
+        small_table(spark_at_scale, [(movie, None, None) for movie in range(5)], SCHEMAS["movies"]),
+    )
+
+    def after(part, *ratings):
+        messages = [(10 * part + at, *rating, NEW_YEAR) for at, rating in enumerate(ratings)]
+        write_part(tmp_path, "new_ratings", messages, part)
+        feed = stream_table(spark_at_scale, str(tmp_path), "new_ratings")
+        return rows(NextMovies(spark_at_scale, f"{tmp_path}/output").run(feed, *inputs))
+
+    regular, newcomer = [(7, 1, 3, 0.5), (7, 2, 4, 0.5)], [(8, 1, 2, 0.5), (8, 2, 3, 0.25)]
+    assert after(0, (7, 2, 4.0, 20), (7, 3, None, 20), (8, 1, 4.5, 20), (8, 1, 4.5, 20)) == regular + newcomer
+    assert after(1, (7, 2, 1.0, 19), (8, 1, 3.5, 21), (9, 4, None, 21)) == regular
