@@ -1,17 +1,20 @@
-"""Filtering documents where they lie, without touching their columns, whatever those are called."""
+"""Filtering and marking documents where they lie, without touching their columns, whatever those are called."""
 
 import re
 from collections import defaultdict
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import pairwise
 from typing import Iterator
 from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from halfstar.sources.folders import task_storage
 from halfstar.sources.scratch import materialise
@@ -26,11 +29,13 @@ def keep_where(docs: DataFrame, verdict: Column, passes: Callable[[Column], Colu
 
 
 def _is_parquet_scan(df: DataFrame) -> bool:
-    """Whether every row of `df` is one row of a Parquet file, and the same one each time that it is read."""
+    """Whether every row of `df` is a row of its own in a Parquet file, and the same one each time that it is read."""
     node = df._jdf.queryExecution().analyzed()
     while node.nodeName() in ("Project", "Filter") and node.deterministic():
         node = node.child()
-    return node.nodeName() == "LogicalRelation" and node.relation().toString().lower() == "parquet"
+    is_scan = node.nodeName() == "LogicalRelation" and node.relation().toString().lower() == "parquet"
+    # A relation lists a file as often as it reads it, and a DataFrame only once.
+    return is_scan and len(node.relation().inputFiles()) == len(df._jdf.inputFiles())
 
 
 def placed_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -44,32 +49,38 @@ def placed_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return stored.select(F.struct("*"), id_column, text_column, key).toDF("row", "doc_id", "text", "key")
 
 
-def drop_rows(placed: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The original rows of `placed_rows`, without those whose `key` is `unwanted`.
+def mark_of(marks: DataFrame) -> Column:
+    """For `placed_rows`: the `mark` that the row's `key` has in `marks`, where it may occur once, or else null.
 
-    An anti-join would shuffle every text once the keys outgrow a broadcast. Instead the keys are stored
-    by their stretch of a file, and each task that scans documents reads only the list for its stretch.
+    A join would shuffle every text once the marks outgrow a broadcast. Instead the marks are stored by
+    their stretch of a file, and each task that scans documents reads only the list for its stretch.
     """
-    n_shards = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lists = unwanted.selectExpr("key.*", f"int(pmod(key.stretch, {n_shards})) AS shard").repartition("shard")
+    n_shards = int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lists = marks.selectExpr("key.*", "mark", f"int(pmod(key.stretch, {n_shards})) AS shard").repartition("shard")
+    lists = materialise(lists.sortWithinPartitions("shard", "stretch"), "marks", None, ["shard"])
     files = defaultdict(list)
-    for uri in materialise(lists.sortWithinPartitions("shard", "stretch"), "unwanted", None, ["shard"]).inputFiles():
+    for uri in lists.inputFiles():
         files[int(re.findall(r"/shard=(\d+)/", uri)[-1])].append(unquote(uri))
+    kind = lists.schema["mark"].dataType
+    schema = pa.schema({"stretch": pa.int64(), "position": pa.int64(), "mark": to_arrow_type(kind)})
 
-    def positions_in(stretch: int) -> np.ndarray:
-        found = [np.empty(0, np.int64)]
-        for storage, location in map(task_storage, files[stretch % n_shards]):
-            rows = pq.read_table(location, filesystem=storage, filters=[("stretch", "=", stretch)], use_threads=False)
-            found.append(rows["position"].to_numpy())
-        return np.concatenate(found)
+    def list_for(stretch: int) -> pa.Table:
+        own = {"schema": schema, "filters": [("stretch", "=", stretch)], "use_threads": False}
+        stored = map(task_storage, files[stretch % n_shards])
+        parts = [pq.read_table(location, filesystem=storage, **own) for storage, location in stored]
+        return pa.concat_tables([schema.empty_table(), *parts]).combine_chunks()
 
-    def is_wanted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        listed = lru_cache(maxsize=4)(positions_in)
+    def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        listed = lru_cache(maxsize=2)(list_for)
         for keys in batches:
             stretches, positions = (field.to_numpy() for field in keys.flatten())
-            wanted = np.ones(len(keys), bool)
-            for stretch in np.unique(stretches).tolist():
-                wanted[stretches == stretch] = ~np.isin(positions[stretches == stretch], listed(stretch))
-            yield pa.array(wanted)
+            for first, end in pairwise([0, *np.flatnonzero(stretches[1:] != stretches[:-1]) + 1, len(keys)]):
+                rows = listed(int(stretches[first]))
+                yield rows["mark"].take(pc.index_in(positions[first:end], rows["position"])).combine_chunks()
+
+    return F.arrow_udf(look_up, kind).asNondeterministic()("key")
 
-    return placed.where(F.arrow_udf(is_wanted, "BOOLEAN")("key")).select("row.*")
+
+def drop_rows(placed: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The original rows of `placed_rows`, without those whose `key` is `unwanted`. No text is shuffled."""
+    return placed.where(mark_of(unwanted.selectExpr("key", "true AS mark")).isNull()).select("row.*")

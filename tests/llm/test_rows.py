@@ -2,7 +2,9 @@
 
 import pytest
 
-from halfstar.llm.rows import drop_rows, placed_rows
+from halfstar.llm.rows import drop_rows, mark_of, placed_rows
+from halfstar.llm.simhash import SimHash
+from tests.llm.made_up import documents, prose
 from tests.support import assert_same_rows, plan_of
 
 VIEWS = {
@@ -25,3 +27,17 @@ def test_exactly_the_listed_rows_go_and_no_text_is_shuffled(spark_at_scale, tmp_
     assert_same_rows(kept, docs.where("id % 3 != 0"))
     assert "Exchange" not in plan_of(kept)
     assert (sorted(kept.inputFiles()) == sorted(docs.inputFiles())) == is_read_in_place
+
+
+def test_each_row_finds_its_own_mark(spark_at_scale, tmp_path, monkeypatch):
+    monkeypatch.setattr("halfstar.llm.rows.ROWS_PER_STRETCH", 50)
+    spark_at_scale.range(600, numPartitions=3).selectExpr("id", "'text' AS body").write.parquet(f"{tmp_path}/docs")
+    placed = placed_rows(spark_at_scale.read.parquet(f"{tmp_path}/docs"), "id", "body")
+    marks = placed.where("doc_id % 70 < 5").selectExpr("key", "struct(-doc_id AS n, string(doc_id) AS name) AS mark")
+    found = dict(placed.select("doc_id", mark_of(marks)).collect())
+    assert found == {n: (-n, str(n)) if n % 70 < 5 else None for n in range(600)}
+
+
+def test_a_file_that_is_read_twice_is_deduplicated(spark, tmp_path):
+    documents(spark, [(1, prose(1, 50)), (2, prose(2, 50))]).write.parquet(path := f"{tmp_path}/docs")
+    assert sorted(row.doc_id for row in SimHash().filter(spark.read.parquet(path, path)).collect()) == [1, 2]
