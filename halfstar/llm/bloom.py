@@ -1,7 +1,8 @@
 """A blocked Bloom filter of bounded size, built by Spark and probed in tasks ahead of a join."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORDS_PER_KEY = 4
@@ -28,3 +29,11 @@ class BloomFilter:
         for at in _BIT_FIELDS:
             indexes = indexes[found[indexes] >> (hashes[indexes] >> at & 63) & 1 == 1]
         return indexes
+
+    def passes(self, column: Column) -> Column:
+        """Whether each hash of a column without nulls is among the `candidates`."""
+
+        def test(hashes: pa.Array) -> pa.Array:
+            return pa.array(np.bincount(self.candidates(hashes.to_numpy().view(np.uint64)), minlength=len(hashes)) > 0)
+
+        return F.arrow_udf(test, "BOOLEAN").asNondeterministic()(column)

@@ -3,17 +3,24 @@
 A compressed file is a series of gzip members, normally one per record. Members written here state
 their sizes in the gzip extra field `sl`, so a reader can seek past a record that it doesn't want.
 Other members have to be inflated to find their end, but what comes out is dropped as it comes.
+
+A record is believed only if it ends where its length says. After one that doesn't, reading can resume
+at the next version line, and after a member that can't be inflated at the next member.
 """
 
 import io
 import re
 import struct
+import sys
 import zlib
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
+from functools import partial
 from typing import BinaryIO, NamedTuple
 
 END_OF_RECORD = b"\r\n\r\n"
-LONGEST_LINE = 1 << 24
+# A longer payload is first passed over, so that a wrong length can't fill the memory.
+TRUSTED_BYTES = 1 << 25
 
 _GZIP_MAGIC = b"\x1f\x8b"
 # A gzip header up to its extra field, and the start of an extra field that holds only the two sizes.
@@ -22,6 +29,7 @@ _HEADER_BYTES = len(_GZIP_START + _SIZES_FIELD) + 8
 _LINE_STEP, _BLOCK_STEP = 1 << 9, 1 << 16
 _CONTROL_CHARACTERS = re.compile(r"[\x00-\x1f\x7f]")
 _VERSION = b"WARC/"
+_VERSION_LINE, _VERSION_LINE_BYTES = re.compile(rb"WARC/\d\.\d\d?[ \r]{0,2}\n"), 12
 _HTTP_STATUS = re.compile(r"HTTP/[\d.]+ +(\d{3})\b", re.ASCII)
 _HTTP_MEDIA_TYPE = re.compile(r"\ncontent-type:[ \t]*([^\s;]+)", re.ASCII | re.IGNORECASE)
 
@@ -48,6 +56,17 @@ class Record(NamedTuple):
         return found[1].lower() if (found := _HTTP_MEDIA_TYPE.search(self.http_headers or "")) else None
 
 
+class Damage(NamedTuple):
+    """Why no record could be read at `offset`. In a compressed file, that is where the gzip member begins."""
+
+    offset: int
+    reason: str
+
+
+class _NoRecord(Exception):
+    """Something other than a record stands at the offset given."""
+
+
 def serialise(headers: Mapping[str, str], block: bytes) -> bytes:
     """One record. Control characters, which could end a header early, are percent-encoded."""
     lines = (f"{name}: {value}" for name, value in {**headers, "Content-Length": len(block)}.items())
@@ -67,17 +86,26 @@ class _Plain:
 
     def __init__(self, file: BinaryIO) -> None:
         self._file, self._size = file, file.seek(0, io.SEEK_END)
+        self.line = file.readline
 
-    def line(self, limit: int = LONGEST_LINE) -> tuple[int, bytes]:
-        return self._file.tell(), self._file.readline(limit)
+    def position(self, back: int = 0) -> tuple[int, bool]:
+        """Where the last `back` bytes begin in the file, and whether reading could begin there."""
+        return self._file.tell() - back, True
+
+    def bookmark(self) -> Callable[[], object]:
+        """A way back to the present place, to be used once."""
+        return partial(self._file.seek, self._file.tell())
 
     def read(self, size: int) -> bytes:
-        return self._file.read(min(size, self._size))
+        return self._file.read(size)
 
     def skip(self, size: int) -> bool:
         target = self._file.tell() + size
         return self._file.seek(min(target, self._size)) == target
 
+    def verify(self) -> None:
+        """There is no checksum to verify."""
+
 
 class _Compressed:
     """A file of gzip members, inflated no further than it is read."""
@@ -95,28 +123,53 @@ class _Compressed:
         self._inflater, self._inflated = zlib.decompressobj(zlib.MAX_WBITS | 16) if header else None, 0
         return bool(header)
 
-    def _refill(self, size: int) -> bool:
-        """Replace the used-up buffer by at most `size` further bytes. False at the end of the file."""
-        while self._inflater or self._open_member():
+    def _refill(self, size: int, across_members: bool = True) -> bool:
+        """Replace the used-up buffer by at most `size` further bytes. False if there are none."""
+        while self._inflater or (across_members and self._open_member()):
             source = self._inflater.unconsumed_tail or self._file.read(max(size, _LINE_STEP))
             data = self._inflater.decompress(source, size)
             if self._inflater.eof:
                 self._file.seek(-len(self._inflater.unused_data), io.SEEK_CUR)
                 self._inflater = None
             elif not source and not data:
-                raise ValueError("the file ends inside a gzip member")
+                raise zlib.error("the file ends inside it")
             if data:
                 self._buffer, self._inflated = io.BytesIO(data), self._inflated + len(data)
                 return True
         return False
 
-    def line(self, limit: int = LONGEST_LINE) -> tuple[int | None, bytes]:
-        """The next line, with its place in the file if it is the first of a member."""
+    def _unread(self) -> int:
+        return len(self._buffer.getvalue()) - self._buffer.tell()
+
+    def position(self, back: int = 0) -> tuple[int, bool]:
+        return self._start, self._inflated - self._unread() == back
+
+    def bookmark(self) -> Callable[[], object]:
+        state = vars(self) | {"_inflater": self._inflater and self._inflater.copy()}
+        in_file, in_buffer = self._file.tell(), self._buffer.tell()
+
+        def go_back() -> None:
+            vars(self).update(state)
+            self._file.seek(in_file)
+            self._buffer.seek(in_buffer)
+
+        return go_back
+
+    def verify(self) -> None:
+        """If the member ends here, have its checksum verified."""
+        if not self._unread():
+            self._refill(_LINE_STEP, across_members=False)
+
+    def leave_member(self, end: int) -> None:
+        """Go on at the next place before `end` that looks like the start of a member."""
+        self._file.seek(next(_places_of(_GZIP_START[:3], self._file, self._start + 1, end), end))
+        self._buffer, self._inflater = io.BytesIO(), None
+
+    def line(self, limit: int = sys.maxsize) -> bytes:
         line = bytearray(self._buffer.readline(limit))
-        while not line.endswith(b"\n") and len(line) < limit and self._refill(_LINE_STEP):
+        while not line.endswith(b"\n") and len(line) < limit and self._refill(_LINE_STEP + len(line)):
             line += self._buffer.readline(limit - len(line))
-        consumed = self._inflated - len(self._buffer.getvalue()) + self._buffer.tell()
-        return self._start if consumed == len(line) else None, bytes(line)
+        return bytes(line)
 
     def _pieces(self, size: int) -> Iterator[bytes]:
         while True:
@@ -134,38 +187,102 @@ class _Compressed:
             # A member ends with its inflated size, which confirms that the stated sizes are right.
             self._file.seek(self._start + max(self._sizes[0] - 4, 0))
             if int.from_bytes(self._file.read(4), "little") == self._sizes[1]:
-                self._inflater = None
+                self._buffer, self._inflater, self._inflated = io.BytesIO(END_OF_RECORD), None, self._sizes[1]
                 return True
             self._file.seek(position)
         return sum(map(len, self._pieces(size))) == size
 
 
 def _read_headers(stream: _Plain | _Compressed) -> dict[str, str]:
-    """Values by lower-case name. Continued lines are joined by a space, and repeated fields by a comma."""
+    """Whole values by lower-case name. Continued lines are joined by a space, and repeated fields by a comma."""
     headers, name = {}, ""
-    while (line := stream.line()[1].decode(errors="replace")).strip("\r\n"):
+    while (line := stream.line().decode(errors="replace")).strip("\r\n"):
         if line[0] in " \t" and name:
             headers[name] += " " + line.strip()
         else:
             name, _, value = line.partition(":")
             name, value = name.strip().lower(), value.strip(" \t\r\n")
+            if name == "warc-type" and name in headers:
+                raise ValueError("the headers run into those of another record")
             headers[name] = f"{headers[name]}, {value}" if name in headers else value
+    if not line:
+        raise ValueError("the record is cut off")
+    if not (length := headers.get("content-length", "")).isdecimal() or len(length.lstrip("0")) > 18:
+        raise ValueError("the record has no valid length")
     return headers
 
 
 def _read_http_headers(stream: _Plain | _Compressed, size: int) -> bytes:
     """The lines of a message of `size` bytes, up to and with the blank one after its headers."""
-    head = bytearray(line := stream.line(size)[1])
+    head = bytearray(line := stream.line(size))
     while line and len(head) < size:
-        head += (line := stream.line(size - len(head))[1])
+        head += (line := stream.line(size - len(head)))
         if line in (b"\r\n", b"\n"):
             break
     return bytes(head)
 
 
-def _is_compressed(file: BinaryIO) -> bool:
+def _finish_record(stream: _Plain | _Compressed, size: int, keep: bool) -> bytes | None:
+    """Go through the last `size` bytes of a block, which are returned if to `keep`, and the line ends after it."""
+    if keep and size > TRUSTED_BYTES:
+        go_back = stream.bookmark()
+        _finish_record(stream, size, keep=False)
+        go_back()
+    payload = stream.read(size) if keep else None
+    if not (len(payload) == size if keep else stream.skip(size)):
+        raise ValueError("the record is cut off")
+    if stream.line(2) not in (b"\r\n", b"\n", b""):
+        raise ValueError("the record doesn't end where its length says")
+    stream.verify()
+    # Some writers leave the second line end out.
+    go_back = stream.bookmark()
+    if (following := stream.line(_VERSION_LINE_BYTES)).strip():
+        if not _VERSION_LINE.match(following):
+            raise ValueError("the record doesn't end where its length says")
+        go_back()
+    stream.verify()
+    return payload
+
+
+def _find_version_line(stream: _Plain | _Compressed, end: int, anywhere: bool) -> int | None:
+    """Read up to and with the next version line that begins before `end`, and give its length.
+
+    Unless it may stand `anywhere`, the first line that isn't blank must be that line.
+    """
+    tail = b""
+    while line := stream.line(_BLOCK_STEP if anywhere else _VERSION_LINE_BYTES):
+        tail = (tail + line)[-_VERSION_LINE_BYTES:]
+        found = _VERSION_LINE.search(tail) if anywhere else _VERSION_LINE.match(line)
+        if stream.position(len(found[0] if found else line))[0] >= end:
+            break
+        if found:
+            return len(found[0])
+        if not (anywhere or line.isspace()):
+            raise _NoRecord(stream.position(len(line))[0])
+    return None
+
+
+def _places_of(mark: bytes, file: BinaryIO, start: int, end: int) -> Iterator[int]:
+    for first in range(start, end, _BLOCK_STEP):
+        file.seek(first)
+        data = file.read(min(_BLOCK_STEP, end - first) + len(mark) - 1)
+        yield from (first + found.start() for found in re.finditer(re.escape(mark), data))
+
+
+def _is_compressed(file: BinaryIO, search: bool = False) -> bool:
+    """Whether a file begins as gzip does. To `search` is to look inside one of which neither end tells anything."""
+    size = file.seek(0, io.SEEK_END)
+    file.seek(max(size - len(END_OF_RECORD), 0))
+    ends_plainly = file.read() == END_OF_RECORD
     file.seek(0)
-    return file.read(2) == _GZIP_MAGIC
+    head = file.read(len(_VERSION))
+    if search and not ends_plainly and not head.startswith((_GZIP_MAGIC, _VERSION)):
+        for start in _places_of(_GZIP_START[:3], file, 0, size):
+            file.seek(start)
+            with suppress(zlib.error):
+                if _Compressed(file).read(len(_VERSION)) == _VERSION:
+                    return True
+    return head.startswith(_GZIP_MAGIC)
 
 
 def read_records(
@@ -175,43 +292,56 @@ def read_records(
     wanted: Callable[[Record], bool] = bool,
     still_wanted: Callable[[Record], bool] = bool,
     with_payloads: bool = True,
-) -> Iterator[Record]:
+    resume: bool = False,
+) -> Iterator[Record | Damage]:
     """The records that begin from `start`, where one must begin, up to `end`.
 
     Each is read only while it is of interest: its WARC headers, if it is then `wanted` its HTTP headers,
-    and if it is `still_wanted` its payload. Raises `ValueError` at a record that is malformed or cut off.
+    and if it is `still_wanted` its payload. Anything that isn't a whole record raises `ValueError`. To
+    `resume` is to yield it as `Damage` instead, as also a file without any content, and to go on. Records
+    that are quoted inside a damaged one can't then be told from real ones.
     """
-    stream = _Compressed(file) if _is_compressed(file) else _Plain(file)
+    stream = _Compressed(file) if _is_compressed(file, resume) else _Plain(file)
     file.seek(offset := start)
-    try:
-        while True:
-            place, line = stream.line()
-            if line.isspace():
-                continue
-            offset = offset if place is None else place
-            if not line or offset >= end:
-                return
-            record = Record(offset, _read_headers(stream) if line.startswith(_VERSION) else {})
-            if not record.headers.get("content-length", "").isdecimal():
-                raise ValueError("no record with a length begins here")
+    is_lost, is_first = False, not start
+    while True:
+        begun_at = None
+        try:
+            if not (length := _find_version_line(stream, end, anywhere=is_lost)):
+                break
+            (begun_at, can_begin), go_back = stream.position(length), stream.bookmark()
+            record = Record(offset := begun_at if can_begin else offset, _read_headers(stream))
             size, is_wanted = int(record.headers["content-length"]), wanted(record)
             if is_wanted and size and record.headers.get("content-type", "").lower().startswith("application/http"):
                 head = _read_http_headers(stream, size)
                 record, size = record._replace(http_headers=head.decode("latin-1").rstrip("\r\n")), size - len(head)
             is_wanted = is_wanted and still_wanted(record)
-            payload = stream.read(size) if is_wanted and with_payloads else None
-            if not (stream.skip(size) if payload is None else len(payload) == size):
-                raise ValueError("the record is cut off")
+            record = record._replace(payload=_finish_record(stream, size, is_wanted and with_payloads))
+        except _NoRecord as error:
+            damage = Damage(*error.args, "the file doesn't begin as an archive" if is_first else "no record here")
+        except ValueError as error:
+            damage = Damage(begun_at, str(error))
+        except zlib.error as error:
+            damage = Damage(stream.position()[0] if begun_at is None else begun_at, f"bad gzip member ({error})")
+            if damage.offset >= end:
+                break
+            stream.leave_member(end)
+        else:
+            is_lost = is_first = False
             if is_wanted:
-                yield record._replace(payload=payload)
-    except (ValueError, zlib.error) as error:
-        raise ValueError(f"Malformed WARC data at byte {offset}: {error}") from error
+                yield record
+            continue
+        if not resume:
+            raise ValueError(f"Malformed WARC data at byte {damage.offset}: {damage.reason}")
+        if begun_at is not None:
+            go_back()
+        if begun_at is not None or not is_lost:
+            yield damage
+        is_lost, is_first = True, False
+    if resume and is_first:
+        yield Damage(0, "the file is empty")
 
 
 def likely_starts(file: BinaryIO, start: int, end: int) -> Iterator[int]:
     """The places from `start` up to `end` that look like the beginning of a record. Payloads can look so too."""
-    mark = _GZIP_START[:3] if _is_compressed(file) else _VERSION
-    for first in range(start, end, _BLOCK_STEP):
-        file.seek(first)
-        data = file.read(min(_BLOCK_STEP, end - first) + len(mark) - 1)
-        yield from (first + found.start() for found in re.finditer(re.escape(mark), data))
+    return _places_of(_GZIP_START[:3] if _is_compressed(file) else _VERSION, file, start, end)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import SparkSession
 
-from halfstar.llm.warc_format import likely_starts, read_records
+from halfstar.llm.warc_format import Record, likely_starts, read_records
 from halfstar.sources.folders import qualified, task_storage
 from halfstar.sources.tables import small_table
 
@@ -28,14 +28,13 @@ def offsets_file(path: str) -> str:
 
 
 def list_archives(storage: FileSystem, location: str) -> list[tuple[FileInfo, bool]]:
-    """The archive at `location`, or the visible ones below it, each with whether it has a list of boundaries."""
+    """The file at `location`, or every visible one below it, each with whether it has a list of boundaries."""
     top, offsets = storage.get_file_info([location, offsets_file(location)])
     if top.type == FileType.File:
         return [(top, offsets.is_file)]
     files = {file.path: file for file in storage.get_file_info(FileSelector(location, recursive=True)) if file.is_file}
     visible = [path for path in sorted(files) if not re.search("/[._]", path.removeprefix(location.rstrip("/")))]
-    archives = [path for path in visible if path.lower().endswith((".warc", ".warc.gz", ".wet.gz", ".wat.gz"))]
-    return [(files[path], offsets_file(path) in files) for path in archives]
+    return [(files[path], offsets_file(path) in files) for path in visible]
 
 
 def open_archive(storage: FileSystem, path: str) -> BinaryIO:
@@ -56,8 +55,9 @@ def write_offsets(storage: FileSystem, path: str, offsets: Sequence[int]) -> Non
         file.write("".join(f"{offset}\n" for offset in offsets).encode())
 
 
-def _offsets_from(file: BinaryIO, start: int, size: int) -> Iterator[int]:
-    yield from (record.offset for record in read_records(file, start, size, with_payloads=False))
+def _offsets_from(file: BinaryIO, start: int, size: int, resume: bool = False) -> Iterator[int]:
+    found = read_records(file, start, size, with_payloads=False, resume=resume)
+    yield from (record.offset for record in found if isinstance(record, Record))
     yield size
 
 
@@ -79,7 +79,8 @@ def _confirm(file: BinaryIO, guesses: dict[int, int], size: int, span_bytes: int
     offsets = [0]
     while (start := offsets[-1]) < size:
         end = min((start // span_bytes + 1) * span_bytes, size)
-        offsets.append(guesses.get(start) or next(at for at in _offsets_from(file, start, size) if at >= end))
+        beyond = (offset for offset in _offsets_from(file, start, size, resume=True) if offset >= end)
+        offsets.append(guesses.get(start) or next(beyond))
     return offsets
 
 
@@ -88,7 +89,7 @@ def index_archives(spark: SparkSession, path: str, span_bytes: int = SPAN_BYTES)
 
     Spans are searched side by side, each from a guess at its first record. A guess counts only if the
     span before it ends just there, so a payload that imitates records can't mislead. Archives are left
-    unchanged. One that is a single gzip member has no inner boundary, and a malformed one fails the job.
+    unchanged. One that is a single gzip member has no inner boundary, and damage is passed over.
     """
     path = qualified(spark, path)
     storage, location = task_storage(path)

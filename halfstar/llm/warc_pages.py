@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.sql import named
 from halfstar.llm.batches import utf8
+from halfstar.llm.bloom import BloomFilter
+from halfstar.llm.rows import mark_of, placed_rows
 from halfstar.llm.warc_source import read_warc, write_warc
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import HotKeys, lookup
 from halfstar.sources.scratch import materialise, scratch_scope
 
 PAGE_ID_FIELD = "WARC-Page-ID"
@@ -28,6 +30,45 @@ def _record_id(page: str) -> str:
     return f"regexp_replace({digest}, '^(.{{8}})(.{{4}}).(.{{3}}).(.{{3}})(.{{12}})$', '<urn:uuid:$1-$2-3$3-8$4-$5>')"
 
 
+def _revisit_marks(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """The `key` of each revisit, with its response's page as the `mark`. Only digests and urls are shuffled."""
+    large_enough = rows.where(F.length("payload") >= min_revisit_bytes)
+    digests = materialise(large_enough.selectExpr("key", "page", "unhex(content) AS content"), "payload-digests")
+    copies = digests.groupBy("content").agg(*named(mark="max(page)", n="count(*)"))
+    shared = materialise(copies.where("n > 1").drop("n"), "shared-payloads")
+    # Most pages are unique, and the filter keeps nearly all of these out of the join.
+    likely = BloomFilter(shared.select(F.xxhash64("content").alias("hash")), "hash").passes(F.xxhash64("content"))
+    revisits = lookup(digests.where(likely), shared, "content", "inner", HotKeys(digests, "content"))
+    return revisits.where("NOT mark <=> page").select("key", "mark")
+
+
+def page_records(pages: DataFrame, min_revisit_bytes: int = 0, captured_at: datetime | None = None) -> DataFrame:
+    """The records of `write_pages`. The pages are read twice, and their payloads stay in the tasks that read them."""
+    date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("'%Y-%m-%dT%H:%M:%SZ'")
+    page = F.expr(f"struct(bigint(doc_id) AS id, coalesce(string(row.url), '{NO_URL}') AS url) AS page")
+    placed = placed_rows(pages.select("page_id", "url", "html"), "page_id", "html")
+    rows = placed.select("key", page, utf8("text").alias("payload")).withColumn("content", F.sha2("payload", 256))
+    marked = rows.withColumn("original", mark_of(_revisit_marks(rows, min_revisit_bytes)))
+    revisit_fields = (
+        f"map('WARC-Profile', '{REVISIT_PROFILE}', 'WARC-Refers-To-Target-URI', original.url, "
+        f"'WARC-Refers-To-Date', {date})"
+    )
+    fields = named(
+        record_type="IF(is_revisit, 'revisit', 'response')",
+        record_id=_record_id("page"),
+        date=date,
+        target_uri="page.url",
+        payload_digest=f"'sha1:' || {_base32('sha1')}",
+        refers_to=f"IF(is_revisit, {_record_id('original')}, NULL)",
+        content_type="'application/http; msgtype=response'",
+        headers=f"map_concat(map('{PAGE_ID_FIELD}', string(page.id)), IF(is_revisit, {revisit_fields}, map()))",
+        http_headers=r"'HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: ' "
+        "|| length(payload)",
+        payload="IF(is_revisit, NULL, payload)",
+    )
+    return marked.selectExpr("*", "sha1(payload) AS sha1", "original IS NOT NULL AS is_revisit").select(*fields)
+
+
 def write_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0, captured_at: datetime | None = None) -> None:
     """Write a record for each row of `page_id`, `url` and `html`, with the html in UTF-8 as its payload.
 
@@ -37,33 +78,8 @@ def write_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0, capture
     record again. Pages of any length are stored whole, other columns are ignored, and no rows give an
     empty folder.
     """
-    date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("'%Y-%m-%dT%H:%M:%SZ'")
-    page = F.expr(f"struct(bigint(page_id) AS id, coalesce(string(url), '{NO_URL}') AS url) AS page")
-    rows = pages.select(page, utf8("html").alias("payload")).withColumn("content", F.sha2("payload", 256))
-    copies = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
     with scratch_scope():
-        shared = copies.agg(*named(original="max(page)", n="count(*)")).where("n > 1").drop("n")
-        marked = lookup(rows, materialise(shared, "shared-payloads"), "content").selectExpr(
-            "*", "sha1(payload) AS sha1", "original IS NOT NULL AND NOT original <=> page AS is_revisit"
-        )
-        revisit_fields = (
-            f"map('WARC-Profile', '{REVISIT_PROFILE}', 'WARC-Refers-To-Target-URI', original.url, "
-            f"'WARC-Refers-To-Date', {date})"
-        )
-        fields = named(
-            record_type="IF(is_revisit, 'revisit', 'response')",
-            record_id=_record_id("page"),
-            date=date,
-            target_uri="page.url",
-            payload_digest=f"'sha1:' || {_base32('sha1')}",
-            refers_to=f"IF(is_revisit, {_record_id('original')}, NULL)",
-            content_type="'application/http; msgtype=response'",
-            headers=f"map_concat(map('{PAGE_ID_FIELD}', string(page.id)), IF(is_revisit, {revisit_fields}, map()))",
-            http_headers=r"'HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: ' "
-            "|| length(payload)",
-            payload="IF(is_revisit, NULL, payload)",
-        )
-        write_warc(marked.select(*fields), path)
+        write_warc(page_records(pages, min_revisit_bytes, captured_at), path)
 
 
 def page_inventory(spark: SparkSession, path: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """The `warc` data source: web archives as DataFrames, for reading and for writing.
 
-Reading takes a file or a folder. Small files share a partition. A large one is split at the record
-boundaries that the writer or `index_archives` has listed beside it; without that list it is read by
-one task, because a payload can imitate a boundary. Predicates on the header columns are decided from
-a record's WARC headers, and those on `http_status` and `media_type` from its HTTP headers, before
-its payload is inflated.
+Reading takes a file, or every file in a folder whose name doesn't begin with `.` or `_`. Content alone
+tells what a file is. Small files share a partition. A large one is split at the record boundaries
+that the writer or `index_archives` has listed beside it; without that list it is read by one task,
+because a payload can imitate a boundary. Predicates on the header columns are decided from a record's
+WARC headers, and those on `http_status` and `media_type` from its HTTP headers, before its payload
+is inflated.
 
 Spark 4.1 keeps the predicates that were last pushed into a loaded Python source, and applies them to
 any other query on the same DataFrame. So with `spark.read.format("warc")`, load anew for each query.
@@ -13,6 +14,7 @@ What `read_warc` returns can be reused freely.
 | Option | Meaning |
 | --- | --- |
 | `payloads` | `false` reads headers only, and leaves `payload` null |
+| `onError` | `fail`, or `report` for a row with an `error`, to which pushed predicates don't apply |
 | `maxPartitionBytes`, `minPartitions` | How finely reading is divided |
 | `compressionLevel` | For writing: 1 to 9 for gzip, or 0 for plain files |
 """
@@ -36,8 +38,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from halfstar.llm.warc_format import END_OF_RECORD, Record, gzip_member, read_records, serialise
+from halfstar.functions.sql import named
+from halfstar.llm.warc_format import END_OF_RECORD, Damage, Record, gzip_member, read_records, serialise
 from halfstar.llm.warc_index import list_archives, open_archive, read_offsets, write_offsets
+from halfstar.session import register_source
 from halfstar.sources.folders import qualified, task_storage
 
 # The columns that each hold one header field. All other fields are in the map `headers`, by lower-case name.
@@ -57,7 +61,7 @@ SCHEMA = pa.schema(
     {name: pa.int64() if name == "content_length" else pa.string() for name in HEADER_COLUMNS}
     | {"headers": pa.map_(pa.string(), pa.string()), "http_headers": pa.string(), "payload": pa.binary()}
     | HTTP_COLUMNS
-    | {"path": pa.string(), "offset": pa.int64()}
+    | {"path": pa.string(), "offset": pa.int64(), "error": pa.string()}
 )
 
 BATCH_BYTES = 4 << 20
@@ -86,6 +90,13 @@ def _value(record: Record, column: str) -> str | int | None:
     return int(value) if column == "content_length" else value
 
 
+def _row(found: Record | Damage) -> dict[str, Any]:
+    if isinstance(found, Damage):
+        return dict.fromkeys(SCHEMA.names) | {"offset": found.offset, "error": found.reason}
+    row = found._asdict() | {column: _value(found, column) for column in (*_FIELDS, *HTTP_COLUMNS)}
+    return row | {"headers": [field for field in found.headers.items() if field[0] not in _FIELDS.values()]}
+
+
 def _subject(condition: ds.Filter) -> str | None:
     """The column that a predicate is about, if `_holds` can decide it."""
     if isinstance(condition, ds.Not):
@@ -117,6 +128,9 @@ class WarcReader(ds.DataSourceReader):
         self._path, self._with_payloads = options["path"], options.get("payloads", "true").lower() != "false"
         self._max_bytes = int(options.get("maxPartitionBytes", 128 << 20))
         self._min_partitions = int(options.get("minPartitions", 1))
+        if (on_error := options.get("onError", "fail")) not in ("fail", "report"):
+            raise ValueError(f"onError must be fail or report, not {on_error}.")
+        self._resume = on_error == "report"
         self._on_headers: list[ds.Filter] = []
         self._on_http: list[ds.Filter] = []
 
@@ -145,10 +159,8 @@ class WarcReader(ds.DataSourceReader):
         tests = partial(_all_hold, self._on_headers), partial(_all_hold, self._on_http)
         with open_archive(storage, path) as file:
             try:
-                for record in read_records(file, start, end, *tests, self._with_payloads):
-                    row = record._asdict() | {column: _value(record, column) for column in (*_FIELDS, *HTTP_COLUMNS)}
-                    others = [field for field in record.headers.items() if field[0] not in _FIELDS.values()]
-                    yield row | {"headers": others, "path": path}
+                for found in read_records(file, start, end, *tests, self._with_payloads, self._resume):
+                    yield _row(found) | {"path": path}
             except ValueError as error:
                 raise ValueError(f"{path}: {error}") from error
 
@@ -156,7 +168,7 @@ class WarcReader(ds.DataSourceReader):
         storage, rows, size = task_storage(self._path)[0], [], 0
         for row in chain.from_iterable(self._rows(storage, *byte_range) for byte_range in partition.value):
             rows.append(row)
-            size += len(row["payload"] or b"") + len(row["http_headers"] or "") + 1024
+            size += len(row["payload"] or b"") + len(row["http_headers"] or "") + len(row["target_uri"] or "") + 1024
             if size >= BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, SCHEMA)
                 rows, size = [], 0
@@ -243,30 +255,46 @@ class WarcDataSource(ds.DataSource):
 
 def register(spark: SparkSession) -> None:
     """Make `format("warc")` available in a session, with predicate pushdown."""
-    # Spark looks a Python source up in the calling thread's active session, which a new thread lacks.
-    getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession").setActiveSession(spark._jsparkSession)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(WarcDataSource)
+    register_source(spark, WarcDataSource)
 
 
-def read_warc(spark: SparkSession, path: str, where: Column | str = "true", payloads: bool = True) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str = "true", payloads: bool = True, on_error: str = "fail"
+) -> DataFrame:
     """One row per record. An HTTP message is parted into `http_headers` and the `payload` as it was sent.
 
     The condition `where`, such as `http_status = 200 AND media_type = 'text/html'`, is pushed down.
     Filters applied to the result are left to Spark, so that they can't leak from one query into another.
-    Missing fields are null, and an empty folder or file gives no rows. A malformed record fails the read.
+    Missing fields are null, fields of any length are whole, and an empty folder or file gives no records.
+
+    A damaged record, or a file that isn't an archive, fails the read. With `on_error="report"` it gives
+    a row of only `path`, `offset` and `error`, as does an empty file, and reading resumes after it.
+    Such rows are kept whatever `where` says; to that end, `where` is then pushed down whole or not at all.
     """
     register(spark)
     options = {
         "payloads": payloads,
+        "onError": on_error,
         "maxPartitionBytes": spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(),
         "minPartitions": spark.sparkContext.defaultParallelism,
     }
-    records = spark.read.format("warc").options(**options).load(qualified(spark, path)).where(where)
+    load = partial(spark.read.format("warc").options(**options).load, qualified(spark, path))
+    records = load().where(condition := F.expr(where) if isinstance(where, str) else where)
+    if on_error == "report" and records._jdf.queryExecution().optimizedPlan().nodeName() != "DataSourceV2ScanRelation":
+        records = load().where(F.when(F.isnull("error"), condition).otherwise(True))
     # No filter is moved below one that isn't deterministic.
     return records.where(F.spark_partition_id() >= 0)
 
 
+def audit_warc(spark: SparkSession, path: str) -> DataFrame:
+    """Every file's `path`, `n_records` and `n_errors`, with the `offset` and `error` of the first. All is inflated."""
+    files = read_warc(spark, path, on_error="report").groupBy("path")
+    first = "min(IF(error IS NULL, NULL, struct(offset, error)))"
+    totals = files.agg(*named(n_records="count_if(error IS NULL)", n_errors="count(error)", first=first))
+    return totals.select("path", "n_records", "n_errors", "first.*")
+
+
 def write_warc(records: DataFrame, path: str, compression_level: int = 4) -> None:
     """Add rows with any of the columns of `read_warc` to the folder `path`. Other columns are ignored.
 
