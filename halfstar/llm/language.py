@@ -3,7 +3,7 @@
 Each language has a probability for every piece of a fixed public vocabulary, as in Kudo (2018). A
 text's likelihood is the sum over all the ways to write it in pieces. No piece spans certain byte
 pairs, so that sum is exactly a product over the words between such pairs, and each distinct word
-needs the forward algorithm only once.
+needs the forward algorithm only once. A word of any length is summed in bounded memory.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,15 +20,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import chunks, groups_of, map_texts, pack, per_worker, structs, sums_between, unpack, utf8
-from halfstar.llm.lattice import Lattice, PieceTrie
+from halfstar.llm.lattice import Lattice, LongWord, PieceTrie
 from halfstar.llm.pieces import PIECE_CHUNK_BYTES, PieceCache, cut, ordinary_pieces, outside_tokens
 from halfstar.models.vectors import as_lists, as_matrix
 from halfstar.sources.scratch import materialise, scratch_scope
 
 UNDETERMINED = "und"
 LATTICE_BYTES = 1 << 16
-# With 32,000 pieces this is room for over 8,000 languages, more than ISO 639-3 lists.
-MAX_MODEL_BYTES = 1 << 30
+LONG_WORD_BYTES = 1 << 11
+# With 32,000 pieces this is room for 1,000 languages.
+MAX_MODEL_BYTES = 128 << 20
 
 _LETTER = regex.compile(r"\p{L}")
 
@@ -56,19 +57,31 @@ def _word_counts(labelled: DataFrame, pieces: list[bytes], languages: list[str])
     return partial.groupBy("language", "word").agg(F.sum("n").alias("n"))
 
 
+def _is_long(words: pa.Array) -> np.ndarray:
+    return pc.binary_length(words).to_numpy() > LONG_WORD_BYTES
+
+
 def _expected_counts(words: DataFrame, trie: Callable[[], PieceTrie], log_probabilities: np.ndarray) -> np.ndarray:
     """How often each language is expected to use each piece, under the current probabilities."""
     current, n_languages = words.sparkSession.sparkContext.broadcast(log_probabilities), log_probabilities.shape[1]
 
+    def cell_uses(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        is_long = _is_long(batch["word"])
+        for row in (batch.slice(at, 1).to_pylist()[0] for at in np.flatnonzero(is_long)):
+            uses = LongWord(trie(), row["word"]).expected_uses(current.value[:, row["language"]])
+            yield np.flatnonzero(uses) * n_languages + row["language"], uses[uses > 0] * row["n"]
+        batch = batch.filter(~is_long)
+        for group in groups_of(pc.binary_length(batch["word"]).to_numpy(), LATTICE_BYTES):
+            rows = batch[group]
+            lattice = Lattice(trie(), rows["word"])
+            cells = lattice.pieces * n_languages + rows["language"].to_numpy()[lattice.words]
+            uses = lattice.posteriors(current.value.ravel()[cells]) * rows["n"].to_numpy()[lattice.words]
+            numbers, distinct = pd.factorize(cells)
+            yield distinct, np.bincount(numbers, uses).astype(float)
+
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for group in groups_of(pc.binary_length(batch["word"]).to_numpy(), LATTICE_BYTES):
-                rows = batch[group]
-                lattice = Lattice(trie(), rows["word"])
-                cells = lattice.pieces * n_languages + rows["language"].to_numpy()[lattice.words]
-                uses = lattice.posteriors(current.value.ravel()[cells]) * rows["n"].to_numpy()[lattice.words]
-                numbers, distinct = pd.factorize(cells)
-                yield pa.record_batch({"cell": distinct, "uses": np.bincount(numbers, uses).astype(float)})
+            yield from (pa.record_batch({"cell": cells, "uses": uses}) for cells, uses in cell_uses(batch))
 
     totals = words.mapInArrow(expect, "cell BIGINT, uses DOUBLE").groupBy("cell").sum("uses").toArrow()
     current.unpersist()
@@ -86,9 +99,14 @@ class _Scorer:
         self._words = PieceCache(self._score_words)
 
     def _score_words(self, words: pa.Array) -> pa.Array:
-        lattices = (Lattice(self._trie, chunk) for chunk in chunks(words, _scaled(8 * LATTICE_BYTES, self._width)))
-        scores = [lattice.log_likelihoods(self._log_probabilities[lattice.pieces]) for lattice in lattices]
-        return pack(np.concatenate(scores, dtype=np.float32).ravel(), np.arange(len(words) + 1) * self._width)
+        scores, is_long = np.empty((len(words), self._width), np.float32), _is_long(words)
+        for index in np.flatnonzero(is_long):
+            scores[index] = LongWord(self._trie, words[index].as_py()).log_likelihoods(self._log_probabilities)
+        short = np.flatnonzero(~is_long)
+        for group in groups_of(pc.binary_length(words).to_numpy()[short], _scaled(LATTICE_BYTES, self._width)):
+            lattice = Lattice(self._trie, words.take(short[group]))
+            scores[short[group]] = lattice.log_likelihoods(self._log_probabilities[lattice.pieces])
+        return pack(scores.ravel(), np.arange(len(words) + 1) * self._width)
 
     def score(self, texts: pa.Array) -> np.ndarray:
         distinct, occurrences, bounds = cut(texts, self._rule)
@@ -119,19 +137,21 @@ class LanguageModel:
         smoothing: float = 0.1,
         text_column: str = "text",
         language_column: str = "lang",
+        max_model_bytes: int = MAX_MODEL_BYTES,
     ) -> Self:
         """Learn from all of every text that has a language, by expectation-maximisation from equal probabilities.
 
         The texts are reduced once to counts of words, over which each iteration is a Spark job. Rows
         with a null or empty text, or a null language, are left out; repeated rows count again. Every
-        piece is given `smoothing` extra uses. Raises `ValueError` if the model couldn't be broadcast.
+        piece is given `smoothing` extra uses. The model takes four bytes per piece and language, and is
+        broadcast; `ValueError` is raised if that would be more than `max_model_bytes`.
         """
         labelled = docs.select(F.col(language_column).cast("string").alias("lang"), utf8(text_column).alias("text"))
         labelled = labelled.where("lang IS NOT NULL AND length(text) > 0")
-        room = MAX_MODEL_BYTES // (4 * len(pieces))
+        room = max_model_bytes // (4 * len(pieces))
         sizes = dict(labelled.groupBy("lang").count().orderBy("lang").limit(room + 1).collect())
         if len(sizes) > room:
-            raise ValueError(f"{language_column} has over {room} values; is it a column of language codes?")
+            raise ValueError(f"{language_column} has over {room} values; if all are languages, raise max_model_bytes.")
         log_probabilities = np.full((len(pieces), len(sizes)), -np.log(len(pieces)), np.float32)
         trie = per_worker(docs.sparkSession, pieces, PieceTrie)
         with scratch_scope():
@@ -164,23 +184,31 @@ class LanguageModel:
         log_probabilities = as_matrix(languages["log_probabilities"].combine_chunks(), len(pieces)).T.copy()
         return cls(languages["language"].to_pylist(), languages["log_prior"].to_numpy(), pieces, log_probabilities)
 
-    def identify(self, spark: SparkSession, text: Column | str) -> Column:
+    def identify(self, spark: SparkSession, text: Column | str, other_odds: float = 0.0) -> Column:
         """A struct of the likeliest `language` of a whole text, and its posterior probability as `score`.
 
+        `other_odds` are the prior odds that a text is in none of the languages, and draws all pieces alike.
+        Above zero, they give a low score to a text that even its likeliest language explains badly.
+
         A null text, or one without a letter, is `und` with score 0, and so is every text if no language
-        was learned. A tie goes to the first language by name. Rows are scored one by one without a
-        shuffle, so repeated rows, empty tables and other columns need no care.
+        was learned. A tie goes to the first language by name. A long text takes about twenty times its size
+        in memory, whatever it holds. Rows are scored one by one without a shuffle, so repeated rows, empty
+        tables and other columns need no care.
         """
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
-        scorer = per_worker(spark, (self.pieces, self.log_probabilities), lambda model: _Scorer(*model))
-        names, log_priors = pa.array([*self.languages, UNDETERMINED]), self.log_priors
+        names, log_priors, columns = pa.array([*self.languages, UNDETERMINED]), self.log_priors, self.log_probabilities
+        if other_odds:
+            log_priors = np.append(log_priors, np.log(other_odds))
+            columns = np.pad(columns, [(0, 0), (0, 1)], constant_values=-np.log(len(self.pieces)))
+        scorer = per_worker(spark, (self.pieces, columns), lambda model: _Scorer(*model))
 
         def identify(texts: pa.Array) -> pa.Array:
             scores = scorer().score(texts) + log_priors
-            posteriors = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+            known = scores[:, : len(names) - 1]
+            posteriors = np.exp(-np.logaddexp.reduce(scores - known.max(axis=1, keepdims=True), axis=1))
             has_letter = [bool(_LETTER.search(data.decode(errors="replace"))) for data in texts.to_pylist()]
-            best = np.where(has_letter, scores.argmax(axis=1), len(names) - 1)
+            best = np.where(has_letter, known.argmax(axis=1), len(names) - 1)
             return structs(language=names.take(best), score=np.where(has_letter, posteriors, 0.0))
 
         return map_texts(text, identify, "language STRING, score DOUBLE", _scaled(PIECE_CHUNK_BYTES, len(names)))

@@ -1,6 +1,11 @@
-"""All the ways to write words as pieces of a vocabulary, and sums over these segmentations."""
+"""All the ways to write words as pieces of a vocabulary, and sums over these segmentations.
 
-from itertools import count, pairwise
+A `Lattice` holds every edge of some short words at once. A `LongWord`, such as a run of spaces that no
+cut can break, is gone through a window at a time, in the same memory whatever its length.
+"""
+
+from collections.abc import Iterator
+from itertools import accumulate, count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -8,6 +13,10 @@ import pyarrow as pa
 
 from halfstar.llm.batches import unpack
 
+BLOCK_BYTES = 128
+WINDOW_BYTES = 1 << 15
+COLUMNS_AT_ONCE = 4
+
 
 class PieceTrie:
     """A vocabulary that has every single byte, so that any word has a segmentation."""
@@ -19,7 +28,7 @@ class PieceTrie:
             for byte in piece:
                 node = children.setdefault(node << 8 | byte, len(children) + 1)
             piece_at[node] = index
-        self._children = pd.Index(list(children))
+        self.longest, self._children = max(map(len, pieces)), pd.Index(list(children))
         self._piece_at = np.array([piece_at.get(node, -1) for node in range(len(children) + 1)])
 
     def occurrences(self, data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,9 +56,10 @@ class Lattice:
         self._targets = self._sources + sizes
         self._node_bounds = bounds + np.arange(len(bounds))
 
-    def _sweep(self, sources: np.ndarray, targets: np.ndarray, steps: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The log of the summed weight of all paths into each node. All words advance one byte per step."""
-        totals = np.zeros((self._node_bounds[-1], *weights.shape[1:]))
+    def _sweep(
+        self, sources: np.ndarray, targets: np.ndarray, steps: np.ndarray, weights: np.ndarray, totals: np.ndarray
+    ) -> np.ndarray:
+        """Spread log `totals` from nodes that no path leads into. All words advance one byte per step."""
         order = np.argsort(steps * len(totals) + targets)
         sources, targets, weights = sources[order], targets[order], weights[order]
         edge_bounds = np.flatnonzero(np.diff(targets, prepend=-1, append=-1))
@@ -57,19 +67,119 @@ class Lattice:
         for first, end in pairwise(np.flatnonzero(np.diff(node_steps, prepend=-1, append=-1)).tolist()):
             edges = slice(edge_bounds[first], edge_bounds[end])
             paths = totals.take(sources[edges], axis=0) + weights[edges]
-            totals[nodes[first:end]] = np.logaddexp.reduceat(paths, edge_bounds[first:end] - edges.start)
+            arriving = np.logaddexp.reduceat(paths, edge_bounds[first:end] - edges.start)
+            totals[nodes[first:end]] = np.maximum(totals.take(nodes[first:end], axis=0), arriving)
+        return totals
+
+    def _starting_at(self, nodes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        totals = np.full((self._node_bounds[-1], *weights.shape[1:]), -np.inf)
+        totals[nodes] = 0
         return totals
 
-    def _forward(self, weights: np.ndarray) -> np.ndarray:
-        return self._sweep(self._sources, self._targets, self._targets - self._node_bounds[self.words], weights)
+    def _forward(self, weights: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        return self._sweep(self._sources, self._targets, self._targets - self._node_bounds[self.words], weights, totals)
+
+    def _backward(self, weights: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        steps = self._node_bounds[self.words + 1] - self._sources
+        return self._sweep(self._targets, self._sources, steps, weights, totals)
 
     def log_likelihoods(self, weights: np.ndarray) -> np.ndarray:
         """Each word's log probability over all segmentations, for each column of the edges' log `weights`."""
-        return self._forward(weights)[self._node_bounds[1:] - 1]
+        return self._forward(weights, self._starting_at(self._node_bounds[:-1], weights))[self._node_bounds[1:] - 1]
 
     def posteriors(self, weights: np.ndarray) -> np.ndarray:
         """The probability that its word's segmentation uses each edge."""
-        last_nodes = self._node_bounds[self.words + 1] - 1
-        before = self._forward(weights)
-        after = self._sweep(self._targets, self._sources, last_nodes - self._sources, weights)
-        return np.exp(before[self._sources] + weights + after[self._targets] - before[last_nodes])
+        before = self._forward(weights, self._starting_at(self._node_bounds[:-1], weights))
+        after = self._backward(weights, self._starting_at(self._node_bounds[1:] - 1, weights))
+        whole = before[self._node_bounds[self.words + 1] - 1]
+        return np.exp(before[self._sources] + weights + after[self._targets] - whole)
+
+
+def _through(entries: np.ndarray, transfer: np.ndarray) -> np.ndarray:
+    """The product of a vector and a matrix, in logarithms."""
+    return np.logaddexp.reduce(entries[:, None] + transfer, axis=0)
+
+
+def _resized(states: np.ndarray, size: int) -> np.ndarray:
+    """The first `size` log totals, with impossible states after the last."""
+    return np.concatenate([states, np.full((size, *states.shape[1:]), -np.inf)])[:size]
+
+
+class _Window(Lattice):
+    """A stretch of a long word, as blocks that are swept side by side. Equal blocks are swept once.
+
+    A block has the pieces that start in it. A segmentation enters it in one of `n_states` states, the
+    number of its bytes that earlier pieces have covered, and leaves it in the state of the next block.
+    """
+
+    def __init__(self, trie: PieceTrie, word: bytes, start: int, n_entries: int) -> None:
+        starts = np.arange(start, min(start + WINDOW_BYTES, len(word)), BLOCK_BYTES)
+        reaches = pa.array([word[at : at + BLOCK_BYTES + trie.longest - 1] for at in starts]).dictionary_encode()
+        super().__init__(trie, reaches.dictionary)
+        self.blocks, self._entries = reaches.indices.to_numpy(), self._node_bounds[:-1]
+        self._exits = np.minimum(self._entries + BLOCK_BYTES, self._node_bounds[1:] - 1)
+        own = np.flatnonzero(self._sources < self._exits[self.words])
+        self.pieces, self.words = self.pieces[own], self.words[own]
+        self._sources, self._targets = self._sources[own], self._targets[own]
+        self.n_exits = max(int((self._targets - self._exits[self.words]).max()) + 1, n_entries - WINDOW_BYTES)
+        self.n_states = max(self.n_exits, n_entries)
+
+    def _nodes(self, firsts: np.ndarray) -> np.ndarray:
+        """Each block's node for each state. Where a block has ended, that is a spare node after the last."""
+        nodes = firsts[:, None] + np.arange(self.n_states)
+        return np.where(nodes < self._node_bounds[1:, None], nodes, self._node_bounds[-1])
+
+    def from_entries(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log totals by node and entry state, and each block's transfer matrix by entry and exit state."""
+        totals = np.full((self._node_bounds[-1] + 1, self.n_states, *weights.shape[1:]), -np.inf)
+        totals[self._nodes(self._entries), np.arange(self.n_states)] = 0
+        totals[-1] = -np.inf
+        totals = self._forward(weights[:, None], totals)
+        return totals, totals[self._nodes(self._exits)].swapaxes(1, 2)
+
+    def uses(self, weights: np.ndarray, before: np.ndarray, outside: np.ndarray) -> np.ndarray:
+        """The expected uses of each edge, given the log weight `outside` each block by exit and entry state."""
+        after = np.full_like(before, -np.inf)
+        after[self._nodes(self._exits)] = outside
+        after = self._backward(weights[:, None], after)
+        by_state = zip(before.T, after.T, strict=True)
+        return sum(np.exp(into[self._sources] + weights + out_of[self._targets]) for into, out_of in by_state)
+
+
+class LongWord:
+    """The same sums as a `Lattice` gives, for one word of any length and for log probabilities by piece."""
+
+    def __init__(self, trie: PieceTrie, word: bytes) -> None:
+        self._trie, self._word, self._starts = trie, word, range(0, len(word), WINDOW_BYTES)
+
+    def _checkpoints(self, log_probabilities: np.ndarray) -> Iterator[np.ndarray]:
+        """The log totals by state at the start of each window, and at the end of the word."""
+        yield (states := np.zeros((1, *log_probabilities.shape[1:])))
+        for start in self._starts:
+            window = _Window(self._trie, self._word, start, len(states))
+            transfers = window.from_entries(log_probabilities[window.pieces])[1]
+            states = _resized(states, window.n_states)
+            for block in window.blocks:
+                states = _through(states, transfers[block])
+            yield (states := states[: window.n_exits])
+
+    def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
+        """The word's log probability over all segmentations, for each column."""
+        parts = np.split(log_probabilities, range(COLUMNS_AT_ONCE, log_probabilities.shape[1], COLUMNS_AT_ONCE), 1)
+        return np.concatenate([list(self._checkpoints(part))[-1][0] for part in parts])
+
+    def expected_uses(self, log_probabilities: np.ndarray) -> np.ndarray:
+        """How often the word's segmentation is expected to use each piece. The backward pass rebuilds each window."""
+        *checkpoints, (whole, *_) = self._checkpoints(log_probabilities)
+        uses, rest = np.zeros(len(log_probabilities)), np.zeros(1)
+        for start, states in zip(reversed(self._starts), reversed(checkpoints), strict=True):
+            window = _Window(self._trie, self._word, start, len(states))
+            before, transfers = window.from_entries(weights := log_probabilities[window.pieces])
+            in_order = transfers[window.blocks]
+            *entering, _ = accumulate(in_order, _through, initial=_resized(states, window.n_states))
+            *leaving, rest = accumulate(in_order.mT[::-1], _through, initial=_resized(rest, window.n_states))
+            outside = np.full_like(transfers, -np.inf)
+            around = np.array(leaving)[::-1, :, None] + np.array(entering)[:, None]
+            np.logaddexp.at(outside, window.blocks, around - whole)
+            uses += np.bincount(window.pieces, window.uses(weights, before, outside), len(uses))
+        return uses

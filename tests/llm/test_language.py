@@ -1,3 +1,5 @@
+import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -5,8 +7,8 @@ import pyarrow as pa
 import pytest
 import regex
 
-from halfstar.llm.language import LanguageModel, read_pieces
-from halfstar.llm.lattice import Lattice, PieceTrie
+from halfstar.llm.language import LanguageModel, _Scorer, read_pieces
+from halfstar.llm.lattice import Lattice, LongWord, PieceTrie
 from halfstar.llm.pieces import cut, outside_tokens, vocabulary_file
 from halfstar.llm.queries import PIECE_MODEL
 from halfstar.sources.tables import small_table
@@ -89,3 +91,50 @@ def test_a_script_without_spaces_falls_into_few_words_with_the_same_likelihood(a
     whole, parted = Lattice(trie, text), Lattice(trie, words)
     by_words = parted.log_likelihoods(weights[parted.pieces])[occurrences].sum()
     assert by_words == pytest.approx(whole.log_likelihoods(weights[whole.pieces])[0])
+
+
+@pytest.mark.parametrize(("block_bytes", "window_bytes"), [(1, 1), (2, 6), (3, 3), (5, 20), (128, 256)])
+def test_tiny_blocks_sum_over_every_segmentation(monkeypatch, block_bytes, window_bytes):
+    monkeypatch.setattr("halfstar.llm.lattice.BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr("halfstar.llm.lattice.WINDOW_BYTES", window_bytes)
+    trie, weights = PieceTrie(PIECES), np.log(np.random.default_rng(1).random((len(PIECES), 6)))
+    drawn = [bytes(random.Random(size).choices(b"abb", k=size)) for size in range(1, 19)]
+    for word in [b"ab" * 7, b"b" * 21, b"abab, abbbbb,a", *drawn]:
+        total = np.logaddexp.reduce([weights[way].sum(axis=0) for way in segmentations(word)])
+        np.testing.assert_allclose(LongWord(trie, word).log_likelihoods(weights), total)
+        uses = LongWord(trie, word).expected_uses(weights[:, 0])
+        np.testing.assert_allclose(uses, expected_uses(word, weights[:, 0]))
+
+
+def test_long_runs_train_and_score_as_their_whole_lattices_do(spark):
+    texts = {"x": "ab" * 20_000 + " a", "y": "".join(random.Random(1).choices("abb", k=35_000))}
+    model = LanguageModel.fit(labelled(spark, [(text, lang) for lang, text in texts.items()] * 2), PIECES, iterations=1)
+    lattice = Lattice(PieceTrie(PIECES), data := pa.array([text.encode() for text in texts.values()]))
+    uses = np.full((len(PIECES), 2), 0.1)
+    np.add.at(uses, (lattice.pieces, lattice.words), 2 * lattice.posteriors(np.full(len(lattice.pieces), -np.log(10))))
+    np.testing.assert_allclose(model.log_probabilities, np.log(uses / uses.sum(axis=0)), rtol=1e-5)
+    expected = lattice.log_likelihoods(model.log_probabilities[lattice.pieces])
+    np.testing.assert_allclose(_Scorer(PIECES, model.log_probabilities).score(data), expected, rtol=1e-6)
+
+
+@pytest.mark.parametrize("unit", [b" ", b"=", b"ab"])
+def test_a_run_of_megabytes_takes_little_memory(unit):
+    pieces, run = read_pieces(vocabulary_file(PIECE_MODEL)), unit * (2_000_000 // len(unit))
+    weights = np.log(np.random.default_rng(1).dirichlet(np.ones(len(pieces)), 2).T, dtype=np.float32)
+    scorer, word = _Scorer(pieces, weights), LongWord(PieceTrie(pieces), run)
+    tracemalloc.start()
+    scores, uses = scorer.score(pa.array([run])), word.expected_uses(weights[:, 0])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 << 20
+    assert np.isfinite(scores).all()
+    assert uses @ list(map(len, pieces)) == pytest.approx(len(run))
+
+
+def test_texts_in_no_learned_language_score_low_once_that_is_allowed_for(spark):
+    rows = [(prose(seed, 300, language), language) for language in SYLLABLES for seed in range(30)]
+    model = LanguageModel.fit(labelled(spark, rows), read_pieces(vocabulary_file(PIECE_MODEL)))
+    texts = [prose(100, 20, language) for language in SYLLABLES] + [spaceless(1, 40, script) for script in (KANA, THAI)]
+    guesses = documents(spark, list(enumerate(texts))).select("doc_id", model.identify(spark, "text", 0.01)).collect()
+    assert [round(guess.score, 2) for _, guess in sorted(guesses)] == [1, 1, 1, 0, 0]
+    assert all(guess.language in SYLLABLES for _, guess in guesses)
