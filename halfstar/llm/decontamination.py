@@ -3,11 +3,14 @@
 A benchmark window is the set of its word shingles, each with its offset. If a span of a document
 holds enough of that set, it must hold one of the set's rarest few: its prefix. So the corpus is read
 once to count the benchmark's shingles, and once more to find the prefix shingles. Only these places,
-with the few words around them, enter the join. Phrases that are common in the corpus thus cost
-nothing, and neither side has to fit in memory.
+with the few words around them, enter the join, and neither side has to fit in memory.
+
+The shingles are as long as the threshold allows, so that they are rare even in numbers and templates.
+A shingle that many windows and many places still share is split over several tasks.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -21,11 +24,14 @@ from halfstar.llm.batches import bounds_of, chunks, expand_ranges, lists, map_te
 from halfstar.llm.bloom import BloomFilter
 from halfstar.llm.rows import drop_rows, placed_rows
 from halfstar.llm.words import NOT_ALPHANUMERIC, Words
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import join_many, lookup
 from halfstar.sources.scratch import materialise, materialise_observing, release
 
+# Containment is measured on shingles of this length.
 SHINGLE_WORDS = 3
-_WINDOW = "STRUCT<phrase: STRING, size: BIGINT, shingles: ARRAY<BIGINT>>"
+# The longer ones that the join may go by. Each length in use costs a pass of hashing.
+JOIN_SHINGLE_WORDS = (8, 5)
+_WINDOW = "STRUCT<phrase: STRING, size: BIGINT, needed: BIGINT, n_prefix: BIGINT, shingles: ARRAY<BIGINT>>"
 _PROBE = "STRUCT<shingle: BIGINT, place: BIGINT, words_before: BIGINT, excerpt: STRING>"
 
 
@@ -37,8 +43,24 @@ def _phrases(words: Words, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return words.phrases(firsts, ends).cast(pa.binary()).view(pa.string())
 
 
-def _windows(items: DataFrame, window_words: int) -> DataFrame:
-    """Each item's windows: `item_id`, the words as a `phrase`, their number as `size`, and the `shingles` in order."""
+def _join_plan(size: int, threshold: Fraction) -> tuple[int, int, int]:
+    """For a window of `size` words: the short shingles needed, and the length and number of its prefix shingles.
+
+    A missing short shingle spoils only the long ones that contain it, so one more than can be spoiled
+    must survive. The length is the greatest at which these are no more than half of the long shingles.
+    """
+    short = min(size, SHINGLE_WORDS)
+    needed = math.ceil(threshold * (size - short + 1))
+    missing = size - short + 1 - needed
+    for length in JOIN_SHINGLE_WORDS:
+        if (n_prefix := missing * (length - short + 1) + 1) <= math.ceil((size - length + 1) / 2):
+            return needed, length, n_prefix
+    return needed, short, missing + 1
+
+
+def _windows(items: DataFrame, window_words: int, threshold: Fraction) -> DataFrame:
+    """Each item's windows: `item_id`, `phrase`, `size` in words, `needed`, `n_prefix` and the `shingles` in order."""
+    plans = np.array([_join_plan(size, threshold) for size in range(window_words + 1)])
 
     def slide(texts: pa.Array) -> pa.Array:
         words = _words(texts)
@@ -46,7 +68,7 @@ def _windows(items: DataFrame, window_words: int) -> DataFrame:
         n_windows = np.where(words.counts > 0, words.counts - item_sizes + 1, 0)
         item, firsts = expand_ranges(words.bounds[:-1], words.bounds[:-1] + n_windows)
         sizes = item_sizes[item]
-        shingle_sizes = np.minimum(sizes, SHINGLE_WORDS)
+        needed, shingle_sizes, n_prefix = plans[sizes].T
         window, places = expand_ranges(firsts, firsts + sizes - shingle_sizes + 1)
         hashes = np.zeros(len(places), np.uint64)
         for size in np.unique(shingle_sizes):
@@ -54,13 +76,14 @@ def _windows(items: DataFrame, window_words: int) -> DataFrame:
             hashes[chosen] = words.shingle_hashes(size)[places[chosen]]
         shingles = lists(hashes.view(np.int64), bounds_of(sizes - shingle_sizes + 1))
         phrases = _phrases(words, firsts, firsts + sizes)
-        return lists(structs(phrase=phrases, size=sizes, shingles=shingles), bounds_of(n_windows))
+        windows = structs(phrase=phrases, size=sizes, needed=needed, n_prefix=n_prefix, shingles=shingles)
+        return lists(windows, bounds_of(n_windows))
 
     windows = items.select("item_id", map_texts("text", slide, f"ARRAY<{_WINDOW}>").alias("windows"))
     return windows.selectExpr("item_id", "inline(windows)")
 
 
-def _find(words: Words, wanted: BloomFilter, shingle_sizes: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _find(words: Words, wanted: BloomFilter, shingle_sizes: Iterable[int]) -> tuple[np.ndarray, ...]:
     """The first word, size and hash of each shingle that may be `wanted`, in order of place."""
     parts = [(np.empty(0, np.int64),) * 3]
     for size in shingle_sizes:
@@ -72,7 +95,7 @@ def _find(words: Words, wanted: BloomFilter, shingle_sizes: list[int]) -> tuple[
     return places[order], sizes[order], hashes[order]
 
 
-def _corpus_counts(texts: DataFrame, wanted: BloomFilter, shingle_sizes: list[int]) -> DataFrame:
+def _corpus_counts(texts: DataFrame, wanted: BloomFilter, shingle_sizes: Iterable[int]) -> DataFrame:
     """How often each wanted `shingle` occurs `in_corpus`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,27 +108,33 @@ def _corpus_counts(texts: DataFrame, wanted: BloomFilter, shingle_sizes: list[in
     return partial.groupBy("shingle").agg(*named(in_corpus="sum(n)"))
 
 
-def _prefixes(windows: DataFrame, texts: DataFrame, shingle_sizes: list[int]) -> DataFrame:
-    """A row for each of a window's rarest shingles, so many that the others can't make up what is `needed`."""
-    tokens = windows.selectExpr("*", "posexplode(shingles) AS (offset, shingle)", "size(shingles) AS n_shingles")
+def _prefixes(windows: DataFrame, texts: DataFrame, shingle_sizes: Iterable[int]) -> DataFrame:
+    """A row for each of a window's `n_prefix` rarest shingles: those that pair the fewest places and windows."""
+    tokens = windows.selectExpr("*", "posexplode(shingles) AS (offset, shingle)")
     in_corpus = _corpus_counts(texts, BloomFilter(tokens, "shingle"), shingle_sizes)
     in_benchmark = tokens.groupBy("shingle").agg(*named(in_benchmark="count(*)"))
-    rarity = materialise(in_benchmark.join(in_corpus, "shingle", "left"), "shingle-counts")
-    rank = F.row_number().over(Window.partitionBy("window").orderBy("in_corpus", "in_benchmark", "shingle", "offset"))
+    counts = in_benchmark.join(in_corpus, "shingle", "left")
+    rarity = materialise(counts.selectExpr("shingle", "double(in_corpus) * in_benchmark AS pairs"), "shingle-counts")
+    rank = F.row_number().over(Window.partitionBy("window").orderBy("pairs", "shingle", "offset"))
     # The planner doesn't count exploded rows, and without the hint might broadcast them.
     ranked = lookup(tokens.drop("shingles").hint("merge"), rarity, "shingle", "inner").withColumn("rank", rank)
-    prefixes = ranked.where("rank <= n_shingles - needed + 1 AND in_corpus > 0")
-    return materialise(prefixes.drop("rank", "in_corpus", "in_benchmark"), "prefixes")
+    prefixes = materialise(ranked.where("rank <= n_prefix AND pairs > 0").drop("rank", "pairs", "n_prefix"), "prefixes")
+    release(rarity)
+    return prefixes
 
 
-def _scan(texts: DataFrame, wanted: BloomFilter, shingle_sizes: list[int], longest: int) -> DataFrame:
-    """Each text's `n_words` and `probes`: its wanted shingles, each with all that a window around it could cover."""
+def _scan(texts: DataFrame, wanted: BloomFilter, longest: Mapping[int, int]) -> DataFrame:
+    """Each text's `n_words` and `probes`: its wanted shingles, each with all that a window around it could cover.
+
+    `longest` has, for each length of shingles, the size of the longest window that goes by it.
+    """
+    reaches = np.array([longest.get(size, 0) for size in range(max(longest, default=0) + 1)])
 
     def scan(chunk: pa.Array) -> pa.Array:
         words = _words(chunk)
-        places, sizes, hashes = _find(words, wanted, shingle_sizes)
+        places, sizes, hashes = _find(words, wanted, longest)
         owners = np.searchsorted(words.bounds, places, "right") - 1
-        reach = np.where(sizes == SHINGLE_WORDS, longest, sizes)
+        reach = reaches[sizes]
         firsts = np.maximum(places + sizes - reach, words.bounds[owners])
         probes = structs(
             shingle=hashes,
@@ -119,20 +148,23 @@ def _scan(texts: DataFrame, wanted: BloomFilter, shingle_sizes: list[int], longe
     return materialise(texts.select("key", "doc_id", scanned).select("key", "doc_id", "scan.*"), "probes")
 
 
-def _occurrences(scanned: DataFrame, prefixes: DataFrame) -> DataFrame:
+def _candidates(scanned: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """The probes with the windows that have their shingle in the prefix, and that would fit into the text there."""
+    pairs = join_many(scanned.selectExpr("key", "n_words", "inline(probes)"), prefixes, "shingle")
+    return pairs.where("size <= n_words").where("place - offset BETWEEN 0 AND n_words - size")
+
+
+def _occurrences(candidates: DataFrame) -> DataFrame:
     """Where each `window` stands in each text, from word `start` up to `end`. Words are compared, not hashes."""
-    probes = scanned.selectExpr("key", "n_words", "inline(probes)").hint("merge")
-    candidates = (
-        lookup(probes, prefixes, "shingle", "inner")
-        .where("size <= n_words")
-        .where("place - offset BETWEEN 0 AND n_words - size")
-        .selectExpr(
-            "*", "slice(split(excerpt, ' '), words_before - offset + 1, size) AS span", "split(phrase, ' ') AS words"
-        )
+    compared = candidates.selectExpr(
+        "*",
+        "slice(split(excerpt, ' '), words_before - offset + 1, size) AS span",
+        "split(phrase, ' ') AS words",
+        f"greatest(size - {SHINGLE_WORDS - 1}, 1) AS n_shingles",
     )
     same_shingle = "slice(span, at, size - n_shingles + 1) = slice(words, at, size - n_shingles + 1)"
     overlap = f"size(filter(sequence(1, n_shingles), at -> {same_shingle}))"
-    verified = candidates.where(f"IF(needed = n_shingles, span = words, {overlap} >= needed)")
+    verified = compared.where(f"IF(needed = n_shingles, span = words, {overlap} >= needed)")
     return verified.selectExpr("key", "window", "place - offset AS start", "place - offset + size AS end")
 
 
@@ -174,16 +206,15 @@ class Benchmark:
         """The result of `find` for rows of a unique `key`, `doc_id` and `text`, with that key."""
         containment, hit_share = Fraction(str(self.threshold)), Fraction(str(self.min_hit_share))
         listed, seen = materialise_observing(
-            _windows(self.items, self.window_words).withColumn("window", F.expr("unhex(sha2(phrase, 256))")),
+            _windows(self.items, self.window_words, containment).selectExpr("*", "unhex(sha2(phrase, 256)) AS window"),
             "windows",
-            shingle_sizes=f"collect_set(least(size, {SHINGLE_WORDS}))",
-            longest="coalesce(max(size), 0)",
+            sizes="collect_set(struct(size - size(shingles) + 1 AS shingle, size))",
         )
-        needed = f"(size(shingles) * {containment.numerator}BD - 1) DIV {containment.denominator} + 1 AS needed"
-        prefixes = _prefixes(listed.drop("item_id").distinct().selectExpr("*", needed), texts, seen["shingle_sizes"])
-        scanned = _scan(texts, BloomFilter(prefixes, "shingle"), seen["shingle_sizes"], seen["longest"])
-        occurrences = materialise(_occurrences(scanned, prefixes), "occurrences")
-        owners = lookup(occurrences.select("key", "window").distinct(), listed.select("window", "item_id"), "window")
+        longest = dict(sorted(seen["sizes"]))
+        prefixes = _prefixes(listed.drop("item_id").distinct(), texts, longest)
+        scanned = _scan(texts, BloomFilter(prefixes, "shingle"), longest)
+        occurrences = materialise(_occurrences(_candidates(scanned, prefixes)), "occurrences")
+        owners = join_many(occurrences.select("key", "window").distinct(), listed.select("window", "item_id"), "window")
         item_ids = owners.groupBy("key").agg(*named(item_ids="sort_array(collect_set(item_id))"))
         hits = materialise(_hit_spans(occurrences).join(item_ids, "key"), "hits")
         release(listed, prefixes, occurrences)

@@ -23,7 +23,7 @@ from halfstar.llm.batches import bounds_of, expand_ranges, lists, map_texts, unp
 from halfstar.llm.components import connected_components
 from halfstar.llm.rows import drop_rows, placed_rows
 from halfstar.llm.words import WHITESPACE, Words
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import join_many, lookup
 from halfstar.sources.scratch import materialise, release
 
 SEED = 42
@@ -120,9 +120,8 @@ class SimHash:
         """Of distinct values of `fingerprint`, each that has a link, with the smallest one it reaches as `root`."""
         slots = self._slots(fingerprints)
         table = materialise(self._table(slots), "slots")
-        # The planner doesn't count exploded rows, and without the hint might broadcast the probes.
         links = (
-            lookup(self._probes(slots).hint("merge"), table, "slot", "inner")
+            join_many(self._probes(slots), table, "slot")
             .where(f"bit_count((members[0] ^ fingerprint) & shared_bits) <= {self.max_distance}")
             .selectExpr("fingerprint", "explode(members) AS other")
             .where(f"bit_count(other ^ fingerprint) BETWEEN 1 AND {self.max_distance}")

@@ -5,6 +5,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from halfstar.llm import decontamination
 from halfstar.llm.bloom import BloomFilter
 from halfstar.llm.decontamination import Benchmark
 from halfstar.sources.tables import small_table
@@ -90,3 +91,42 @@ def test_a_bloom_filter_passes_all_its_keys_however_full_it_is(spark, monkeypatc
     passed = BloomFilter(hashes.where("id < 5000"), "hash").candidates(probes)
     assert passed[:5000].tolist() == list(range(5000))
     assert len(passed) <= 5000 + most_others
+
+
+@pytest.mark.parametrize(("window_words", "threshold"), [(13, 1), (13, 0.875), (24, 0.9375), (24, 0.875)])
+def test_long_shingles_lose_no_edited_occurrence(spark, window_words, threshold):
+    draw = random.Random(window_words)
+    items = [(n, " ".join(draw.choices("abcdefgh", k=size))) for n, size in enumerate([5, 7, 8, 12, 13, 20, 24, 30])]
+
+    def edited(text):
+        return " ".join("z" if draw.random() < 0.06 else word for word in f"y {text} y".split())
+
+    assert decontamination._join_plan(window_words, Fraction(threshold))[1] > 3
+    assert_exact(spark, [(n, edited(draw.choice(items)[1])) for n in range(200)], items, window_words, threshold)
+
+
+def digits(draw):
+    return " ".join(draw.choices("0123456789", k=60))
+
+
+def sums(draw):
+    return "Question: what is the sum of {} and {} when both are taken modulo {}? Answer with one number.".format(
+        *draw.choices(range(30), k=3)
+    )
+
+
+@pytest.mark.parametrize(("make", "gain"), [(digits, 100), (sums, 1)])
+def test_numbers_and_templates_make_few_candidates(spark_at_scale, monkeypatch, make, gain):
+    draw, counts, verify = random.Random(1), [], decontamination._occurrences
+    items = [(n, make(draw)) for n in range(500)]
+    rows = [(n, make(draw)) for n in range(500)] + items[:3]
+
+    def count_and_verify_once(candidates):
+        counts.append(candidates.count())
+        return verify(candidates if len(counts) == 1 else candidates.limit(0))
+
+    monkeypatch.setattr(decontamination, "_occurrences", count_and_verify_once)
+    assert_exact(spark_at_scale, rows, items)
+    monkeypatch.setattr(decontamination, "JOIN_SHINGLE_WORDS", ())
+    Benchmark(items_table(spark_at_scale, items)).find(documents(spark_at_scale, rows))
+    assert gain * counts[0] < counts[1]
