@@ -2,7 +2,8 @@
 
 The filters are those of PPJoin (Xiao, Wang, Lin and Yu, 2008), restated for containment. They only
 discard blocks that can't reach the threshold, so the result is that of comparing every block with
-every template. The templates are a parameter and travel to the tasks; the texts never move.
+every template. Overlapping blocks share their work through sliding counts, so a whole license costs
+no more per word than a phrase. The templates are a parameter and travel to the tasks; texts never move.
 """
 
 import math
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import chunks, expand_ranges, groups_of, lists, map_texts, structs, utf8
+from halfstar.llm.batches import bounds_of, chunks, expand_ranges, groups_of, lists, map_texts, structs, utf8
 from halfstar.llm.license_templates import TEMPLATES, Template
 from halfstar.llm.words import NOT_ALPHANUMERIC, Words
 
@@ -59,18 +60,29 @@ class _Occurrences:
         self._by_rank = np.argsort(self.ranks, kind="stable")
         self._rank_bounds = np.searchsorted(self.ranks[self._by_rank], np.arange(len(tokens) + 1))
 
-    def blocks_with(self, prefix: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The blocks that hold a `prefix` token, as ranges of occurrences, with the rarest such token in each."""
-        anchors = self._by_rank[expand_ranges(self._rank_bounds[prefix], self._rank_bounds[prefix + 1])[1]]
-        rarest = np.full(len(self.places) if len(anchors) else 0, len(self._rank_bounds))
-        for group in groups_of(np.full(len(anchors), width), WORDS_VERIFIED_AT_ONCE):
-            some = anchors[group]
-            earliest = np.maximum(self.places[some] - width + 1, self.words.bounds[self.owners[some]])
-            anchor, first = expand_ranges(np.searchsorted(self.places, earliest), some + 1)
-            np.minimum.at(rarest, first, self.ranks[some[anchor]])
-        firsts = np.flatnonzero(rarest < len(self._rank_bounds))
-        limits = np.minimum(self.places[firsts] + width, self.words.bounds[self.owners[firsts] + 1])
-        return firsts, np.searchsorted(self.places, limits), rarest[firsts]
+    def around(self, prefix: np.ndarray, width: int) -> np.ndarray:
+        """In order, the occurrences that share a block of `width` words with a `prefix` token."""
+        anchors = np.sort(self._by_rank[expand_ranges(self._rank_bounds[prefix], self._rank_bounds[prefix + 1])[1]])
+        earliest = np.maximum(self.places[anchors] - width + 1, self.words.bounds[self.owners[anchors]])
+        firsts, ends = np.searchsorted(self.places, [earliest, self.block_ends(anchors, width)])
+        return expand_ranges(np.maximum(firsts, np.append(0, ends)[:-1]), ends)[1]
+
+    def block_ends(self, firsts: np.ndarray, width: int) -> np.ndarray:
+        """The place after the last word of the block that starts at each of these occurrences."""
+        return np.minimum(self.places[firsts] + width, self.words.bounds[self.owners[firsts] + 1])
+
+
+def _distinct_counts(tokens: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The number of distinct tokens in each range, where neither `firsts` nor `ends` ever fall.
+
+    A token counts in the ranges that hold it but not its previous occurrence, and these are consecutive.
+    """
+    places, order = np.arange(len(tokens)), np.argsort(tokens, kind="stable")
+    previous = np.full(len(tokens), -1)
+    previous[order[1:]] = np.where(np.diff(tokens[order]) == 0, order[:-1], -1)
+    opens = np.maximum(np.searchsorted(firsts, previous, "right"), np.searchsorted(ends, places, "right"))
+    closes = np.maximum(np.searchsorted(firsts, places, "right"), opens)
+    return np.cumsum(np.bincount(opens, None, len(firsts) + 1) - np.bincount(closes, None, len(firsts) + 1))[:-1]
 
 
 class _Matcher:
@@ -82,32 +94,34 @@ class _Matcher:
         self._prefix = self._tokens[: len(self._tokens) - self._needed + 1]
         self._width = len(wording) + math.floor(Fraction(str(slack)) * len(wording))
 
-    def matches(self, found: _Occurrences) -> Iterator[tuple[np.ndarray, ...]]:
+    def matches(self, found: _Occurrences) -> tuple[np.ndarray, ...]:
         """The first and last shared occurrence of each matching block, its score, and whether it is verbatim."""
-        firsts, ends, rarest = found.blocks_with(self._prefix, self._width)
-        long_enough = (ends - firsts >= self._needed) & np.isin(found.ranks[firsts], self._tokens)
-        firsts, ends, rarest = firsts[long_enough], ends[long_enough], rarest[long_enough]
-        for group in groups_of(ends - firsts, WORDS_VERIFIED_AT_ONCE):
-            yield self._verify(found, *self._filter_by_position(found, firsts[group], ends[group], rarest[group]))
-
-    def _filter_by_position(
-        self, found: _Occurrences, firsts: np.ndarray, ends: np.ndarray, rarest: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """In frequency order, a block shares nothing before its rarest prefix token; enough must come after."""
-        block, member = expand_ranges(firsts, ends)
-        remaining = np.bincount(block[found.ranks[member] >= rarest[block]], minlength=len(firsts))
-        return firsts[remaining >= self._needed], ends[remaining >= self._needed]
-
-    def _verify(self, found: _Occurrences, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-        block, member = expand_ranges(firsts, ends)
-        shared = np.isin(found.ranks[member], self._tokens)
-        overlaps = np.bincount(np.unique(block[shared] << 32 | found.ranks[member[shared]]) >> 32, None, len(firsts))
-        lasts = firsts.copy()
-        np.maximum.at(lasts, block[shared], member[shared])
-        offsets = np.minimum(found.places[member] - found.places[firsts[block]], len(self._wording))
-        in_place = np.bincount(block[np.append(self._wording, -1)[offsets] == found.ranks[member]], None, len(firsts))
-        met = overlaps >= self._needed
-        return firsts[met], lasts[met], overlaps[met] / len(self._tokens), in_place[met] == len(self._wording)
+        near = found.around(self._prefix, self._width)
+        if not len(near):
+            return near, near, np.empty(0), np.empty(0, bool)
+        shared = near[np.isin(found.ranks[near], self._tokens)]
+        ranks, firsts = found.ranks[shared], np.arange(len(shared))
+        ends = np.searchsorted(found.places[shared], found.block_ends(shared, self._width))
+        before = bounds_of(ranks <= self._prefix[-1])
+        in_prefix, lengths = before[ends] - before[firsts], ends - firsts
+        # In frequency order, the positions after the prefix can add only what both sides still have there.
+        reachable = np.minimum(in_prefix, len(self._prefix)) + np.minimum(lengths - in_prefix, self._needed - 1)
+        firsts = np.flatnonzero((in_prefix > 0) & (lengths >= self._needed) & (reachable >= self._needed))
+        overlaps = _distinct_counts(ranks, firsts, ends[firsts])
+        firsts, overlaps = firsts[overlaps >= self._needed], overlaps[overlaps >= self._needed]
+        verbatim = self._verbatim(found.places[shared], ranks, firsts, ends[firsts])
+        return shared[firsts], shared[ends[firsts] - 1], overlaps / len(self._tokens), verbatim
+
+    def _verbatim(self, places: np.ndarray, ranks: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        size = len(self._wording)
+        lasts = np.minimum(firsts + size, ends) - 1
+        verbatim = (lasts - firsts == size - 1) & (places[lasts] - places[firsts] == size - 1)
+        verbatim &= ranks[firsts] == self._wording[0]
+        likely = np.flatnonzero(verbatim)
+        for group in groups_of(np.full(len(likely), size), WORDS_VERIFIED_AT_ONCE):
+            some = likely[group]
+            verbatim[some] = (ranks[firsts[some, None] + np.arange(size)] == self._wording).all(axis=1)
+        return verbatim
 
 
 def scan_licenses(
@@ -117,8 +131,9 @@ def scan_licenses(
     slack: float = 0.2,
     id_column: str = "doc_id",
     text_column: str = "text",
+    name_words: int = 8,
 ) -> DataFrame:
-    """One row per row of `docs`: `doc_id`, `n_words`, and its `matches` in order of place and template.
+    """One row per row of `docs`: `doc_id`, `n_words`, `matches` by place and template, `labels` and `score`.
 
     Words are runs of ASCII letters, digits and any other script, with A to Z lower-cased. A block
     starts at a word of a template and runs for the template's length, plus the share `slack` for
@@ -127,6 +142,9 @@ def scan_licenses(
     `label` of its `template`, its `first_word` and `last_word` from 0, that share as its `score`, and
     whether it begins with the template `verbatim`.
 
+    The words of a name, a template of up to `name_words`, also meet by chance, so a name counts only
+    verbatim. The sorted `labels` and the highest `score`, or 0, are those of the matches that count.
+
     A null or empty text has no words and no matches. Null and repeated ids are passed on as they are,
     other columns are ignored, and no rows give no rows. The texts are read twice, whole.
     """
@@ -140,12 +158,9 @@ def scan_licenses(
 
     def scan(texts: pa.Array) -> pa.Array:
         found = _Occurrences(texts, tokens)
-        parts = [
-            (np.full(len(part[0]), index, np.int32), *part)
-            for index, matcher in enumerate(matchers)
-            for part in matcher.matches(found)
-        ]
-        columns = [np.concatenate(column) for column in zip(*parts)]
+        parts = [matcher.matches(found) for matcher in matchers]
+        indexes = np.repeat(np.arange(len(parts), dtype=np.int32), [len(part[0]) for part in parts])
+        columns = [indexes, *map(np.concatenate, zip(*parts))]
         template, first, last, score, verbatim = (column[np.lexsort(columns[:2])] for column in columns)
         origin = found.words.bounds[found.owners[first]]
         matches = structs(
@@ -160,4 +175,8 @@ def scan_licenses(
         return structs(n_words=found.words.counts, matches=lists(matches, bounds))
 
     scanned = map_texts(text_column, scan, f"n_words BIGINT, matches ARRAY<{MATCH}>")
-    return docs.select(F.col(id_column).alias("doc_id"), scanned.alias("scan")).select("doc_id", "scan.*")
+    is_name = F.lit((wordings.counts <= name_words).tolist())
+    counted = F.filter("matches", lambda match: match["verbatim"] | ~is_name[match["template"]])
+    rows = docs.select(F.col(id_column).alias("doc_id"), scanned.alias("scan")).select("doc_id", "scan.*")
+    best = F.coalesce(F.array_max(counted["score"]), F.lit(0.0))
+    return rows.withColumns({"labels": F.sort_array(F.array_distinct(counted["label"])), "score": best})

@@ -32,6 +32,7 @@ from halfstar.sources.scratch import new_folder
 BYTE_RANKS, BYTE_MODEL, PIECE_MODEL = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 CONTEXT_TOKENS = 4096
+OTHER_LANGUAGE_ODDS = 0.01
 # The fifth of the documents that no model learns from.
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
@@ -65,8 +66,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_min(base.first_word) AS first_word",
         "array_max(base.first_word) AS last_word",
         "array_join(array_sort(array_distinct(base.label)), ',') AS base_labels",
-        "array_join(array_sort(array_distinct(matches.label)), ',') AS labels",
-        "coalesce(array_max(matches.score), 0D) AS score",
+        "array_join(labels, ',') AS labels",
+        "score",
     )
 
 
@@ -130,7 +131,7 @@ def language_id(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     """Each document's likeliest language, learned from the documents that aren't held out."""
     docs = read_table(spark, data_dir, "documents")
     model = LanguageModel.fit(docs.where(f"NOT ({HELD_OUT})"), read_pieces(vocabulary_file(PIECE_MODEL, tokenizer_dir)))
-    guessed = docs.select("doc_id", model.identify(spark, "text").alias("guess"))
+    guessed = docs.select("doc_id", model.identify(spark, "text", OTHER_LANGUAGE_ODDS).alias("guess"))
     return guessed.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "guess.language AS lang_pred", "guess.score")
 
 

@@ -5,7 +5,7 @@ from fractions import Fraction
 
 import pytest
 
-from halfstar.llm.license_templates import TEMPLATES, Template
+from halfstar.llm.license_templates import FULL_TEXTS, TEMPLATES, Template
 from halfstar.llm.licenses import scan_licenses
 from tests.llm.made_up import LONG_TEXT, awkward_rows, documents, in_order, prose
 from tests.support import plan_of
@@ -18,11 +18,11 @@ def words_of(text):
 def every_block_compared(text, templates, threshold, slack):
     words, matches = words_of(text), []
     for index, template in enumerate(templates):
-        wording = words_of(template.text)
-        for start in (at for at, word in enumerate(words) if word in wording):
+        tokens = set(wording := words_of(template.text))
+        for start in (at for at, word in enumerate(words) if word in tokens):
             block = words[start : start + math.floor(len(wording) * (1 + Fraction(str(slack))))]
-            score = len(set(block) & set(wording)) / len(set(wording))
-            last = start + max(at for at, word in enumerate(block) if word in wording)
+            score = len(set(block) & tokens) / len(tokens)
+            last = start + max(at for at, word in enumerate(block) if word in tokens)
             if score >= threshold:
                 matches.append((index, template.label, start, last, score, block[: len(wording)] == wording))
     return len(words), sorted(matches, key=lambda match: (match[2], match[0]))
@@ -67,3 +67,30 @@ def test_no_rows_and_senseless_settings(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="templates need words"):
         scan_licenses(documents(spark, []), [Template("blank", "...")])
+
+
+def edited(text, seed, share):
+    draw = random.Random(seed)
+    return " ".join(draw.choice(["", "zz", f"{word} yy"]) if draw.random() < share else word for word in text.split())
+
+
+def test_whole_licenses_as_templates_lose_no_block(spark):
+    templates = [*FULL_TEXTS, Template("long", prose(7, 1500))]
+    texts = [edited(template.text, 1, share) for template in templates for share in (0, 0.1, 0.2)]
+    texts += [f"{prose(1, 99)} {FULL_TEXTS[0].text * 3}", FULL_TEXTS[0].text[:500], FULL_TEXTS[0].text[500:]]
+    assert_exact(spark, list(enumerate(texts)), templates, 0.9, 0.2)
+
+
+def test_tags_and_edited_texts_get_labels_and_chance_meetings_of_words_do_not(spark):
+    full = dict(FULL_TEXTS)
+    notices = {
+        "// SPDX-License-Identifier: MIT": (["mit"], 1),
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": (["lgpl"], 1),
+        "Photo: CC BY 4.0": (["cc-by"], 1),
+        "Photo: CC BY-NC 4.0": (["cc-by-nc"], 1),
+        edited(full["zlib"], 2, 0.05): (["zlib"], pytest.approx(0.95, abs=0.049)),
+        full["mit"].replace("hereby granted, free of charge", "given"): (["mit"], pytest.approx(0.95, abs=0.049)),
+        "The king reserved all rights to hunt": ([], 0),
+    }
+    scanned = scan_licenses(documents(spark, list(enumerate(notices))))
+    assert [(row.labels, row.score) for row in sorted(scanned.collect())] == list(notices.values())
