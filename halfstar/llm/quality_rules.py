@@ -1,4 +1,4 @@
-"""Quality rules: two fixed limits, then monotonic boosted trees over document statistics."""
+"""Quality rules: two fixed limits, then monotonic boosted trees over the statistics of a document's layout."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from halfstar.llm.batches import map_texts, structs
 from halfstar.llm.model_files import read_fields, write_model
 from halfstar.llm.rows import keep_where
-from halfstar.llm.statistics import FEATURES, STATISTICS_CHUNK_BYTES, STATISTICS_FIELDS, measure
+from halfstar.llm.statistics import LAYOUT_FEATURES, LAYOUT_FIELDS, STATISTICS_CHUNK_BYTES, measure
 from halfstar.llm.trees import Boosting, Forest, sigmoid
 
 # All else being equal, the score can only rise (1) or only fall (-1) with these features.
@@ -45,9 +45,10 @@ class QualityRules:
         boosting: Boosting = Boosting(),
     ) -> Self:
         """Learn the trees from a `training_sample`. If it is empty, every score is 0.5 and only the limits reject."""
-        if unknown := set(monotonic) - set(FEATURES):
+        if unknown := set(monotonic) - set(LAYOUT_FEATURES):
             raise ValueError(f"No such features: {sorted(unknown)}")
-        return cls(boosting.fit(features, labels, [monotonic.get(name, 0) for name in FEATURES]))
+        directions = [monotonic.get(name, 0) for name in LAYOUT_FEATURES]
+        return cls(boosting.fit(features[:, : len(directions)], labels, directions))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the trees and limits in a new JSON file."""
@@ -61,19 +62,19 @@ class QualityRules:
         return cls(**fields | {"forest": Forest(**fields["forest"] | nodes)})
 
     def _judge(self, texts: pa.Array) -> pa.Array:
-        statistics = measure(texts)
+        statistics = measure(texts, with_spelling=False)
         n_words, n_repeats = statistics["n_words"], statistics["n_repeat_words"]
         failed = (n_words < self.min_words) | (100 * n_repeats > self.max_repeat_percent * n_words)
-        scores = sigmoid(self.forest.margin(np.column_stack([statistics[name] for name in FEATURES])))
+        scores = sigmoid(self.forest.margin(np.column_stack([statistics[name] for name in LAYOUT_FEATURES])))
         return structs(**statistics, base_failed=failed, score=scores, kept=~failed & (scores >= self.min_score))
 
     def verdict(self, text: Column | str) -> Column:
-        """A struct of the `text_statistics`, `base_failed` (a limit is broken), `score` and `kept`.
+        """A struct of the `LAYOUT_FIELDS`, `base_failed` (a limit is broken), `score` and `kept`.
 
         Every row is judged on its whole text and on its own, so repeats get the same verdict. A null
         or empty text has no words and fails. A text exactly on a limit, or on `min_score`, passes it.
         """
-        fields = f"{STATISTICS_FIELDS}, base_failed BOOLEAN, score DOUBLE, kept BOOLEAN"
+        fields = f"{LAYOUT_FIELDS}, base_failed BOOLEAN, score DOUBLE, kept BOOLEAN"
         return map_texts(text, self._judge, fields, STATISTICS_CHUNK_BYTES)
 
     def filter(self, docs: DataFrame, text_column: str = "text") -> DataFrame:

@@ -8,12 +8,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import map_texts, structs
+from halfstar.llm.batches import map_texts, structs, sums_between
 from halfstar.llm.words import WHITESPACE, Words
 from halfstar.sources.scratch import materialise, scratch_scope
 
 REPEAT_WINDOW = 8
 SHORT_WORD_BYTES = 3
+LONG_WORD_BYTES = 30
 TRAINING_ROWS = 50_000
 # Small enough for the hash tables of one chunk to stay in the processor's cache.
 STATISTICS_CHUNK_BYTES = 1 << 18
@@ -32,8 +33,13 @@ RATIOS = {
     "dup_line_share": ("n_dup_lines", "n_lines"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
 }
-FEATURES = ("n_words", *RATIOS)
-STATISTICS_FIELDS = ", ".join([*(f"{name} BIGINT" for name in COUNTS), *(f"{name} DOUBLE" for name in RATIOS)])
+# How a text is laid out in words and lines. Gibberish can pass for prose in all of these.
+LAYOUT_FEATURES = ("n_words", *RATIOS)
+LAYOUT_FIELDS = ", ".join([*(f"{name} BIGINT" for name in COUNTS), *(f"{name} DOUBLE" for name in RATIOS)])
+# What its words are made of.
+SPELLING_FEATURES = ("vowel_share", "letter_entropy", "doubled_share", "long_word_share")
+FEATURES = (*LAYOUT_FEATURES, *SPELLING_FEATURES)
+STATISTICS_FIELDS = ", ".join([LAYOUT_FIELDS, *(f"{name} DOUBLE" for name in SPELLING_FEATURES)])
 
 _CONTINUATION_BYTES = range(0x80, 0xC0)
 _CHARACTER_CLASSES = {
@@ -45,11 +51,25 @@ _CHARACTER_CLASSES = {
 }
 
 
-def _character_counts(words: Words) -> dict[str, np.ndarray]:
+def _byte_histograms(words: Words) -> np.ndarray:
     n_texts = len(words.counts)
     cells = np.repeat(np.arange(n_texts) * 256, np.diff(words.byte_bounds)) + words.data
-    histograms = np.bincount(cells, minlength=n_texts * 256).reshape(n_texts, 256)
-    return {name: histograms[:, list(members)].sum(axis=1) for name, members in _CHARACTER_CLASSES.items()}
+    return np.bincount(cells, minlength=n_texts * 256).reshape(n_texts, 256)
+
+
+def _spelling(words: Words, histograms: np.ndarray) -> dict[str, np.ndarray]:
+    letters = sum(histograms[:, list(case.encode())] for case in (string.ascii_lowercase, string.ascii_uppercase))
+    n_letters = np.maximum(letters.sum(axis=1), 1)
+    shares = letters / n_letters[:, None]
+    is_doubled = np.concatenate([[False], words.data[1:] == words.data[:-1], [False]])
+    is_doubled[words.byte_bounds] = False
+    return {
+        "vowel_share": histograms[:, list(b"aeiouAEIOU")].sum(axis=1) / n_letters,
+        # A running sum adds in the same order however many texts are measured together.
+        "letter_entropy": np.cumsum(shares * np.log2(1 / np.where(shares > 0, shares, 1)), axis=1)[:, -1].copy(),
+        "doubled_share": sums_between(is_doubled, words.byte_bounds) / np.maximum(np.diff(words.byte_bounds), 1),
+        "long_word_share": words.per_text(words.ends - words.starts > LONG_WORD_BYTES) / np.maximum(words.counts, 1),
+    }
 
 
 def _number_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -103,20 +123,22 @@ def _line_counts(lines: Words, words: Words) -> dict[str, np.ndarray]:
     return {"n_lines": lines.per_text(has_word), "n_dup_lines": lines.per_text(has_word & ~is_first)}
 
 
-def measure(texts: pa.Array) -> dict[str, np.ndarray]:
-    """The fields of `text_statistics` for a binary array."""
-    words = Words(texts, WHITESPACE)
-    counts = _character_counts(words) | _word_counts(words) | _line_counts(Words(texts, b"\n"), words)
+def measure(texts: pa.Array, with_spelling: bool = True) -> dict[str, np.ndarray]:
+    """The fields of `text_statistics` for a binary array, or only the `LAYOUT_FIELDS`."""
+    histograms = _byte_histograms(words := Words(texts, WHITESPACE))
+    counts = {name: histograms[:, list(members)].sum(axis=1) for name, members in _CHARACTER_CLASSES.items()}
+    counts |= _word_counts(words) | _line_counts(Words(texts, b"\n"), words)
     ratios = {name: counts[part] / np.maximum(counts[whole], 1) for name, (part, whole) in RATIOS.items()}
-    return {name: counts[name] for name in COUNTS} | ratios
+    return {name: counts[name] for name in COUNTS} | ratios | (_spelling(words, histograms) if with_spelling else {})
 
 
 def text_statistics(text: Column | str) -> Column:
-    """A struct of the `COUNTS` and `RATIOS` of a whole text. All are zero for a null or blank one.
+    """A struct of the `COUNTS`, `RATIOS` and `SPELLING_FEATURES` of a whole text; zeros for a null or empty one.
 
     Words stand between ASCII white space. `word_chars` counts their code points and `n_symbols` the
     characters `#*$%&|<>`. `n_dup_lines` counts lines with a word that equal an earlier line, and
     `n_repeat_words` the words inside eight-word windows that occur more than once in the text.
+    Vowels and entropy, in bits, are those of its ASCII letters. Doubled are bytes that equal the one before.
     """
     return map_texts(text, lambda texts: structs(**measure(texts)), STATISTICS_FIELDS, STATISTICS_CHUNK_BYTES)
 
