@@ -2,8 +2,14 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. The
 quality models learn from that folder's labelled documents, which still include the bad ones.
+
+Every stage reads whole texts, however long, and gives no rows for no rows. The four filters pass all
+columns on unchanged, whatever these are called and whatever nulls they hold.
 """
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.llm.batches import utf8
@@ -14,33 +20,49 @@ from halfstar.llm.quality_classifier import RuleEnsemble
 from halfstar.llm.quality_rules import QualityRules
 from halfstar.llm.queries import BYTE_RANKS, quality_examples, read_table
 from halfstar.llm.simhash import SimHash
-from halfstar.sources.scratch import materialise, release
+from halfstar.sources.scratch import materialise_result, release
+
+Examples = tuple[np.ndarray, np.ndarray] | None
 
 
-def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that are long enough, don't repeat themselves, and pass the boosted trees."""
-    return QualityRules.fit(*quality_examples(spark, sf_dir)).filter(docs)
+def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str, examples: Examples = None) -> DataFrame:
+    """The documents that are long enough, don't repeat themselves, and pass the boosted trees on their layout.
+
+    Null and empty texts go. A text exactly on a limit stays, and repeated rows stay or go together.
+    """
+    return QualityRules.fit(*examples or quality_examples(spark, sf_dir)).filter(docs)
 
 
-def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the rule ensemble takes to be of good quality."""
-    return RuleEnsemble.fit(*quality_examples(spark, sf_dir)).filter(docs)
+def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str, examples: Examples = None) -> DataFrame:
+    """The documents that the rule ensemble, which also sees how their words are spelled, takes to be good.
+
+    A null text is scored as the empty one. A score on the threshold stays, and repeated rows stay or go together.
+    """
+    return RuleEnsemble.fit(*examples or quality_examples(spark, sf_dir)).filter(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents with linked fingerprints, the one with the smallest id."""
+    """Of each group of documents with linked fingerprints, the one with the smallest id.
+
+    Null and empty texts are one group. Null ids come last, the fingerprint decides between equal ids, and
+    a repeated row is kept once.
+    """
     return SimHash(shingle_words=3, max_distance=3).filter(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in which benchmark passages make up under a twentieth of the words."""
+    """The documents in which benchmark passages make up under a twentieth of the words.
+
+    Null and empty texts stay. Exactly a twentieth goes. Each row, repeated or not, is judged by its own text.
+    """
     return Benchmark(read_table(spark, sf_dir, "benchmark")).filter(docs)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `doc_id`, `n_tokens` and `ids`, and whether these decode to its text: `round_trips`.
 
-    The ids are little-endian 32-bit integers, as `write_token_files` takes them.
+    The ids are little-endian 32-bit integers, as `write_token_files` takes them. A null or empty text has
+    none. Null ids and repeated rows are passed on, and other columns are dropped.
     """
     codec = ByteBpe(spark, vocabulary_file(BYTE_RANKS))
     encoded = docs.select("doc_id", utf8("text").alias("text"), codec.round_trip("text").alias("trip"))
@@ -61,11 +83,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to the shared folder and read again.
 
-    Null and empty texts go at the first stage, and repeated rows at the third. The filters pass every
-    column on unchanged, and no documents give no rows.
+    Both quality models learn from one draw of examples, and what a stage stores on its way is removed as
+    soon as its result is. Null and empty texts go at the first stage, and repeated rows and all but the
+    smallest id among equal texts at the third. Long texts are never cut, and no documents give no rows.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs, examples = read_table(spark, sf_dir, "documents"), quality_examples(spark, sf_dir)
     for name, stage in STAGES:
-        previous, docs = docs, materialise(stage(spark, docs, sf_dir), name)
+        learned_from = [examples] if stage in (apply_quality_rules, apply_quality_classifier) else []
+        previous, docs = docs, materialise_result(partial(stage, spark, docs, sf_dir, *learned_from), name)
         release(previous)
     return docs
