@@ -1,5 +1,6 @@
-"""The corpus queries on a data folder: against SQL, the tokenizer libraries and held-out labels."""
+"""The corpus queries on a data folder: against SQL, brute force, the tokenizer libraries and held-out labels."""
 
+import base64
 import hashlib
 import zlib
 from concurrent.futures import ThreadPoolExecutor
@@ -7,16 +8,20 @@ from itertools import accumulate
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 import tokenizers
+import xxhash
 
 import corpus_pipeline
 from halfstar.llm import __main__ as command_line
 from halfstar.llm import queries, queries_sql
 from halfstar.llm.pieces import vocabulary_file
 from halfstar.llm.token_files import read_token_files
+from tests.llm.made_up import in_order
+from tests.llm.test_decontamination import words_of
 from tests.support import assert_same_rows
 
 TABLES = ("documents", "labels", "benchmark", "pages", "conversations")
@@ -104,6 +109,73 @@ def test_every_page_is_archived(results, tables):
     assert by_id(results[queries.warc_round_trip]).payload_bytes.equals(sizes)
 
 
+def test_pages_with_equal_html_revisit_the_one_with_the_largest_id(spark, tables, tmp_path):
+    # Made-up repeats, as no given page has one.
+    given = by_id(tables["pages"]).html
+    htmls = {page_id: [html, given.iloc[page_id % 7], None][page_id % 3] for page_id, html in given.items()}
+    pages = pa.table({"page_id": list(htmls), "url": pa.nulls(len(htmls), pa.string()), "html": list(htmls.values())})
+    pq.write_table(pages, tmp_path / "pages.parquet")
+    payloads = {page_id: (html or "").encode() for page_id, html in htmls.items()}
+    responses = {payload: page_id for page_id, payload in payloads.items()}
+    assert in_order(queries.warc_round_trip(spark, str(tmp_path)).drop("url").collect()) == in_order(
+        (page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
+        + (("response", None) if responses[payload] == page_id else ("revisit", responses[payload]))
+        for page_id, payload in payloads.items()
+    )
+
+
+def test_license_places_are_those_of_a_plain_search(results, docs):
+    phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+    phrases = {words_of(phrase): label for phrase, label in phrases.items()}
+    for row in results[queries.license_scan].to_pylist():
+        words = words_of(docs.text[row["doc_id"]])
+        places = {at: phrases[p] for p in phrases for at in range(len(words)) if words[at : at + len(p)] == p}
+        ends, labels = [end(places, default=None) for end in (min, max)], sorted(set(places.values()))
+        assert list(row.values())[1:6] == [len(words), len(places), *ends, ",".join(labels)]
+        assert set(labels) <= set(row["labels"].split(","))
+        assert bool(places) <= row["score"] <= 1
+
+
+def test_contamination_is_that_of_a_plain_search(results, tables, docs):
+    owners = {}
+    for item_id, text in by_id(tables["benchmark"]).text.items():
+        for at in range(max(len(words := words_of(text)) - 12, bool(words))):
+            owners.setdefault(words[at : at + 13], set()).add(str(item_id))
+    sizes = set(map(len, owners))
+    for doc_id, *figures in by_id(results[queries.decontamination]).itertuples():
+        words = words_of(docs.text[doc_id])
+        spans = [(at, at + n) for n in sizes for at in range(len(words) - n + 1) if words[at : at + n] in owners]
+        n_hit = len({at for span in spans for at in range(*span)})
+        items = sorted({item for span in spans for item in owners[words[slice(*span)]]})
+        digest = hashlib.sha256(",".join(items).encode()).hexdigest()
+        assert figures == [len(words), n_hit, len(items), digest, 0 < len(words) <= 20 * n_hit]
+
+
+def test_simhash_groups_are_those_of_comparing_all_fingerprints(results, docs):
+    def fingerprint(text):
+        words = text.encode().lower().split()
+        shingles = [b" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
+        hashes = np.array([xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles], np.uint64)
+        return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
+
+    bits, components = np.array(list(map(fingerprint, docs.text)), np.uint64), docs.index.to_numpy(copy=True)
+    for a, b in np.argwhere(np.bitwise_count(bits[:, None] ^ bits) <= 3):
+        components[np.isin(components, components[[a, b]])] = components[[a, b]].min()
+    expected = [[f"{value:016x}", component] for value, component in zip(bits, components)]
+    assert by_id(results[queries.simhash_groups]).to_numpy().tolist() == expected
+
+
+def test_held_out_labels_and_languages_change_no_score(spark, results, tables, tmp_path):
+    for name, column, wrong in (("labels", "quality", lambda label: 1 - label), ("documents", "lang", lambda _: "xx")):
+        rows = tables[name].to_pylist()
+        for row in rows:
+            if zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0:
+                row[column] = wrong(row[column])
+        pq.write_table(pa.Table.from_pylist(rows, tables[name].schema), tmp_path / f"{name}.parquet")
+    for query in (queries.quality_classifier, queries.language_id):
+        assert_same_rows(query(spark, str(tmp_path)), results[query])
+
+
 def test_the_pipeline_tokenises_what_every_filter_keeps(results, docs):
     final = by_id(results[corpus_pipeline.run])
     good = by_id(results[queries.quality_rules]).kept & by_id(results[queries.quality_classifier]).predicted.eq(1)
