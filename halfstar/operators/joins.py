@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.sql import named
 from halfstar.session import concurrently
-from halfstar.sources.scratch import fits_broadcast, is_small, materialise, measured, release
+from halfstar.sources.scratch import fits_broadcast, is_small, materialise, measured, release, sized_for_join
 
 RATING_KEYS = ("movie_id", "user_id")
 SAMPLE_FRACTION = 0.02
@@ -102,7 +102,8 @@ def lookup(
     A small table is broadcast. Otherwise both sides are shuffled, with hot keys salted. Pass `hot`
     to share one estimate between joins, or to take it from an earlier and cheaper DataFrame.
     """
-    if fits_broadcast(table):
+    table, fits = sized_for_join(table)
+    if fits:
         return rows.join(F.broadcast(table), _names(on), how)
     # The planner too goes by the size of the files, and has to be kept from broadcasting on that evidence.
     table, hot = table.hint("merge") if is_small(table) else table, hot or HotKeys(rows, on)

@@ -129,6 +129,10 @@ def _variable_bytes(value: Column, kind: DataType) -> Column:
     return F.coalesce(F.octet_length(value), zero)
 
 
+def _decoded_bytes(df: DataFrame) -> Column:
+    return F.coalesce(F.sum(_variable_bytes(F.struct("*"), df.schema)), F.lit(0))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether `df` is small, and its texts and lists are within the `broadcast_limit` once decoded.
 
@@ -137,8 +141,25 @@ def fits_broadcast(df: DataFrame) -> bool:
     """
     if not (small := is_small(df)) or not _has_variable_size(df.schema):
         return small
-    (size,) = df.agg(F.sum(_variable_bytes(F.struct("*"), df.schema))).first()
-    return (size or 0) <= broadcast_limit(df.sparkSession)
+    # A single task needs no shuffle to finish the sum, and a small table is seldom read by more.
+    [(size,)] = df.coalesce(1).agg(_decoded_bytes(df)).collect()
+    return size <= broadcast_limit(df.sparkSession)
+
+
+def _is_scan(df: DataFrame) -> bool:
+    """Whether `df` only chooses rows and computes columns of one table."""
+    node = df._jdf.queryExecution().analyzed()
+    while node.nodeName() in ("Project", "Filter"):
+        node = node.child()
+    return node.children().isEmpty()
+
+
+def sized_for_join(df: DataFrame) -> tuple[DataFrame, bool]:
+    """`df`, and whether it `fits_broadcast`. If telling that means deriving it, the result is stored and returned."""
+    if not is_small(df) or not _has_variable_size(df.schema) or _is_scan(df):
+        return df, fits_broadcast(df)
+    table = materialise(df.observe(observation := Observation(), _decoded_bytes(df).alias("size")), "join-side")
+    return table, is_small(table) and observation.get["size"] <= broadcast_limit(df.sparkSession)
 
 
 def on_all_cores(df: DataFrame, key: str) -> DataFrame:

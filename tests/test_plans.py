@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from halfstar.operators.joins import lookup
 from halfstar.queries.registry import all_queries
 from tests.made_up import write_tables
 from tests.support import plan_of
@@ -53,5 +54,13 @@ def test_long_shared_titles_are_not_broadcast_though_their_file_is_small(spark,
     assert ("Broadcast" in plan_of(enriched)) == is_broadcast
 
 
+@pytest.mark.parametrize(("title_length", "is_broadcast"), [(10, True), (20_000, False)])
+def test_a_derived_table_is_measured_and_joined_from_one_computation(spark, title_length, is_broadcast):
+    titles = spark.range(2000).selectExpr("id", f"repeat('x', {title_length}) AS title").distinct()
+    joined = lookup(spark.range(0, 10**8, 7), titles, "id")
+    assert "Aggregate" not in plan_of(joined)
+    assert ("Broadcast" in plan_of(joined)) == is_broadcast
+
+
 def test_reading_after_a_large_merge_needs_no_shuffle(spark_at_scale, awkward_data):
     assert "Exchange" not in plan_of(all_queries()["upsert_ratings"](spark_at_scale, awkward_data))
