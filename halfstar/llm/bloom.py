@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORDS_PER_KEY = 4
@@ -30,10 +30,12 @@ class BloomFilter:
             indexes = indexes[found[indexes] >> (hashes[indexes] >> at & 63) & 1 == 1]
         return indexes
 
-    def passes(self, column: Column) -> Column:
-        """Whether each hash of a column without nulls is among the `candidates`."""
 
-        def test(hashes: pa.Array) -> pa.Array:
-            return pa.array(np.bincount(self.candidates(hashes.to_numpy().view(np.uint64)), minlength=len(hashes)) > 0)
+def likely_among(rows: DataFrame, column: str, hashes: DataFrame) -> DataFrame:
+    """Without a shuffle, the rows for which the `xxhash64` of `column` is a `hash` in `hashes`, and a few others."""
+    wanted = BloomFilter(hashes, "hash")
 
-        return F.arrow_udf(test, "BOOLEAN").asNondeterministic()(column)
+    def passes(own: pa.Array) -> pa.Array:
+        return pa.array(np.bincount(wanted.candidates(own.to_numpy().view(np.uint64)), minlength=len(own)) > 0)
+
+    return rows.where(F.arrow_udf(passes, "BOOLEAN").asNondeterministic()(F.xxhash64(column)))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.sql import named
 from halfstar.llm.batches import utf8
-from halfstar.llm.bloom import BloomFilter
+from halfstar.llm.bloom import likely_among
 from halfstar.llm.rows import mark_of, placed_rows
 from halfstar.llm.warc_source import read_warc, write_warc
-from halfstar.operators.joins import HotKeys, lookup
+from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialise, scratch_scope
 
 PAGE_ID_FIELD = "WARC-Page-ID"
@@ -33,13 +33,11 @@ def _record_id(page: str) -> str:
 def _revisit_marks(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """The `key` of each revisit, with its response's page as the `mark`. Only digests and urls are shuffled."""
     large_enough = rows.where(F.length("payload") >= min_revisit_bytes)
-    digests = materialise(large_enough.selectExpr("key", "page", "unhex(content) AS content"), "payload-digests")
-    copies = digests.groupBy("content").agg(*named(mark="max(page)", n="count(*)"))
-    shared = materialise(copies.where("n > 1").drop("n"), "shared-payloads")
-    # Most pages are unique, and the filter keeps nearly all of these out of the join.
-    likely = BloomFilter(shared.select(F.xxhash64("content").alias("hash")), "hash").passes(F.xxhash64("content"))
-    revisits = lookup(digests.where(likely), shared, "content", "inner", HotKeys(digests, "content"))
-    return revisits.where("NOT mark <=> page").select("key", "mark")
+    digests = materialise(large_enough.selectExpr("key", "page", "unhex(left(content, 40)) AS content"), "digests")
+    hashes = digests.groupBy(F.xxhash64("content").alias("hash")).count().where("count > 1")
+    copies = materialise(likely_among(digests, "content", materialise(hashes, "repeated-hashes")), "copies")
+    shared = materialise(copies.groupBy("content").agg(*named(mark="max(page)")), "shared-payloads")
+    return lookup(copies, shared, "content", "inner").where("NOT mark <=> page").select("key", "mark")
 
 
 def page_records(pages: DataFrame, min_revisit_bytes: int = 0, captured_at: datetime | None = None) -> DataFrame:
@@ -91,12 +89,13 @@ def page_inventory(spark: SparkSession, path: str) -> DataFrame:
     """
     page = f"try_cast(headers['{PAGE_ID_FIELD.lower()}'] AS BIGINT) AS page_id", "target_uri AS url", "record_type"
     responses = read_warc(spark, path, "record_type = 'response'")
-    measures = "record_id", "bigint(length(payload)) AS payload_bytes", "sha1(payload) AS sha1"
+    measures = "unhex(md5(record_id)) AS record", "bigint(length(payload)) AS size", "unhex(sha1(payload)) AS sha1"
     responses = materialise(responses.selectExpr(*page, *measures), "responses")
     revisits = read_warc(spark, path, "record_type = 'revisit'", payloads=False)
-    revisits = materialise(revisits.selectExpr(*page, "refers_to AS record_id"), "revisits")
-    originals = responses.selectExpr("record_id", "payload_bytes", "sha1", "page_id AS refers_to").distinct()
-    records = responses.unionByName(lookup(revisits, originals, "record_id"), allowMissingColumns=True)
-    return records.selectExpr(
-        "page_id", "payload_bytes", f"{_base32('sha1')} AS payload_digest", "record_type", "refers_to", "url"
-    )
+    revisits = materialise(revisits.selectExpr(*page, "unhex(md5(refers_to)) AS record"), "revisits")
+    originals = likely_among(responses, "record", revisits.select(F.xxhash64("record").alias("hash")))
+    originals = originals.groupBy("record").agg(*named(of="max(struct(page_id AS refers_to, size, sha1))"))
+    resolved = lookup(revisits, originals.select("record", "of.*"), "record")
+    digest = f"{_base32('hex(sha1)')} AS payload_digest"
+    records = responses.unionByName(resolved, allowMissingColumns=True)
+    return records.selectExpr("page_id", "size AS payload_bytes", digest, "record_type", "refers_to", "url")
