@@ -32,20 +32,19 @@ from halfstar.sources.scratch import materialise, materialise_observing, release
 
 FILE_BYTES = 128 << 20
 FRAME_BYTES = 1 << 20
-# Ids are below this, which bounds the table of counts and the code.
 ID_LIMIT = 1 << 24
 
 _MAGIC, _SEAL_BYTES = b"HTOK", 8
 _FRAME = "shard BIGINT, file STRING, offset BIGINT, size BIGINT, n_tokens BIGINT, first_id BIGINT, last_id BIGINT"
 
 
-def _global_code(sequences: DataFrame, max_bits: int) -> HuffmanCode:
+def _global_code(sequences: DataFrame, max_bits: int, id_limit: int) -> HuffmanCode:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(0, np.int64)
         for chunk in (chunk for batch in batches for chunk in chunks(batch["ids"])):
             ids, _ = unpack(chunk, "<u4")
-            if ids.max(initial=0) >= ID_LIMIT:
-                raise ValueError(f"Token ids must be below {ID_LIMIT}.")
+            if ids.max(initial=0) >= id_limit:
+                raise ValueError(f"Token ids must be below id_limit, which is {id_limit}.")
             counts = np.bincount(ids, minlength=len(totals))
             counts[: len(totals)] += totals
             totals = counts
@@ -147,12 +146,16 @@ def write_token_files(
     file_bytes: int = FILE_BYTES,
     id_column: str = "doc_id",
     ids_column: str = "ids",
+    id_limit: int = ID_LIMIT,
 ) -> None:
     """Store token ids, given as little-endian 32-bit integers in a binary column, in the new folder `path`.
 
     One code is built from the counts of all documents. Null ids come first, equal ids are ordered by
     their content, and repeated rows are all stored. A null sequence is stored as an empty one, and
     one of any length is stored whole. Other columns are ignored. No rows give a valid, empty folder.
+
+    Every task holds tables with an entry per possible id. An id of `id_limit` or more, which usually means
+    that the column isn't token ids, therefore fails the job before anything is written.
     """
     spark, folder = sequences.sparkSession, qualified(sequences.sparkSession, path)
     file_system, location = locate(spark, folder)
@@ -162,7 +165,7 @@ def write_token_files(
     with scratch_scope():
         options = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.enable.dictionary": False}
         plain = materialise(sequences.select(*columns), "token-ids", options)
-        code = _global_code(plain, max_bits)
+        code = _global_code(plain, max_bits, id_limit)
         coded, seen = materialise_observing(_encode(plain, code), "coded-ids", n_bytes="sum(length(data))")
         release(plain)
         n_files = _tasks_for(spark, seen["n_bytes"] or 0, file_bytes)

@@ -92,3 +92,11 @@ def test_stray_files_are_ignored_damage_is_noticed_and_nothing_is_overwritten(sp
     file.write_bytes(file.read_bytes()[:-1])
     with pytest.raises(PythonException, match="damaged"):
         read_token_files(spark, folder).collect()
+
+
+def test_ids_are_refused_only_from_the_given_limit_on(spark, tmp_path):
+    table = spark.range(1).selectExpr("id AS doc_id", "X'00000001' AS ids")
+    with pytest.raises(PythonException, match="id_limit"):
+        write_token_files(table, f"{tmp_path}/tokens")
+    write_token_files(table, f"{tmp_path}/tokens", id_limit=(1 << 24) + 1)
+    assert read_token_files(spark, f"{tmp_path}/tokens").first().ids == (1 << 24).to_bytes(4, "little")
