@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.operators.catalogue import with_titles
 from halfstar.operators.joins import HotKeys, lookup
 from halfstar.operators.parsing import accepted, latest_entries, parse_movie_lines, parse_rating_lines, quarantined
-from halfstar.sources.archives import EXPORT_MEMBERS, Members, member_lines, read_archives, store_pieces, unpack
+from halfstar.sources.archives import EXPORT_MEMBERS, Members, member_lines, read_archives, store_pieces
 from halfstar.sources.scratch import measured, scratch_scope
 from halfstar.sources.sinks import write_all, write_results
 from halfstar.sources.tables import RATING_COLUMNS, RATING_SCHEMA
@@ -78,7 +78,7 @@ class ArchiveContents:
 
 def open_archives(archives: DataFrame, members: Members = EXPORT_MEMBERS) -> ArchiveContents:
     """Unpack archives once and parse both members. An unusable archive is quarantined without a line."""
-    pieces = store_pieces(unpack(archives, members))
+    pieces = store_pieces(archives, members)
     rating_lines = parse_rating_lines(member_lines(pieces, members.ratings))
     movie_lines = parse_movie_lines(member_lines(pieces, members.movies))
     unusable = pieces.where("status != 'ok'").selectExpr("archive_id", "file_name", "status AS reason")

@@ -18,10 +18,12 @@ from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from halfstar.operators.joins import lookup
 from halfstar.sources.folders import qualified, task_storage
 from halfstar.sources.scratch import materialise
 from halfstar.sources.tables import small_table
@@ -51,6 +53,8 @@ LISTING_COLUMNS = (
     "modificationTime AS arrived_at",
     "length AS size",
 )
+# The `first_line` of a row which tells that the pieces before it are damaged.
+_WITHDRAWAL = 0
 _PIECE_SCHEMA = "archive_id BIGINT, file_name STRING, status STRING, member STRING, first_line BIGINT, text STRING"
 _PIECE_TYPES = pa.schema(
     {
@@ -110,14 +114,23 @@ def _texts(archive: ZipFile, members: Sequence[str], piece_bytes: int) -> Iterat
             first_line += piece.count(b"\n") + 1
 
 
-def _archive_pieces(file: BinaryIO, members: Sequence[str], piece_bytes: int) -> Iterable[dict]:
-    """A checksum is known only at the end of a member. Text too long to be held until then is inflated twice."""
+def _texts_until_damage(archive: ZipFile, members: Sequence[str], piece_bytes: int) -> Iterator[dict]:
+    try:
+        yield from _texts(archive, members, piece_bytes)
+    except _ZIP_ERRORS:
+        yield {"status": "damaged_member", "first_line": _WITHDRAWAL}
+
+
+def _archive_pieces(file: BinaryIO, members: Sequence[str], piece_bytes: int, may_withdraw: bool) -> Iterable[dict]:
+    """A checksum is known only at the end of a member, and some texts are too long to be held until then."""
     status, archive = _open(file, members)
     if archive and sum(archive.getinfo(member).file_size for member in members) <= BATCH_CHARACTERS:
         try:
             return list(_texts(archive, members, piece_bytes))
         except _ZIP_ERRORS:
             status = "damaged_member"
+    elif archive and may_withdraw:
+        return _texts_until_damage(archive, members, piece_bytes)
     elif archive:
         status, _ = _inspect(file, members)
     return _texts(archive, members, piece_bytes) if status == "ok" else [{"status": status}]
@@ -165,17 +178,20 @@ def read_archives(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
     return listing.selectExpr(*LISTING_COLUMNS).repartition(n_tasks)
 
 
-def unpack(archives: DataFrame, members: Sequence[str], piece_bytes: int = PIECE_BYTES) -> DataFrame:
+def unpack(
+    archives: DataFrame, members: Sequence[str], piece_bytes: int = PIECE_BYTES, may_withdraw: bool = False
+) -> DataFrame:
     """The text of `members` in pieces: `archive_id, file_name, status, member, first_line, text`.
 
-    An archive that doesn't hold all of them intact gives one row instead, whose `status` says why.
+    An archive that doesn't hold all of them intact gives one row instead, whose `status` says why. To
+    know that in time, long members are inflated twice, unless that row `may_withdraw` pieces that went before.
     """
     members = list(members)
 
     def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for origin, file in _files(batches):
-            for piece in _archive_pieces(file or io.BytesIO(), members, piece_bytes):
+            for piece in _archive_pieces(file or io.BytesIO(), members, piece_bytes, may_withdraw):
                 rows.append(origin | piece)
                 size += len(piece.get("text") or piece["status"])
                 if size >= BATCH_CHARACTERS:
@@ -186,14 +202,20 @@ def unpack(archives: DataFrame, members: Sequence[str], piece_bytes: int = PIECE
     return _contents(archives).mapInArrow(unpack_batches, _PIECE_SCHEMA)
 
 
-def store_pieces(pieces: DataFrame) -> DataFrame:
-    """Keep unpacked text for several passes, in row groups so small that many tasks share one large archive."""
+def store_pieces(archives: DataFrame, members: Sequence[str]) -> DataFrame:
+    """What `unpack` gives, inflated once and kept in row groups so small that many tasks share one large archive."""
     options = {
         "parquet.block.size": ROW_GROUP_BYTES,
         "parquet.page.size.row.check.min": 1,
         "parquet.page.size.row.check.max": 8,
     }
-    return materialise(pieces, "unpacked", options)
+    withdraws, observation = F.col("first_line") == _WITHDRAWAL, Observation()
+    pieces = unpack(archives, members, may_withdraw=True).observe(observation, F.count_if(withdraws).alias("n"))
+    pieces = materialise(pieces, "unpacked", options)
+    if not observation.get["n"]:
+        return pieces
+    damaged = materialise(pieces.where(withdraws).withColumn("first_line", F.lit(None).cast("long")), "withdrawn")
+    return lookup(pieces, damaged.select("archive_id"), "archive_id", "left_anti").unionByName(damaged)
 
 
 def member_lines(pieces: DataFrame, member: str) -> DataFrame:

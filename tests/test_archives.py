@@ -14,6 +14,7 @@ from halfstar.sources.archives import (
     read_archives,
     read_member,
     scan_zip_member,
+    store_pieces,
     unpack,
 )
 from halfstar.sources.tables import SCHEMAS, small_table
@@ -137,6 +138,14 @@ def test_members_too_long_to_hold_give_the_same_result(spark, monkeypatch):
     assert rows(unpack(archives(spark), [RATINGS_MEMBER, MOVIES_MEMBER])) == held
 
 
+def test_text_of_a_long_archive_is_withdrawn_when_a_later_checksum_fails(either_spark, monkeypatch):
+    damaged_late = export_zip("5::7::1::50\n", "7::Old::Noir", zipfile.ZIP_STORED).replace(b"Old", b"New")
+    table, members = archives(either_spark, [*ARCHIVES, damaged_late]), [RATINGS_MEMBER, MOVIES_MEMBER]
+    held = rows(unpack(table, members))
+    monkeypatch.setattr("halfstar.sources.archives.BATCH_CHARACTERS", 3)
+    assert rows(store_pieces(table, members)) == held
+
+
 @pytest.mark.parametrize("query", [loading.ingest_archives, streams.stream_ingest_archives])
 @pytest.mark.parametrize(("session", "data"), [("spark", "medium_data"), ("spark_at_scale", "awkward_data")])
 def test_ingest_matches_unzipping_in_memory(query, session, data, request):
