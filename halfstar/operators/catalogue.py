@@ -16,6 +16,9 @@ from halfstar.operators.ranking import top_k
 from halfstar.sources.scratch import measured
 from halfstar.sources.tables import RATING_COLUMNS
 
+# The least rating that counts as liking a movie.
+LIKED_FROM = 4.0
+
 
 def rated(ratings: DataFrame) -> DataFrame:
     """The rows that have a rating."""

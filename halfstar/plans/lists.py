@@ -10,13 +10,12 @@ from halfstar.models.factors import fit_factor_model
 from halfstar.models.fitting import fit_movie_user_model
 from halfstar.models.personal import recommend_by_taste
 from halfstar.models.recommend import recommend_unseen
-from halfstar.operators.catalogue import rated
+from halfstar.operators.catalogue import LIKED_FROM, rated
 from halfstar.operators.joins import lookup
 from halfstar.session import concurrently
 from halfstar.sources.scratch import materialise, scratch_scope
 from halfstar.sources.sinks import write_results
 
-LIKED_FROM = 4.0
 _PAIR = ["user_id", "movie_id"]
 
 
