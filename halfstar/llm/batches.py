@@ -1,17 +1,19 @@
 """Running NumPy code over a text column, a bounded number of bytes at a time."""
 
-from collections.abc import Callable
-from itertools import pairwise
+from collections.abc import Callable, Iterable
+from itertools import batched, pairwise
 from typing import Any, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 CHUNK_BYTES = 1 << 20
 ROW_OVERHEAD_BYTES = 64
+ROWS_AT_ONCE = 1 << 13
 
 
 def utf8(text: Column | str) -> Column:
@@ -92,6 +94,17 @@ def map_texts(
     return F.arrow_udf(apply, result_type).asNondeterministic()(utf8(text))
 
 
+def map_rows(rows: DataFrame, function: Callable[[Iterable[tuple]], Iterable[tuple]], schema: pa.Schema) -> DataFrame:
+    """Stream each partition, in its order, through a function from tuples to tuples."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for results in batched(function(given), ROWS_AT_ONCE):
+            yield pa.record_batch(list(zip(*results)), schema=schema)
+
+    return rows.mapInArrow(apply, from_arrow_schema(schema))
+
+
 def per_worker[T](spark: SparkSession, data: Any, build: Callable[[Any], T]) -> Callable[[], T]:
     """Broadcast plain `data` of bounded size. The function returned gives `build(data)`, made once per worker."""
     shared = spark.sparkContext.broadcast({"data": data})

@@ -1,40 +1,36 @@
 """The trie of conversations that begin alike, with what sharing each beginning would save.
 
-A node is named by a hash chained over its turns, so texts are never shuffled. Totals rise through the
-trie by time-forward processing (Chiang et al., 1995): Spark sorts the nodes deepest first, and each
-node sends its totals ahead through a priority queue, to the moment at which its parent comes up. The
-number of jobs thus doesn't depend on the depth, and no node's children are ever held together.
+Totals rise through the trie by time-forward processing (Chiang et al., 1995): Spark sorts the nodes
+deepest first, and each node sends its totals ahead through a priority queue, to the moment at which its
+parent comes up. The number of jobs thus doesn't depend on the depth, and no node's children are ever
+held together.
 
 The few nodes that too many conversations pass through form the crown. Each subtree that hangs from it
 is a shard, swept by one task. A last sweep over the crown starts from the summed totals of the shards.
+A shard also ends where a band of a very long conversation does, and starts there from what lies below.
 """
 
 import hashlib
-import math
-from collections.abc import Callable, Iterable, Iterator
-from itertools import batched, groupby
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.functions.sql import named
-from halfstar.llm.batches import utf8
+from halfstar.llm.batches import map_rows
+from halfstar.llm.conversation_paths import BAND_TURNS, ROOT, conversation_paths
 from halfstar.llm.spilling_queue import SpillingQueue
 from halfstar.operators.joins import CountedHotKeys, lookup
 from halfstar.sources.folders import qualified
-from halfstar.sources.scratch import materialise, materialise_observing, shared_folder
+from halfstar.sources.scratch import materialise, materialise_result, shared_folder
 
-NODE_BYTES = 16
-ROOT = bytes(NODE_BYTES)
 QUEUE_ITEMS = 1 << 18
-ROWS_AT_ONCE = 1 << 13
 
 _LINKS = {"node": pa.binary(), "parent": pa.binary()}
-_PATHS = pa.schema(_LINKS | dict.fromkeys(["depth", "conv_id", "n_bytes"], pa.int64()) | {"is_last": pa.bool_()})
 _FIGURES = ["depth", "conv_id", "n_convs", "n_children", "n_leaves", "saved_bytes"]
 _NODES = pa.schema(_LINKS | dict.fromkeys([*_FIGURES, "parent_conv_id"], pa.int64()))
 
@@ -59,21 +55,10 @@ class PrefixTrie(NamedTuple):
         ranges = self.endings.groupBy("node", F.shiftright("conv_id", 16).alias("range"))
         listed = ranges.agg(*named(ids="array_join(CAST(sort_array(collect_list(conv_id)) AS ARRAY<STRING>), ',')"))
         in_order = listed.repartition("node").sortWithinPartitions("node", "range").select("node", "ids")
-        digests = _map_rows(in_order, _digest_ids, pa.schema({"node": pa.binary(), "ends_sha256": pa.string()}))
+        digests = map_rows(in_order, _digest_ids, pa.schema({"node": pa.binary(), "ends_sha256": pa.string()}))
         return self.nodes.join(digests.hint("merge"), "node", "left").fillna(hashlib.sha256().hexdigest())
 
 
-def _map_rows(rows: DataFrame, function: Callable[[Iterable[tuple]], Iterator[tuple]], schema: pa.Schema) -> DataFrame:
-    """Stream each partition, in its order, through a function from tuples to tuples."""
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        given = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for results in batched(function(given), ROWS_AT_ONCE):
-            yield pa.record_batch(list(zip(*results)), schema=schema)
-
-    return rows.mapInArrow(apply, from_arrow_schema(schema))
-
-
 def _digest_ids(ranges: Iterable[tuple[bytes, str]]) -> Iterator[tuple[bytes, str]]:
     for node, own in groupby(ranges, itemgetter(0)):
         digest = hashlib.sha256(next(own)[1].encode())
@@ -82,35 +67,28 @@ def _digest_ids(ranges: Iterable[tuple[bytes, str]]) -> Iterator[tuple[bytes, st
         yield node, digest.hexdigest()
 
 
-def _walk(steps: Iterable[tuple[int, bytes | None, int]]) -> Iterator[tuple]:
-    """The `_PATHS` rows of conversations, from the root on. A step without content only names a conversation."""
-    for conv_id, own in groupby(steps, itemgetter(0)):
-        node, parent, depth, n_bytes = ROOT, None, 0, 0
-        for _, content, size in own:
-            if content is not None:
-                yield node, parent, depth, conv_id, n_bytes, False
-                node, parent = hashlib.sha256(node + content).digest()[:NODE_BYTES], node
-                depth, n_bytes = depth + 1, size
-        yield node, parent, depth, conv_id, n_bytes, True
+def _merged(paths: DataFrame, *keys: str) -> DataFrame:
+    """One row per node, with the figures that don't depend on its subtree."""
+    own = named(conv_id="min(conv_id)", n_convs="count(*)", saved_bytes="sum(n_bytes) - max(n_bytes)")
+    return paths.groupBy(*keys, "node", "parent", "depth", "band").agg(*own, *named(is_leaf="every(is_last)"))
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """A row for every node that each conversation passes through."""
-    role, text = utf8("role"), utf8("text")
-    content = F.unhex(F.sha2(F.concat(utf8(F.length(role)), F.lit(b":"), role, text), 256)).substr(1, NODE_BYTES)
-    conv_id = F.col("conv_id").cast("long")
-    steps = turns.select(conv_id, "turn", content.alias("content"), F.length(text).alias("size"))
-    if conversations is not None:
-        steps = steps.unionByName(conversations.select(conv_id).distinct(), allowMissingColumns=True)
-    steps = steps.where("conv_id IS NOT NULL").repartition("conv_id").sortWithinPartitions("conv_id", "turn", "content")
-    return _map_rows(steps.drop("turn"), _walk, _PATHS)
+def _in_later_bands(nodes: DataFrame, paths: DataFrame, band_turns: int) -> DataFrame:
+    """What lies below each node that closes a band. A node is counted along the path of its smallest member."""
+    opens_band = f"depth = band * {band_turns} + 1"
+    sums = named(n_children=f"count_if({opens_band})", n_leaves="count_if(is_leaf)", saved_below="sum(saved_bytes)")
+    owned = nodes.where("band > 0").groupBy("conv_id", "band").agg(*sums)
+    closing = paths.where(f"band > 0 AND {opens_band}").selectExpr("conv_id", "band", "parent AS node")
+    onwards = Window.partitionBy("conv_id").orderBy(F.desc("band"))
+    below = {name: F.sum(name).over(onwards) for name in ("n_leaves", "saved_below")}
+    by_path = closing.join(owned, ["conv_id", "band"], "left").withColumns(below)
+    return by_path.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("n_children", *below)))
 
 
-def _merged(paths: DataFrame, *keys: str) -> DataFrame:
-    """One row per node, with the figures that don't depend on its subtree."""
-    return paths.groupBy(*keys, "node", "parent", "depth").agg(
-        *named(conv_id="min(conv_id)", n_convs="count(*)", saved_bytes="sum(n_bytes) - max(n_bytes)")
-    )
+def _starting_from(nodes: DataFrame, below: DataFrame) -> DataFrame:
+    """Give the nodes the `n_children`, `n_leaves` and `saved_below` of subtrees that another sweep has."""
+    started = lookup(nodes, materialise(below, "subtree-totals"), "node").fillna(0)
+    return started.withColumn("saved_bytes", F.col("saved_bytes") + F.col("saved_below"))
 
 
 def _pass_totals(nodes: Iterable[tuple], queue: SpillingQueue) -> Iterator[tuple]:
@@ -135,48 +113,54 @@ def _sweep(nodes: DataFrame, is_top: str, queue_items: int) -> DataFrame:
             yield from _pass_totals(rows, queue)
 
     in_order = nodes.sortWithinPartitions(F.desc("depth"), "node")
-    return _map_rows(in_order.selectExpr(f"{is_top} AS is_top", *_LINKS, *_FIGURES), sweep, _NODES)
+    return map_rows(in_order.selectExpr(f"{is_top} AS is_top", *_LINKS, *_FIGURES), sweep, _NODES)
 
 
 def build_prefix_trie(
     turns: DataFrame,
     conversations: DataFrame | None = None,
-    shard_conversations: int | None = None,
+    shard_turns: int | None = None,
     queue_items: int = QUEUE_ITEMS,
+    band_turns: int = BAND_TURNS,
 ) -> PrefixTrie:
     """The trie of rows of `conv_id`, `turn`, `role` and `text`: a node for each distinct sequence of first turns.
 
     The root has depth 0 and no text. It also counts any `conv_id` of `conversations` that has no turns.
-    No shard has more than `shard_conversations`, by default half a shuffle partition's share, and a
-    queue keeps `queue_items` in memory and the rest in the shared folder. Neither changes the result.
+    A shard has at most `shard_turns` turns, by default half a shuffle partition's share, of which at most
+    `band_turns` are from one conversation. A queue keeps `queue_items` in memory and the rest in the
+    shared folder. These three change no figure.
 
     A null role or text is empty, and texts of any length are compared whole, by SHA-256. Null turns come
     first, tied ones in the order of their hashes, and a repeated row is a further turn. Rows without a
     `conv_id` belong to no conversation and are left out. Other columns are ignored, and no rows give no
     nodes, not even a root.
     """
-    paths, seen = materialise_observing(_paths(turns, conversations), "paths", n_convs="count_if(is_last)")
+    paths = materialise_result(lambda: conversation_paths(turns, conversations, band_turns), "paths")
+    [(n_rows, last_band)] = paths.selectExpr("count(*)", "max(band)").collect()
     n_partitions = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    limit = shard_conversations or math.ceil(seen["n_convs"] / (2 * n_partitions))
-    crowded = (F.col("count") > limit) | (F.col("node") == ROOT)
-    crown = materialise(paths.groupBy("node").count().where(crowded), "crown")
+    is_crowded = F.col("weight") > (shard_turns or max(n_rows // (2 * n_partitions), band_turns))
+    loads = paths.groupBy("node").agg(*named(count="count(*)", weight="sum(weight)"))
+    crown = materialise(loads.where(is_crowded | (F.col("node") == ROOT)).drop("weight"), "crown")
     marked = lookup(paths, crown, "node", hot=CountedHotKeys(crown, "node"))
 
-    shard = F.first("node").over(Window.partitionBy("conv_id").orderBy("depth"))
-    below = _merged(marked.where("count IS NULL").withColumn("shard", shard).repartition("shard"), "shard")
-    below = _sweep(below.selectExpr("*", "0 AS n_children", "0 AS n_leaves"), "node = shard", queue_items)
-    below = materialise(below, "shards")
+    shard = F.first("node").over(Window.partitionBy("conv_id", "band").orderBy("depth"))
+    shards = _merged(marked.where("count IS NULL").withColumn("shard", shard).repartition("shard"), "shard")
+    if last_band:
+        shards = materialise(shards, "shard-nodes")
+        shards = _starting_from(shards, _in_later_bands(shards, paths, band_turns)).repartition("shard")
+    else:
+        shards = shards.selectExpr("*", "0 AS n_children", "0 AS n_leaves")
+    swept = materialise(_sweep(shards, "node = shard", queue_items), "shards")
+
+    tops = swept.where("parent_conv_id IS NULL").drop("parent_conv_id")
+    totals = named(n_children="count(*)", n_leaves="sum(n_leaves)", saved_below="sum(saved_bytes)")
     above = materialise(_merged(marked.where("count IS NOT NULL")), "crown-nodes")
-
-    tops = below.where("parent_conv_id IS NULL").drop("parent_conv_id")
-    from_shards = tops.groupBy(F.col("parent").alias("node")).agg(
-        *named(n_children="count(*)", n_leaves="sum(n_leaves)", saved_below="sum(saved_bytes)")
-    )
-    started = above.join(from_shards, "node", "left").fillna(0).repartition(1)
-    started = started.withColumn("saved_bytes", F.col("saved_bytes") + F.col("saved_below"))
+    started = _starting_from(above, tops.groupBy(F.col("parent").alias("node")).agg(*totals))
+    closings = swept.where(f"depth % {band_turns} = 0").select("node", "conv_id")
+    parents = above.select("node", "conv_id").union(closings) if last_band else above.select("node", "conv_id")
     nodes = (
-        _sweep(started, "depth = 0", queue_items)
-        .unionByName(lookup(tops, above.selectExpr("node AS parent", "conv_id AS parent_conv_id"), "parent"))
-        .unionByName(below.where("parent_conv_id IS NOT NULL"))
+        _sweep(started.repartition(1), "depth = 0", queue_items)
+        .unionByName(lookup(tops, parents.toDF("parent", "parent_conv_id"), "parent"))
+        .unionByName(swept.where("parent_conv_id IS NOT NULL"))
     )
     return PrefixTrie(nodes, paths.where("is_last").select("conv_id", "node"))

@@ -60,13 +60,18 @@ def awkward_conversations():
 
 
 @pytest.mark.parametrize(
-    ("session", "shard_conversations", "queue_items"),
-    [("spark", None, 1 << 18), ("spark_at_scale", 5, 3), ("spark", 1, 2), ("spark", 10_000, 7)],
+    ("session", "settings"),
+    [
+        ("spark", {}),
+        ("spark", {"shard_turns": 1, "queue_items": 2}),
+        ("spark", {"shard_turns": 400, "queue_items": 7, "band_turns": 50}),
+        ("spark_at_scale", {"shard_turns": 12, "queue_items": 3, "band_turns": 2}),
+    ],
 )
-def test_any_sharding_and_queue_size_give_the_whole_trie(request, session, shard_conversations, queue_items):
+def test_any_shards_queues_and_bands_give_the_whole_trie(request, session, settings):
     spark, conversations = request.getfixturevalue(session), awkward_conversations()
     ids = small_table(spark, [(conv_id,) for conv_id in conversations], "conv_id BIGINT")
-    trie = build_prefix_trie(turns_of(spark, conversations), ids, shard_conversations, queue_items)
+    trie = build_prefix_trie(turns_of(spark, conversations), ids, **settings)
     assert nodes_of(trie) == trie_by_hand(conversations)
 
 
