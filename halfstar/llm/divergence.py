@@ -8,16 +8,18 @@ Only the terms that a source uses have rows. What the others add follows from it
 sources meet in tiles of bounded size, so neither a large source nor a large language fills a task.
 """
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import named
-from halfstar.llm.batches import chunks, sums_between, utf8
+from halfstar.llm.batches import groups_of, sums_between, utf8
 from halfstar.llm.pointer_sort import sort_words
 from halfstar.llm.words import Words
 from halfstar.operators.joins import lookup
@@ -30,6 +32,7 @@ SHARD_BYTES = 1 << 21
 TERMS_PER_TILE = 1 << 14
 SOURCES_PER_BLOCK = 32
 
+_SEPARATOR = re.compile(b"[%s]" % re.escape(NOT_LETTERS))
 _COUNTS = "lang STRING, term BINARY, source STRING, n BIGINT, n_docs BIGINT"
 _TILE = ["lang", "stripe", "low", "high"]
 
@@ -60,16 +63,37 @@ def _count_shard(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, pa.Ar
     return owners[firsts], terms, np.diff(bounds), sums_between(opens_term | _changes(owners), bounds)
 
 
-def _count_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        docs, done = batch.sort_by([("lang", "ascending"), ("source", "ascending")]), 0
-        langs, sources = (docs[name].dictionary_encode().indices.to_numpy() for name in ("lang", "source"))
-        groups = np.cumsum(_changes(langs) | _changes(sources))
-        for texts in chunks(docs["text"], SHARD_BYTES):
-            owners, terms, n, n_docs = _count_shard(texts, groups[done : done + len(texts)])
-            lang, source = (docs[name].take(owners + done) for name in ("lang", "source"))
-            yield pa.record_batch({"lang": lang, "term": terms, "source": source, "n": n, "n_docs": n_docs})
-            done += len(texts)
+def _count_long_text(text: pa.Buffer) -> pa.Table:
+    """Each `term` of a text that fills several shards, with its count `n`. Shards end between two words."""
+    totals, start = [], 0
+    while start < len(text):
+        end = found.start() if (found := _SEPARATOR.search(text, start + SHARD_BYTES)) else len(text)
+        _, terms, n, _ = _count_shard(pa.array([text[start:end].to_pybytes()]), np.zeros(1, np.int64))
+        so_far = pa.concat_tables([*totals, pa.table({"term": terms, "n": n})])
+        totals, start = [so_far.group_by("term", False).aggregate([("n", "sum")]).rename_columns(["term", "n"])], end
+    return totals[0]
+
+
+def _count_batch(docs: pa.RecordBatch) -> Iterator[tuple]:
+    """What `_count_shard` gives, for shards in which the documents of a language and source lie together."""
+    sizes = pc.binary_length(docs["text"]).to_numpy()
+    for index in np.flatnonzero(sizes > SHARD_BYTES):
+        terms, n = _count_long_text(docs["text"][index].as_buffer()).columns
+        yield np.full(len(n), index), terms, n, np.ones(len(n), np.int64)
+    langs, sources = (docs[name].dictionary_encode().indices.to_numpy() for name in ("lang", "source"))
+    groups = langs.astype(np.int64) << 32 | sources
+    order = np.argsort(groups, kind="stable")
+    order = order[sizes[order] <= SHARD_BYTES]
+    for shard in (order[part] for part in groups_of(sizes[order], SHARD_BYTES)):
+        owners, *counts = _count_shard(docs["text"].take(shard), groups[shard])
+        yield shard[owners], *counts
+
+
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for docs in batches:
+        for owners, terms, n, n_docs in _count_batch(docs):
+            lang, source = (docs[name].take(owners) for name in ("lang", "source"))
+            yield from pa.table({"lang": lang, "term": terms, "source": source, "n": n, "n_docs": n_docs}).to_batches()
 
 
 def term_counts(
@@ -81,7 +105,7 @@ def term_counts(
     """
     lang, source = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in (language_column, source_column))
     rows = docs.select(lang.alias("lang"), source.alias("source"), utf8(text_column).alias("text"))
-    partial = rows.mapInArrow(_count_shards, _COUNTS)
+    partial = rows.mapInArrow(_count_batches, _COUNTS)
     return partial.groupBy("lang", "term", "source").agg(*named(n="sum(n)", n_docs="sum(n_docs)"))
 
 

@@ -55,3 +55,25 @@ SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')
        len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
        len(words) < 20 OR 100 * coalesce(n, 0) > 30 * len(words) AS base_failed
 FROM docs LEFT JOIN repeats USING (doc_id)"""
+
+SOURCE_DIVERGENCE = rf"""
+WITH docs AS (SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+                     regexp_extract_all({_LOWER}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms FROM documents),
+uses AS (SELECT doc_id, lang, source, unnest(terms) AS term FROM docs),
+vocabulary AS (SELECT lang, term, 1 + 1000000000 * (count(*) + 1) // sum(count(*) + 1) OVER (PARTITION BY lang) AS q
+               FROM uses GROUP BY lang, term HAVING count(DISTINCT doc_id) >= 3),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+shares AS (SELECT lang, source, term, q, count(doc_id) AS n,
+                  1 + 1000000000 * (n + 1) // sum(n + 1) OVER (PARTITION BY lang, source) AS p
+           FROM sources JOIN vocabulary USING (lang) LEFT JOIN uses USING (lang, source, term)
+           GROUP BY lang, source, term, q),
+sums AS (SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+         FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL),
+parts AS (SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+          FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+               LEFT JOIN sums USING (lang, source, item)
+          WHERE source != item
+          UNION ALL SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 200"""

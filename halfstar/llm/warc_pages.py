@@ -74,7 +74,7 @@ def write_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0, capture
     url, is a response. The others are revisits, which refer to it and hold no payload. Null html is
     empty, a null url is `about:blank`, and a null id is the smallest. A repeated row gives the same
     record again. Pages of any length are stored whole, other columns are ignored, and no rows give an
-    empty folder.
+    empty folder. Pages that don't come straight from Parquet files are stored first.
     """
     with scratch_scope():
         write_warc(page_records(pages, min_revisit_bytes, captured_at), path)

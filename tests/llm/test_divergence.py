@@ -81,6 +81,18 @@ def test_equal_runs_give_counts_and_document_frequencies(spark):
     )
 
 
+def test_a_text_that_fills_several_shards_is_still_one_document(monkeypatch):
+    monkeypatch.setattr(divergence, "SHARD_BYTES", 50)
+    texts = [prose(1, 400, "de"), "é" * 99, " " * 200, f"{'x' * 70} y {'x' * 70}", "short y", ""]
+    docs = pa.record_batch({"lang": ["de"] * 6, "source": ["a"] * 6, "text": [text.encode() for text in texts]})
+    counts, in_docs = Counter(), Counter()
+    for row in pa.Table.from_batches(divergence._count_batches([docs[:2], docs[2:]])).to_pylist():
+        counts[row["term"]] += row["n"]
+        in_docs[row["term"]] += row["n_docs"]
+    assert counts == Counter(term for text in texts for term in terms_of(text))
+    assert in_docs == Counter(term for text in texts for term in set(terms_of(text)))
+
+
 def test_awkward_documents_in_many_tiles_give_the_exact_audit(either_spark, monkeypatch):
     monkeypatch.setattr(divergence, "TERMS_PER_TILE", 100)
     monkeypatch.setattr(divergence, "SOURCES_PER_BLOCK", 3)

@@ -60,8 +60,9 @@ def docs(tables):
         (queries.decontamination, queries_sql.CONTAMINATION),
         (queries.license_scan, queries_sql.BASE_LICENSE_PLACES),
         (queries.quality_rules, queries_sql.BASE_QUALITY_COUNTS),
+        (queries.source_divergence, queries_sql.SOURCE_DIVERGENCE),
     ],
-    ids=["contamination", "licenses", "quality"],
+    ids=["contamination", "licenses", "quality", "divergence"],
 )
 def test_query_matches_its_definition(query, sql, results, tables):
     with duckdb.connect() as connection:
