@@ -126,9 +126,9 @@ def build_prefix_trie(
     """The trie of rows of `conv_id`, `turn`, `role` and `text`: a node for each distinct sequence of first turns.
 
     The root has depth 0 and no text. It also counts any `conv_id` of `conversations` that has no turns.
-    A shard has at most `shard_turns` turns, by default half a shuffle partition's share, of which at most
-    `band_turns` are from one conversation. A queue keeps `queue_items` in memory and the rest in the
-    shared folder. These three change no figure.
+    A shard has at most `band_turns` turns of any conversation, and if it has several conversations, at most
+    `shard_turns` in all, by default half a shuffle partition's share. A queue keeps `queue_items` in memory
+    and the rest in the shared folder. These three change no figure.
 
     A null role or text is empty, and texts of any length are compared whole, by SHA-256. Null turns come
     first, tied ones in the order of their hashes, and a repeated row is a further turn. Rows without a
@@ -138,7 +138,7 @@ def build_prefix_trie(
     paths = materialise_result(lambda: conversation_paths(turns, conversations, band_turns), "paths")
     [(n_rows, last_band)] = paths.selectExpr("count(*)", "max(band)").collect()
     n_partitions = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_crowded = F.col("weight") > (shard_turns or max(n_rows // (2 * n_partitions), band_turns))
+    is_crowded = (F.col("count") > 1) & (F.col("weight") > (shard_turns or n_rows // (2 * n_partitions)))
     loads = paths.groupBy("node").agg(*named(count="count(*)", weight="sum(weight)"))
     crown = materialise(loads.where(is_crowded | (F.col("node") == ROOT)).drop("weight"), "crown")
     marked = lookup(paths, crown, "node", hot=CountedHotKeys(crown, "node"))
