@@ -20,13 +20,11 @@ from pyspark.sql import functions as F
 from halfstar.functions.sql import array, double, named
 from halfstar.models.factors import FactorModel
 from halfstar.models.vectors import as_lists, as_matrix
+from halfstar.operators.catalogue import LIKED_FROM
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import with_positions
 from halfstar.sources.scratch import materialise, materialise_observing, release
 
-# Stars added per e-fold of a movie's ratings. Without them, lists fill with obscure movies that few will watch.
-POPULARITY_WEIGHT = 0.1
-
 FIRST_BLOCK = 4096
 LARGEST_BLOCK = 262_144
 USERS_PER_GROUP = 20_000
@@ -153,19 +151,34 @@ def _bounds(longest_user: float | None, movies: DataFrame) -> tuple[str, str]:
     return f"{below} + {level} % 1 * ({above} - {below}) AS ceiling", f"greatest({shares}) AS promise"
 
 
+def fit_popularity_weight(ratings: DataFrame, liked_from: float = LIKED_FROM) -> float:
+    """How many predicted stars are worth as much to a list as an audience that is e times as large.
+
+    A suggestion succeeds if the movie is watched, in proportion to its audience, and then liked. With the
+    chance of a like regressed on the stars, a star adds slope / chance to the logarithm of that product, and
+    an e-fold audience adds 1. If all ratings or none are likes, there is no slope, and the weight is 0.
+    """
+    liked = f"double(rating >= {double(liked_from)})"
+    chance, slope = ratings.selectExpr(f"avg({liked})", f"regr_slope({liked}, rating)").first()
+    return chance / slope if slope and slope > 0 else 0.0
+
+
 def recommend_by_taste(
     model: FactorModel,
     ratings: DataFrame,
     movies: DataFrame,
     k: int = 10,
-    popularity_weight: float = POPULARITY_WEIGHT,
+    popularity_weight: float | None = None,
     first_block: int = FIRST_BLOCK,
 ) -> DataFrame:
     """`user_id, place, movie_id, score`: the `k` best unrated movies of everyone with a row in `ratings`.
 
     The score is the predicted rating plus `popularity_weight` * ln(1 + the movie's number of ratings).
+    By default that weight is fitted to `ratings`; 0 ranks by taste alone, which favours obscure movies.
     Every catalogued movie is a candidate. A movie or user that the model knows nothing of is average.
     """
+    if popularity_weight is None:
+        popularity_weight = fit_popularity_weight(ratings)
     lifted = f"array(weights[0] + {double(popularity_weight)} * log1p(n)) || slice(weights, 2, {model.rank}) AS weights"
     candidates = _with_weights(movies.select("movie_id"), model.movies.selectExpr("movie_id", lifted), model.rank)
     ceiling, promise = _bounds(model.users.selectExpr(f"max({_length(model.rank)})").first()[0], candidates)

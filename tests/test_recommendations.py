@@ -3,21 +3,25 @@ import pytest
 
 from halfstar.models.factors import FactorModel
 from halfstar.models.fitting import fit_movie_user_model
-from halfstar.models.personal import POPULARITY_WEIGHT, recommend_by_taste
+from halfstar.models.personal import fit_popularity_weight, recommend_by_taste
 from halfstar.models.recommend import recommend_unseen
 from halfstar.queries import learning, modelling_sql
 from halfstar.sources.tables import read_tables, small_table
 from tests.support import assert_same_rows, history, rows, run_sql
 
 
-def every_pair_scored(model, ratings, movies):
+def chance_over_slope(stars):
+    return np.mean(stars >= 4) / np.polyfit(stars, (stars >= 4).astype(float), 1)[0]
+
+
+def every_pair_scored(model, ratings, movies, popularity_weight):
     seen = {(row.user_id, row.movie_id) for row in ratings.collect() if row.rating is not None}
 
     def weights(ids, learned):
         learned = {row[0]: row.weights for row in learned.collect()}
         return [(key, np.array(learned.get(key, [0.0] * (model.rank + 1)))) for (key,) in rows(ids.distinct())]
 
-    bonuses = {movie.movie_id: POPULARITY_WEIGHT * np.log1p(movie.n) for movie in model.movies.collect()}
+    bonuses = {movie.movie_id: popularity_weight * np.log1p(movie.n) for movie in model.movies.collect()}
     catalogue = weights(movies.select("movie_id"), model.movies)
     for user_id, user in weights(ratings.select("user_id"), model.users):
         scores = [
@@ -53,22 +57,34 @@ def test_pruned_search_finds_what_scoring_every_pair_finds(session, first_block,
     seen += [(70, 5, None), (71, 999, 3.0)]
     ratings = small_table(spark, seen, "user_id BIGINT, movie_id BIGINT, rating DOUBLE")
     movies = spark.range(-3, 400).toDF("movie_id")
-    found = recommend_by_taste(model, ratings, movies, first_block=first_block)
-    assert rows(found) == list(every_pair_scored(model, ratings, movies))
+    found = recommend_by_taste(model, ratings, movies, popularity_weight=0.1, first_block=first_block)
+    assert rows(found) == list(every_pair_scored(model, ratings, movies, 0.1))
+
+
+@pytest.mark.parametrize(
+    ("stars", "weight"),
+    [([3.0, 5.0, None], 1), ([3.0, 3.0, 3.0, 4.0], 0.25), ([4.0, 5.0], 0), ([1.0, 3.5], 0), ([4.0], 0), ([], 0)],
+)
+def test_popularity_is_weighed_by_how_much_a_star_adds_to_the_chance_of_a_like(spark, stars, weight):
+    ratings = small_table(spark, [(value,) for value in stars], "rating DOUBLE")
+    assert fit_popularity_weight(ratings) == pytest.approx(weight)
 
 
 def test_personal_lists_follow_the_stored_model_and_differ_between_users(spark, small_data, tmp_path):
     found = rows(learning.personal_recommendations(spark, small_data, str(tmp_path)))
     model = FactorModel.load(spark, f"{tmp_path}/model")
-    assert found == list(every_pair_scored(model, *read_tables(spark, small_data, "ratings", "movies")))
+    weight = chance_over_slope(history(small_data).rating.to_numpy())
+    assert found == list(every_pair_scored(model, *read_tables(spark, small_data, "ratings", "movies"), weight))
     orders = {(a[2], b[2]) for a, b in zip(found, found[1:], strict=False) if a[0] == b[0]}
     assert any((second, first) in orders for first, second in orders)
 
 
-def test_personal_lists_beat_the_additive_ones_on_later_ratings(spark, medium_data, tmp_path):
+def test_personal_lists_beat_the_additive_and_the_popular_ones_on_later_ratings(spark, medium_data, tmp_path):
     judged = learning.evaluate_recommendations(spark, medium_data, str(tmp_path))
     quality = {row.method: row for row in judged.collect()}
     assert quality["personal"].ndcg_at_10 > quality["additive"].ndcg_at_10
+    assert quality["personal"].ndcg_at_10 > quality["popular"].ndcg_at_10
+    assert quality["personal"].n_hits > quality["popular"].n_hits
     assert quality["personal"].n_movies > quality["additive"].n_movies
     additive = run_sql(medium_data, modelling_sql.RECOMMEND_UNSEEN_MOVIES)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/lists/additive"), additive)
