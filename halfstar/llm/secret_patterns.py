@@ -8,7 +8,7 @@ class Detector(NamedTuple):
 
     Matches don't overlap, and one is dropped if its part fails the bounds on length, or on entropy in
     bits per character. A weak part is reported only within a credential. Both RE2 and `re` must take
-    the pattern, and it should name ASCII characters only.
+    the pattern. It should name ASCII characters only, and repeat no group, as `re` remembers each repeat.
     """
 
     kind: str
@@ -37,7 +37,7 @@ def _setting(names: str, value: str) -> str:
 
 _URL_USER = r"[A-Za-z0-9._%+-]"
 _URL_PASSWORD = r"[A-Za-z0-9._%+~!$&*=^-]"
-_HOST = r"[A-Za-z0-9]+(?:[._-]+[A-Za-z0-9]+)*(?::[0-9]{1,5})?"
+_HOST = r"[A-Za-z0-9](?:[A-Za-z0-9._-]*[A-Za-z0-9])?(?::[0-9]{1,5})?"
 _KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY-----"
 
 # Assigned secrets, access key ids and long hexadecimal numbers, which the secret report counts.
@@ -90,6 +90,6 @@ SHAPES = (
 )
 
 # What stands in for a secret in templates and manuals: variables, masks and the names of the fields themselves.
-PLACEHOLDER = r"(?i)[$%<{\[].*|(.)\1*|(?:your|my)?[_-]?(?:pass(?:word|wd)?|pwd|secret)|changeme|example|none|null"
+PLACEHOLDER = r"(?i)[$%<{\[].*|(.)\1*+|(?:your|my)?[_-]?(?:pass(?:word|wd)?|pwd|secret)|changeme|example|none|null"
 # A scope ends at a blank line, and before a line that is a `[section]` or begins with `---`.
 SCOPE_BREAK = r"\n(?=[ \t\r]*\n|\[[^\]\n]*\][ \t\r]*\n|---(?!-))"

@@ -11,7 +11,6 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -122,14 +121,19 @@ class SecretScanner:
                 if part.kind not in weak_secrets
                 or not (part[1:] in strong or re.fullmatch(self.placeholder, text[part.start : part.end]))
             ]
-            credentials = self._credentials(text, parts) if len(parts) > 1 else []
+            credentials = list(self._credentials(text, parts))
             linked = {part for credential in credentials for part in credential[1:]}
             yield index, text, [part for part in parts if part.kind not in weak or part in linked], credentials
 
-    def _credentials(self, text: str, parts: list[_Span]) -> list[_Credential]:
-        breaks = [match.start() for match in re.finditer(self.scope_break, text)]
-        scopes = (list(scope) for _, scope in groupby(parts, lambda part: bisect_right(breaks, part.start)))
-        return [found for scope in scopes if len(scope) > 1 for shape in self.shapes for found in _link(shape, scope)]
+    def _credentials(self, text: str, parts: list[_Span]) -> Iterator[_Credential]:
+        """Link the parts scope by scope. Only a break that ends a scope with a part is looked for."""
+        breaks, first = re.compile(self.scope_break), 0
+        while first < len(parts) - 1:
+            found = breaks.search(text, parts[first].start + 1)
+            end = bisect_left(parts, found.start(), first + 1, key=_START) if found else len(parts)
+            if end - first > 1:
+                yield from (credential for shape in self.shapes for credential in _link(shape, parts[first:end]))
+            first = end
 
     def scan(self, text: Column | str) -> Column:
         """A struct of a text's `spans` and `credentials`. A null or empty text has none.
