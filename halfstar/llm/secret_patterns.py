@@ -31,10 +31,20 @@ class Shape(NamedTuple):
 
 
 def _setting(names: str, value: str) -> str:
-    """A value that is assigned to one of `names`, as in settings files, source code and connection strings."""
-    return rf"""(?:\b|_)(?i:{names})["']? *[:=] *["']?(?P<part>{value})"""
+    """A value that is given to one of `names`, as in settings, source code, connection strings and commands."""
+    assigned = rf"""(?:\b|_)(?i:{names})["']?[ \t]*(?:=>|:=|[:=])[ \t]*"""
+    return rf"""(?:{assigned}|--(?i:{names}) +)["']?(?P<part>{value})"""
 
 
+def _element(names: str, value: str) -> str:
+    """A value that is the whole content of an XML element with one of `names`."""
+    return rf"<(?i:{names})>(?P<part>{value})</"
+
+
+_PASSWORD_NAMES = "pass(?:word|wd|phrase)?|pwd|secret"
+_USER_NAMES = "user(?:[_ ]?(?:name|id))?|uid|login"
+_HOST_NAMES = "host(?:name)?|server|data source"
+_USER = r"[A-Za-z0-9._@][A-Za-z0-9._@-]+"
 _URL_USER = r"[A-Za-z0-9._%+-]"
 _URL_PASSWORD = r"[A-Za-z0-9._%+~!$&*=^-]"
 _HOST = r"[A-Za-z0-9](?:[A-Za-z0-9._-]*[A-Za-z0-9])?(?::[0-9]{1,5})?"
@@ -58,7 +68,8 @@ DETECTORS = (
     # Secrets that could as well be checksums, encoded data or ordinary words.
     Detector("secret_key", r"[A-Za-z0-9+/]{40,}", max_length=40, min_entropy=4.1),
     Detector("account_key", r"[A-Za-z0-9+/]{86,}={0,2}", min_length=88, max_length=88, min_entropy=4.5),
-    Detector("password", _setting("pass(?:word|wd|phrase)?|pwd|secret", r"[!#-&*+\--:<-~]+"), min_length=4),
+    Detector("password", _setting(_PASSWORD_NAMES, r"[!#-&*+\--:<-~]+"), min_length=4),
+    Detector("password", _element(_PASSWORD_NAMES, "[!-;=-~]+"), min_length=4),
     Detector("url_password", rf"://{_URL_USER}*:(?P<part>{_URL_PASSWORD}+)@"),
     Detector("bearer", r"\b(?i:bearer) +(?P<part>[A-Za-z0-9._~+/=-]{16,})", min_entropy=3.5),
     # Identifiers.
@@ -66,10 +77,12 @@ DETECTORS = (
     Detector("account_sid", r"\bAC[0-9a-f]{32}\b"),
     Detector("account_name", _setting("account_?name", r"[a-z0-9]+"), min_length=3, max_length=24),
     Detector("client_id", _setting("(?:client|app)[_-]?id", r"[A-Za-z0-9._-]+"), min_length=8),
-    Detector("user_name", _setting("user(?:[_ ]?(?:name|id))?|uid|login", r"[A-Za-z0-9._@-]+"), min_length=2),
+    Detector("user_name", _setting(_USER_NAMES, _USER)),
+    Detector("user_name", _element(_USER_NAMES, _USER)),
     Detector("url_user", rf"://(?P<part>{_URL_USER}+):{_URL_PASSWORD}+@"),
     # Endpoints.
-    Detector("host", _setting("host(?:name)?|server|data source", rf"(?:[a-z]+://)?{_HOST}"), min_length=2),
+    Detector("host", _setting(_HOST_NAMES, rf"(?:[a-z]+://)?{_HOST}"), min_length=2),
+    Detector("host", _element(_HOST_NAMES, _HOST), min_length=2),
     Detector("url_host", rf"://(?:{_URL_USER}*(?::{_URL_PASSWORD}*)?@)?(?P<part>{_HOST})"),
 )
 
@@ -89,7 +102,13 @@ SHAPES = (
     Shape("bearer_token", ("bearer",), (), _ANY_ENDPOINT),
 )
 
-# What stands in for a secret in templates and manuals: variables, masks and the names of the fields themselves.
-PLACEHOLDER = r"(?i)[$%<{\[].*|(.)\1*+|(?:your|my)?[_-]?(?:pass(?:word|wd)?|pwd|secret)|changeme|example|none|null"
-# A scope ends at a blank line, and before a line that is a `[section]` or begins with `---`.
-SCOPE_BREAK = r"\n(?=[ \t\r]*\n|\[[^\]\n]*\][ \t\r]*\n|---(?!-))"
+# What stands in for a secret in templates and manuals: variables, further options, masks and the fields' own names.
+PLACEHOLDER = r"(?i)[$%<{\[].*|--.*|(.)\1*+|(?:your|my)?[_-]?(?:pass(?:word|wd)?|pwd|secret)|changeme|example|none|null"
+SCOPE_BREAK = (
+    # At a blank line, and before a line that is a `[section]` or begins with `---`.
+    r"\n(?=[ \t\r]*\n|\[[^\]\n]*\][ \t\r]*\n|---(?!-))"
+    # Between one object in braces and the next, which may have a name.
+    r"""|\}(?=[\s,]*+[\w."'-]*+[ \t:=]*+\{)"""
+    # Between two XML elements of the same name.
+    r"|</(\w++)>(?=\s*+<\1[ >])"
+)
