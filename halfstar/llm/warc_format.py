@@ -21,6 +21,8 @@ from typing import BinaryIO, NamedTuple
 END_OF_RECORD = b"\r\n\r\n"
 # A longer payload is first passed over, so that a wrong length can't fill the memory.
 TRUSTED_BYTES = 1 << 25
+# A writer that got one length wrong has often got many wrong.
+TRUSTED_BYTES_AFTER_DAMAGE = 1 << 16
 
 _GZIP_MAGIC = b"\x1f\x8b"
 # A gzip header up to its extra field, and the start of an extra field that holds only the two sizes.
@@ -64,7 +66,11 @@ class Damage(NamedTuple):
 
 
 class _NoRecord(Exception):
-    """Something other than a record stands at the offset given."""
+    """Something other than a record stands at the offset given, and the bytes given were read from there."""
+
+
+class _HopelessHeaders(ValueError):
+    """Headers that lack an end or a length, as would those of any record that begins among them."""
 
 
 def serialise(headers: Mapping[str, str], block: bytes) -> bytes:
@@ -114,8 +120,11 @@ class _Compressed:
         self._file, self._buffer, self._inflater = file, io.BytesIO(), None
         self._start = self._inflated = 0
         self._sizes: tuple[int, int] | None = None
+        # In inflated bytes: where this member begins, and where the file ends, once a read has run into that.
+        self._earlier, self._end = 0, -1
 
     def _open_member(self) -> bool:
+        self._earlier += self._inflated
         self._start, header = self._file.tell(), self._file.read(_HEADER_BYTES)
         self._file.seek(self._start)
         has_sizes = len(header) == _HEADER_BYTES and header[3] & 4 and header.startswith(_SIZES_FIELD, len(_GZIP_START))
@@ -132,6 +141,7 @@ class _Compressed:
                 self._file.seek(-len(self._inflater.unused_data), io.SEEK_CUR)
                 self._inflater = None
             elif not source and not data:
+                self._end = self._earlier + self._inflated
                 raise zlib.error("the file ends inside it")
             if data:
                 self._buffer, self._inflated = io.BytesIO(data), self._inflated + len(data)
@@ -149,7 +159,7 @@ class _Compressed:
         in_file, in_buffer = self._file.tell(), self._buffer.tell()
 
         def go_back() -> None:
-            vars(self).update(state)
+            vars(self).update(state, _end=self._end)
             self._file.seek(in_file)
             self._buffer.seek(in_buffer)
 
@@ -164,6 +174,8 @@ class _Compressed:
         """Go on at the next place before `end` that looks like the start of a member."""
         self._file.seek(next(_places_of(_GZIP_START[:3], self._file, self._start + 1, end), end))
         self._buffer, self._inflater = io.BytesIO(), None
+        # What was left out has no known size, so counting goes on from beyond any end that was found.
+        self._earlier += sys.maxsize
 
     def line(self, limit: int = sys.maxsize) -> bytes:
         line = bytearray(self._buffer.readline(limit))
@@ -182,6 +194,8 @@ class _Compressed:
 
     def skip(self, size: int) -> bool:
         size -= len(self._buffer.read(size))
+        if (here := self._earlier + self._inflated) <= self._end < here + size:
+            return False
         if size and self._sizes and self._sizes[1] == self._inflated + size + len(END_OF_RECORD):
             position = self._file.tell()
             # A member ends with its inflated size, which confirms that the stated sizes are right.
@@ -190,25 +204,27 @@ class _Compressed:
                 self._buffer, self._inflater, self._inflated = io.BytesIO(END_OF_RECORD), None, self._sizes[1]
                 return True
             self._file.seek(position)
-        return sum(map(len, self._pieces(size))) == size
+        if (skipped := sum(map(len, self._pieces(size)))) < size:
+            self._end = here + skipped
+        return skipped == size
 
 
 def _read_headers(stream: _Plain | _Compressed) -> dict[str, str]:
     """Whole values by lower-case name. Continued lines are joined by a space, and repeated fields by a comma."""
-    headers, name = {}, ""
+    pieces, name = {}, ""
     while (line := stream.line().decode(errors="replace")).strip("\r\n"):
         if line[0] in " \t" and name:
-            headers[name] += " " + line.strip()
+            pieces[name] += " ", line.strip()
         else:
             name, _, value = line.partition(":")
-            name, value = name.strip().lower(), value.strip(" \t\r\n")
-            if name == "warc-type" and name in headers:
+            if (name := name.strip().lower()) == "warc-type" and name in pieces:
                 raise ValueError("the headers run into those of another record")
-            headers[name] = f"{headers[name]}, {value}" if name in headers else value
+            pieces.setdefault(name, []).extend((", ", value.strip(" \t\r\n")))
     if not line:
-        raise ValueError("the record is cut off")
+        raise _HopelessHeaders("the record is cut off")
+    headers = {name: "".join(own[1:]) for name, own in pieces.items()}
     if not (length := headers.get("content-length", "")).isdecimal() or len(length.lstrip("0")) > 18:
-        raise ValueError("the record has no valid length")
+        raise (ValueError if length else _HopelessHeaders)("the record has no valid length")
     return headers
 
 
@@ -222,9 +238,9 @@ def _read_http_headers(stream: _Plain | _Compressed, size: int) -> bytes:
     return bytes(head)
 
 
-def _finish_record(stream: _Plain | _Compressed, size: int, keep: bool) -> bytes | None:
+def _finish_record(stream: _Plain | _Compressed, size: int, keep: bool, trusted_bytes: int = 0) -> bytes | None:
     """Go through the last `size` bytes of a block, which are returned if to `keep`, and the line ends after it."""
-    if keep and size > TRUSTED_BYTES:
+    if keep and size > trusted_bytes:
         go_back = stream.bookmark()
         _finish_record(stream, size, keep=False)
         go_back()
@@ -244,21 +260,22 @@ def _finish_record(stream: _Plain | _Compressed, size: int, keep: bool) -> bytes
     return payload
 
 
-def _find_version_line(stream: _Plain | _Compressed, end: int, anywhere: bool) -> int | None:
+def _find_version_line(stream: _Plain | _Compressed, end: int, anywhere: bool, just_read: bytes) -> int | None:
     """Read up to and with the next version line that begins before `end`, and give its length.
 
-    Unless it may stand `anywhere`, the first line that isn't blank must be that line.
+    Unless it may stand `anywhere`, the first line that isn't blank must be that line. It may begin
+    among the bytes that were `just_read`.
     """
     tail = b""
-    while line := stream.line(_BLOCK_STEP if anywhere else _VERSION_LINE_BYTES):
-        tail = (tail + line)[-_VERSION_LINE_BYTES:]
+    while line := just_read or stream.line(_BLOCK_STEP if anywhere else _VERSION_LINE_BYTES):
+        tail, just_read = (tail + line)[-_VERSION_LINE_BYTES:], b""
         found = _VERSION_LINE.search(tail) if anywhere else _VERSION_LINE.match(line)
         if stream.position(len(found[0] if found else line))[0] >= end:
             break
         if found:
             return len(found[0])
         if not (anywhere or line.isspace()):
-            raise _NoRecord(stream.position(len(line))[0])
+            raise _NoRecord(stream.position(len(line))[0], line)
     return None
 
 
@@ -303,11 +320,12 @@ def read_records(
     """
     stream = _Compressed(file) if _is_compressed(file, resume) else _Plain(file)
     file.seek(offset := start)
-    is_lost, is_first = False, not start
+    is_lost, is_first, trusted_bytes, stray = False, not start, TRUSTED_BYTES, b""
     while True:
-        begun_at = None
+        begun_at = go_back = None
+        just_read, stray = stray, b""
         try:
-            if not (length := _find_version_line(stream, end, anywhere=is_lost)):
+            if not (length := _find_version_line(stream, end, is_lost, just_read)):
                 break
             (begun_at, can_begin), go_back = stream.position(length), stream.bookmark()
             record = Record(offset := begun_at if can_begin else offset, _read_headers(stream))
@@ -316,9 +334,12 @@ def read_records(
                 head = _read_http_headers(stream, size)
                 record, size = record._replace(http_headers=head.decode("latin-1").rstrip("\r\n")), size - len(head)
             is_wanted = is_wanted and still_wanted(record)
-            record = record._replace(payload=_finish_record(stream, size, is_wanted and with_payloads))
+            record = record._replace(payload=_finish_record(stream, size, is_wanted and with_payloads, trusted_bytes))
         except _NoRecord as error:
-            damage = Damage(*error.args, "the file doesn't begin as an archive" if is_first else "no record here")
+            stray_at, stray = error.args
+            damage = Damage(stray_at, "the file doesn't begin as an archive" if is_first else "no record here")
+        except _HopelessHeaders as error:
+            damage, go_back = Damage(begun_at, str(error)), None
         except ValueError as error:
             damage = Damage(begun_at, str(error))
         except zlib.error as error:
@@ -333,11 +354,11 @@ def read_records(
             continue
         if not resume:
             raise ValueError(f"Malformed WARC data at byte {damage.offset}: {damage.reason}")
-        if begun_at is not None:
+        if go_back:
             go_back()
         if begun_at is not None or not is_lost:
             yield damage
-        is_lost, is_first = True, False
+        is_lost, is_first, trusted_bytes = True, False, TRUSTED_BYTES_AFTER_DAMAGE
     if resume and is_first:
         yield Damage(0, "the file is empty")
 
