@@ -14,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql import named
@@ -95,6 +95,18 @@ def _dealt(clusters: DataFrame, links: DataFrame, n_clusters: int) -> DataFrame:
     return with_positions(summed, [], order).selectExpr("*", f"(position - 1) DIV {CLUSTERS_PER_TASK} AS task")
 
 
+def _merge_in_tasks(members: GroupedData, links: GroupedData, n_clusters: int) -> DataFrame:
+    outcomes = members.cogroup(links).applyInArrow(lambda a, b: _merge_within_task(a, b, n_clusters), _OUTCOMES)
+    return materialise(outcomes, "cluster-merges")
+
+
+def _last_round(clusters: DataFrame, pairs: DataFrame, n_clusters: int) -> DataFrame:
+    """A `_merge_round` of clusters that fit one task, so that none need be dealt and none lies outside."""
+    members = clusters.selectExpr("*", f"{n_clusters}L AS first_unrelated", "bigint(NULL) AS nearest_outside")
+    sides = (side.withColumn("task", F.lit(0)).groupBy("task") for side in (members, _links(clusters, pairs)))
+    return _merge_in_tasks(*sides, n_clusters)
+
+
 def _merge_round(clusters: DataFrame, pairs: DataFrame, n_clusters: int) -> DataFrame:
     """The stored `_OUTCOMES` of clusters whose `id` numbers them from 0 in order of rank."""
     links = materialise(_links(clusters, pairs), "cluster-links")
@@ -103,9 +115,7 @@ def _merge_round(clusters: DataFrame, pairs: DataFrame, n_clusters: int) -> Data
     placed = lookup(lookup(links, tasks.toDF("id", "own_task"), "id"), tasks.toDF("other", "other_task"), "other")
     outside = placed.where("own_task != other_task").groupBy("id").agg(*named(nearest_outside="min(nearness)"))
     members = dealt.join(outside, "id", "left").groupBy("task")
-    both = members.cogroup(placed.where("own_task = other_task").groupBy("own_task"))
-    outcomes = both.applyInArrow(lambda members, links: _merge_within_task(members, links, n_clusters), _OUTCOMES)
-    outcomes = materialise(outcomes, "cluster-merges")
+    outcomes = _merge_in_tasks(members, placed.where("own_task = other_task").groupBy("own_task"), n_clusters)
     release(links, dealt)
     return outcomes
 
@@ -136,9 +146,10 @@ def average_linkage(items: DataFrame, correlations: DataFrame) -> DataFrame:
         active = with_positions(marked.where("is_linked OR rank = 0").drop("is_linked").union(pool), [], ["rank"])
         active = active.selectExpr(*clusters.columns, "position - 1 AS id")
         active, seen = materialise_observing(active, "active-clusters", n="count(*)")
-        outcomes = _merge_round(active, pairs, seen["n"])
+        is_last = seen["n"] <= CLUSTERS_PER_TASK
+        outcomes = (_last_round if is_last else _merge_round)(active, pairs, seen["n"])
         merges.append(outcomes.where("taker IS NOT NULL AND NOT is_pooled").select("taker", "rank", "distance", "size"))
-        if seen["n"] <= CLUSTERS_PER_TASK:
+        if is_last:
             break
         clusters = outcomes.where("taker IS NULL").select(clusters.columns)
         previous, pairs = pairs, materialise(_pairs_of_survivors(pairs, outcomes), "cluster-pairs")
