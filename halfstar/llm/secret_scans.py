@@ -11,6 +11,8 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -47,14 +49,15 @@ def _entropy(value: str) -> float:
     return -sum(n * math.log2(n / len(value)) for n in Counter(value).values()) / len(value)
 
 
-def _detect(detector: Detector, text: str) -> Iterator[_Span]:
+def _detect(detector: Detector, text: str) -> Iterator[tuple[_Span, _Span]]:
+    """Each part, with the whole match that holds it."""
     pattern = re.compile(detector.pattern, re.ASCII)
     group = pattern.groupindex.get("part", 0)
     for match in pattern.finditer(text):
         value = match[group] or ""
         if detector.min_length <= len(value) <= (detector.max_length or len(value)):
             if not detector.min_entropy or _entropy(value) >= detector.min_entropy:
-                yield _Span(detector.kind, *match.span(group))
+                yield _Span(detector.kind, *match.span(group)), _Span(detector.kind, *match.span())
 
 
 def _nearest(secrets: list[_Span], partners: list[_Span], reach: int) -> Iterator[_Span | None]:
@@ -86,6 +89,9 @@ class SecretScanner:
     the earlier one on a tie. Scopes are the stretches between matches of `scope_break`. A weak secret
     that is wholly a `placeholder`, or that a strong detector found at the same place, is passed over.
 
+    A span covers just the part, such as the value after `token=`. For the kinds in `whole_matches` it covers
+    all that the detector matched, the name included. Credentials always link and name the parts themselves.
+
     Rows are scanned whole and one by one, so repeated rows, empty tables and other columns need no care.
     """
 
@@ -93,6 +99,7 @@ class SecretScanner:
     shapes: Sequence[Shape] = SHAPES
     scope_break: str = SCOPE_BREAK
     placeholder: str = PLACEHOLDER
+    whole_matches: Sequence[str] = ()
 
     def _suspects(self, texts: pa.Array) -> Iterator[tuple[int, str, list[Detector]]]:
         """The index and content of each text that any detector matches, with those detectors. RE2 sifts them."""
@@ -111,19 +118,24 @@ class SecretScanner:
         ranks = {detector.kind: rank for rank, detector in enumerate(self.detectors)}
         weak = {detector.kind for detector in self.detectors if detector.is_weak}
         weak_secrets = weak.intersection(kind for shape in self.shapes for kind in shape.secrets)
+        in_order = partial(sorted, key=lambda span: (span.start, ranks[span.kind]))
         for index, text, detectors in self._suspects(texts):
-            parts = [part for detector in detectors for part in _detect(detector, text)]
-            parts.sort(key=lambda part: (part.start, ranks[part.kind]))
+            parts, widened = [], {}
+            for part, match in chain.from_iterable(_detect(detector, text) for detector in detectors):
+                parts.append(part)
+                if part.kind in self.whole_matches:
+                    widened[part] = match
             strong = {part[1:] for part in parts if part.kind not in weak}
             parts = [
                 part
-                for part in parts
+                for part in in_order(parts)
                 if part.kind not in weak_secrets
                 or not (part[1:] in strong or re.fullmatch(self.placeholder, text[part.start : part.end]))
             ]
             credentials = list(self._credentials(text, parts))
             linked = {part for credential in credentials for part in credential[1:]}
-            yield index, text, [part for part in parts if part.kind not in weak or part in linked], credentials
+            spans = (widened.get(part, part) for part in parts if part.kind not in weak or part in linked)
+            yield index, text, in_order(spans), credentials
 
     def _credentials(self, text: str, parts: list[_Span]) -> Iterator[_Credential]:
         """Link the parts scope by scope. Only a break that ends a scope with a part is looked for."""
