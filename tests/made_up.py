@@ -128,3 +128,20 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "movie_lines": _line_rows([*_as_lines(catalogue()[:30] + movies[:15]), "", "id::title", "501", "502::A::B::C"]),
         "rating_archives": archive_rows([*exports, exports[0], exports[1][:300], None]),
     }
+
+
+def dense_ratings(spark, n_users=600, n_movies=40):
+    """Every user has rated about two thirds of the movies, in one of five years."""
+    cells = spark.range(n_users * n_movies).where("pmod(hash(id, 1), 3) > 0")
+    return cells.selectExpr(
+        f"id DIV {n_movies} AS user_id",
+        f"id % {n_movies} AS movie_id",
+        "pmod(hash(id), 11) / 2D AS rating",
+        "pmod(hash(id, 2), 5) * 32000000L AS rated_at",
+    )
+
+
+def dense_movies(spark, n_movies=40):
+    """A catalogue for `dense_ratings`, with three genres to a movie."""
+    genres = "concat('A', id % 3, '|B', id % 4, '|C', id % 5) AS genres"
+    return spark.range(n_movies).selectExpr("id AS movie_id", "'Some Title (1999)' AS title", genres)

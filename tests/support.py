@@ -2,6 +2,7 @@
 
 import io
 import os
+import uuid
 import zipfile
 
 import duckdb
@@ -105,3 +106,17 @@ def forget_first_commit(output):
     assert markers
     for marker in markers:
         marker.unlink()
+
+
+def shuffled_rows(spark, action) -> int:
+    """How many rows `action` puts into shuffles, by the statistics of the stages that it runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
