@@ -21,7 +21,8 @@ from halfstar.functions.sql import array, double, named
 from halfstar.models.factors import FactorModel
 from halfstar.models.vectors import as_lists, as_matrix
 from halfstar.operators.catalogue import LIKED_FROM
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, totals_in_lanes
+from halfstar.operators.lanes import Lanes
 from halfstar.operators.ranking import with_positions
 from halfstar.sources.scratch import materialise, materialise_observing, release
 
@@ -117,13 +118,18 @@ def _search_block(users: DataFrame, n_users: int, movies: DataFrame, size: int,
 def _seen_by_block(ratings: DataFrame, ranked: DataFrame, blocks: list[tuple[int, int]]) -> DataFrame:
     """Stored by each block's `start`: the offsets in it that each user has `seen`. No user is left out."""
     starts = " ".join(f"WHEN position > {start} THEN {start}L" for start, _ in reversed(blocks))
-    offsets = (
-        lookup(ratings, ranked.select("movie_id", "position"), "movie_id")
-        .selectExpr("user_id", "IF(rating IS NULL, NULL, position) AS position")
-        .selectExpr("*", f"CASE {starts} WHEN position IS NULL THEN 0L END AS start")
-        .groupBy("user_id", "start")
-    )
-    return materialise(offsets.agg(*named(seen="collect_set(int(position - start - 1))")), "seen", None, ["start"])
+
+    def offsets(rows: DataFrame, lanes: Lanes | None) -> DataFrame:
+        join = lanes.lookup if lanes else lookup
+        return (
+            join(rows, ranked.select("movie_id", "position"), "movie_id")
+            .selectExpr("*", f"CASE {starts} WHEN position IS NULL THEN 0L END AS start")
+            .groupBy("_lane", "user_id", "start")
+            .agg(*named(seen="collect_set(int(position - start - 1))"))
+        )
+
+    pairs = ratings.selectExpr("user_id", "IF(rating IS NULL, NULL, movie_id) AS movie_id")
+    return materialise(totals_in_lanes(pairs, "user_id", offsets), "seen", None, ["start"])
 
 
 def _length(rank: int) -> str:
@@ -199,6 +205,8 @@ def recommend_by_taste(
         block = ranked.where(f"position BETWEEN {start + 1} AND {start + size + 1}")
         with_seen = searching.join(seen.where(f"start = {start}").drop("start"), "user_id", "left")
         searched = _search_block(with_seen, remaining["users"], block, size, k)
+        # Of a finished user's weights, only the bias is read again.
+        searched = searched.withColumn("weights", F.expr("IF(done, slice(weights, 1, 1), weights)"))
         searched, remaining = materialise_observing(searched, "searched-users", users="count_if(NOT done)")
         finished.append(searched.where("done"))
         searching = searched.where("NOT done")
