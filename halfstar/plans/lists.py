@@ -33,8 +33,11 @@ def list_quality(lists: DataFrame, liked: DataFrame, k: int = 10) -> DataFrame:
     Precision, recall and normalised discounted gain are means over the `n_users` who liked something,
     with or without a list. `n_movies` is how many different movies the lists offer.
     """
+    # A list crosses the network as one row, which is far smaller than its entries would be one by one.
+    whole_lists = lists.groupBy("user_id").agg(*named(entries="collect_list(struct(movie_id AS offered, place))"))
     users = (
-        liked.join(lists, _PAIR, "left")
+        lookup(liked, whole_lists, "user_id")
+        .selectExpr("user_id", "explode_outer(filter(entries, entry -> entry.offered = movie_id).place) AS place")
         .groupBy("user_id")
         .agg(*named(n_liked="count(*)", n_hits="count(place)", gain="coalesce(sum(1 / log2(place + 1)), 0)"))
     )
