@@ -19,7 +19,7 @@ from halfstar.functions.sql import double, named, uniform
 from halfstar.operators.affinity import genre_scores
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import with_positions
-from halfstar.sources.scratch import materialise, materialise_observing, release
+from halfstar.sources.scratch import materialise, materialise_observing, n_tasks_for, release
 
 TASTE_LAMBDA = 3.0
 SEEDING_ROUNDS = 3
@@ -47,7 +47,8 @@ class _Clusters(NamedTuple):
 def _user_tastes(scores: DataFrame, genres: DataFrame) -> DataFrame:
     """`user_id, n, taste`: for each `axis`, or genre, that they have rated, the shrunk deviation from their mean."""
     user = Window.partitionBy("user_id")
-    cells = lookup(scores, genres, "genre").withColumn("mean", F.sum("total").over(user) / F.sum("n").over(user))
+    cells = lookup(scores, genres, "genre").repartition(n_tasks_for(scores), "user_id")
+    cells = cells.withColumn("mean", F.sum("total").over(user) / F.sum("n").over(user))
     taste = f"sort_array(collect_list(struct(axis, round((total - n * mean) / (n + {double(TASTE_LAMBDA)}), 12) AS x)))"
     return cells.groupBy("user_id").agg(*named(n="sum(n)", taste=taste))
 

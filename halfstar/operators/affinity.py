@@ -4,14 +4,20 @@ from pyspark.sql import DataFrame
 
 from halfstar.functions.sql import named
 from halfstar.operators.catalogue import entry_keys, explode_genres, rated
+from halfstar.operators.joins import totals_in_lanes
+from halfstar.operators.lanes import Lanes
 from halfstar.operators.totals import rating_totals
 from halfstar.sources.scratch import measured
 
 
 def genre_scores(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """`user_id, genre, n, total` of the genre rows. A user has a row only for the genres that they have rated."""
-    rows = explode_genres(rated(ratings).select("user_id", *entry_keys(movies), "rating"), movies)
-    return rating_totals(rows, ["user_id", "genre"]).select("user_id", "genre", "n", "total")
+
+    def totals(rows: DataFrame, lanes: Lanes | None) -> DataFrame:
+        return rating_totals(explode_genres(rows, movies, lanes=lanes), ["_lane", "user_id", "genre"])
+
+    rows = rated(ratings).select("user_id", *entry_keys(movies), "rating")
+    return totals_in_lanes(rows, "user_id", totals).select("user_id", "genre", "n", "total")
 
 
 def correlate(scores: DataFrame) -> DataFrame:
