@@ -7,7 +7,7 @@ from halfstar.operators.catalogue import entry_keys, explode_genres, rated
 from halfstar.operators.joins import totals_in_lanes
 from halfstar.operators.lanes import Lanes
 from halfstar.operators.totals import rating_totals
-from halfstar.sources.scratch import measured
+from halfstar.sources.scratch import measured, n_tasks_for
 
 
 def genre_scores(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -25,6 +25,7 @@ def correlate(scores: DataFrame) -> DataFrame:
 
     Only a user's own genres are paired, and the pairs are summed in the task that makes them.
     """
+    scores = scores.repartition(n_tasks_for(scores), "user_id")
     a, b = (scores.selectExpr("user_id", f"genre AS genre_{side}", f"total / n AS {side}") for side in "ab")
     defined = "count(*) >= 3 AND min(a) < max(a) AND min(b) < max(b)"
     pearson = "try_divide(covar_pop(a, b), sqrt(var_pop(a) * var_pop(b)))"
