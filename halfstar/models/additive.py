@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +10,7 @@ from halfstar.functions.sql import double, named
 from halfstar.models.storage import read_summary, write_model
 from halfstar.operators.catalogue import entry_keys, genre_catalogue
 from halfstar.operators.joins import HotKeys, lookup
+from halfstar.operators.lanes import Lanes
 from halfstar.sources.sinks import read_results
 
 TERM_KEYS = {
@@ -33,20 +34,23 @@ class AdditiveModel:
     lam: float | None
     effects: Mapping[str, DataFrame]
 
-    def lookup_effects(self, rows: DataFrame, movies: DataFrame | None = None) -> DataFrame:
+    def lookup_effects(self, rows: DataFrame, movies: DataFrame | None = None, lanes: Lanes | None = None) -> DataFrame:
         """Add `b_<term>` for each term, null where the key was never seen in training.
 
         A model with a genre term needs the catalogue `movies`, and gives one row per genre.
+        Rows that are in `lanes` stay there.
         """
         joined, columns = rows, rows.columns
+        by_user = lanes.lookup if lanes else lookup
+        by_movie = lanes.lookup if lanes else partial(lookup, hot=HotKeys(rows, "movie_id"))
         if "user" in self.effects:
-            joined = lookup(joined, self._effect("user"), "user_id")
+            joined = by_user(joined, self._effect("user"), "user_id")
         if "genre" in self.effects:
             entries = self._genre_rows_by_movie(movies)
-            joined = lookup(joined, entries, entry_keys(entries), "inner", HotKeys(rows, "movie_id"))
+            joined = by_movie(joined, entries, entry_keys(entries), "inner")
             joined, columns = joined.selectExpr("*", "inline(_genre_rows)"), [*columns, "genre", "release_year"]
         else:
-            joined = lookup(joined, self._effect("movie"), "movie_id", hot=HotKeys(rows, "movie_id"))
+            joined = by_movie(joined, self._effect("movie"), "movie_id")
         return joined.selectExpr(*columns, *[f"b_{term}" for term in self.effects])
 
     def _effect(self, term: str, key: str | None = None) -> DataFrame:
@@ -65,10 +69,10 @@ class AdditiveModel:
         entries = rows.groupBy(*keys).agg(*named(_genre_rows=f"collect_list(struct({details}))"))
         return lookup(entries, self._effect("movie"), "movie_id", hot=HotKeys(movies, "movie_id"))
 
-    def predict(self, rows: DataFrame, movies: DataFrame | None = None) -> DataFrame:
+    def predict(self, rows: DataFrame, movies: DataFrame | None = None, lanes: Lanes | None = None) -> DataFrame:
         """Add the effects and their `prediction`: unclipped, unrounded, and null if an effect is."""
         total = " + ".join([double(self.mu), *[f"b_{term}" for term in self.effects]])
-        return self.lookup_effects(rows, movies).selectExpr("*", f"{total} AS prediction")
+        return self.lookup_effects(rows, movies, lanes).selectExpr("*", f"{total} AS prediction")
 
     def effect_rows(self, key_name: str = "term_key", key_type: str = "STRING") -> DataFrame:
         """All effects in one table: `term`, the key, `n`, `effect`. As text, a null year is `none`."""

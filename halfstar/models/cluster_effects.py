@@ -13,11 +13,13 @@ from halfstar.models.genre_clusters import GenreTree
 from halfstar.models.genre_fit import FULL_LAMBDA
 from halfstar.models.storage import read_summary, write_model
 from halfstar.operators.catalogue import rated
-from halfstar.operators.joins import HotKeys, lookup
-from halfstar.sources.scratch import materialise, materialise_observing
+from halfstar.operators.joins import HotKeys, lookup, totals_in_lanes
+from halfstar.operators.lanes import Lanes
+from halfstar.sources.scratch import materialise, materialise_observing, n_tasks_for
 from halfstar.sources.sinks import read_results
 
 CLUSTER_COUNTS = (1, 2, 4, 6, 8, 12)
+SUMS_PER_TASK = 3_000_000
 SUMMARY_SCHEMA = "n_clusters INT"
 CLUSTERS_SCHEMA = "genre STRING, cluster INT"
 EFFECTS_SCHEMA = "user_id BIGINT, cluster INT, n BIGINT, effect DOUBLE"
@@ -61,20 +63,23 @@ class ClusterModel:
 
 
 def _residual_sums(base: AdditiveModel, train: DataFrame, movies: DataFrame, held: DataFrame) -> DataFrame:
+    def totals(rows: DataFrame, lanes: Lanes | None) -> DataFrame:
+        residuals = base.predict(rows, movies, lanes).selectExpr("*", "rating - prediction AS e")
+        sums = named(**{name: f"sum({value})" for name, value in _SUMS.items()})
+        return residuals.where("e IS NOT NULL").groupBy("_lane", "user_id", "genre").agg(*sums)
+
     columns = ["user_id", "movie_id", "rating"]
     rows = rated(train).selectExpr(*columns, "0 AS held").union(rated(held).selectExpr(*columns, "1"))
-    residuals = base.predict(rows, movies).selectExpr("user_id", "genre", "held", "rating - prediction AS e")
-    sums = named(**{name: f"sum({value})" for name, value in _SUMS.items()})
-    return residuals.where("e IS NOT NULL").groupBy("user_id", "genre").agg(*sums)
+    return totals_in_lanes(rows, "user_id", totals)
 
 
 def _cluster_sums(by_genre: DataFrame, tree: GenreTree, counts: Sequence[int], lam: float) -> DataFrame:
     """The sums per user and cluster, with the `effect`, for the tree cut into each of `counts` clusters."""
     cuts = reduce(DataFrame.union, [tree.cut(count).selectExpr("*", f"{count} AS n_clusters") for count in counts])
     memberships = cuts.groupBy("genre").agg(*named(memberships="collect_list(struct(n_clusters, cluster))"))
+    by_user = by_genre.repartition(n_tasks_for(by_genre, SUMS_PER_TASK // len(counts)), "user_id")
     return (
-        lookup(by_genre, materialise(memberships, "memberships"), "genre")
-        .repartition("user_id")
+        lookup(by_user, materialise(memberships, "memberships"), "genre", hot=HotKeys(by_genre, "genre"))
         .selectExpr("*", "inline(memberships)")
         .groupBy("user_id", "n_clusters", "cluster")
         .agg(*named(**{name: f"sum({name})" for name in _SUMS}))
