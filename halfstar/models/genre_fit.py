@@ -144,10 +144,12 @@ def fit_genre_grid(
     hot = hot or HotRatings.among(train, *held.values())
     movie, entries, train_rows = _fit_movies(train, movies, totals, hot.movies)
     keys = entry_keys(movies)
-    sums_by_movie = len(lams) <= NARROW_LAMBDAS or is_small(movie.table) or movie.table.count() <= MANY_MOVIES
     if by_user and by_user.describes(movies):
+        # These rows bring their genres along, and every bucket would pass on sums for most of the catalogue.
+        sums_by_movie = False
         rows = by_user.with_user_sums(["train", *held], lams, by_genre_rows=True).selectExpr("*", "split_name AS part")
     else:
+        sums_by_movie = len(lams) <= NARROW_LAMBDAS or is_small(movie.table) or movie.table.count() <= MANY_MOVIES
         rows = _labelled_rows({"train": train, **held}, keys)
         rows = rows if sums_by_movie else lookup(rows, entries, keys, "inner")
         rows = with_user_sums(rows, train_rows, lams, "left", hot.users)
@@ -155,9 +157,11 @@ def fit_genre_grid(
     if sums_by_movie:
         cells = _cells(_residual_sums(rows, keys, mean_and_user).join(entries, keys), lams)
     else:
-        # Wide sums per movie would barely combine before the shuffle; genre lists and years are far fewer.
+        # Wide sums per movie would barely combine before the shuffle; genres and years are far fewer.
         predictions = [f"{partly} + {shrunk('movie', lam)}" for partly, lam in zip(mean_and_user, lams, strict=True)]
-        cells = _cells(_residual_sums(rows, ["genre_list", "release_year"], predictions), lams, b_movie="0D")
+        genre_rows = rows.selectExpr("*", "explode(genre_list) AS genre")
+        sums = _residual_sums(genre_rows, ["genre", "release_year"], predictions)
+        cells = _cells(sums.selectExpr("* EXCEPT (genre)", "array(genre) AS genre_list"), lams, b_movie="0D")
     return GenreFit(movie, partial(user_effects, train_rows), cells)
 
 
