@@ -17,7 +17,7 @@ from halfstar.models.tuning import GRIDS, per_candidate, shared_lambda_errors, t
 from halfstar.operators.catalogue import rated
 from halfstar.operators.joins import HotKeys, lookup, lookup_wide_totals
 from halfstar.operators.totals import rating_totals
-from halfstar.sources.scratch import materialise, materialise_observing, measured, on_all_cores
+from halfstar.sources.scratch import materialise, materialise_observing, measured, n_tasks_for, on_all_cores
 
 
 def _fit_movies(ratings: DataFrame, trains_on: str) -> tuple[DataFrame, DataFrame]:
@@ -79,7 +79,8 @@ def yearly_backtest(ratings: DataFrame, lam: float = MOVIE_USER_LAMBDA) -> DataF
     """Each UTC year but the first, scored by the model of all earlier years."""
     dated = rated(ratings).withColumn("part", F.year(utc_day(F.col("rated_at")))).where("part IS NOT NULL")
     movie_fits, years = _fit_movies(dated, "part < trial")
-    hot_users, hot_movies = HotKeys(dated, "user_id"), HotKeys(dated, "movie_id")
+    n_tasks = n_tasks_for(ratings)
+    hot_users, hot_movies = (HotKeys(dated, key, n_partitions=n_tasks) for key in ("user_id", "movie_id"))
     # A user's effect is only needed up to their last active year, which is often their first.
     spans = dated.groupBy("user_id").agg(*named(first_year="min(part)", last_year="max(part)"))
     returning = measured(spans.where("first_year < last_year").drop("first_year"), "returning-users")
