@@ -194,7 +194,8 @@ def unpack(
             for piece in _archive_pieces(file or io.BytesIO(), members, piece_bytes, may_withdraw):
                 rows.append(origin | piece)
                 size += len(piece.get("text") or piece["status"])
-                if size >= BATCH_CHARACTERS:
+                # Text that waits here is held several times over: as strings, in Arrow and as it is sent.
+                if size >= piece_bytes:
                     yield pa.RecordBatch.from_pylist(rows, _PIECE_TYPES)
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, _PIECE_TYPES)
