@@ -10,5 +10,6 @@ from tests.support import assert_same_rows, plan_of
 def test_ratings_are_joined_by_more_tasks_as_they_grow(spark, spark_at_scale, monkeypatch):
     monkeypatch.setattr("halfstar.sources.scratch.ROWS_PER_TASK", 1500)
     spread = yearly_backtest(dense_ratings(spark_at_scale))
-    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(spread)) == ["12"] * 4
+    # Both sides of each of the four joins.
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(spread)) == ["12"] * 8
     assert_same_rows(spread, yearly_backtest(dense_ratings(spark)))
