@@ -42,8 +42,9 @@ def _solve(pairs: RepeatedLookups, equations: DataFrame, lam: str, tolerance: fl
         size = progress["size"]
         direction = f"residual / diagonal + {double(size / earlier_size)} * direction"
         state = state.selectExpr(*_EQUATION, "effect", "residual", f"{direction} AS direction")
-        users = _to_users(pairs, state.select("movie_id", "direction"), taken=f"sum(n * direction) / (sum(n) + {lam})")
-        applied = state.join(_to_movies(pairs, users, returned="sum(n * taken)"), "movie_id").selectExpr(
+        sent = pairs.join_and_sum(state.select("movie_id", "direction"), "movie_id", taken="n * direction", user_n="n")
+        returned = sent.groupBy("movie_id").agg(*named(returned=f"sum(n * (taken / (user_n + {lam})))"))
+        applied = state.join(returned, "movie_id").selectExpr(
             *state.columns, f"(movie_n + {lam}) * direction - returned AS image"
         )
         applied, along = materialise_observing(applied, "joint", curvature="sum(direction * image)")
