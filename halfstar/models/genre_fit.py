@@ -26,7 +26,7 @@ from halfstar.models.fitting import (
 )
 from halfstar.models.user_buckets import UserBuckets
 from halfstar.operators.catalogue import entry_keys, genre_catalogue, rated
-from halfstar.operators.joins import HotKeys, HotRatings, lookup
+from halfstar.operators.joins import HotKeys, HotRatings, RepeatedLookups, lookup
 from halfstar.sources.scratch import is_small, materialise
 
 # The shrinkage used unless it is tuned. It is larger than for plain ratings, as counts are of genre rows.
@@ -116,13 +116,18 @@ def _cells(sums: DataFrame, lams: Sequence[float], b_movie: str = shrunk("movie"
     )
 
 
+def _fit_entries(train: DataFrame, movies: DataFrame, totals: DataFrame | None = None) -> tuple[MovieSums, DataFrame]:
+    """The movie sums over genre rows, and the catalogue entries with them."""
+    catalogue = genre_catalogue(movies)
+    movie = movie_sums(train, catalogue, totals)
+    return movie, lookup(catalogue, movie.table.drop("weight"), "movie_id")
+
+
 def _fit_movies(
     train: DataFrame, movies: DataFrame, totals: DataFrame | None = None, hot: HotKeys | None = None
 ) -> tuple[MovieSums, DataFrame, DataFrame]:
     """The movie sums over genre rows; the catalogue entries with them; and the training ratings with them."""
-    catalogue = genre_catalogue(movies)
-    movie = movie_sums(train, catalogue, totals)
-    entries = lookup(catalogue, movie.table.drop("weight"), "movie_id")
+    movie, entries = _fit_entries(train, movies, totals)
     # Editions of one movie may differ in weight, so their ratings need the entries.
     return movie, entries, with_movie_sums(train, entries if "edition" in entries.columns else movie.table, hot)
 
@@ -165,12 +170,24 @@ def fit_genre_grid(
     return GenreFit(movie, partial(user_effects, train_rows), cells)
 
 
-def fit_genre_model(train: DataFrame, movies: DataFrame, lam: float = FULL_LAMBDA) -> GenreFit:
-    """Fit at one lambda, keeping every step so that reading the model repeats none."""
-    movie, entries, train_rows = _fit_movies(train, movies)
-    users = materialise(user_effects(train_rows, lam), "user-effects")
+def fit_genre_model(
+    train: DataFrame, movies: DataFrame, lam: float = FULL_LAMBDA, lookups: RepeatedLookups | None = None
+) -> GenreFit:
+    """Fit at one lambda, keeping every step so that reading the model repeats none.
+
+    A caller that has `lookups` on the rated rows of `train`, by user, saves both shuffles of the ratings.
+    """
     keys = entry_keys(movies)
-    rows = lookup(_labelled_rows({"train": train}, keys), users, "user_id")
+    if lookups:
+        movie, entries = _fit_entries(train, movies)
+        train_rows = lookups.join(entries if "edition" in keys else movie.table, keys)
+    else:
+        movie, entries, train_rows = _fit_movies(train, movies)
+    users = materialise(user_effects(train_rows, lam), "user-effects")
+    if lookups:
+        rows = lookups.join(users.drop("n"), "user_id", "left").selectExpr("*", "'train' AS part")
+    else:
+        rows = lookup(_labelled_rows({"train": train}, keys), users, "user_id")
     cells = _cells(_residual_sums(rows, keys, [f"{double(movie.mu)} + effect"]).join(entries, keys), [lam])
     return GenreFit(movie, lambda _: users, cells).stored()
 

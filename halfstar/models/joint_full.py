@@ -8,6 +8,7 @@ by conjugate gradients, which also copes with a user and a movie tied by very ma
 """
 
 import logging
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ from halfstar.functions.sql import double, named
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.genre_fit import FULL_LAMBDA, GenreFit
 from halfstar.models.linear import solve_symmetric
-from halfstar.operators.catalogue import genre_catalogue, rated
+from halfstar.operators.catalogue import entry_keys, genre_catalogue, rated
 from halfstar.operators.joins import RepeatedLookups, lookup
 from halfstar.sources.scratch import materialise_observing, release
 
@@ -167,27 +168,39 @@ def _next_trial(users: DataFrame, totals: dict[str, float]) -> DataFrame:
     return users.select("user_id", "n", *named(effect=effect, direction=direction, start_gradient=gradient))
 
 
+def rating_lookups(ratings: DataFrame) -> RepeatedLookups:
+    """The rated rows, for the single pass and the joint fit to share one shuffle by user."""
+    return RepeatedLookups(rated(ratings).select("user_id", *entry_keys(ratings), "rating"))
+
+
 def minimise_loss(
-    ratings: DataFrame, movies: DataFrame, start: PenalisedFit, tolerance: float = 1e-3, max_passes: int = 200
+    ratings: DataFrame,
+    movies: DataFrame,
+    start: PenalisedFit,
+    tolerance: float = 1e-3,
+    max_passes: int = 200,
+    lookups: RepeatedLookups | None = None,
 ) -> PenalisedFit:
     """Improve on `start` until the loss is provably within the share `tolerance` of its minimum.
 
     After a catalogue step only the users have a gradient, and its squared length over lambda, the
     duality gap, bounds what is left to gain. Raises if `max_passes` don't close the gap.
+    A caller that has the `rating_lookups` already saves a shuffle of the ratings.
     """
     if not start.n_rows:
         return start
     mu, lam = start.model.mu, start.model.lam
-    centred = rated(ratings).selectExpr("user_id", "movie_id", f"rating - {double(mu)} AS e")
+    centred = f"rating - {double(mu)}"
     entries = genre_catalogue(movies).selectExpr("movie_id", "weight", f"{_SHARED_TERMS} AS shared")
     trial, superseded = _fresh_trial(start.model.effects["user"], "effect"), ()
 
-    with RepeatedLookups(centred) as rows:
+    with nullcontext(lookups) if lookups else rating_lookups(ratings) as rows:
         for passes in range(max_passes):
             users = trial.select("user_id", "n", "effect")
-            residuals = rows.join(users.drop("n"), "user_id").selectExpr("movie_id", "e - effect AS e")
+            residuals = rows.join(users.drop("n"), "user_id").selectExpr("movie_id", f"{centred} - effect AS e")
             side = _fit_catalogue_side(residuals, entries, lam)
-            gradients, totals = _user_gradients(rows.join(side.offsets, "movie_id"), trial, lam)
+            with_offsets = rows.join(side.offsets, "movie_id").selectExpr("*", f"{centred} AS e")
+            gradients, totals = _user_gradients(with_offsets, trial, lam)
             loss, gap = side.squared_error + side.penalty + totals["penalty"], totals["gap"]
             _log.info("Loss %.8g is at most %.2g above its minimum", loss, gap)
             if gap <= tolerance * (loss - gap) + 1e-12:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.genre_fit import FULL_LAMBDA, fit_full_model, fit_genre_model
-from halfstar.models.joint_full import minimise_loss, single_pass_loss
+from halfstar.models.joint_full import minimise_loss, rating_lookups, single_pass_loss
 from halfstar.sources.scratch import scratch_scope
 from halfstar.sources.sinks import write_results
 from halfstar.sources.tables import small_table
@@ -24,8 +24,9 @@ def write_full_model(ratings: DataFrame, movies: DataFrame, output: str, lam: fl
 def write_joint_model(ratings: DataFrame, movies: DataFrame, output: str, lam: float = FULL_LAMBDA) -> DataFrame:
     """Store the jointly fitted model as `output/model`; return its loss and error beside the single pass's."""
     spark = ratings.sparkSession
-    single_pass = single_pass_loss(fit_genre_model(ratings, movies, lam), lam)
-    joint = minimise_loss(ratings, movies, single_pass)
+    with rating_lookups(ratings) as lookups:
+        single_pass = single_pass_loss(fit_genre_model(ratings, movies, lam, lookups), lam)
+        joint = minimise_loss(ratings, movies, single_pass, lookups=lookups)
     joint.model.save(f"{output}/model")
     rows = [
         (method, fit.n_rows, fit.loss, math.sqrt(max(fit.squared_error, 0) / fit.n_rows) if fit.n_rows else None)
