@@ -11,6 +11,7 @@ import lzma
 import struct
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from fnmatch import fnmatchcase
 from functools import cache
 from typing import BinaryIO, NamedTuple
@@ -43,6 +44,7 @@ EXPORT_MEMBERS = Members(RATINGS_MEMBER, MOVIES_MEMBER)
 
 PIECE_BYTES = 1 << 20
 BATCH_CHARACTERS = 16 << 20
+ARCHIVE_BYTES_AT_ONCE = 2 << 20
 ROW_GROUP_BYTES = 4 << 20
 BYTES_PER_TASK = 64 << 20
 COST_OF_OPENING = 64 << 10
@@ -203,6 +205,20 @@ def unpack(
     return _contents(archives).mapInArrow(unpack_batches, _PIECE_SCHEMA)
 
 
+@contextmanager
+def _few_archives_at_once(spark: SparkSession) -> Iterator[None]:
+    """Left to itself, Spark sends Python up to 10,000 archives at once. It has no limit for a single operator."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, lowered = spark.conf.get(setting), f"{ARCHIVE_BYTES_AT_ONCE}b"
+    spark.conf.set(setting, lowered)
+    try:
+        yield
+    finally:
+        # Of loads that overlap, the first puts the setting back.
+        if before != lowered:
+            spark.conf.set(setting, before)
+
+
 def store_pieces(archives: DataFrame, members: Sequence[str]) -> DataFrame:
     """What `unpack` gives, inflated once and kept in row groups so small that many tasks share one large archive."""
     options = {
@@ -212,7 +228,8 @@ def store_pieces(archives: DataFrame, members: Sequence[str]) -> DataFrame:
     }
     withdraws, observation = F.col("first_line") == _WITHDRAWAL, Observation()
     pieces = unpack(archives, members, may_withdraw=True).observe(observation, F.count_if(withdraws).alias("n"))
-    pieces = materialise(pieces, "unpacked", options)
+    with _few_archives_at_once(archives.sparkSession):
+        pieces = materialise(pieces, "unpacked", options)
     if not observation.get["n"]:
         return pieces
     damaged = materialise(pieces.where(withdraws).withColumn("first_line", F.lit(None).cast("long")), "withdrawn")
